@@ -1,0 +1,46 @@
+"""Jobs for a transformer that the caller brings along."""
+
+from __future__ import annotations
+
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+
+from moodmill.jobs.serving import read_requests, write_predictions
+from moodmill.jobs.training import epoch_history, new_run_id, split_corpus
+from moodmill.models.finetuning import EpochResult, TuningSettings, fine_tune
+from moodmill.models.registry import ModelRegistry
+from moodmill.models.transformer import OnnxTransformer, PaddedNetwork, TorchNetwork, TunedTransformer
+from moodmill.operators.subwords import BATCH_SIZE, MAX_TOKENS
+
+
+def score_with_transformer(
+    spark: SparkSession, model_path: str, requests_path: str, predictions_path: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Classify all acceptable requests with a transformer saved as ONNX, and write the predictions."""
+    requests = read_requests(spark, requests_path).select("request_id", "text")
+    return write_predictions(OnnxTransformer.load(spark, model_path, batch_size), requests, predictions_path)
+
+
+def fit_transformer(
+    registry: ModelRegistry, network: PaddedNetwork, processed_path: str, model_path: str, settings: TuningSettings
+) -> list[EpochResult]:
+    """Like :func:`train_transformer`, for a network written in any framework."""
+    pretrained = TunedTransformer(network, network.pretrained_weights())
+    weights, epochs = fine_tune(network, pretrained.weights, split_corpus(registry.spark, processed_path), settings)
+    TunedTransformer(network, weights).save(registry.spark, model_path)
+    final = {name: getattr(epochs[-1], name) for name in ("n_test", "accuracy", "macro_f1")}
+    params = {**asdict(settings), "max_tokens": MAX_TOKENS}
+    registry.record_run(new_run_id(pretrained.name), pretrained.name, params, {**epoch_history(epochs), **final})
+    return epochs
+
+
+def train_transformer(
+    registry: ModelRegistry,
+    pretrained: str,
+    processed_path: str,
+    model_path: str,
+    settings: TuningSettings = TuningSettings(),
+) -> list[EpochResult]:
+    """Fine-tune all weights of a pretrained ``transformers`` model, record the run and save the result."""
+    return fit_transformer(registry, TorchNetwork(pretrained), processed_path, model_path, settings)

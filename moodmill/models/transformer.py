@@ -1,0 +1,223 @@
+"""A caller's own transformer: scored from an ONNX file, or fine-tuned through a small adapter.
+
+Texts are cut to 128 tokens and run in small batches, each padded only to its own longest text.
+"""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import Any, ClassVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from moodmill.functions.labels import N_CLASSES, argmax
+from moodmill.operators.bounded import collect_table
+from moodmill.operators.subwords import BATCH_SIZE, MAX_TOKENS
+from moodmill.operators.vectors import to_list_array
+from moodmill.sources import files
+
+# Every worker holds a whole model, so a larger one is refused.
+MAX_MODEL_BYTES = 1 << 30
+
+_BLOCK_BYTES = 1 << 20
+
+# Maps ``input_ids`` and ``attention_mask`` to one row of logits per text.
+Forward = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+class BatchTokenizer:
+    """The tokenizer that a ``tokenizer.json`` file defines, with truncation and per-batch padding."""
+
+    def __init__(self, definition: str):
+        self.definition = definition
+        self._tokenizer = Tokenizer.from_str(definition)
+        known = (self._tokenizer.padding or {}).get("pad_id"), *map(self._tokenizer.token_to_id, ("[PAD]", "<pad>"))
+        self.pad_id = next((pad_id for pad_id in known if pad_id is not None), 0)
+        self._tokenizer.no_padding()
+        self._tokenizer.enable_truncation(MAX_TOKENS)
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_path: str) -> BatchTokenizer:
+        return cls(files.read_bytes(spark, f"{model_path}/tokenizer.json").decode())
+
+    def tokenize(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([self._tokenizer.encode(text or "").ids for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+    def pad(self, token_ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """``input_ids`` and ``attention_mask`` for one batch."""
+        lengths = token_ids.value_lengths().to_numpy()
+        mask = np.arange(lengths.max()) < lengths[:, None]
+        input_ids = np.full(mask.shape, self.pad_id, np.int64)
+        input_ids[mask] = token_ids.flatten().to_numpy()
+        return input_ids, mask.astype(np.int64)
+
+    def run(self, forward: Forward, token_ids: pa.ListArray, batch_size: int = BATCH_SIZE) -> np.ndarray:
+        """Logits for any number of texts. Texts of like length share a batch, so little of it is padding."""
+        order = np.argsort(token_ids.value_lengths().to_numpy(), kind="stable")
+        logits = np.empty((len(order), N_CLASSES))
+        for first in range(0, len(order), batch_size):
+            batch = order[first : first + batch_size]
+            logits[batch] = forward(*self.pad(token_ids.take(batch)))
+        return logits
+
+
+def _classify(texts: DataFrame, tokenizer: BatchTokenizer, load: Callable[[], Forward], batch_size: int) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def logits(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forward = load()
+        for block in blocks:
+            yield to_list_array(tokenizer.run(forward, tokenizer.tokenize(block), batch_size))
+
+    scored = texts.withColumn("logits", logits("text")).drop("text")
+    return scored.withColumn("label_id", argmax(F.col("logits")))
+
+
+def _open_onnx(graph: Broadcast) -> Forward:
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = TaskContext.get().cpus()
+    session = onnxruntime.InferenceSession(graph.value, options)
+    names = [argument.name for argument in session.get_inputs()]
+
+    def forward(input_ids: np.ndarray, attention_mask: np.ndarray) -> np.ndarray:
+        offered = {"input_ids": input_ids, "attention_mask": attention_mask, "token_type_ids": 0 * input_ids}
+        return session.run(None, {name: offered[name] for name in names})[0]
+
+    return forward
+
+
+@dataclass(frozen=True)
+class OnnxTransformer:
+    """A saved classifier: a folder with ``tokenizer.json`` and a ``model.onnx`` whose first output is logits."""
+
+    tokenizer: BatchTokenizer
+    graph: Broadcast
+    batch_size: int = BATCH_SIZE
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, batch_size: int = BATCH_SIZE) -> OnnxTransformer:
+        graph = files.read_bytes(spark, f"{path}/model.onnx", MAX_MODEL_BYTES)
+        return cls(BatchTokenizer.load(spark, path), spark.sparkContext.broadcast(graph), batch_size)
+
+    def classify(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``logits`` and ``label_id``, opening the model once per task."""
+        return _classify(texts, self.tokenizer, partial(_open_onnx, self.graph), self.batch_size)
+
+
+class PaddedNetwork(ABC):
+    """Makes a model that takes padded batches a :class:`moodmill.models.finetuning.Network`."""
+
+    def __init__(self, tokenizer: BatchTokenizer):
+        self.tokenizer = tokenizer
+
+    @abstractmethod
+    def pretrained_weights(self) -> np.ndarray:
+        """The flat weights that fine-tuning starts from."""
+
+    @abstractmethod
+    def with_weights(self, weights: np.ndarray) -> Forward:
+        """The forward pass under the given weights."""
+
+    @abstractmethod
+    def backward(self, weights: np.ndarray, input_ids: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The gradient of one batch's mean cross-entropy."""
+
+    def tokenize(self, texts: pa.Array) -> pa.ListArray:
+        return self.tokenizer.tokenize(texts)
+
+    def logits(self, weights: np.ndarray, token_ids: pa.ListArray) -> np.ndarray:
+        return self.tokenizer.run(self.with_weights(weights), token_ids)
+
+    def gradient(self, weights: np.ndarray, token_ids: pa.ListArray, labels: np.ndarray) -> np.ndarray:
+        return self.backward(weights, *self.tokenizer.pad(token_ids), labels)
+
+
+class TorchNetwork(PaddedNetwork):
+    """A pretrained ``transformers`` model with a new six-class head; needs ``torch`` and ``transformers``.
+
+    ``source`` is a model name or a folder that every executor can read.
+    """
+
+    def __init__(self, source: str):
+        from transformers import AutoTokenizer
+
+        super().__init__(BatchTokenizer(AutoTokenizer.from_pretrained(source).backend_tokenizer.to_str()))
+        self.source, self._module = source, None
+
+    def pretrained_weights(self) -> np.ndarray:
+        return np.concatenate([part.detach().numpy() for part in self._load().parameters()], axis=None)
+
+    def with_weights(self, weights: np.ndarray) -> Forward:
+        import torch
+
+        module = self._module_with(weights).eval()
+
+        @torch.no_grad()
+        def forward(input_ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+            return module(input_ids=torch.tensor(input_ids), attention_mask=torch.tensor(mask)).logits.numpy()
+
+        return forward
+
+    def backward(self, weights: np.ndarray, input_ids: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        import torch
+
+        module = self._module_with(weights).train()
+        batch = {"input_ids": input_ids, "attention_mask": mask, "labels": labels}
+        loss = module(**{name: torch.tensor(value, dtype=torch.long) for name, value in batch.items()}).loss
+        slopes = torch.autograd.grad(loss, list(module.parameters()), materialize_grads=True)
+        return np.concatenate([slope.numpy() for slope in slopes], axis=None)
+
+    def _load(self) -> Any:
+        from transformers import AutoModelForSequenceClassification
+
+        return AutoModelForSequenceClassification.from_pretrained(self.source, num_labels=N_CLASSES)
+
+    def _module_with(self, weights: np.ndarray) -> Any:
+        """The task's copy of the model, with its parameters pointing into ``weights``."""
+        import torch
+
+        if self._module is None:
+            self._module = self._load()
+        torch.nn.utils.vector_to_parameters(torch.from_numpy(weights), self._module.parameters())
+        return self._module
+
+
+@dataclass(frozen=True)
+class TunedTransformer:
+    """A caller's network together with the weights that fine-tuning gave it."""
+
+    name: ClassVar[str] = "transformer"
+
+    network: PaddedNetwork
+    weights: np.ndarray
+
+    def __post_init__(self):
+        if self.weights.nbytes > MAX_MODEL_BYTES:
+            raise ValueError(f"the model's weights are larger than {MAX_MODEL_BYTES} bytes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, network: PaddedNetwork) -> TunedTransformer:
+        blocks = collect_table(spark.read.parquet(f"{path}/weights"), "weight blocks", MAX_MODEL_BYTES // _BLOCK_BYTES)
+        return cls(network, blocks.sort_by("start")["numbers"].combine_chunks().flatten().to_numpy())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the weights and the tokenizer, in place of any transformer at ``path``."""
+        size = _BLOCK_BYTES // self.weights.itemsize
+        starts = range(0, len(self.weights), size)
+        blocks = pa.table({"start": starts, "numbers": [self.weights[i : i + size] for i in starts]})
+        spark.createDataFrame(blocks).write.parquet(f"{path}/weights", mode="overwrite")
+        files.write_bytes(spark, f"{path}/tokenizer.json", self.network.tokenizer.definition.encode())
+
+    def classify(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``logits`` and ``label_id``."""
+        network, weights = self.network, texts.sparkSession.sparkContext.broadcast(self.weights)
+        return _classify(texts, network.tokenizer, lambda: network.with_weights(weights.value), BATCH_SIZE)

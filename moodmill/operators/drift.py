@@ -31,9 +31,13 @@ _SMALLEST_P_VALUE = 1e-9
 _TEXT_LENGTHS = ("n_chars", "n_words")
 
 
-def label_baseline(processed: DataFrame) -> Baseline:
+def baseline_labels(processed: DataFrame) -> DataFrame:
     """The training labels, under the name that the prediction log gives its classes."""
-    return Baseline(processed.select(F.col("label").alias("label_id")), ["label_id"])
+    return processed.select(F.col("label").alias("label_id"))
+
+
+def label_baseline(processed: DataFrame) -> Baseline:
+    return Baseline(baseline_labels(processed), ["label_id"])
 
 
 def _p_values() -> dict[str, Column]:
