@@ -22,8 +22,9 @@ def parse_rfc3339(text: Column) -> Column:
 def format_rfc3339(ts: Column) -> Column:
     """Write an instant as ``2025-03-29T04:05:06.000700+00:00``, leaving a zero fraction off."""
     wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01").cast("timestamp_ntz"))
-    text = F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
-    return F.replace(text, F.lit(".000000"), F.lit(""))
+    # A cast keeps clear of the session's zone, which date_format does not, but it trims the fraction's zeros.
+    text = F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))
+    return F.concat(F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text), F.lit("+00:00"))
 
 
 def utc_date(ts: Column) -> Column:

@@ -121,6 +121,8 @@ def train_embedding_head(
     """Train a logistic head on the vectors of a frozen encoder, save it, and predict every usable post."""
     usable = embeddings.where(is_finite_vector(F.col("embedding"), size))
     labelled = checkpointed(usable.join(with_known_class(raw.select("post_id", "label")), "post_id"))
+    if labelled.isEmpty():
+        raise ValueError("there are no posts to train on")
     posts = with_held_out(labelled).withColumn("features", array_to_vector(F.col("embedding")))
 
     params = {"family": "multinomial", "regParam": 1e-3, "maxIter": 100, "tol": 1e-4}

@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from moodmill.plans.catalog import named_queries
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, plan_of, run_sql
 
 QUERIES = named_queries()
 
@@ -21,7 +22,9 @@ STATED = [name for name in QUERIES if statement(name)]
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, data_dir, name):
-    assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, statement(name)))
+    result = QUERIES[name](spark, data_dir)
+    assert_same(result, run_sql(data_dir, statement(name)))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", STATED)
