@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodmill.functions.columns import bind
-
 # What cleaning deletes: links, then everything matching [^a-z0-9\s]. The second class is written out
 # in full because the JVM matches a plain list of characters about five times faster than ranges.
 LINK_PATTERN = r"http\S+"
@@ -51,38 +49,6 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def terms(text: Column) -> Column:
-    """All tokens, followed by all pairs of neighbouring tokens joined by a space."""
-
-    def with_pairs(words: Column) -> Column:
-        followers = F.slice(words, 2, F.size(words))
-        return F.concat(words, F.transform(followers, lambda word, i: F.concat(words[i], F.lit(" "), word)))
-
-    return bind(tokens(text), with_pairs)
-
-
-def term_counts(text: Column) -> Column:
-    """The distinct terms of a text as structs of ``term`` and ``term_count``.
-
-    Counting runs in the sorted terms keeps the work inside the row, where grouping by text and term
-    would shuffle some thirty rows per text.
-    """
-
-    def count_runs(ordered: Column) -> Column:
-        run_ends = F.filter(
-            F.sequence(F.lit(0), F.size(ordered)),
-            lambda i: (i > 0) & ~F.get(ordered, i - 1).eqNullSafe(F.get(ordered, i)),
-        )
-
-        def run(ends: Column, i: Column) -> Column:
-            length = ends[i] - F.coalesce(F.get(ends, i - 1), F.lit(0))
-            return F.struct(ordered[ends[i] - 1].alias("term"), length.cast("long").alias("term_count"))
-
-        return bind(run_ends, lambda ends: F.transform(ends, lambda _, i: run(ends, i)))
-
-    return bind(F.sort_array(terms(text)), count_runs)
-
-
 def words_in_term(term: Column) -> Column:
     """1 for a token and 2 for a pair."""
     return F.when(term.contains(" "), 2).otherwise(1)

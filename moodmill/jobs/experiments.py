@@ -25,6 +25,9 @@ from moodmill.sources.scratch import checkpointed
 STRENGTHS = (0.1, 1.0, 10.0, 100.0)
 EMBEDDING_SIZE = 32
 
+# Weakly regularised fits converge slowly, and a tenth of a percent is enough to rank them.
+_SEARCH_TOLERANCE = 1e-3
+
 
 class Candidate(NamedTuple):
     """One regularisation strength and its quality on the validation split."""
@@ -74,7 +77,7 @@ def search_regularization(
     strengths, fits = sorted(strengths), []
     with _train_split_trainer(processed) as trainer:
         for c in strengths:
-            fits.append(trainer.fit(c, start=fits[-1] if fits else None))
+            fits.append(trainer.fit(c, start=fits[-1] if fits else None, tolerance=_SEARCH_TOLERANCE))
     models = {i: trainer.model(fit) for i, fit in enumerate(fits)}
     results = _validation_metrics(predict_with_each(models, validation))
 

@@ -12,7 +12,7 @@ from moodmill.functions.metrics import accuracy, macro_f1
 from moodmill.functions.text import clean_text
 from moodmill.models.linear import LinearModel, score_side_by_side
 from moodmill.models.registry import Model
-from moodmill.operators.tfidf import carried_columns
+from moodmill.operators.terms import carried_columns
 
 
 def predict_with_each(models: Mapping[str | int, Model], texts: DataFrame) -> DataFrame:

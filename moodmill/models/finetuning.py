@@ -24,7 +24,7 @@ from moodmill.functions.labels import argmax, cross_entropy
 from moodmill.functions.metrics import accuracy, macro_f1
 from moodmill.operators.subwords import BATCH_SIZE
 from moodmill.operators.vectors import sum_over_partitions, to_list_array
-from moodmill.session import task_slots
+from moodmill.session import shuffle_width
 from moodmill.sources.scratch import checkpointed
 
 _MIN_STEPS_PER_SHARD = 64
@@ -124,7 +124,7 @@ def fine_tune(
     if not n_train:
         raise ValueError("there are no posts to train on")
     n_steps = math.ceil(n_train / settings.batch_size)
-    n_shards = max(1, min(n_steps // _MIN_STEPS_PER_SHARD, task_slots(spark)))
+    n_shards = max(1, min(n_steps // _MIN_STEPS_PER_SHARD, shuffle_width(spark)))
 
     @F.arrow_udf("array<int>")
     def tokenize(texts: pa.Array) -> pa.Array:

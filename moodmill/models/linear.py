@@ -16,7 +16,8 @@ from moodmill.functions.labels import N_CLASSES, argmax
 from moodmill.functions.text import tokens
 from moodmill.models.softmax import SoftmaxFit, SoftmaxTrainer
 from moodmill.operators.bounded import MAX_BROADCAST_ROWS, broadcast_if_small, collect_table
-from moodmill.operators.tfidf import NO_TERM, carried_columns, feature_vectors, term_rows
+from moodmill.operators.terms import NO_TERM, carried_columns, term_rows
+from moodmill.operators.tfidf import feature_vectors
 from moodmill.operators.vectors import to_list_array
 from moodmill.sources import files
 
@@ -67,7 +68,7 @@ class LinearModel:
         """For each text, its class and the known terms that add most to that class's score."""
         same_text, product = Window.partitionBy(key), F.col("term_count") * F.col("idf")
         contributions = (
-            term_rows(texts.select(key, "text"))
+            term_rows(texts.select(key, "text"), whole_text=False)
             .join(self.terms, "term")
             .withColumns(
                 {

@@ -16,10 +16,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moodmill.functions.labels import N_CLASSES
 from moodmill.operators.vectors import sum_over_partitions
-from moodmill.session import task_slots
+from moodmill.session import shuffle_width
 from moodmill.sources.scratch import checkpointed
 
 MAX_ITERATIONS = 1000
@@ -29,9 +30,12 @@ TOLERANCE = 1e-4
 _MEMORY = 10
 _PATIENCE = 5
 _MAX_BACKTRACKS = 20
-# Every task returns a whole gradient, so tasks should be neither tiny nor needlessly many.
+# Every task returns a whole gradient, so tasks should not be tiny.
 _MIN_ROWS_PER_TASK = 10_000
-_MAX_TASKS_PER_SLOT = 4
+# Terms that occur together share their curvature, so the diagonal overstates it in most directions.
+_DIAGONAL_WEIGHT = 0.25
+
+_BLOCK_SCHEMA = "labels binary, lengths binary, features binary, values binary"
 
 
 @dataclass(frozen=True)
@@ -51,30 +55,43 @@ class _Point:
     curvature: np.ndarray
 
 
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, feature and value of each non-zero entry."""
-    indices = batch["indices"]
-    features = indices.flatten().to_numpy().astype(np.intp)
-    return indices.value_parent_indices().to_numpy(), features, batch["values"].flatten().to_numpy()
+def _pack(n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch into one row of flat buffers, which later passes use without converting them.
+
+    Every text gets a last feature of 1, whose weight is the intercept.
+    """
+    for batch in batches:
+        lengths = batch["indices"].value_lengths().to_numpy()
+        block = {
+            "labels": batch["label"].to_numpy(),
+            "lengths": lengths + 1,
+            "features": np.insert(batch["indices"].flatten().to_numpy(), np.cumsum(lengths), n_features),
+            "values": np.insert(batch["values"].flatten().to_numpy(), np.cumsum(lengths), 1.0),
+        }
+        yield pa.record_batch({name: [numbers.tobytes()] for name, numbers in block.items()})
 
 
-def _moments(n_features: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """A partition's rows per class, then each feature's sum, then each feature's sum of squares."""
-    total = np.zeros(N_CLASSES + 2 * n_features)
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     for batch in batches:
-        _, features, values = _entries(batch)
-        sizes = np.bincount(batch["label"].to_numpy(), minlength=N_CLASSES)
-        total += np.concatenate([sizes, *(np.bincount(features, values**power, n_features) for power in (1, 2))])
+        for *integers, values in zip(*batch.columns):
+            yield *(np.frombuffer(part, np.int32).astype(np.intp) for part in integers), np.frombuffer(values)
+
+
+def _moments(width: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """A partition's rows per class, then each feature's sum, then each feature's sum of squares."""
+    total = np.zeros(N_CLASSES + 2 * width)
+    for labels, _, features, values in _unpack(batches):
+        sums = (np.bincount(features, values**power, width) for power in (1, 2))
+        total += np.concatenate([np.bincount(labels, minlength=N_CLASSES), *sums])
     return total
 
 
 def _derivatives(classes: list[int], coefficients: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """A partition's summed cross-entropy, then its sums of p (1 - p) per class, then the gradient."""
     loss, variance, gradient = 0.0, np.zeros(len(classes)), np.zeros_like(coefficients)
-    for batch in batches:
-        rows, features, values = _entries(batch)
-        own = np.searchsorted(classes, batch["label"].to_numpy()), np.arange(batch.num_rows)
-        scores = np.stack([np.bincount(rows, w[features] * values, batch.num_rows) + w[-1] for w in coefficients])
+    for labels, lengths, features, values in _unpack(batches):
+        starts, own = np.cumsum(lengths) - lengths, (np.searchsorted(classes, labels), np.arange(len(labels)))
+        scores = np.stack([np.add.reduceat(weights.take(features) * values, starts) for weights in coefficients])
         scores -= scores.max(axis=0)
         scores -= np.log(np.exp(scores).sum(axis=0))
         loss -= scores[own].sum()
@@ -82,8 +99,7 @@ def _derivatives(classes: list[int], coefficients: np.ndarray, batches: Iterator
         variance += (errors * (1 - errors)).sum(axis=1)
         errors[own] -= 1
         for slope, error in zip(gradient, errors):
-            slope += np.bincount(features, error[rows] * values, len(slope))
-            slope[-1] += error.sum()
+            np.add.at(slope, features, error.repeat(lengths) * values)
     return np.concatenate([[loss], variance, gradient.ravel()])
 
 
@@ -91,27 +107,25 @@ class SoftmaxTrainer:
     """Holds rows of ``label``, ``indices`` and ``values`` ready for any number of fits. Use with ``with``."""
 
     def __init__(self, vectors: DataFrame, n_features: int):
-        rows = checkpointed(vectors.select("label", "indices", "values"))
-        most_tasks = _MAX_TASKS_PER_SLOT * task_slots(vectors.sparkSession)
-        moments = sum_over_partitions(
-            rows.coalesce(most_tasks), most_tasks, N_CLASSES + 2 * n_features, partial(_moments, n_features)
-        )
-        sizes, sums, squares = np.split(moments, [N_CLASSES, N_CLASSES + n_features])
+        rows = vectors.select(F.col("label").cast("int"), "indices", "values")
+        blocks = checkpointed(rows.mapInArrow(partial(_pack, n_features), _BLOCK_SCHEMA))
+        most_tasks, width = shuffle_width(vectors.sparkSession), n_features + 1
+        moments = sum_over_partitions(blocks, most_tasks, N_CLASSES + 2 * width, partial(_moments, width))
+        sizes, sums, self._squares = np.split(moments, [N_CLASSES, N_CLASSES + width])
         self.classes = np.flatnonzero(sizes).tolist()
         if len(self.classes) < 2:
             raise ValueError("training needs rows of at least two classes")
         self.n_rows = int(sizes.sum())
         self._sizes = sizes[self.classes]
-        self._means = np.append(sums / self.n_rows, 0.0)
-        self._squares = np.append(squares, self.n_rows)
+        self._means = np.append(sums[:-1] / self.n_rows, 0.0)
         self._n_tasks = min(math.ceil(self.n_rows / _MIN_ROWS_PER_TASK), most_tasks)
-        self._rows = rows.coalesce(self._n_tasks).persist()
+        self._blocks = blocks.persist()
 
     def __enter__(self) -> SoftmaxTrainer:
         return self
 
     def __exit__(self, *_) -> None:
-        self._rows.unpersist()
+        self._blocks.unpersist()
 
     def fit(
         self,
@@ -142,12 +156,12 @@ class SoftmaxTrainer:
     def _evaluate(self, coefficients: np.ndarray, c: float) -> _Point:
         k = len(self.classes)
         summarize = partial(_derivatives, self.classes, coefficients)
-        sums = sum_over_partitions(self._rows, self._n_tasks, 1 + k + coefficients.size, summarize)
+        sums = sum_over_partitions(self._blocks, self._n_tasks, 1 + k + coefficients.size, summarize)
         loss, variance, gradient = np.split(sums, [1, 1 + k])
         weights = coefficients[:, :-1]
         gradient = c * gradient.reshape(coefficients.shape)
         gradient[:, :-1] += weights
-        curvature = 1 + c * np.outer(variance / self.n_rows, self._squares)
+        curvature = 1 + _DIAGONAL_WEIGHT * c * np.outer(variance / self.n_rows, self._squares)
         return _Point(coefficients, float(c * loss[0] + np.square(weights).sum() / 2), gradient, curvature)
 
     def _centre(self, gradient: np.ndarray) -> np.ndarray:

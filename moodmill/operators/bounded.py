@@ -1,4 +1,4 @@
-"""Broadcasts and collects that check the size of what they move."""
+"""Keeping what meets in one place small: checked broadcasts and collects, and a limit on summaries."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from moodmill.session import shuffle_width
+
 MAX_BROADCAST_ROWS = 500_000
 MAX_COLLECTED_ROWS = 100_000
 
@@ -37,3 +39,8 @@ def collect_table(table: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROW
     if head.num_rows > max_rows:
         raise ValueError(f"expected at most {max_rows} {what}")
     return head
+
+
+def in_long_tasks(scan: DataFrame) -> DataFrame:
+    """Let each task read many splits, so that the number of per-task summaries does not grow with the table."""
+    return scan.coalesce(2 * shuffle_width(scan.sparkSession))

@@ -14,6 +14,7 @@ and these measures:
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.columns import is_finite
 from moodmill.functions.significance import jensen_shannon_term
-from moodmill.operators.ordering import SLICE, quantile_cuts, running_totals, sequence_slice, with_slices
+from moodmill.operators.ordering import SLICE, quantile_cuts, running_totals, with_slices
 from moodmill.sources.scratch import checkpointed
 
 # Stands in for the standard deviation of a baseline that hardly varies.
@@ -170,14 +171,14 @@ def compare_continuous(baseline: DataFrame, current: DataFrame, keys: Sequence[s
         size, mean, mode = 1, 0.0, {"n": 0, "value": 0.0}
 
     # Every cut is a baseline value, so each slice but the lowest opens with a baseline row.
-    cuts = quantile_cuts(baseline, "value")
+    cuts = quantile_cuts(baseline, "value", base_values)
     centred = value - mean
     amounts = {"base": base, "mass": base * centred, "squares": base * centred * centred}
     ladder = checkpointed(running_totals(with_slices(baseline, "value", cuts), [], "value", amounts))
     squares = ladder.select("squares_total").first()
     ranked = running_totals(with_slices(current, "value", cuts), keys, "value", {"n": F.col("n")})
 
-    steps = _with_area(_with_baseline_below(ranked, ladder), ladder, size, mean).withColumns(
+    steps = _with_area(_with_baseline_below(ranked, ladder), ladder, size, mean, len(cuts) + 1).withColumns(
         {
             "base_total": F.lit(size).cast("long"),
             "base_values": F.lit(base_values).cast("long"),
@@ -202,7 +203,7 @@ def _with_baseline_below(current: DataFrame, ladder: DataFrame) -> DataFrame:
     )
 
 
-def _with_area(current: DataFrame, ladder: DataFrame, size: int, mean: float) -> DataFrame:
+def _with_area(current: DataFrame, ladder: DataFrame, size: int, mean: float, n_blocks: int) -> DataFrame:
     """Add ``area``, splitting each current value into a row for its lower and one for its upper end.
 
     The area between two cumulative distributions equals the area between their quantile functions. A
@@ -210,16 +211,20 @@ def _with_area(current: DataFrame, ladder: DataFrame, size: int, mean: float) ->
     the difference of two integrals that both start at the rank where the baseline passes the value. The
     lower row has its counts set to zero, so that it adds to nothing but the area.
     """
+
+    def block(rank: Column) -> Column:
+        return F.floor((F.greatest(F.ceil(rank), F.lit(1)) - 1) / math.ceil(size / n_blocks))
+
     is_upper = F.col("side") > 0
     ends = (
         current.withColumn("side", F.explode(F.lit([-1, 1])))
         .withColumn("rank", (F.col("n_so_far") - F.when(is_upper, 0).otherwise(F.col("n"))) / F.col("n_total") * size)
-        .withColumn("block", sequence_slice(F.greatest(F.ceil("rank"), F.lit(1))))
+        .withColumn("block", block(F.col("rank")))
         .withColumns({name: F.when(is_upper, F.col(name)).otherwise(0) for name in ("n", "base")})
     )
     top = F.col("base_so_far")
     rungs = ladder.select(
-        F.explode(F.sequence(sequence_slice(top - F.col("base") + 1), sequence_slice(top))).alias("block"),
+        F.explode(F.sequence(block(top - F.col("base") + 1), block(top))).alias("block"),
         top.cast("double").alias("rank"),
         F.struct("value", "base_so_far", "mass_so_far").alias("rung"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.columns import is_finite, lookup, rounded_units
 from moodmill.functions.significance import chi_square_tail, jensen_shannon_term, kolmogorov_tail, normal_two_sided
 from moodmill.functions.text import tokens
+from moodmill.operators.bounded import in_long_tasks
 from moodmill.operators.distributions import Baseline, compare_continuous
 from moodmill.operators.prediction_log import DRIFT_WINDOW, timed_rows
 from moodmill.sources.scratch import checkpointed
@@ -99,7 +100,7 @@ def daily_verdicts(log: DataFrame, baseline: Baseline, window: int = DRIFT_WINDO
     def newest_per_day(rows: DataFrame) -> DataFrame:
         return rows.withColumn("recency", recency).where(F.col("recency") <= window).drop("recency")
 
-    candidates = checkpointed(newest_per_day(timed_rows(log).select("log_day", "id", "label_id")))
+    candidates = checkpointed(newest_per_day(timed_rows(in_long_tasks(log)).select("log_day", "id", "label_id")))
     days = checkpointed(_day_summaries(candidates, window))
     copies = candidates.join(days.select("log_day", F.explode("counts_on").alias("later_day")), "log_day")
     windows = newest_per_day(copies.select(F.col("later_day").alias("log_day"), "id", "label_id"))

@@ -19,20 +19,25 @@ from moodmill.session import shuffle_width
 SLICE = "slice"
 
 _SLICES_PER_PARTITION = 8
-_MAX_SLICES = 8192
+_MAX_SLICES = 16_384
+_PROBES_PER_SLICE = 16
 
 
 def sequence_slice(number: Column) -> Column:
-    """Slices for a unique sequence number; none can hold more than 2 ** 20 rows."""
-    return F.shiftright(number, 20)
+    """Slices for a dense, unique sequence number; none can hold more than 65,536 rows."""
+    return F.shiftright(number, 16)
 
 
-def quantile_cuts(rows: DataFrame, column: str) -> list[float]:
-    """Values of a numeric column that cut it into slices of about equal size."""
+def quantile_cuts(rows: DataFrame, column: str, n_rows: int | None = None) -> list[float]:
+    """Values of a numeric column that cut it into slices of about equal size.
+
+    As in Spark's own range partitioning, they are read off a sample whose size does not grow with the rows.
+    """
     n_slices = min(_SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), _MAX_SLICES)
-    shares = F.expr(f"array({', '.join(f'{i / n_slices}D' for i in range(1, n_slices))})")
-    cuts = rows.agg(F.percentile_approx(F.col(column).cast("double"), shares, 4 * n_slices)).first()[0]
-    return sorted({cut + 0.0 for cut in cuts or [] if math.isfinite(cut)})
+    share = _PROBES_PER_SLICE * n_slices / max(rows.count() if n_rows is None else n_rows, 1)
+    probes = rows.select(F.col(column).cast("double")).sample(min(share, 1.0), seed=0).collect()
+    values = sorted(value + 0.0 for (value,) in probes if value is not None and math.isfinite(value))
+    return sorted(set(values[:: max(len(values) // n_slices, 1)]))
 
 
 def with_slices(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:

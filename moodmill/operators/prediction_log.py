@@ -13,7 +13,8 @@ from moodmill.functions.columns import finite_or_null, is_finite, once
 from moodmill.functions.labels import CLASS_IDS, argmax, is_class_id
 from moodmill.functions.text import text_hash
 from moodmill.functions.times import parse_rfc3339, utc_date
-from moodmill.operators.ordering import SLICE, percentile, quantile_cuts, running_totals, sequence_slice, with_slices
+from moodmill.operators.bounded import in_long_tasks
+from moodmill.operators.ordering import SLICE, percentile, quantile_cuts, running_totals, with_slices
 from moodmill.operators.sketches import distinct_sketch, frequent_items
 
 # How many of the newest predictions the drift test looks at.
@@ -28,7 +29,7 @@ def timed_rows(log: DataFrame) -> DataFrame:
 
 def latest(log: DataFrame, n: int = DRIFT_WINDOW) -> DataFrame:
     """The ``n`` rows with the highest id. Each task keeps only its own top ``n``."""
-    return log.orderBy(F.desc("id")).limit(n)
+    return in_long_tasks(log).orderBy(F.desc("id")).limit(n)
 
 
 def label_counts(log: DataFrame) -> DataFrame:
@@ -75,37 +76,37 @@ def daily_accuracy(log: DataFrame, raw: DataFrame) -> DataFrame:
 def flips(log: DataFrame) -> DataFrame:
     """The texts that were answered with more than one class, and how often the answer changed.
 
-    A text's history is summarised in slices of ids, and changes between slices are added afterwards.
+    A text's history is summarised per slice of ids and class; changes between slices are added afterwards.
     """
-    answers = log.dropna(subset=["text_hash", "label_id"]).withColumn(SLICE, sequence_slice(F.col("id")))
-    before = F.lag("label_id").over(Window.partitionBy("text_hash", SLICE).orderBy("id"))
+    answers = with_slices(log.dropna(subset=["text_hash", "label_id"]), "id", quantile_cuts(log, "id"))
+    label, before = F.col("label_id"), F.col("before")
     slices = (
-        answers.withColumn("flip_id", F.when(F.col("label_id") != before, F.col("id")))
-        .groupBy("text_hash", SLICE)
+        answers.withColumn("before", F.lag(label).over(Window.partitionBy("text_hash", SLICE).orderBy("id")))
+        .groupBy("text_hash", SLICE, "label_id")
         .agg(
             F.count("*").alias("n_rows"),
-            F.collect_set("label_id").alias("classes"),
-            F.count("flip_id").alias("n_inner_flips"),
-            F.max("flip_id").alias("inner_flip_id"),
-            F.min("id").alias("first_id"),
-            F.min_by("label_id", "id").alias("opens_with"),
-            F.max_by("label_id", "id").alias("ends_with"),
+            F.count_if(label != before).alias("n_inner_flips"),
+            F.max(F.when(label != before, F.col("id"))).alias("inner_flip_id"),
+            F.max(F.when(before.isNull(), F.col("id"))).alias("opening_id"),
+            F.max("id").alias("last_id"),
         )
     )
-    slice_before = F.lag("ends_with").over(Window.partitionBy("text_hash").orderBy(SLICE))
-    texts = (
-        slices.withColumn("flip_id", F.when(F.col("opens_with") != slice_before, F.col("first_id")))
+    history = Window.partitionBy("text_hash")
+    slice_before = F.max_by(label, "last_id").over(history.orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        slices.withColumn("is_mixed", F.min(label).over(history) < F.max(label).over(history))
+        .where("is_mixed")
+        .withColumn("flip_id", F.when(label != slice_before, F.col("opening_id")))
         .groupBy("text_hash")
         .agg(
             F.sum("n_rows").alias("n_predictions"),
-            F.size(F.array_distinct(F.flatten(F.collect_set("classes")))).alias("n_classes"),
+            F.count_distinct(label).cast("int").alias("n_classes"),
             (F.sum("n_inner_flips") + F.count("flip_id")).alias("n_flips"),
-            F.min_by("opens_with", SLICE).alias("first_label_id"),
-            F.max_by("ends_with", SLICE).alias("last_label_id"),
+            F.min_by(label, "opening_id").alias("first_label_id"),
+            F.max_by(label, "last_id").alias("last_label_id"),
             F.max(F.greatest("inner_flip_id", "flip_id")).alias("last_flip_id"),
         )
     )
-    return texts.where(F.col("n_flips") > 0)
 
 
 def latency_by_version(log: DataFrame, promotions: Mapping[int, datetime]) -> DataFrame:
@@ -133,7 +134,7 @@ def estimated_latencies(log: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Latency percentiles per day and class, off by at most one in ``accuracy`` of the rows in rank."""
     rows = timed_rows(log.where(F.col("label_id").isNotNull() & is_finite(F.col("latency_ms"))))
     estimates = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
-    return rows.groupBy("log_day", "label_id").agg(
+    return in_long_tasks(rows).groupBy("log_day", "label_id").agg(
         F.count("*").alias("n_timed"),
         *(estimates[i].alias(name) for i, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])),
     )

@@ -9,7 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.text import terms, words_in_term
+from moodmill.functions.text import words_in_term
+from moodmill.operators.bounded import in_long_tasks
+from moodmill.operators.terms import term_occurrences
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -54,15 +56,14 @@ def frequent_items(items: DataFrame, capacity: int) -> DataFrame:
             yield from counters.to_batches(max_chunksize=65_536)
             yield pa.record_batch({"item": [None], "n": [n_items]}, schema=counters.schema)
 
-    counters = items.mapInArrow(summarize, "item string, n long")
+    counters = in_long_tasks(items).mapInArrow(summarize, "item string, n long")
     return counters.groupBy("item").agg(F.greatest(F.sum("n"), F.lit(1)).alias("estimate"))
 
 
 def frequent_terms(texts: DataFrame, max_terms: int, capacity: int = 1_000_000) -> DataFrame:
     """The most frequent terms, each with a count that is low by at most one in ``capacity`` of all."""
-    occurrences = texts.select(F.explode(terms(F.col("text"))))
     return (
-        frequent_items(occurrences, max(capacity, max_terms))
+        frequent_items(term_occurrences(texts.select("text")), max(capacity, max_terms))
         .where(F.col("item").isNotNull())
         .orderBy(F.desc("estimate"), "item")
         .limit(max_terms)
@@ -73,7 +74,7 @@ def frequent_terms(texts: DataFrame, max_terms: int, capacity: int = 1_000_000)
 def vocabulary_sizes(posts: DataFrame) -> DataFrame:
     """Occurrences and estimated distinct number of tokens and of pairs, per label and for ``all``."""
     per_label = (
-        posts.select("label", F.explode(terms(F.col("text"))).alias("term"))
+        term_occurrences(posts.select("label", "text"))
         .groupBy("label", words_in_term(F.col("term")).alias("n_words"))
         .agg(F.count("*").alias("n"), distinct_sketch(F.col("term")).alias("sketch"))
     )

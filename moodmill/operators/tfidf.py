@@ -9,29 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.columns import rounded_units
-from moodmill.functions.text import term_counts
 from moodmill.operators.bounded import MAX_BROADCAST_ROWS
+from moodmill.operators.terms import NO_TERM, carried_columns, term_rows
 from moodmill.session import shuffle_width
 
 MAX_TERMS = 50_000
 
-# No real term is empty, so the empty string can stand for a text as a whole.
-NO_TERM = ""
-
-
-def carried_columns(texts: DataFrame) -> list[str]:
-    return [name for name in texts.columns if name != "text"]
-
-
-def term_rows(texts: DataFrame) -> DataFrame:
-    """One row per text and distinct term, with ``term_count``, and one ``NO_TERM`` row per text.
-
-    That extra row counts texts in the same aggregation as terms, and keeps texts without known terms.
-    """
-    whole_text = F.array(F.struct(F.lit(NO_TERM).alias("term"), F.lit(0).cast("long").alias("term_count")))
-    entries = F.coalesce(F.concat(whole_text, term_counts(F.col("text"))), whole_text)
-    return texts.select(*carried_columns(texts), F.inline(entries))
-
 
 def fit_vocabulary(texts: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """The most frequent terms, ties in code point order, with rank, counts and smoothed ``idf``.
@@ -93,17 +76,15 @@ def term_weights(texts: DataFrame, vocabulary: DataFrame, key: str = "post_id")
 
 def feature_vectors(texts: DataFrame, vocabulary: DataFrame, key: str = "post_id") -> DataFrame:
     """Unit-length features as one sparse row per text: ``indices`` (term rank less one) and ``values``."""
-    entry = F.when(F.col("idf").isNotNull(), F.struct((F.col("term_rank") - 1).alias("index"), "product"))
+    product = F.col("product")
+    # Both lists skip the NO_TERM row and see the others in the same order, so they stay aligned.
+    lists = F.collect_list(F.col("term_rank") - 1).alias("indices"), F.collect_list(product).alias("values")
     vectors = (
         _known_terms(texts, vocabulary, key)
         .groupBy(*carried_columns(texts))
-        .agg(F.collect_list(entry).alias("entries"), F.sqrt(F.sum(F.col("product") * F.col("product"))).alias("norm"))
-    )
-    return vectors.select(
-        *carried_columns(texts),
-        F.col("entries.index").alias("indices"),
-        F.transform("entries.product", lambda product: product / F.col("norm")).alias("values"),
+        .agg(*lists, F.sqrt(F.sum(product * product)).alias("norm"))
     )
+    return vectors.withColumn("values", F.transform("values", lambda value: value / F.col("norm"))).drop("norm")
 
 
 def distinctive_terms(posts: DataFrame, vocabulary: DataFrame, per_class: int = 20) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 _SCHEMA = "start long, numbers binary"
 _CHUNK = 1 << 12
-_MAX_COLLECTED_BYTES = 128 << 20
+_MAX_COLLECTED_BYTES = 64 << 20
 
 
 def to_list_array(matrix: np.ndarray) -> pa.ListArray:
@@ -30,15 +30,15 @@ def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def sum_over_partitions(
     rows: DataFrame,
-    n_partitions: int,
+    n_tasks: int,
     size: int,
     summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
     max_collected_bytes: int = _MAX_COLLECTED_BYTES,
 ) -> np.ndarray:
-    """Add up the vectors of ``size`` numbers that ``summarize`` makes of each partition of ``rows``.
+    """Add up the vectors of ``size`` numbers that ``summarize`` makes of ``rows`` in at most ``n_tasks`` tasks.
 
-    ``rows`` has at most ``n_partitions``. If all their vectors would be too much to collect, a shuffle
-    first adds them chunk by chunk, so that only one vector is collected.
+    If all their vectors would be too much to collect, a shuffle first adds them chunk by chunk, so that
+    only one vector is collected.
     """
 
     def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,8 +46,8 @@ def sum_over_partitions(
         starts = range(0, size, _CHUNK)
         yield pa.record_batch({"start": starts, "numbers": [vector[i : i + _CHUNK].tobytes() for i in starts]})
 
-    chunks = rows.mapInArrow(to_chunks, _SCHEMA)
-    if n_partitions * size * 8 > max_collected_bytes:
+    chunks = rows.coalesce(n_tasks).mapInArrow(to_chunks, _SCHEMA)
+    if n_tasks * size * 8 > max_collected_bytes:
         chunks = chunks.groupBy("start").applyInArrow(_add_chunks, _SCHEMA)
     collected = chunks.toArrow()
     total = np.zeros(size)

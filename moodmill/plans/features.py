@@ -7,9 +7,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.text import term_counts, words_in_term
+from moodmill.functions.text import words_in_term
 from moodmill.operators import sketches, subwords, tfidf
 from moodmill.operators.corpus import with_known_class
+from moodmill.operators.terms import term_rows
 from moodmill.plans.inputs import posts_to_tokenize, waiting_requests
 from moodmill.sources.scratch import checkpointed
 from moodmill.sources.tables import read_table
@@ -25,7 +26,7 @@ def _subword_vocabulary(spark: SparkSession, data_dir: str) -> pa.Table:
 
 def word_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word and word pair occurs in each processed post."""
-    counts = posts_to_tokenize(spark, data_dir).select("post_id", F.inline(term_counts(F.col("text"))))
+    counts = term_rows(posts_to_tokenize(spark, data_dir).select("post_id", "text"), whole_text=False)
     return counts.select("post_id", "term", words_in_term(F.col("term")).alias("n_words"), "term_count")
 
 

@@ -10,6 +10,7 @@ from moodmill.functions import text
 from moodmill.functions.labels import argmax, class_name
 from moodmill.functions.times import format_rfc3339, parse_rfc3339, utc_date
 from moodmill.operators import corpus
+from moodmill.operators.terms import NO_TERM, term_occurrences, term_rows
 from tests.support import frame
 
 CLEANING = [
@@ -71,17 +72,22 @@ def test_hash_is_of_the_raw_text(evaluate):
     assert exact == "a8330657c953357a" != lowered
 
 
-def test_single_characters_vanish_before_pairing(evaluate):
-    results = evaluate(text.terms, ["i feel a bit sad", "one", "a", None])
-    assert results == [["feel", "bit", "sad", "feel bit", "bit sad"], ["one"], [], None]
+def test_single_characters_vanish_before_pairing(spark):
+    texts = frame(spark, "i int, text string", enumerate(["i feel a bit sad", "one", "a", None]))
+    found = [(0, "bit"), (0, "bit sad"), (0, "feel"), (0, "feel bit"), (0, "sad"), (1, "one")]
+    assert sorted(term_occurrences(texts).collect()) == found
+    assert sorted(term_rows(texts).select("i", "term").collect()) == sorted(found + [(i, NO_TERM) for i in range(4)])
 
 
-def test_term_counts_match_brute_force(evaluate):
-    texts = [*random_texts(500), " ".join(f"w{i % 5000}" for i in range(100_000))]
-    for value, counts in zip(texts, evaluate(text.term_counts, texts)):
+def test_term_counts_match_brute_force(spark):
+    runs = " ".join(f"w{n} " * n for n in (2, 7, 8, 9, 127, 128, 129, 2049, 2**19 + 1))
+    texts = [*random_texts(500), runs, " ".join(f"w{i % 50_000}" for i in range(200_000))]
+    expected = Counter()
+    for i, value in enumerate(texts):
         words = re.findall(r"\w\w+", value.lower())
-        expected = Counter(words + [" ".join(pair) for pair in zip(words, words[1:])])
-        assert sorted(map(tuple, counts)) == sorted(expected.items())
+        expected.update((i, term) for term in words + [" ".join(pair) for pair in zip(words, words[1:])])
+    counted = term_rows(frame(spark, "i int, text string", enumerate(texts)), whole_text=False)
+    assert sorted(counted.collect()) == sorted((*key, count) for key, count in expected.items())
 
 
 def test_class_names_and_argmax(evaluate):
