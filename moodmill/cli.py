@@ -75,6 +75,8 @@ def _add_argument(parser: argparse.ArgumentParser, name: str, annotation: str, d
         return None if text == "none" and annotation.endswith("None") else convert(text)
 
     options = {"type": value, "nargs": "+" if annotation.startswith("Sequence") else None}
+    if annotation == "bool":
+        options = {"action": argparse.BooleanOptionalAction}
     if default is inspect.Parameter.empty:
         parser.add_argument(name, **options)
     else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from moodmill.jobs.training import new_run_id, quality
 from moodmill.models.comparison import predict_with_each, quality_of_each
 from moodmill.models.linear import LinearModel, LinearTrainer
 from moodmill.models.registry import ModelRegistry
-from moodmill.operators.corpus import with_clean_text, with_known_class
+from moodmill.operators.corpus import count_copies, with_clean_text, with_known_class
 from moodmill.operators.evaluation import roc_auc
 from moodmill.operators.splitting import independent_quotas, with_held_out
 from moodmill.operators.tfidf import fit_vocabulary
@@ -99,10 +99,8 @@ def refit_with_streamed(registry: ModelRegistry, processed: DataFrame, streamed:
     serving = registry.model(LinearModel.name)
     validation = checkpointed(with_known_class(_in_split(processed, "validation")))
     rows = _in_split(processed, "train").drop("post_id").unionByName(streamed.select("label", "text"))
-    unseen = with_known_class(rows).join(validation.select("text").distinct(), "text", "left_anti")
-    # Streamed posts have no key, so one is handed out and fixed by a checkpoint before anything relies on it.
-    training = checkpointed(unseen.withColumn("row", F.monotonically_increasing_id()))
-    with LinearTrainer(training, serving.terms, "row") as trainer:
+    unseen = count_copies(with_known_class(rows)).join(count_copies(validation.select("text")), "digest", "left_anti")
+    with LinearTrainer(unseen, serving.terms, "digest") as trainer:
         fit = trainer.fit()
     refitted = trainer.model(fit)
 
@@ -129,7 +127,7 @@ def train_embedding_head(
     posts = with_held_out(labelled).withColumn("features", array_to_vector(F.col("embedding")))
 
     params = {"family": "multinomial", "regParam": 1e-3, "maxIter": 100, "tol": 1e-4}
-    head: LogisticRegressionModel = LogisticRegression(**params).fit(posts.where(~F.col("held_out")))
+    head = LogisticRegression(**params).fit(posts.where(~F.col("held_out")))
     head.write().overwrite().save(model_path)
     predictions = head.transform(posts).select("post_id", "label", "held_out", F.col("prediction").cast("int"))
     metrics = {"train_loss": head.summary.objectiveHistory, **quality(predictions.where("held_out"))}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.columns import once
@@ -59,7 +59,7 @@ def archive_log(spark: SparkSession, log_path: str, archive_path: str) -> DataFr
     """
     mark_path = f"{archive_path}/_loaded.json"
     last_id = (files.read_json(spark, mark_path) or {}).get("last_id")
-    is_new: Column = F.lit(True) if last_id is None else F.col("id") > last_id
+    is_new = F.lit(True) if last_id is None else F.col("id") > last_id
 
     def read_archive() -> DataFrame:
         return read_if_present(spark, archive_path, _ARCHIVE_SCHEMA)

@@ -10,10 +10,11 @@ from moodmill.functions.text import text_hash
 from moodmill.functions.times import format_rfc3339
 from moodmill.jobs.corpus import read_processed
 from moodmill.models.registry import PRODUCTION, Model, ModelRegistry
+from moodmill.operators.corpus import with_clean_text
 from moodmill.operators.ordering import with_position
 from moodmill.operators.requests import ACCEPTED, accepted_requests, rejected_requests, validate
 from moodmill.sources.keyed_table import KeyedTable
-from moodmill.sources.scratch import checkpointed
+from moodmill.sources.scratch import stored
 from moodmill.sources.tables import SCHEMAS, read_as, read_if_present, replace_table, spread
 
 # Rows that this library logs also name their request, which is how a rerun recognises them.
@@ -55,11 +56,12 @@ def score_posts(
     return write_predictions(registry.model(model_name, stage), posts, predictions_path)
 
 
-def _log_entries(model: Model, requests: DataFrame, last_id: int) -> DataFrame:
+def _log_entries(model: Model, requests: DataFrame, last_id: int, clean_first: bool) -> DataFrame:
     """Log rows for requests, numbered on from ``last_id`` in order of arrival. They hold no text."""
-    answers = model.classify(requests.withColumn("text_hash", text_hash(F.col("text"))))
+    hashed = requests.withColumn("text_hash", text_hash(F.col("text")))
+    answers = model.classify(with_clean_text(hashed) if clean_first else hashed)
     latency = F.col("latency_ms") if "latency_ms" in answers.columns else F.lit(None).cast("double")
-    answers = checkpointed(answers.select("request_id", "ts", "text_hash", "label_id", latency.alias("latency_ms")))
+    answers = stored(answers.select("request_id", "ts", "text_hash", "label_id", latency.alias("latency_ms")))
     return with_position(answers, "request_id").select(
         "request_id",
         (F.col("position") + last_id).alias("id"),
@@ -78,11 +80,13 @@ def serve(
     responses_path: str,
     model_name: str = "encoder",
     stage: str = PRODUCTION,
+    clean_first: bool = False,
 ) -> DataFrame:
     """Answer waiting requests, append the new predictions to the log, and return the appended rows.
 
     Every request gets a response: its class and latency, or status 422 if its text is missing or blank.
-    A request that the log already has is answered from there, so a rerun logs nothing twice.
+    A request that the log already has is answered from there, so a rerun logs nothing twice. With
+    ``clean_first`` the model sees texts as it did in training; the logged hash is always the raw text's.
     """
     spark = registry.spark
     model = registry.model(model_name, stage)
@@ -93,10 +97,10 @@ def serve(
     deliveries = read_as(spark, requests_path, "predict_requests")
     in_range = F.col("request_id").between(*deliveries.agg(F.min("request_id"), F.max("request_id")).first())
     pending = read_requests(spark, requests_path).join(earlier.where(in_range), "request_id", "left_anti")
-    _log_entries(model, pending, last_id).write.parquet(log_path, mode="append")
+    _log_entries(model, pending, last_id, clean_first).write.parquet(log_path, mode="append")
 
     logged = read_if_present(spark, log_path, SERVED_LOG_SCHEMA)
-    answers = logged.where(in_range).join(deliveries, "request_id", "left_semi")
+    answers = logged.where(in_range).join(deliveries.select("request_id").distinct(), "request_id", "left_semi")
     responses = answers.select(
         "request_id", F.lit(ACCEPTED).alias("status"), "label", "label_id", F.round("latency_ms", 2).alias("latency_ms")
     )

@@ -107,14 +107,17 @@ def score_side_by_side(models: Sequence[LinearModel], texts: DataFrame) -> DataF
 
 
 class LinearTrainer(SoftmaxTrainer):
-    """Fits linear models to posts with ``label``, ``text`` and a unique ``key``, over a given vocabulary."""
+    """Fits linear models over a given vocabulary to posts with ``label`` and ``text``.
+
+    ``key`` is unique among the posts of a label. A column ``copies``, if present, says how often each counts.
+    """
 
     def __init__(self, posts: DataFrame, vocabulary: DataFrame, key: str = "post_id"):
         self._spark = posts.sparkSession
         self._terms = collect_table(vocabulary.select("term", "idf"), "terms", MAX_BROADCAST_ROWS).sort_by("term")
-        ranks = pa.array(np.arange(1, self._terms.num_rows + 1, dtype=np.int32))
-        ranked = self._term_table("term_rank", ranks)
-        super().__init__(feature_vectors(posts.select(key, "label", "text"), ranked, key), self._terms.num_rows)
+        ranked = self._term_table("term_rank", pa.array(np.arange(1, self._terms.num_rows + 1, dtype=np.int32)))
+        rows = posts.select(key, "label", "text", "copies" if "copies" in posts.columns else F.lit(1).alias("copies"))
+        super().__init__(feature_vectors(rows, ranked, key), self._terms.num_rows)
 
     def model(self, fit: SoftmaxFit) -> LinearModel:
         coefficients = np.zeros((N_CLASSES, self._terms.num_rows + 1))

@@ -16,6 +16,7 @@ from moodmill.models.encoder import EncoderModel
 from moodmill.models.linear import LinearModel
 from moodmill.operators.bounded import collect_table
 from moodmill.operators.subwords import collect_vocabulary
+from moodmill.sources import files
 from moodmill.sources.keyed_table import KeyedTable
 from moodmill.sources.tables import SCHEMAS, read_table, small_table, table_path
 
@@ -139,6 +140,8 @@ class ModelRegistry:
 
     def runs(self) -> DataFrame:
         """All run records, one row per metric and step."""
+        if files.last_match(self.spark, self._own_folder(), "runs/*/record") is None:
+            return small_table(self.spark, [], _RUN_SCHEMA)
         return self.spark.read.schema(_RUN_SCHEMA).parquet(self.run_path("*", "record"))
 
     @cached_property

@@ -35,7 +35,7 @@ _MIN_ROWS_PER_TASK = 10_000
 # Terms that occur together share their curvature, so the diagonal overstates it in most directions.
 _DIAGONAL_WEIGHT = 0.25
 
-_BLOCK_SCHEMA = "labels binary, lengths binary, features binary, values binary"
+_BLOCK_SCHEMA = "labels binary, lengths binary, features binary, values binary, copies binary"
 
 
 @dataclass(frozen=True)
@@ -67,47 +67,52 @@ def _pack(n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             "lengths": lengths + 1,
             "features": np.insert(batch["indices"].flatten().to_numpy(), np.cumsum(lengths), n_features),
             "values": np.insert(batch["values"].flatten().to_numpy(), np.cumsum(lengths), 1.0),
+            "copies": batch["copies"].to_numpy(),
         }
         yield pa.record_batch({name: [numbers.tobytes()] for name, numbers in block.items()})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     for batch in batches:
-        for *integers, values in zip(*batch.columns):
-            yield *(np.frombuffer(part, np.int32).astype(np.intp) for part in integers), np.frombuffer(values)
+        for *integers, values, copies in zip(*batch.columns):
+            indexes = (np.frombuffer(part, np.int32).astype(np.intp) for part in integers)
+            yield *indexes, np.frombuffer(values), np.frombuffer(copies)
 
 
 def _moments(width: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """A partition's rows per class, then each feature's sum, then each feature's sum of squares."""
     total = np.zeros(N_CLASSES + 2 * width)
-    for labels, _, features, values in _unpack(batches):
-        sums = (np.bincount(features, values**power, width) for power in (1, 2))
-        total += np.concatenate([np.bincount(labels, minlength=N_CLASSES), *sums])
+    for labels, lengths, features, values, copies in _unpack(batches):
+        sums = (np.bincount(features, copies.repeat(lengths) * values**power, width) for power in (1, 2))
+        total += np.concatenate([np.bincount(labels, copies, N_CLASSES), *sums])
     return total
 
 
 def _derivatives(classes: list[int], coefficients: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """A partition's summed cross-entropy, then its sums of p (1 - p) per class, then the gradient."""
     loss, variance, gradient = 0.0, np.zeros(len(classes)), np.zeros_like(coefficients)
-    for labels, lengths, features, values in _unpack(batches):
+    for labels, lengths, features, values, copies in _unpack(batches):
         starts, own = np.cumsum(lengths) - lengths, (np.searchsorted(classes, labels), np.arange(len(labels)))
         scores = np.stack([np.add.reduceat(weights.take(features) * values, starts) for weights in coefficients])
         scores -= scores.max(axis=0)
         scores -= np.log(np.exp(scores).sum(axis=0))
-        loss -= scores[own].sum()
+        loss -= (scores[own] * copies).sum()
         errors = np.exp(scores)
-        variance += (errors * (1 - errors)).sum(axis=1)
+        variance += (errors * (1 - errors) * copies).sum(axis=1)
         errors[own] -= 1
-        for slope, error in zip(gradient, errors):
+        for slope, error in zip(gradient, errors * copies):
             np.add.at(slope, features, error.repeat(lengths) * values)
     return np.concatenate([[loss], variance, gradient.ravel()])
 
 
 class SoftmaxTrainer:
-    """Holds rows of ``label``, ``indices`` and ``values`` ready for any number of fits. Use with ``with``."""
+    """Holds training rows ready for any number of fits, and lets go of them at the end of a ``with`` block.
+
+    A row has a ``label``, sparse ``indices`` and ``values``, and the number of ``copies`` it stands for.
+    """
 
     def __init__(self, vectors: DataFrame, n_features: int):
-        rows = vectors.select(F.col("label").cast("int"), "indices", "values")
+        rows = vectors.select(F.col("label").cast("int"), "indices", "values", F.col("copies").cast("double"))
         blocks = checkpointed(rows.mapInArrow(partial(_pack, n_features), _BLOCK_SCHEMA))
         most_tasks, width = shuffle_width(vectors.sparkSession), n_features + 1
         moments = sum_over_partitions(blocks, most_tasks, N_CLASSES + 2 * width, partial(_moments, width))

@@ -43,6 +43,14 @@ def with_known_class(posts: DataFrame) -> DataFrame:
     return posts.where(is_class_id(F.col("label"))).withColumn("label", F.col("label").try_cast("int"))
 
 
+def count_copies(texts: DataFrame) -> DataFrame:
+    """Merge equal rows, adding their number as ``copies``.
+
+    ``digest``, the text's SHA-256, completes the other columns to a key for rows that came without one.
+    """
+    return texts.groupBy(*texts.columns).agg(F.count("*").alias("copies"), F.sha2("text", 256).alias("digest"))
+
+
 def training_corpus(processed: DataFrame, streamed: DataFrame) -> DataFrame:
     """All processed and all streamed posts, marked by ``origin``. Nothing is merged."""
     both = processed.withColumn("origin", F.lit("batch")).unionByName(

@@ -177,7 +177,7 @@ def _reading_panels(samples: DataFrame, range_s: int, step_s: int) -> DataFrame:
     """Predictions and reachability. A reading shows until the next sample or the end of the range."""
     shown = samples.where(F.col("metric").isin(PREDICTIONS, UP)).select(*SERIES, "ts", "reading").distinct()
     # With time running backwards, the previous row is the next sample.
-    backwards = shown.withColumns({"age": -F.unix_micros("ts"), SLICE: -F.unix_seconds(floor_time(F.col("ts"), HOUR_S))})
+    backwards = with_hour_slices(shown).withColumns({"age": -F.unix_micros("ts"), SLICE: -F.unix_micros(SLICE)})
     is_up, amount = F.col("metric") == UP, F.col("amount")
     readings = (
         with_previous(backwards, SERIES, "age", ["ts", "reading"])

@@ -74,7 +74,7 @@ def running_totals(sliced: DataFrame, keys: Sequence[str], order: str, amounts:
 def with_position(rows: DataFrame, order: str) -> DataFrame:
     """Add ``position``, counting all rows from 1 by a unique numeric column.
 
-    That column is read twice more than the rest, so ``rows`` is best a stored table.
+    That column is read a few times more than the rest, so ``rows`` is best a stored table.
     """
     sliced = with_slices(rows, order, quantile_cuts(rows, order))
     numbered = running_totals(sliced, [], order, {"rows": F.lit(1)})

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from moodmill.functions.columns import rounded_units
 from moodmill.operators.bounded import MAX_BROADCAST_ROWS
 from moodmill.operators.terms import NO_TERM, carried_columns, term_rows
-from moodmill.session import shuffle_width
 
 MAX_TERMS = 50_000
 
@@ -49,9 +48,8 @@ def _known_terms(texts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame
 
     Texts are shuffled by key before they are exploded, so their many term rows never are.
     """
-    clustered = texts.repartition(shuffle_width(texts.sparkSession), key)
     return (
-        term_rows(clustered)
+        term_rows(texts.repartition(key))
         .join(vocabulary, "term", "left")
         .where(F.col("idf").isNotNull() | (F.col("term") == NO_TERM))
         .withColumn("product", F.col("term_count") * F.col("idf"))

@@ -49,7 +49,8 @@ FROM (
 """
 
 CONFIDENT_ERRORS = f"""
-SELECT run_id, label, row_number() OVER (PARTITION BY run_id, label ORDER BY margin DESC, post_id)::INTEGER AS error_rank,
+SELECT run_id, label,
+       row_number() OVER (PARTITION BY run_id, label ORDER BY margin DESC, post_id)::INTEGER AS error_rank,
        post_id, prediction, margin, text
 FROM (SELECT *, top - logits[label + 1] AS margin FROM {FINAL_LOGITS} WHERE label <> prediction)
 LEFT JOIN (SELECT post_id, text FROM raw_posts) USING (post_id)

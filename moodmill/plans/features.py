@@ -12,7 +12,7 @@ from moodmill.operators import sketches, subwords, tfidf
 from moodmill.operators.corpus import with_known_class
 from moodmill.operators.terms import term_rows
 from moodmill.plans.inputs import posts_to_tokenize, waiting_requests
-from moodmill.sources.scratch import checkpointed
+from moodmill.sources.scratch import stored
 from moodmill.sources.tables import read_table
 
 
@@ -70,7 +70,7 @@ def padded_token_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = _subword_vocabulary(spark, data_dir)
     pad_id = vocabulary.filter(pc.field("token") == "[PAD]")["token_id"][0].as_py()
     token_ids = subwords.subwords(F.col("text"), vocabulary)["token_ids"].alias("token_ids")
-    return subwords.padded_batches(checkpointed(posts_to_tokenize(spark, data_dir).select("post_id", token_ids)), pad_id)
+    return subwords.padded_batches(stored(posts_to_tokenize(spark, data_dir).select("post_id", token_ids)), pad_id)
 
 
 def subword_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:

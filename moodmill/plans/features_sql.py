@@ -65,8 +65,8 @@ FROM padded
 """
 
 SUBWORD_LENGTH_PROFILE = f"""
-SELECT label, count(*) AS n_posts, sum(n_pieces)::BIGINT AS total_pieces, count(*) FILTER (n_pieces > 126) AS n_truncated,
-       sum(greatest(n_pieces - 126, 0))::BIGINT AS lost_pieces,
+SELECT label, count(*) AS n_posts, sum(n_pieces)::BIGINT AS total_pieces,
+       count(*) FILTER (n_pieces > 126) AS n_truncated, sum(greatest(n_pieces - 126, 0))::BIGINT AS lost_pieces,
        {nearest_rank("n_pieces", "0.5")} AS p50_pieces, {nearest_rank("n_pieces", "0.99")} AS p99_pieces
 FROM {subwords(_POSTS)} JOIN {_POSTS} USING (id)
 GROUP BY label

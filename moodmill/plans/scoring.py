@@ -19,7 +19,9 @@ from moodmill.sources.scratch import new_folder
 from moodmill.sources.tables import read_table, replace_table, small_table, table_path
 
 # How many model versions share one pass over the test posts.
-_MODELS_PER_PASS = 12
+_MODELS_PER_PASS = 8
+
+_VERSION_SCHEMA = "model bigint, model_name string, model_version int, stage string, is_serving boolean"
 
 
 def _serving_models(spark: SparkSession, data_dir: str) -> dict[str, Model]:
@@ -111,5 +113,5 @@ def registered_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         (v.model_id, v.model_name, v.model_version, v.stage, v == registry.highest(v.model_name, PRODUCTION))
         for v in versions
     ]
-    listed = small_table(spark, rows, "model bigint, model_name string, model_version int, stage string, is_serving boolean")
+    listed = small_table(spark, rows, _VERSION_SCHEMA)
     return listed.join(reduce(DataFrame.unionByName, results), "model", "left").fillna({"n_posts": 0}).drop("model")

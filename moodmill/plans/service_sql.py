@@ -71,12 +71,13 @@ FROM (
 """
 
 LATENCY_QUANTILES = f"""
-SELECT window_start, b4 AS n_requests, {interpolated(0.5)} AS p50_s, {interpolated(0.95)} AS p95_s FROM {_WINDOW_BUCKETS}
+SELECT window_start, b4 AS n_requests, {interpolated(0.5)} AS p50_s, {interpolated(0.95)} AS p95_s
+FROM {_WINDOW_BUCKETS}
 """
 
 ERROR_INCIDENTS = f"""
 WITH bad AS (
-    SELECT *, window_start - INTERVAL 15 SECONDS IS DISTINCT FROM lag(window_start) OVER (ORDER BY window_start) AS opens
+    SELECT *, window_start - to_seconds(15) IS DISTINCT FROM lag(window_start) OVER (ORDER BY window_start) AS opens
     FROM ({REQUEST_ERROR_RATE}) WHERE 5 * n_errors >= n_requests
 )
 SELECT min(window_start) AS first_window, max(window_start) AS last_window, count(*) AS n_windows,

@@ -3,13 +3,17 @@
 from moodmill.plans import drift_sql
 from moodmill.plans import inputs_sql as sql
 from moodmill.plans.evaluation_sql import USABLE_LOGITS
+from moodmill.plans.service_sql import CALLS
 
 RAW_POSTS = "SELECT post_id, split, text, label FROM raw_posts"
 POSTS_OF_NAMED_SPLITS = f"{RAW_POSTS} WHERE split IN ('train', 'test', 'validation')"
 COMPLETE_POSTS = f"{RAW_POSTS} WHERE text IS NOT NULL AND label IS NOT NULL"
-SPLIT_SIZES = "SELECT split, count(*) AS n_rows, 'post_id, split, text, label' AS column_names FROM raw_posts GROUP BY 1"
 NAMED_LABELS = f"SELECT post_id, label, {sql.class_name('label')} AS label_name FROM raw_posts WHERE label IS NOT NULL"
 
+SPLIT_SIZES = """
+SELECT split, count(*) AS n_rows, 'post_id, split, text, label' AS column_names FROM raw_posts GROUP BY split
+"""
+
 LOWERED_TEXTS = f"SELECT post_id, {sql.LOWERED} AS text FROM raw_posts"
 TEXTS_WITHOUT_LINKS = f"SELECT post_id, {sql.WITHOUT_LINKS} AS text FROM raw_posts"
 TEXTS_WITHOUT_SYMBOLS = f"SELECT post_id, {sql.WITHOUT_SYMBOLS} AS text FROM raw_posts"
@@ -30,6 +34,11 @@ MESSAGE_FIELDS = f"SELECT text, label FROM {sql.DECODED} WHERE NOT is_malformed"
 REQUEST_HASHES = f"SELECT request_id, {sql.TEXT_HASH} AS text_hash FROM {sql.REQUESTS}"
 REQUEST_TIMES = f"SELECT request_id, {sql.log_time('ts')} AS ts FROM {sql.REQUESTS}"
 
+CALL_LATENCIES = f"""
+SELECT call_id, round((duration_s * 1000)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE AS latency_ms
+FROM {CALLS} WHERE handler = '/predict'
+"""
+
 RECORDED_PREDICTIONS = f"SELECT run_id, epoch, post_id, label, prediction FROM {USABLE_LOGITS}"
 RECORDED_ACCURACY = f"SELECT run_id, epoch, accuracy FROM {sql.quality(USABLE_LOGITS, 'run_id, epoch')}"
 RECORDED_MACRO_F1 = f"SELECT run_id, epoch, macro_f1 FROM {sql.quality(USABLE_LOGITS, 'run_id, epoch')}"

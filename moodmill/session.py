@@ -7,16 +7,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A training run or a stream generates more than the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session for the jobs. Leave ``master`` unset under ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName("moodmill")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(map=dict(settings or {}))
-    )
+    """Start a session for the jobs, which also run in any other. Leave ``master`` unset under ``spark-submit``."""
+    builder = SparkSession.builder.appName("moodmill").config(map={**_SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -50,7 +50,7 @@ def keep_counter_totals(
     totals = KeyedTable(spark, f"{output_path}/totals", _TOTAL_SCHEMA, COUNTER)
 
     def handle(samples: DataFrame, number: int) -> None:
-        samples.write.partitionBy("day").parquet(history_path, mode="append")
+        samples.distinct().write.partitionBy("day").parquet(history_path, mode="append")
         days = collect_small(samples.select("day").distinct(), "days in a batch")
         history = spark.read.schema(SCHEMAS["metric_samples"]).parquet(*(f"{history_path}/day={d}" for (d,) in days))
         touched = counters.with_hour_slices(samples).select(*hours.key).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.metrics import accuracy, macro_f1, n_correct
 from moodmill.functions.times import HOUR_S, floor_time
 from moodmill.models.registry import ModelRegistry
-from moodmill.operators.corpus import with_known_class
+from moodmill.operators.corpus import count_copies, with_known_class
 from moodmill.operators.messages import ingested_posts
 from moodmill.sources.keyed_table import KeyedTable
 from moodmill.sources.tables import read_if_present, spread
@@ -49,11 +49,10 @@ def track_model_quality(
 
     def handle(records: DataFrame, number: int) -> None:
         posts = with_known_class(ingested_posts(spread(records)))
-        # Messages have no key, so equal posts of an hour are scored as one, under the digest of their text.
-        copies = posts.groupBy(floor_time(F.col("msg_ts"), HOUR_S).alias("hour_start"), "label", "text").count()
-        scored = model.classify(copies.withColumn("digest", F.sha2("text", 256)))
+        hour = floor_time(F.col("msg_ts"), HOUR_S).alias("hour_start")
+        scored = model.classify(count_copies(posts.select(hour, "label", "text")))
         cells = scored.groupBy("hour_start", "label", F.col("label_id").alias("prediction"))
-        hours.add(cells.agg(F.sum("count").alias("n")), number)
+        hours.add(cells.agg(F.sum("copies").alias("n")), number)
 
     run_batches(open_topic(topic).stream(spark, schedule.batch_limit), handle, progress_path, schedule)
     return hours.report.read()

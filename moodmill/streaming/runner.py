@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -100,15 +102,22 @@ def run_batches(
     run_stream(stream, lambda writer: writer.outputMode("update").foreachBatch(handle_once), progress_path, schedule)
 
 
-def first_deliveries(stream: DataFrame, key: str, max_delay_s: int | None = None) -> DataFrame:
-    """Drop repeated deliveries of a row that has an event time ``ts``.
+def first_deliveries(stream: DataFrame, key: str, max_delay_s: int | None = None, clock: str = "ts") -> DataFrame:
+    """Drop repeated deliveries of the row with an integer ``key``.
 
     By default every key is remembered for good, so no row is ever too late. With ``max_delay_s``, keys are
-    forgotten that long after their time, which bounds the state but drops rows that are later still.
+    forgotten that long after the time in ``clock``, which bounds the state but drops rows that are later still.
     """
+
+    # Spark shuffles every copy to the task that holds the key's state, so a flood of them is thinned first.
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    thinned = stream.mapInArrow(thin, stream.schema)
     if max_delay_s is None:
-        return stream.dropDuplicates([key])
-    return stream.withWatermark("ts", f"{max_delay_s} seconds").dropDuplicates([key, "ts"])
+        return thinned.dropDuplicates([key])
+    return thinned.withWatermark(clock, f"{max_delay_s} seconds").dropDuplicates([key, clock])
 
 
 def append_batch(rows: DataFrame, path: str, number: int) -> None:

@@ -55,13 +55,9 @@ def monitor_traffic(
         append_batch(calls.where(is_late), f"{output_path}/late", number)
         windows.add(traffic.DASHBOARD_WINDOWS.count(calls.where(~is_late), counts), number)
 
-    distinct_calls = (
-        stream_as(spark, calls_path, "request_log", schedule.batch_limit)
-        .where(F.col("handler") == PREDICT_HANDLER)
-        .withWatermark("received_at", f"{max_delay_s} seconds")
-        .dropDuplicates(["call_id", "received_at"])
-    )
-    run_batches(distinct_calls, handle, progress_path, schedule)
+    stream = stream_as(spark, calls_path, "request_log", schedule.batch_limit)
+    calls = first_deliveries(stream.where(F.col("handler") == PREDICT_HANDLER), "call_id", max_delay_s, "received_at")
+    run_batches(calls, handle, progress_path, schedule)
     return windows.report.read()
 
 

@@ -55,7 +55,8 @@ def test_training_corpus_reads_any_depth_and_both_label_widths(spark, tmp_path):
     write_file(tmp_path / "streamed/old/2.parquet", "text string, label long", [("glum", 0)])
     (tmp_path / "streamed/old/notes.txt").write_text("not a table")
     rows = rows_of(corpus.load_training_corpus(spark, str(tmp_path / "processed"), str(tmp_path / "streamed")))
-    assert rows == [("batch", 1, "glum", 0, 4), ("stream", None, "glum", 0, None), *[("stream", None, "so", 1, None)] * 2]
+    streamed = [("stream", None, *post, None) for post in [("glum", 0), ("so", 1), ("so", 1)]]
+    assert rows == [("batch", 1, "glum", 0, 4), *streamed]
 
 
 def test_merging_updates_posts_and_resumes_after_the_last_delivery(spark, tmp_path):
@@ -91,8 +92,9 @@ def test_publishing_needs_input_files(spark, tmp_path):
 def test_quarantine_keeps_the_original_bytes(spark, tmp_path):
     topic = write_file(tmp_path / "t.parquet", "post_messages", [(i, 0, at(), v) for i, v in enumerate(ODD_MESSAGES)])
     decoded = sorted(messages.quarantine_records(spark, topic, f"{tmp_path}/quarantine").collect())
-    verdicts = "malformed " * 4 + "no_text malformed malformed " + "no_label " * 3 + "no_text " + "ok " * 5 + "malformed"
-    assert [row.verdict for row in decoded] == verdicts.split()
+    verdicts = ["malformed"] * 4 + ["no_text"] + ["malformed"] * 2 + ["no_label"] * 3
+    verdicts += ["no_text"] + ["ok"] * 5 + ["malformed"]
+    assert [row.verdict for row in decoded] == verdicts
     assert [row.text for row in decoded[11:16]] == ["1042", "true", '{"so":["wow",1]}', "very cross", "s\ufffd sunny"]
     kept = sorted(spark.read.parquet(f"{tmp_path}/quarantine").select("msg_offset", "msg_value", "verdict").collect())
-    assert kept == [(i, ODD_MESSAGES[i], verdict) for i, verdict in enumerate(verdicts.split()) if verdict != "ok"]
+    assert kept == [(i, ODD_MESSAGES[i], verdict) for i, verdict in enumerate(verdicts) if verdict != "ok"]

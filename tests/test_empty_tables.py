@@ -9,7 +9,12 @@ from tests.test_queries_match_sql import QUERIES, statement
 
 MODEL_TABLES = {"model_versions", "linear_terms", "subword_vocab", "encoder_units"}
 ERRORS = {
-    "baseline is empty": ["label_drift_distances", "label_drift_significance", "text_column_drift", "stream_drift_monitor"],
+    "baseline is empty": [
+        "label_drift_distances",
+        "label_drift_significance",
+        "text_column_drift",
+        "stream_drift_monitor",
+    ],
     "two classes": [
         "train_linear_model",
         "training_metrics",

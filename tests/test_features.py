@@ -13,7 +13,8 @@ from tests.support import frame
 
 TOKENS = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "a", "ab", "abb", "##a", "##b", "##ba", "e", "k", "i", "!", "#", "\u4e2d"]
 TOKENIZER = SubwordTokenizer(TOKENS)
-ALPHABET = "aaabbABe !#$_\t\n\x00\x0b\x1c\x85\u00a0\u00e9\u0130\u0301\u200b\u2026\u212a\u3000\u4e2d\u6587\ue000\ufffd\u2764"
+ALPHABET = "aaabbABe !#$_\t\n\x00\x0b\x1c\x85\u00a0\u00e9"
+ALPHABET += "\u0130\u0301\u200b\u2026\u212a\u3000\u4e2d\u6587\ue000\ufffd\u2764"
 
 
 def brute_force_pieces(text):

@@ -94,7 +94,8 @@ def test_search_agrees_with_exact_fits(spark, odd_dir, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path / "registry"))
     found = experiments.search_regularization(registry, inputs.processed_posts(spark, odd_dir), str(tmp_path / "best"))
     posts = processed(odd_dir)
-    idf, train, validation = smoothed_idf(posts.text[posts.split == "train"]), *(classed(posts, s) for s in ("train", "validation"))
+    idf = smoothed_idf(posts.text[posts.split == "train"])
+    train, validation = classed(posts, "train"), classed(posts, "validation")
     assert [candidate.c for candidate in found] == [0.1, 1, 10, 100]
     for candidate in found:
         weights = exact_minimiser(dense_features(train.text, idf), train.label.to_numpy(), candidate.c)
@@ -161,16 +162,20 @@ def test_classes_that_training_never_saw_are_never_predicted(spark):
         LinearTrainer(posts.where("label = 4"), fit_vocabulary(posts))
 
 
+def held_out_area(texts):
+    """The area under the ROC curve, from all pairs of a held-out request and a held-out post."""
+    posts, requests = (group.request_probability.to_numpy() for _, group in texts[texts.held_out].groupby("origin"))
+    return (np.sign(requests[:, None] - posts) + 1).mean() / 2
+
+
 def test_requests_can_be_told_from_posts(spark, data_dir):
     texts = drift.text_drift_classifier(spark, data_dir).toPandas()
     for _, origin in texts.groupby("origin"):
         assert origin.held_out.sum() == pytest.approx(len(origin) / 5, abs=1) and origin.text_id.is_unique
-    posts, requests = (group.request_probability.to_numpy() for _, group in texts[texts.held_out].groupby("origin"))
-    assert (np.sign(requests[:, None] - posts) + 1).mean() / 2 > 0.7
+    assert held_out_area(texts) > 0.7
 
 
 def test_drift_score_is_the_held_out_area(spark, odd_dir, tmp_path):
     both = inputs.processed_posts(spark, odd_dir), inputs.waiting_requests(spark, odd_dir)
     scored, drift_score = experiments.detect_text_drift(ModelRegistry(spark, str(tmp_path)), *both)
-    posts, requests = (g.request_probability.to_numpy() for _, g in scored.where("held_out").toPandas().groupby("origin"))
-    assert drift_score == pytest.approx((np.sign(requests[:, None] - posts) + 1).mean() / 2)
+    assert drift_score == pytest.approx(held_out_area(scored.toPandas()))

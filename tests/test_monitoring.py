@@ -61,16 +61,19 @@ def test_archive_takes_each_row_once_even_after_an_interrupted_run(spark, tmp_pa
 
 
 def test_verdict_is_replaced_and_read_back(spark, tmp_path):
-    processed = write_file(tmp_path / "p/1.parquet", "processed_posts", [(i, "", "", i % 6, 4) for i in range(1200)])
-    paths, verdict = (str(tmp_path / "p"), str(tmp_path / "log")), tmp_path / "verdict.json"
-    assert processed and not monitoring.drift_was_detected(spark, str(verdict))
+    def log(name, classes):
+        write_file(tmp_path / f"log/{name}.parquet", "id long, label_id int", classes.items())
 
-    write_file(tmp_path / "log/old.parquet", "prediction_log", [(i, None, None, None, 1) for i in range(2000)])
+    write_file(tmp_path / "processed/1.parquet", "label long", [(i % 6,) for i in range(1200)])
+    paths, verdict = (str(tmp_path / "processed"), str(tmp_path / "log")), tmp_path / "verdict.json"
+    assert not monitoring.drift_was_detected(spark, str(verdict))
+
+    log("old", {i: 1 for i in range(2000)})
     assert monitoring.report_drift(spark, *paths, str(verdict)).method == "wasserstein"
     assert json.loads(verdict.read_text()) == {"drift_detected": True, "drift_share": 1.0, "threshold": 0.3}
     assert monitoring.drift_was_detected(spark, str(verdict))
 
-    write_file(tmp_path / "log/new.parquet", "prediction_log", [(i, None, None, None, i % 6) for i in range(2000, 3000)])
+    log("new", {i: i % 6 for i in range(2000, 3000)})
     assert monitoring.report_drift(spark, *paths, str(verdict)).drift_share == 0
     assert not monitoring.drift_was_detected(spark, str(verdict))
 

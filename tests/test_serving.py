@@ -2,13 +2,14 @@ import pytest
 
 from moodmill.jobs import serving
 from moodmill.models.registry import ModelRegistry
+from moodmill.plans import inputs_sql as sql
 from moodmill.plans.scoring import serve_predictions
 from moodmill.plans.scoring_sql import SERVED_LOG_ENTRIES
 from moodmill.sources.tables import table_path
 from tests.support import assert_same, at, rows_of, run_sql, write_file
 
 # Made-up requests.
-REQUESTS = [(5, at(1), "I feel amazing today!"), (5, at(1), "I feel amazing today!"), (6, at(2), "   "), (7, at(3), None)]
+REQUESTS = [(5, at(1), "I feel amazing today!")] * 2 + [(6, at(2), "   "), (7, at(3), None)]
 
 
 @pytest.fixture
@@ -43,16 +44,26 @@ def test_reruns_log_no_request_twice(spark, registry, tmp_path, model_name):
     assert responses[1].latency_ms == (first[0].latency_ms and round(first[0].latency_ms, 2))
 
 
+def test_texts_can_be_cleaned_before_scoring(spark, registry, odd_dir, tmp_path):
+    paths = table_path(odd_dir, "predict_requests"), str(tmp_path / "log"), str(tmp_path / "responses")
+    entries = serving.serve(registry, *paths, clean_first=True).select("request_id", "text_hash", "label_id")
+    cleaned = f"(SELECT request_id AS id, {sql.TEXT_HASH} AS text_hash, {sql.CLEANED} AS text FROM {sql.REQUESTS})"
+    scored = f"{cleaned} JOIN {sql.encoder_scores(cleaned)} USING (id)"
+    assert_same(entries, run_sql(odd_dir, f"SELECT id AS request_id, text_hash, label_id FROM {scored}"))
+
+
 def test_an_unknown_model_logs_nothing(registry, odd_dir, tmp_path):
+    paths = table_path(odd_dir, "predict_requests"), str(tmp_path / "log"), str(tmp_path / "responses")
     with pytest.raises(LookupError):
-        serving.serve(registry, table_path(odd_dir, "predict_requests"), str(tmp_path / "log"), "unused", "encoder", "None")
+        serving.serve(registry, *paths, "encoder", "None")
     assert not (tmp_path / "log").exists()
 
 
 def test_accepted_and_rejected_requests_are_stored_apart(spark, tmp_path):
-    serving.separate_requests(spark, write_file(tmp_path / "in.parquet", "predict_requests", REQUESTS), f"{tmp_path}/out")
-    ids = {o: rows_of(spark.read.parquet(f"{tmp_path}/out/outcome={o}").select("request_id")) for o in ("accepted", "rejected")}
-    assert ids == {"accepted": [(5,)], "rejected": [(6,), (7,)]}
+    requests = write_file(tmp_path / "in.parquet", "predict_requests", REQUESTS)
+    serving.separate_requests(spark, requests, f"{tmp_path}/out")
+    for outcome, ids in [("accepted", [(5,)]), ("rejected", [(6,), (7,)])]:
+        assert rows_of(spark.read.parquet(f"{tmp_path}/out/outcome={outcome}").select("request_id")) == ids
 
 
 def test_rescoring_is_idempotent(registry, odd_dir, tmp_path):

@@ -2,7 +2,6 @@ import random
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from moodmill.sources import files, scratch
 from moodmill.sources.keyed_table import KeyedTable

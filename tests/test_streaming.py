@@ -77,7 +77,8 @@ def test_traffic_windows_set_late_calls_aside(spark, odd_dir, feed):
     stream = feed("request_log", order="received_at")
     windows = stream.run(lambda: traffic.monitor_traffic(spark, *stream.paths, schedule=FILE_BY_FILE))
     assert_same(windows, run_sql(odd_dir, live_sql.STREAM_TRAFFIC_WINDOWS))
-    late = "SELECT DISTINCT call_id FROM request_log WHERE handler = '/predict' AND received_at > ts + INTERVAL 10 MINUTE"
+    late = """SELECT DISTINCT call_id FROM request_log
+              WHERE handler = '/predict' AND received_at > ts + INTERVAL 10 MINUTES"""
     assert_same(spark.read.parquet(f"{stream.paths[1]}/late").select("call_id"), run_sql(odd_dir, late))
 
 
@@ -98,7 +99,8 @@ def test_requests_keep_their_model_across_a_promotion(spark, odd_dir, feed, tmp_
     stream, rejects = feed("predict_requests"), str(tmp_path / "rejects")
 
     def answer_and_promote():
-        log = requests.answer_requests(stream.registry, *stream.paths[:2], rejects, stream.paths[2], schedule=FILE_BY_FILE)
+        source, log_path, progress = stream.paths
+        log = requests.answer_requests(stream.registry, source, log_path, rejects, progress, schedule=FILE_BY_FILE)
         stream.registry.promote("linear", 4)
         return log
 
