@@ -24,7 +24,7 @@ _PREDICTIONS_SCHEMA = "request_id bigint, model_version int, label_id int, previ
 
 def read_requests(spark: SparkSession, requests_path: str) -> DataFrame:
     """Each request that can be scored, once, partitioned by its id."""
-    return accepted_requests(spread(read_as(spark, requests_path, "predict_requests"), "request_id"))
+    return accepted_requests(read_as(spark, requests_path, "predict_requests"))
 
 
 def separate_requests(spark: SparkSession, requests_path: str, output_path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from moodmill.jobs.corpus import preprocess
@@ -82,4 +83,4 @@ def retrain_on_drift(
         return []
     train = partial(_train, registry, split_corpus(spark, processed_path), models_path, run_id)
     with ThreadPoolExecutor(len(MODEL_NAMES)) as pool:
-        return list(pool.map(train, MODEL_NAMES))
+        return list(pool.map(inheritable_thread_target(spark)(train), MODEL_NAMES))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill.operators import evaluation
 from moodmill.operators.calibration import fit_temperatures
 from moodmill.operators.evaluation import EPOCH, distinct_logits, distinct_predictions, final_epochs
-from moodmill.sources.tables import read_table, spread
+from moodmill.sources.tables import read_table
 
 
 def _recorded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each run and epoch ranks every class against the rest."""
-    return evaluation.class_roc_auc(spread(_recorded(spark, data_dir), "post_id"))
+    return evaluation.class_roc_auc(_recorded(spark, data_dir))
 
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +51,4 @@ def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature that makes each run's and epoch's probabilities fit best."""
-    return fit_temperatures(distinct_logits(spread(_recorded(spark, data_dir), "post_id")), EPOCH)
+    return fit_temperatures(distinct_logits(_recorded(spark, data_dir)), EPOCH)
