@@ -10,12 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.operators.bounded import collect_small
 from moodmill.operators.corpus import SPLITS, label_distribution, process_posts, split_contents, training_corpus
 from moodmill.sources import files
 from moodmill.sources.keyed_table import KeyedTable
 from moodmill.sources.scratch import checkpointed
-from moodmill.sources.tables import SCHEMAS, read_raw_posts, read_tree, replace_table, small_table
+from moodmill.sources.tables import SCHEMAS, read_raw_posts, read_tree, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -62,9 +61,9 @@ def _split_columns(spark: SparkSession, raw_path: str, split: str) -> list[str]
 def check_splits(spark: SparkSession, raw_path: str, splits: Sequence[str] = SPLITS) -> CorpusCheck:
     """Report the columns and label distribution of each expected split. A missing split is not an error."""
     raw = read_raw_posts(spark, raw_path)
-    distribution = label_distribution(raw, splits)
-    rows = collect_small(distribution, "labels")
-    sizes = {row.split: row.split_rows for row in rows}
+    distribution = checkpointed(label_distribution(raw, splits))
+    first_rows = distribution.where(F.coalesce("label_position", F.lit(1)) == 1)
+    sizes = dict(first_rows.select("split", "split_rows").collect())
     columns = {split: _split_columns(spark, raw_path, split) or raw.columns for split in splits if sizes[split]}
     for split in splits:
         if split in columns:
@@ -72,7 +71,7 @@ def check_splits(spark: SparkSession, raw_path: str, splits: Sequence[str] = SPL
         else:
             log.warning("split %s is missing from %s", split, raw_path)
     missing = [split for split in splits if split not in columns]
-    return CorpusCheck(small_table(spark, rows, distribution.schema), columns, missing)
+    return CorpusCheck(distribution, columns, missing)
 
 
 def preprocess(spark: SparkSession, raw_path: str, processed_path: str) -> Preprocessing:

@@ -25,8 +25,8 @@ from moodmill.sources.scratch import checkpointed
 STRENGTHS = (0.1, 1.0, 10.0, 100.0)
 EMBEDDING_SIZE = 32
 
-# Weakly regularised fits converge slowly, and a tenth of a percent is enough to rank them.
-_SEARCH_TOLERANCE = 1e-3
+# Within a tenth of a percent of its minimum, a fit is good enough to rank candidates or texts.
+_RANKING_TOLERANCE = 1e-3
 
 
 class Candidate(NamedTuple):
@@ -77,7 +77,7 @@ def search_regularization(
     strengths, fits = sorted(strengths), []
     with _train_split_trainer(processed) as trainer:
         for c in strengths:
-            fits.append(trainer.fit(c, start=fits[-1] if fits else None, tolerance=_SEARCH_TOLERANCE))
+            fits.append(trainer.fit(c, start=fits[-1] if fits else None, tolerance=_RANKING_TOLERANCE))
     models = {i: trainer.model(fit) for i, fit in enumerate(fits)}
     results = _validation_metrics(predict_with_each(models, validation))
 
@@ -146,7 +146,7 @@ def detect_text_drift(registry: ModelRegistry, processed: DataFrame, requests: D
     texts = with_held_out(checkpointed(posts.unionByName(incoming)), key="text_id", quotas=independent_quotas)
     training = texts.where(~F.col("held_out"))
     with LinearTrainer(training, fit_vocabulary(training), "text_id") as trainer:
-        fit = trainer.fit()
+        fit = trainer.fit(tolerance=_RANKING_TOLERANCE)
 
     # Rounding hides the last bits, which depend on the order in which a text's terms were added.
     probability, is_request = F.round(softmax(F.col("logits"))[1], 9), F.col("label") == 1

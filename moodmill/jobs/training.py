@@ -58,8 +58,9 @@ def quality(predictions: DataFrame) -> dict[str, float]:
     report = classification_report(predictions.withColumn("scope", F.lit("all")), ["scope"]).collect()
     measures = ("precision", "recall", "f1", "support")
     figures = {f"{row.line}/{name}": row[name] for row in report for name in measures if row[name] is not None}
-    for row in report:
-        log.info("%s: %s", row.line, {name: row[name] for name in measures})
+    for line, *shares, support in (row[1:] for row in report):
+        cells = ("     " if share is None else f"{share:.3f}" for share in shares)
+        log.info("%-12s  precision %s  recall %s  f1 %s  support %d", line, *cells, support)
     return {
         "n_test": figures.pop("accuracy/support", 0),
         "accuracy": figures.pop("accuracy/f1", None),

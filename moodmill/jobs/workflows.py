@@ -10,10 +10,9 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
 
 from moodmill.jobs.corpus import preprocess
 from moodmill.jobs.monitoring import drift_was_detected, report_drift
@@ -47,13 +46,17 @@ def _run_stage(registry: ModelRegistry, run_id: str, name: str, action: Callable
     return result
 
 
-def _train(registry: ModelRegistry, posts: DataFrame, models_path: str, run_id: str, name: str) -> TrainingRun:
-    arguments = registry, posts, f"{models_path}/{name}", f"{run_id}-{name}"
+def _training_stage(
+    registry: ModelRegistry, processed_path: str, models_path: str, run_id: str
+) -> Callable[[str], TrainingRun]:
+    """A function that runs the stage of the model it is given. The first stage to run splits the corpus."""
+    posts = cache(lambda: split_corpus(registry.spark, processed_path))
 
-    def action() -> dict:
+    def train(name: str) -> dict:
+        arguments = registry, posts(), f"{models_path}/{name}", f"{run_id}-{name}"
         return asdict(fit_linear(*arguments) if name == "linear" else fit_encoder(*arguments)[0])
 
-    return TrainingRun(**_run_stage(registry, run_id, name, action))
+    return lambda name: TrainingRun(**_run_stage(registry, run_id, name, partial(train, name)))
 
 
 def train_all(
@@ -66,8 +69,8 @@ def train_all(
         return {"n_raw": result.n_raw, "n_processed": result.n_processed}
 
     counts = _run_stage(registry, run_id, "clean", clean)
-    posts = split_corpus(registry.spark, processed_path)
-    return FullTraining(**counts, runs=[_train(registry, posts, models_path, run_id, name) for name in MODEL_NAMES])
+    train = _training_stage(registry, processed_path, models_path, run_id)
+    return FullTraining(**counts, runs=[train(name) for name in MODEL_NAMES])
 
 
 def retrain_on_drift(
@@ -81,6 +84,6 @@ def retrain_on_drift(
     _run_stage(registry, run_id, "drift", lambda: report_drift(spark, processed_path, log_path, verdict_path)._asdict())
     if not drift_was_detected(spark, verdict_path):
         return []
-    train = partial(_train, registry, split_corpus(spark, processed_path), models_path, run_id)
+    train = _training_stage(registry, processed_path, models_path, run_id)
     with ThreadPoolExecutor(len(MODEL_NAMES)) as pool:
         return list(pool.map(inheritable_thread_target(spark)(train), MODEL_NAMES))

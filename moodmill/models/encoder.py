@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -41,7 +42,7 @@ class MeanPoolNetwork:
         """Views of the parts of a flat weight vector."""
         units = self.n_units
         shapes = [(self.n_tokens, self.width), (units, self.width), (units,), (units, N_CLASSES), (N_CLASSES,)]
-        parts = np.split(weights, np.cumsum([np.prod(shape) for shape in shapes[:-1]]))
+        parts = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
         return _Layers(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
 
     def tokenize(self, texts: pa.Array) -> pa.ListArray:
@@ -57,8 +58,8 @@ class MeanPoolNetwork:
         d_logits = (odds / odds.sum(axis=1, keepdims=True) - np.eye(N_CLASSES)[labels]) / len(labels)
         d_hidden = (d_logits @ layers.out_weights.T) * (hidden > 0)
         d_tokens = np.repeat(d_hidden @ layers.in_weights / lengths[:, None], lengths, axis=0)
-        d_vectors = np.zeros_like(layers.token_vectors)
-        np.add.at(d_vectors, token_ids.flatten().to_numpy(), d_tokens)
+        cells = token_ids.flatten().to_numpy()[:, None] * self.width + np.arange(self.width)
+        d_vectors = np.bincount(cells.ravel(), d_tokens.ravel(), layers.token_vectors.size)
         slopes = d_vectors, d_hidden.T @ pooled, d_hidden.sum(axis=0), hidden.T @ d_logits, d_logits.sum(axis=0)
         return np.concatenate(slopes, axis=None)
 

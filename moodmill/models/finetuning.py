@@ -79,6 +79,16 @@ class _Adam:
         self.weights -= rate / (1 - 0.9**self.n_steps) * self._mean / spread
 
 
+def _small_batches(
+    blocks: Iterator[pa.RecordBatch], size: int, random: np.random.Generator
+) -> Iterator[pa.RecordBatch]:
+    """Cut each block into batches of texts of like length, which need little padding, in random order."""
+    for block in blocks:
+        order = np.lexsort([random.random(block.num_rows), block["token_ids"].value_lengths().to_numpy()])
+        for first in random.permutation(np.arange(0, block.num_rows, size)):
+            yield block.take(order[first : first + size])
+
+
 def _train_shard(
     network: Network,
     start: Broadcast,
@@ -90,14 +100,11 @@ def _train_shard(
     """One epoch on one shard: its change to the weights, times its rows. The rate falls linearly to zero."""
     optimizer, n_rows = _Adam(start.value), 0
     random = np.random.default_rng([settings.seed, epoch])
-    for block in blocks:
-        shuffled = block.take(random.permutation(block.num_rows))
-        n_rows += block.num_rows
-        for first in range(0, block.num_rows, settings.batch_size):
-            batch = shuffled.slice(first, settings.batch_size)
-            progress = (epoch - 1 + min(optimizer.n_steps, expected_steps - 1) / expected_steps) / settings.epochs
-            gradient = network.gradient(optimizer.weights, batch["token_ids"], batch["label"].to_numpy())
-            optimizer.step(gradient, settings.learning_rate * (1 - progress))
+    for batch in _small_batches(blocks, settings.batch_size, random):
+        progress = (epoch - 1 + min(optimizer.n_steps, expected_steps - 1) / expected_steps) / settings.epochs
+        gradient = network.gradient(optimizer.weights, batch["token_ids"], batch["label"].to_numpy())
+        optimizer.step(gradient, settings.learning_rate * (1 - progress))
+        n_rows += batch.num_rows
     return (optimizer.weights - start.value) * n_rows
 
 

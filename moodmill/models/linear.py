@@ -38,22 +38,27 @@ def _logits(intercepts: Sequence[float], idf: str, weights: str, window: str = "
 
 @dataclass(frozen=True)
 class LinearModel:
-    """``terms`` has the columns ``term``, ``idf`` and ``weights``, and is marked for broadcast if small."""
+    """``terms`` has ``n_terms`` rows of ``term``, ``idf`` and ``weights``."""
 
     name: ClassVar[str] = "linear"
 
     terms: DataFrame
+    n_terms: int
     intercepts: Sequence[float]
 
     @classmethod
     def from_table(cls, terms: DataFrame, intercepts: Sequence[float]) -> LinearModel:
-        return cls(broadcast_if_small(terms.select("term", "idf", "weights")), intercepts)
+        return cls(terms.select("term", "idf", "weights"), terms.count(), intercepts)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
         terms = spark.read.schema("term string, idf double, weights array<double>").parquet(f"{path}/terms")
         return cls.from_table(terms, files.read_json(spark, f"{path}/model.json")["intercepts"])
 
+    @property
+    def join_side(self) -> DataFrame:
+        return broadcast_if_small(self.terms, self.n_terms)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store features and classifier together, in place of any linear model at ``path``."""
         self.terms.coalesce(1).write.parquet(f"{path}/terms", mode="overwrite")
@@ -69,7 +74,7 @@ class LinearModel:
         same_text, product = Window.partitionBy(key), F.col("term_count") * F.col("idf")
         contributions = (
             term_rows(texts.select(key, "text"), whole_text=False)
-            .join(self.terms, "term")
+            .join(self.join_side, "term")
             .withColumns(
                 {
                     "logits": _logits(self.intercepts, "idf", "weights", f"OVER (PARTITION BY `{key}`)"),
@@ -87,7 +92,7 @@ class LinearModel:
         """Replace ``text`` by ``n_tokens`` and ``n_known``, both counting occurrences."""
         occurrences = texts.withColumn("term", F.explode_outer(tokens(F.col("text"))))
         return (
-            occurrences.join(self.terms, "term", "left")
+            occurrences.join(self.join_side, "term", "left")
             .groupBy(*carried_columns(texts))
             .agg(F.count("term").alias("n_tokens"), F.count("idf").alias("n_known"))
         )
@@ -100,7 +105,7 @@ def score_side_by_side(models: Sequence[LinearModel], texts: DataFrame) -> DataF
     """
     rows, scores = term_rows(texts), []
     for i, model in enumerate(models):
-        rows = rows.join(model.terms.toDF("term", f"idf_{i}", f"weights_{i}"), "term", "left")
+        rows = rows.join(model.join_side.toDF("term", f"idf_{i}", f"weights_{i}"), "term", "left")
         scores.append(_logits(model.intercepts, f"idf_{i}", f"weights_{i}").alias(f"logits_{i}"))
         scores.append(F.count(f"idf_{i}").cast("int").alias(f"n_known_{i}"))
     return rows.groupBy(*carried_columns(texts)).agg(*scores) if models else texts.drop("text")
@@ -124,7 +129,7 @@ class LinearTrainer(SoftmaxTrainer):
         coefficients[:, -1] = _UNSEEN_CLASS_INTERCEPT
         coefficients[fit.classes] = fit.coefficients
         terms = self._term_table("weights", to_list_array(coefficients[:, :-1].T))
-        return LinearModel(terms, coefficients[:, -1].tolist())
+        return LinearModel(terms, self._terms.num_rows, coefficients[:, -1].tolist())
 
     def coefficients(self, fit: SoftmaxFit) -> DataFrame:
         """One row per class that occurs and term, with its ``weight``; ``NO_TERM`` holds the intercept."""
@@ -134,4 +139,4 @@ class LinearTrainer(SoftmaxTrainer):
         return long.select(F.lit(fit.classes)[F.col("place")].alias("label"), "term", "weight")
 
     def _term_table(self, name: str, values: pa.Array) -> DataFrame:
-        return F.broadcast(self._spark.createDataFrame(self._terms.append_column(name, values)))
+        return self._spark.createDataFrame(self._terms.append_column(name, values))

@@ -101,7 +101,7 @@ def _derivatives(classes: list[int], coefficients: np.ndarray, batches: Iterator
         variance += (errors * (1 - errors) * copies).sum(axis=1)
         errors[own] -= 1
         for slope, error in zip(gradient, errors * copies):
-            np.add.at(slope, features, error.repeat(lengths) * values)
+            slope += np.bincount(features, error.repeat(lengths) * values, len(slope))
     return np.concatenate([[loss], variance, gradient.ravel()])
 
 

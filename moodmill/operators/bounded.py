@@ -12,9 +12,12 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_COLLECTED_ROWS = 100_000
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table for broadcast if it is small. Otherwise joins with it shuffle as usual."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a table for broadcast if it is small; otherwise joins with it shuffle as usual.
+
+    The table is counted unless ``n_rows`` is known.
+    """
+    return F.broadcast(table) if (table.count() if n_rows is None else n_rows) <= MAX_BROADCAST_ROWS else table
 
 
 def broadcast_summary(summary: DataFrame, max_rows: int = MAX_COLLECTED_ROWS) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from moodmill.functions.columns import add_all
 from moodmill.functions.labels import CLASS_IDS, cross_entropy
-from moodmill.operators.bounded import broadcast_summary, collect_small
+from moodmill.operators.bounded import broadcast_if_small, broadcast_summary, collect_small
 from moodmill.sources.scratch import checkpointed
 from moodmill.sources.tables import small_table
 
@@ -130,7 +130,7 @@ def _mix_derivatives(ratios: DataFrame, mixes: DataFrame, key: str, k: int) -> D
     """Per group, the mean log likelihood of its mix, with the gradient and the negated second derivatives."""
     likelihood = " + ".join(f"mix[{i}] * ratio_{i}" for i in range(k))
     scaled = (
-        ratios.join(F.broadcast(mixes), key)
+        ratios.join(mixes, key)
         .selectExpr("*", f"{likelihood} AS likelihood")
         .selectExpr(key, "likelihood", *(f"ratio_{i} / likelihood AS part_{i}" for i in range(k)))
     )
@@ -162,7 +162,7 @@ def estimate_class_mix(scored: DataFrame, key: str, priors: Mapping[int, float])
         trials = [(group, search.trial.tolist()) for group, search in searches.items() if not search.is_done]
         if not trials:
             break
-        mixes = small_table(scored.sparkSession, trials, schema)
+        mixes = broadcast_if_small(small_table(scored.sparkSession, trials, schema), len(trials))
         for group, likelihood, gradient, curvature in _mix_derivatives(ratios, mixes, key, len(classes)).collect():
             searches[group].advance(likelihood, np.array(gradient), np.reshape(curvature, (len(classes), -1)))
     else:

@@ -100,8 +100,9 @@ def classification_report(predictions: DataFrame, keys: Sequence[str]) -> DataFr
         named = (value.alias(measure) for value, measure in zip(values, measures))
         return F.struct(F.lit(name).alias("line"), *named, support.alias("support"))
 
+    class_line = F.struct(class_name(F.col("class_id")).alias("line"), *measures, "support")
     lines = F.concat(
-        F.collect_list(F.struct(class_name(F.col("class_id")).alias("line"), *measures, "support")),
+        F.sort_array(F.collect_list(F.struct("class_id", class_line.alias("cells"))))["cells"],
         F.array(
             summary("macro avg", *(F.avg(measure) for measure in measures)),
             summary("weighted avg", *(F.sum(F.col(measure) * F.col("support")) / support for measure in measures)),

@@ -1,6 +1,7 @@
 """TF-IDF features over tokens and token pairs.
 
 Inputs have a ``text`` column and a unique key among their other columns, which are all carried along.
+A vocabulary is counted before it is used, so pass one that has been stored or checkpointed.
 """
 
 from __future__ import annotations
@@ -9,17 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.columns import rounded_units
-from moodmill.operators.bounded import MAX_BROADCAST_ROWS
+from moodmill.operators.bounded import broadcast_if_small
 from moodmill.operators.terms import NO_TERM, carried_columns, term_rows
 
 MAX_TERMS = 50_000
 
 
 def fit_vocabulary(texts: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
-    """The most frequent terms, ties in code point order, with rank, counts and smoothed ``idf``.
-
-    The result is marked for broadcast if ``max_terms`` bounds it to a size that allows that.
-    """
+    """The most frequent terms, ties in code point order, with rank, counts and smoothed ``idf``."""
     counts = (
         term_rows(texts.select("text"))
         .groupBy("term")
@@ -28,7 +26,7 @@ def fit_vocabulary(texts: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     order = [F.col("term") != NO_TERM, F.desc("total_count"), "term"]
     ranking = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     n_texts = F.first("doc_count").over(ranking)
-    vocabulary = (
+    return (
         counts.orderBy(*order)
         .limit(max_terms + 1)
         .select(
@@ -40,7 +38,6 @@ def fit_vocabulary(texts: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
         )
         .where(F.col("term_rank") > 0)
     )
-    return F.broadcast(vocabulary) if max_terms <= MAX_BROADCAST_ROWS else vocabulary
 
 
 def _known_terms(texts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
@@ -50,7 +47,7 @@ def _known_terms(texts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame
     """
     return (
         term_rows(texts.repartition(key))
-        .join(vocabulary, "term", "left")
+        .join(broadcast_if_small(vocabulary), "term", "left")
         .where(F.col("idf").isNotNull() | (F.col("term") == NO_TERM))
         .withColumn("product", F.col("term_count") * F.col("idf"))
     )

@@ -12,7 +12,7 @@ from moodmill.operators import sketches, subwords, tfidf
 from moodmill.operators.corpus import with_known_class
 from moodmill.operators.terms import term_rows
 from moodmill.plans.inputs import posts_to_tokenize, waiting_requests
-from moodmill.sources.scratch import stored
+from moodmill.sources.scratch import checkpointed, stored
 from moodmill.sources.tables import read_table
 
 
@@ -37,14 +37,14 @@ def vocabulary_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-length TF-IDF features of all processed posts, fitted on the train split alone."""
-    posts = posts_to_tokenize(spark, data_dir)
-    return tfidf.term_weights(posts.select("post_id", "text"), tfidf.fit_vocabulary(_train_split(posts)))
+    posts = posts_to_tokenize(spark, data_dir).select("post_id", "text")
+    return tfidf.term_weights(posts, checkpointed(vocabulary_topk(spark, data_dir)))
 
 
 def class_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty terms that most set each class off from the others in the train split."""
-    training = _train_split(posts_to_tokenize(spark, data_dir))
-    return tfidf.distinctive_terms(with_known_class(training), tfidf.fit_vocabulary(training))
+    posts = with_known_class(_train_split(posts_to_tokenize(spark, data_dir)))
+    return tfidf.distinctive_terms(posts, checkpointed(vocabulary_topk(spark, data_dir)))
 
 
 def approx_vocabulary_topk(spark: SparkSession, data_dir: str) -> DataFrame:

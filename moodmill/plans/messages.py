@@ -37,7 +37,7 @@ def replay_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the corpus, ingest it with a stop after the first batch, and account for it per label."""
     topic, published = _publish(spark, data_dir)
     streamed_path, progress_path = new_folder(spark, "streamed"), new_folder(spark, "progress")
-    ingest_posts(spark, topic, streamed_path, progress_path, Schedule(max_batches=1, batch_limit=1))
+    ingest_posts(spark, topic, streamed_path, progress_path, Schedule(single_batch=True, batch_limit=1))
     streamed = ingest_posts(spark, topic, streamed_path, progress_path, UNTIL_DRAINED)
 
     length = F.col("length")

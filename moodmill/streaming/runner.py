@@ -34,13 +34,13 @@ class Schedule:
     """How a stream runs.
 
     A batch starts every ``interval_s`` seconds; with None, the stream works off what is there and ends.
-    It stops after ``time_limit_s`` seconds or ``max_batches`` batches, if given. ``batch_limit`` is the
+    It stops after ``time_limit_s`` seconds, if given, or after a ``single_batch``. ``batch_limit`` is the
     most files, or Kafka records, that one batch takes.
     """
 
     interval_s: float | None = 30
     time_limit_s: float | None = 300
-    max_batches: int | None = None
+    single_batch: bool = False
     batch_limit: int | None = None
 
 
@@ -50,16 +50,14 @@ UNTIL_DRAINED = Schedule(interval_s=None, time_limit_s=None)
 
 def _wait(query: StreamingQuery, schedule: Schedule) -> None:
     """Return when the query has ended or reached a limit. A batch that is under way may finish."""
-    deadline = time.monotonic() + (math.inf if schedule.time_limit_s is None else schedule.time_limit_s)
-    while time.monotonic() < deadline:
-        if query.awaitTermination(_POLL_S):
-            return
-        if schedule.max_batches and len(query.recentProgress) >= schedule.max_batches:
-            return
 
     def last_batch() -> int | None:
         return progress.batchId if (progress := query.lastProgress) else None
 
+    deadline = time.monotonic() + (math.inf if schedule.time_limit_s is None else schedule.time_limit_s)
+    while time.monotonic() < deadline:
+        if query.awaitTermination(_POLL_S) or (schedule.single_batch and last_batch() is not None):
+            return
     finished = last_batch()
     while query.status["isTriggerActive"] and last_batch() == finished and not query.awaitTermination(_POLL_S):
         pass

@@ -81,8 +81,8 @@ def test_split_of_the_corpus_meets_every_quota(spark, request, folder):
 
 def test_large_tables_are_neither_broadcast_nor_collected(spark):
     big, keys = spark.range(10**9), spark.range(10**7)
-    assert "Broadcast" in plan_of(big.join(bounded.broadcast_if_small(keys, 10**7), "id"))
-    assert "Broadcast" not in plan_of(big.join(bounded.broadcast_if_small(keys, 10), "id"))
+    assert "Broadcast" in plan_of(big.join(bounded.broadcast_if_small(keys.where("id < 9")), "id"))
+    assert "Broadcast" not in plan_of(big.join(bounded.broadcast_if_small(keys), "id"))
     assert "Broadcast" not in plan_of(big.join(bounded.broadcast_summary(keys, 10), "id"))
     for collect in (bounded.collect_small, bounded.collect_table):
         with pytest.raises(ValueError, match="at most 10 keys"):

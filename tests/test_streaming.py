@@ -112,7 +112,7 @@ def test_requests_keep_their_model_across_a_promotion(spark, odd_dir, feed, tmp_
 def test_a_stop_leaves_messages_for_the_next_start(spark, odd_dir, feed):
     stream = feed("post_messages")
     stream.deliver(range(N_FILES))
-    n_first = posts.ingest_posts(spark, *stream.paths, Schedule(3600, max_batches=1, batch_limit=1)).count()
+    n_first = posts.ingest_posts(spark, *stream.paths, Schedule(3600, single_batch=True, batch_limit=1)).count()
     everything = posts.ingest_posts(spark, *stream.paths, UNTIL_DRAINED)
     assert 0 < n_first < everything.count()
     assert_same(everything, run_sql(odd_dir, messages_sql.STREAM_INGEST_POSTS))
