@@ -88,36 +88,38 @@ def processed_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SCHEMAS["processed_posts"], ["post_id"])
 
 
+def _compare_with_stored(posts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per post: whether it ``is_stored``, its ``growth`` in characters, and its columns if they ``changed``."""
+    fingerprint = F.struct("split", "label", F.unhex(F.sha2("text", 256)))
+    earlier = stored.select("post_id", fingerprint.alias("old"), F.col("text_length").alias("old_length"))
+    return posts.join(earlier, "post_id", "left").select(
+        F.when(~fingerprint.eqNullSafe(F.col("old")), F.struct(*stored.columns)).alias("changed"),
+        F.col("old").isNotNull().alias("is_stored"),
+        (F.col("text_length") - F.coalesce("old_length", F.lit(0))).alias("growth"),
+    )
+
+
 def merge_delivery(table: KeyedTable, delivery: DataFrame, number: int) -> MergeReport:
     """Clean a delivery and upsert it by ``post_id``, unless the table already has that delivery.
 
-    Only new and changed posts are written. The table's size is carried on from the previous report.
+    Only stored files within the delivery's range of ids are read, stored texts are never shuffled, and
+    only new and changed posts are written. The table's size is carried on from the previous report.
     """
     if done := table.note(number):
         return MergeReport(**done)
     before = table.note(table.latest_version()) or {"table_rows": 0, "table_chars": 0}
 
-    content = F.struct("split", "text", "label", "text_length")
-    new, old = F.col("new"), F.col("old")
-    compared = checkpointed(
-        process_posts(delivery)
-        .select("post_id", content.alias("new"))
-        .join(table.read().select("post_id", content.alias("old")), "post_id", "left")
-        .select(
-            "post_id",
-            F.when(~new.eqNullSafe(old), new).alias("changed"),
-            old.isNotNull().alias("is_stored"),
-            (new["text_length"] - F.coalesce(old["text_length"], F.lit(0))).alias("growth"),
-        )
-    )
+    n_read, *id_range = delivery.agg(F.count("*"), F.min("post_id"), F.max("post_id")).first()
+    stored = table.read().where(F.col("post_id").between(*id_range))
+    compared = checkpointed(_compare_with_stored(process_posts(delivery), stored))
     is_stored, is_changed = F.col("is_stored"), F.col("changed").isNotNull()
     n_inserted, n_matched, n_updated, growth = compared.agg(
         F.count_if(~is_stored), F.count_if(is_stored), F.count_if(is_stored & is_changed), F.sum("growth")
     ).first()
+
     sizes = before["table_rows"] + n_inserted, before["table_chars"] + (growth or 0)
-    report = MergeReport(number, delivery.count(), n_inserted, n_matched, *sizes)
-    changes = compared.where(is_changed).select("post_id", "changed.*")
-    table.upsert(changes, number, all_new=n_updated == 0, note=report._asdict())
+    report = MergeReport(number, n_read, n_inserted, n_matched, *sizes)
+    table.upsert(compared.where(is_changed).select("changed.*"), number, all_new=not n_updated, note=report._asdict())
     return report
 
 

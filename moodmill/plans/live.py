@@ -9,7 +9,7 @@ from moodmill.plans.inputs import processed_posts, working_registry
 from moodmill.sources.scratch import new_folder
 from moodmill.sources.tables import table_path
 from moodmill.streaming import counters, posts, predictions, requests, traffic
-from moodmill.streaming.runner import UNTIL_DRAINED
+from moodmill.streaming.runner import IN_ONE_BATCH, UNTIL_DRAINED
 
 
 def _paths(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str, str]:
@@ -37,7 +37,8 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live throughput, error rate and latency of the prediction calls that came at most ten minutes late."""
-    return traffic.monitor_traffic(spark, *_paths(spark, data_dir, "request_log"), schedule=UNTIL_DRAINED)
+    # The job's watermark relies on batches in order of arrival, which the files of a table need not be in.
+    return traffic.monitor_traffic(spark, *_paths(spark, data_dir, "request_log"), schedule=IN_ONE_BATCH)
 
 
 def stream_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ class KeyedTable:
     An upsert writes only the rows it is given, to a new folder, and then a numbered JSON file that lists
     the folders to read. Until that file exists, readers see the previous table; once it exists, the
     same version is never applied again. When ``max_folders`` have piled up they are merged into one.
-    Nothing is deleted: folders that the latest list omits can be left to the storage's expiry rules.
+    Nothing is deleted, since readers may still be at work; folders that the latest list omits can go later.
     """
 
     spark: SparkSession
@@ -68,9 +68,12 @@ class KeyedTable:
         self.upsert(amounts, version)
 
     def _commit(self, rows: DataFrame, folder: str, listing: dict) -> None:
-        if listing["version"] > self.latest_version():
+        version, latest = listing["version"], self.latest_version()
+        if version < latest:
+            raise ValueError(f"{self.path} is at version {latest}, so the writer of {version} has lost its progress")
+        if version > latest:
             rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.path}/{folder}")
-            files.write_json(self.spark, self._listing_path(listing["version"]), listing)
+            files.write_json(self.spark, self._listing_path(version), listing)
 
     @staticmethod
     def _new_folder(version: int) -> str:

@@ -45,7 +45,9 @@ class Schedule:
 
 
 DEFAULT_SCHEDULE = Schedule()
-UNTIL_DRAINED = Schedule(interval_s=None, time_limit_s=None)
+IN_ONE_BATCH = Schedule(interval_s=None, time_limit_s=None)
+# Works off a backlog of files in batches of bounded size, so that a failure costs only the last of them.
+UNTIL_DRAINED = Schedule(interval_s=None, time_limit_s=None, batch_limit=10_000)
 
 
 def _wait(query: StreamingQuery, schedule: Schedule) -> None:

@@ -158,8 +158,8 @@ def _models(rng):
     }
 
 
-def write_odd_tables(folder):
-    rng = random.Random(7)
+def write_odd_tables(folder, seed=7):
+    rng = random.Random(seed)
     posts = _posts(rng)
     embeddings = [[rng.gauss(2 * (k == label), 1) for k in range(32)] for *_, label in posts]
     embeddings[-4:] = [None, [], [0.0] * 31, [NAN] * 32]

@@ -28,9 +28,11 @@ def test_upserts_behave_like_a_dictionary_across_merges_of_folders(spark, table)
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 4
 
 
-def test_a_version_is_applied_only_once(spark, table):
-    for version in (0, 0, 3, 3, 1):
-        table.add(frame(spark, SCHEMA, [(1, 10), (version, 1)]).where("k <> 1 OR v = 10"), version)
+def test_a_version_is_applied_only_once_and_never_out_of_order(spark, table):
+    for version in (0, 0, 3, 3):
+        table.add(frame(spark, SCHEMA, [(1, 10), (version, 1)]), version)
+    with pytest.raises(ValueError, match="lost its progress"):
+        table.add(frame(spark, SCHEMA, [(1, 10)]), 2)
     assert sorted(table.read().collect()) == [(0, 1), (1, 20), (3, 1)]
 
 
