@@ -7,15 +7,26 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.jobs import corpus, messages, monitoring, serving, training, transformers, workflows
+from moodmill.jobs import corpus, experiments, messages, monitoring, serving, training, transformers, workflows
 from moodmill.models.registry import PRODUCTION, ModelRegistry, ModelVersion
 from moodmill.plans.catalog import named_queries
 from moodmill.session import build_session
+from moodmill.sources.tables import read_as, read_raw_posts, read_tree
 from moodmill.streaming import counters, posts, predictions, requests, traffic
 
+# Where a job takes one of these DataFrames, the command line takes its location.
+_READERS = {
+    "raw": read_raw_posts,
+    "processed": corpus.read_processed,
+    "streamed": partial(read_tree, name="streamed_posts"),
+    "embeddings": partial(read_as, name="post_embeddings"),
+    "requests": serving.read_requests,
+}
+
 
 def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame | None:
     """Run a named query over a data folder, and show its first rows or write all of them to a new folder."""
@@ -44,6 +55,10 @@ COMMANDS: tuple[Callable, ...] = (
     transformers.train_transformer,
     workflows.train_all,
     workflows.retrain_on_drift,
+    experiments.search_regularization,
+    experiments.refit_with_streamed,
+    experiments.train_embedding_head,
+    experiments.detect_text_drift,
     promote,
     serving.separate_requests,
     serving.serve,
@@ -69,7 +84,7 @@ COMMANDS: tuple[Callable, ...] = (
 
 def _add_argument(parser: argparse.ArgumentParser, name: str, annotation: str, default: object) -> None:
     """A parameter without a default is positional. An optional one takes ``none`` for no value."""
-    convert = {"int": int, "float": float}.get(annotation.removesuffix(" | None"), str)
+    convert = {"int": int, "float": float, "Sequence[float]": float}.get(annotation.removesuffix(" | None"), str)
 
     def value(text: str) -> object:
         return None if text == "none" and annotation.endswith("None") else convert(text)
@@ -112,6 +127,8 @@ def _run(spark: SparkSession, options: dict) -> object:
         elif dataclasses.is_dataclass(parameter.default):
             fields = {field.name: options[field.name] for field in dataclasses.fields(parameter.default)}
             arguments[name] = dataclasses.replace(parameter.default, **fields)
+        elif name in _READERS:
+            arguments[name] = _READERS[name](spark, options[name])
         else:
             arguments[name] = options[name]
     return options["job"](**arguments)

@@ -19,6 +19,8 @@ MAX_PIECES = MAX_TOKENS - 2
 BATCH_SIZE = 32
 MAX_VOCABULARY = 1_000_000
 
+_REMEMBERED_WORDS = 200_000
+
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
@@ -38,14 +40,13 @@ class SubwordTokenizer:
         self._wordpiece = Tokenizer(models.WordPiece(positions, unk_token="[UNK]", max_input_chars_per_word=100))
         self._wordpiece.normalizer = normalizers.BertNormalizer(strip_accents=True, lowercase=True)
         self._wordpiece.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+        self._cuts: dict[str, list[int]] = {}
 
     def pieces(self, texts: pa.Array) -> pa.ListArray:
         """All pieces of each text. No piece spans a space, so each distinct word is cut only once."""
         words = pc.split_pattern(texts.fill_null(""), " ")
         coded = words.flatten().dictionary_encode()
-        cut = self._wordpiece.encode(coded.dictionary.to_pylist(), is_pretokenized=True)
-        lengths = np.bincount(np.array(cut.word_ids, np.int64), minlength=len(coded.dictionary))
-        per_word = pa.ListArray.from_arrays(_offsets(lengths), np.array(cut.ids, np.int32)).take(coded.indices)
+        per_word = pa.array(self._cut(coded.dictionary.to_pylist()), pa.list_(pa.int32())).take(coded.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
     def frame(self, pieces: pa.ListArray) -> pa.ListArray:
@@ -63,6 +64,15 @@ class SubwordTokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self.frame(self.pieces(texts))
 
+    def _cut(self, words: list[str]) -> list[list[int]]:
+        """The pieces of each word, remembering a bounded number of words from one batch to the next."""
+        if len(self._cuts) > _REMEMBERED_WORDS:
+            self._cuts.clear()
+        for word in words:
+            if word not in self._cuts:
+                self._cuts[word] = self._wordpiece.encode(word).ids
+        return [self._cuts[word] for word in words]
+
 
 def subwords(text: Column, vocabulary: pa.Table) -> Column:
     """A struct of ``token_ids``, and ``n_pieces`` and ``n_unknown`` counted over the whole text."""

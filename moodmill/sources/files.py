@@ -58,9 +58,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
+    if system.exists(location) or not system.rename(draft, location):
+        # Only this second API can rename over an existing file.
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:

@@ -2,7 +2,7 @@ import pytest
 
 from moodmill import cli
 from moodmill.models.registry import ModelRegistry
-from moodmill.sources.tables import table_path
+from moodmill.sources.tables import SCHEMAS, table_path
 
 
 def test_every_job_has_help(capsys):
@@ -12,9 +12,9 @@ def test_every_job_has_help(capsys):
         assert "usage: moodmill" in capsys.readouterr().out
 
 
-def test_from_raw_posts_to_a_drift_verdict(spark, odd_dir, tmp_path, capsys):
+def test_from_raw_posts_to_a_refitted_model(spark, odd_dir, tmp_path, capsys):
     def run(line):
-        paths = {"out": tmp_path, **{name: table_path(odd_dir, name) for name in ("raw_posts", "predict_requests")}}
+        paths = {"out": tmp_path, **{name: table_path(odd_dir, name) for name in SCHEMAS}}
         cli.main([word.format(**paths) for word in line.split()], spark)
         return capsys.readouterr().out
 
@@ -26,6 +26,11 @@ def test_from_raw_posts_to_a_drift_verdict(spark, odd_dir, tmp_path, capsys):
     assert "joy" in run("count-labels {out}/log {out}/counts {out}/progress --interval-s none")
     assert ModelRegistry(spark, f"{tmp_path}/registry").runs().first().params["c"] == "2.5"
 
+    run("ingest-posts {post_messages} {out}/streamed {out}/ingest-progress --single-batch")
+    assert "new_prediction" in run("refit-with-streamed {out}/processed {out}/streamed --registry {out}/registry")
+    versions = ModelRegistry(spark, f"{tmp_path}/registry").versions("linear")
+    assert [(version.model_version, version.stage) for version in versions] == [(1, "Production"), (2, "None")]
+
 
 def test_named_queries(spark, odd_dir, tmp_path):
     cli.main(["query", "cleaning_counts", odd_dir, "--output-path", f"{tmp_path}/counts"], spark)
