@@ -9,27 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodmill.functions.columns import add_all
 from moodmill.functions.labels import CLASS_IDS
 
 
-def _total(amount: Column, weight: str | None) -> Column:
-    return F.sum(amount.cast("long") if weight is None else amount.cast("long") * F.col(weight))
+def _count(condition: str, weight: str) -> str:
+    return f"sum(if({condition}, bigint({weight}), 0))"
 
 
-def n_correct(weight: str | None = None) -> Column:
-    return _total(F.col("label") == F.col("prediction"), weight).alias("n_correct")
+def n_correct(weight: str = "1") -> Column:
+    return F.expr(_count("label = prediction", weight)).alias("n_correct")
 
 
-def accuracy(weight: str | None = None) -> Column:
-    return F.try_divide(n_correct(weight), _total(F.lit(1), weight)).alias("accuracy")
+def accuracy(weight: str = "1") -> Column:
+    return F.try_divide(n_correct(weight), F.expr(f"sum({weight})")).alias("accuracy")
 
 
-def macro_f1(weight: str | None = None) -> Column:
+def macro_f1(weight: str = "1") -> Column:
     """The unweighted mean of F1 over the classes that occur as a label or as a prediction."""
-    scores = []
-    for k in CLASS_IDS:
-        actual, predicted = (F.col("label") == k).cast("int"), (F.col("prediction") == k).cast("int")
-        scores.append(F.try_divide(2 * _total(actual * predicted, weight), _total(actual + predicted, weight)))
-    n_present = add_all(score.isNotNull().cast("int") for score in scores)
-    return F.try_divide(add_all(F.coalesce(score, F.lit(0.0)) for score in scores), n_present).alias("macro_f1")
+
+    def f1(k: int) -> str:
+        hits = _count(f"label = {k} AND prediction = {k}", weight)
+        return f"try_divide(2 * {hits}, {_count(f'label = {k}', weight)} + {_count(f'prediction = {k}', weight)})"
+
+    scores = F.array_compact(F.array(*(F.expr(f1(k)) for k in CLASS_IDS)))
+    return F.try_divide(F.aggregate(scores, F.lit(0.0), lambda a, b: a + b), F.size(scores)).alias("macro_f1")

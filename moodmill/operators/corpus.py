@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.columns import once
 from moodmill.functions.labels import class_name, is_class_id
 from moodmill.functions.text import clean_text
-from moodmill.operators.ordering import length_histogram, percentile
+from moodmill.operators.ordering import percentile, size_histogram
 
 SPLITS = ("train", "test", "validation")
 
@@ -80,7 +80,7 @@ def cleaning_counts(raw: DataFrame) -> DataFrame:
 def class_profile(processed: DataFrame) -> DataFrame:
     """Per label, the number, share and lengths of the processed posts."""
     classes = (
-        length_histogram(processed, ["label"], "text_length")
+        size_histogram(processed, ["label"], "text_length")
         .groupBy("label")
         .agg(
             F.sum("n").alias("n_posts"),

@@ -28,13 +28,14 @@ def with_hour_slices(samples: DataFrame) -> DataFrame:
 
 
 def counter_samples(samples: DataFrame) -> DataFrame:
-    """The samples of counters that have a usable reading."""
-    return samples.where((F.col("metric") != UP) & is_finite(F.col("reading"))).select(*SERIES, "ts", "reading")
+    """The samples of counters that have a usable reading, with their slice."""
+    usable = samples.where((F.col("metric") != UP) & is_finite(F.col("reading")))
+    return with_hour_slices(usable.select(*SERIES, "ts", "reading"))
 
 
 def increases(samples: DataFrame) -> DataFrame:
     """How much each counter rose since its previous sample. A fall means that it restarted from zero."""
-    pairs = with_previous(with_hour_slices(counter_samples(samples).distinct()), SERIES, "ts", ["reading"])
+    pairs = with_previous(counter_samples(samples).distinct(), SERIES, "ts", ["reading"])
     reading, before = F.col("reading"), F.col("previous.reading")
     return pairs.where(F.col("previous").isNotNull()).select(
         *SERIES,
@@ -46,10 +47,10 @@ def increases(samples: DataFrame) -> DataFrame:
 
 
 def hourly_summaries(samples: DataFrame) -> DataFrame:
-    """Per series and hour: the first and last reading, the resets, and the counts that those ``wiped``."""
+    """From :func:`counter_samples`, each hour's first and last reading, its resets, and what they ``wiped``."""
     before = F.lag("reading").over(Window.partitionBy(*SERIES, SLICE).orderBy("ts"))
     return (
-        with_hour_slices(counter_samples(samples).distinct())
+        samples.distinct()
         .withColumn("lost", F.when(F.col("reading") < before, before))
         .groupBy(*SERIES, SLICE)
         .agg(
@@ -85,7 +86,7 @@ def counter_totals(series: DataFrame) -> DataFrame:
 
 def prediction_totals(samples: DataFrame) -> DataFrame:
     """Predictions per class as the counters last showed them, and with what restarts wiped out."""
-    series = series_counts(hourly_summaries(samples.where(F.col("metric") == PREDICTIONS)))
+    series = series_counts(hourly_summaries(counter_samples(samples).where(F.col("metric") == PREDICTIONS)))
     classes = series.groupBy("label").agg(
         F.count("*").alias("n_series"),
         F.sum("n_resets").alias("n_resets"),

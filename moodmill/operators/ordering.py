@@ -98,14 +98,14 @@ def with_previous(sliced: DataFrame, keys: Sequence[str], order: str, values: Se
     return followers.where(F.col("previous").isNotNull()).unionByName(openers)
 
 
-def length_histogram(rows: DataFrame, keys: Sequence[str], length: str) -> DataFrame:
-    """Count rows per group and length as ``n``, with the running totals that :func:`percentile` reads.
+def size_histogram(rows: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Count rows per group and size as ``n``, with the running totals that :func:`percentile` reads.
 
-    Texts of N characters in all have at most sqrt(2 N) different lengths, so no slices are needed.
+    Lengths or counts that add up to N have at most sqrt(2 N) different values, so no slices are needed.
     """
     group = Window.partitionBy(*keys)
-    counts = rows.groupBy(*keys, length).agg(F.count("*").alias("n"))
-    return counts.withColumns({"n_so_far": F.sum("n").over(group.orderBy(length)), "n_total": F.sum("n").over(group)})
+    counts = rows.groupBy(*keys, size).agg(F.count("*").alias("n"))
+    return counts.withColumns({"n_so_far": F.sum("n").over(group.orderBy(size)), "n_total": F.sum("n").over(group)})
 
 
 def percentile(value: str, percent: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from moodmill.operators.bounded import collect_table
-from moodmill.operators.ordering import length_histogram, percentile, with_position
+from moodmill.operators.ordering import percentile, size_histogram, with_position
 
 MAX_TOKENS = 128
 MAX_PIECES = MAX_TOKENS - 2
@@ -115,7 +115,7 @@ def length_profile(posts: DataFrame, vocabulary: pa.Table) -> DataFrame:
     lengths = posts.select("label", subwords(F.col("text"), vocabulary)["n_pieces"].alias("n_pieces"))
     n, excess = F.col("n"), F.greatest(F.col("n_pieces") - MAX_PIECES, F.lit(0))
     return (
-        length_histogram(lengths, ["label"], "n_pieces")
+        size_histogram(lengths, ["label"], "n_pieces")
         .groupBy("label")
         .agg(
             F.sum(n).alias("n_posts"),

@@ -11,10 +11,25 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.columns import rounded_units
 from moodmill.operators.bounded import broadcast_if_small
+from moodmill.operators.ordering import size_histogram
 from moodmill.operators.terms import NO_TERM, carried_columns, term_rows
+from moodmill.session import shuffle_width
+from moodmill.sources.scratch import stored
 
 MAX_TERMS = 50_000
 
+# A top-k merges k rows from every partition in one task. Beyond this many, rare terms are removed first.
+_MAX_MERGED_ROWS = 50_000_000
+
+
+def _without_rare_terms(counts: DataFrame, max_terms: int) -> DataFrame:
+    """Drop the terms whose count is below that of the last one that fits; a histogram of counts finds it."""
+    counts = stored(counts)
+    total, is_term = F.col("total_count"), F.col("term") != NO_TERM
+    histogram = size_histogram(counts.where(is_term), [], "total_count")
+    (least,) = histogram.where(F.col("n_total") - F.col("n_so_far") < max_terms).agg(F.min(total)).first()
+    return counts.where((total >= least) | ~is_term)
+
 
 def fit_vocabulary(texts: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """The most frequent terms, ties in code point order, with rank, counts and smoothed ``idf``."""
@@ -23,6 +38,8 @@ def fit_vocabulary(texts: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
         .groupBy("term")
         .agg(F.sum("term_count").alias("total_count"), F.count("*").alias("doc_count"))
     )
+    if shuffle_width(texts.sparkSession) * max_terms > _MAX_MERGED_ROWS:
+        counts = _without_rare_terms(counts, max_terms)
     order = [F.col("term") != NO_TERM, F.desc("total_count"), "term"]
     ranking = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     n_texts = F.first("doc_count").over(ranking)

@@ -51,10 +51,10 @@ def keep_counter_totals(
 
     def handle(samples: DataFrame, number: int) -> None:
         samples.distinct().write.partitionBy("day").parquet(history_path, mode="append")
+        touched = samples.select(*hours.key).distinct()
         days = collect_small(samples.select("day").distinct(), "days in a batch")
         history = spark.read.schema(SCHEMAS["metric_samples"]).parquet(*(f"{history_path}/day={d}" for (d,) in days))
-        touched = counters.with_hour_slices(samples).select(*hours.key).distinct()
-        affected = counters.with_hour_slices(history).join(touched, list(hours.key), "left_semi")
+        affected = counters.counter_samples(history).join(touched, list(hours.key), "left_semi")
         hours.upsert(counters.hourly_summaries(affected), number)
         totals.replace(counters.counter_totals(counters.series_counts(hours.read())), number)
 

@@ -66,7 +66,9 @@ def test_tfidf_by_hand(spark):
 
 
 @pytest.mark.parametrize("size", [1, 40, 1000])
-def test_vocabulary_is_cut_by_count_and_then_by_term(spark, size):
+@pytest.mark.parametrize("n_partitions", [4, 10**9])
+def test_vocabulary_is_cut_by_count_and_then_by_term(spark, monkeypatch, size, n_partitions):
+    monkeypatch.setattr(tfidf, "shuffle_width", lambda _: n_partitions)
     words = [f"w{int(random.Random(i).paretovariate(0.5))}" for i in range(2000)]
     vocabulary = tfidf.fit_vocabulary(frame(spark, "text string", [(word,) for word in words]), size)
     expected = sorted(set(words), key=lambda word: (-words.count(word), word))[:size]
