@@ -6,7 +6,7 @@ import operator
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -54,6 +54,11 @@ def add_all(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values)
 
 
+def total_over_classes(amount: str) -> Column:
+    """The sum of a column, on every row. It needs all rows in one task, so aggregate to classes first."""
+    return F.sum(amount).over(Window.partitionBy())
+
+
 def lookup(key: Column, table: Mapping) -> Column:
     """Look ``key`` up in a table of a few entries, whose values may be columns; null if it is absent."""
     result = F.lit(None)

@@ -21,7 +21,11 @@ from moodmill.sources.keyed_table import KeyedTable
 from moodmill.sources.tables import SCHEMAS, read_table, small_table, table_path
 
 # The stages of a model version.
-UNSTAGED, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
+UNSTAGED = "None"
+STAGING = "Staging"
+PRODUCTION = "Production"
+ARCHIVED = "Archived"
+STAGES = (UNSTAGED, STAGING, PRODUCTION, ARCHIVED)
 
 Model = LinearModel | EncoderModel
 MODEL_TYPES = {model_type.name: model_type for model_type in (LinearModel, EncoderModel)}
@@ -86,6 +90,13 @@ class ModelRegistry:
             return version
         raise LookupError(f"the model {name!r} has no version {number}")
 
+    def pin(self, name: str, folder: str) -> ModelVersion:
+        """The version that served when ``folder`` was first used, so that a restarted job keeps its model."""
+        path = f"{folder}/{name}-version.json"
+        if not files.exists(self.spark, path):
+            files.write_json(self.spark, path, {"model_version": self.find(name).model_version})
+        return self.get(name, files.read_json(self.spark, path)["model_version"])
+
     def load(self, version: ModelVersion) -> Model:
         model_type = MODEL_TYPES[version.model_name]
         if version.run_id is not None:

@@ -1 +1 @@
-"""DataFrame transformations that know nothing about where their rows are stored."""
+"""DataFrame transformations. They take no locations, and write nothing but scratch data."""

@@ -12,6 +12,7 @@ from moodmill.functions.significance import chi_square_tail, jensen_shannon_term
 from moodmill.functions.text import tokens
 from moodmill.operators.bounded import in_long_tasks
 from moodmill.operators.distributions import Baseline, compare_continuous
+from moodmill.operators.ordering import top_per_group
 from moodmill.operators.prediction_log import DRIFT_WINDOW, timed_rows
 from moodmill.sources.scratch import checkpointed
 
@@ -92,13 +93,12 @@ def with_verdict(columns: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def daily_verdicts(log: DataFrame, baseline: Baseline, window: int = DRIFT_WINDOW) -> DataFrame:
     """The verdict on the newest ``window`` predictions as of each midnight of the log.
 
-    Only a day's own newest rows can ever be among the newest, and Spark keeps just those in each task
-    before it shuffles. A day's rows are then copied only to the later days on which they still can be.
+    Only a day's own newest rows can ever be among the newest of all. Those are copied only to the later
+    days on which they still can be, which is usually none.
     """
-    recency = F.row_number().over(Window.partitionBy("log_day").orderBy(F.desc("id")))
 
     def newest_per_day(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("recency", recency).where(F.col("recency") <= window).drop("recency")
+        return top_per_group(rows, ["log_day"], [F.desc("id")], window, "recency")
 
     candidates = checkpointed(newest_per_day(timed_rows(in_long_tasks(log)).select("log_day", "id", "label_id")))
     days = checkpointed(_day_summaries(candidates, window))
@@ -119,7 +119,10 @@ def daily_verdicts(log: DataFrame, baseline: Baseline, window: int = DRIFT_WINDO
 
 
 def _day_summaries(candidates: DataFrame, window: int) -> DataFrame:
-    """Per logged day, the logged days that its rows may count on, and the midnights it is the last before."""
+    """Per logged day, the logged days that its rows may count on, and the midnights it is the last before.
+
+    The windows here order one row per day.
+    """
     days = candidates.groupBy("log_day").agg(
         F.count("*").alias("n"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
     )

@@ -13,7 +13,7 @@ from moodmill.functions.columns import add_all, floor_to, is_finite_vector, roun
 from moodmill.functions.labels import CLASS_IDS, N_CLASSES, argmax, class_name, cross_entropy, is_class_id, softmax
 from moodmill.functions.metrics import accuracy, macro_f1
 from moodmill.operators.bounded import broadcast_summary
-from moodmill.operators.ordering import SLICE
+from moodmill.operators.ordering import SLICE, top_per_group
 
 EPOCH = ("run_id", "epoch")
 
@@ -121,8 +121,8 @@ def confident_errors(recorded: DataFrame, raw: DataFrame, per_class: int = 20) -
         .select("run_id", "label", "post_id", "prediction", margin.alias("margin"))
         .distinct()
     )
-    rank = F.row_number().over(Window.partitionBy("run_id", "label").orderBy(F.desc("margin"), "post_id"))
-    worst = broadcast_summary(errors.withColumn("error_rank", rank).where(F.col("error_rank") <= per_class))
+    widest_first = [F.desc("margin"), "post_id"]
+    worst = broadcast_summary(top_per_group(errors, ["run_id", "label"], widest_first, per_class, "error_rank"))
     texts = raw.select("post_id", "text").join(worst, "post_id", "left_semi")
     return worst.join(texts, "post_id", "left").select(
         "run_id", "label", "error_rank", "post_id", "prediction", "margin", "text"

@@ -98,6 +98,23 @@ def with_previous(sliced: DataFrame, keys: Sequence[str], order: str, values: Se
     return followers.where(F.col("previous").isNotNull()).unionByName(openers)
 
 
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
+    """The first ``n`` rows of each group in a total order, numbered from 1 in the column ``rank``.
+
+    For a small ``n``, Spark keeps only each task's first rows before it shuffles. For a larger one it does
+    not, so each group is first narrowed down in salted parts.
+    """
+
+    def first_rows(candidates: DataFrame, *group: Column | str) -> DataFrame:
+        numbered = candidates.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        return numbered.where(F.col(rank) <= n)
+
+    spark = rows.sparkSession
+    if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_rows(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_width(spark))))
+    return first_rows(rows, *keys)
+
+
 def size_histogram(rows: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Count rows per group and size as ``n``, with the running totals that :func:`percentile` reads.
 

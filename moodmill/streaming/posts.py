@@ -13,7 +13,6 @@ from moodmill.operators.messages import ingested_posts
 from moodmill.sources.keyed_table import KeyedTable
 from moodmill.sources.tables import read_if_present, spread
 from moodmill.sources.topics import open_topic
-from moodmill.streaming.requests import pinned_version
 from moodmill.streaming.runner import DEFAULT_SCHEDULE, RunningReport, Schedule, run_batches, run_stream
 
 _CONFUSION_SCHEMA = "hour_start timestamp, label int, prediction int, n bigint"
@@ -39,7 +38,7 @@ def track_model_quality(
 ) -> DataFrame:
     """Classify labelled posts as they arrive, and keep the serving model's accuracy and macro-F1 per hour."""
     spark = registry.spark
-    model = registry.load(pinned_version(registry, model_name, progress_path))
+    model = registry.load(registry.pin(model_name, progress_path))
     figures = F.sum("n").alias("n_posts"), n_correct("n"), accuracy("n"), macro_f1("n")
     hours = RunningReport(
         KeyedTable(spark, f"{output_path}/confusion", _CONFUSION_SCHEMA, ["hour_start", "label", "prediction"]),

@@ -7,25 +7,14 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import class_name
 from moodmill.functions.text import text_hash
-from moodmill.models.registry import ModelRegistry, ModelVersion
+from moodmill.models.registry import ModelRegistry
 from moodmill.operators.requests import ACCEPTED, with_status
-from moodmill.sources import files
 from moodmill.sources.tables import read_if_present, stream_as
 from moodmill.streaming.runner import DEFAULT_SCHEDULE, Schedule, append_batch, first_deliveries, run_batches
 
 _LOG_SCHEMA = "request_id bigint, ts timestamp, text_hash string, label string, label_id int, model_version int"
 
 
-def pinned_version(registry: ModelRegistry, model_name: str, progress_path: str) -> ModelVersion:
-    """The version that served when the stream first started, so that a restart gives the same answers."""
-    path = f"{progress_path}/model.json"
-    pin = files.read_json(registry.spark, path)
-    if pin is None:
-        pin = {"model_name": model_name, "model_version": registry.find(model_name).model_version}
-        files.write_json(registry.spark, path, pin)
-    return registry.get(pin["model_name"], pin["model_version"])
-
-
 def answer_requests(
     registry: ModelRegistry,
     requests_path: str,
@@ -36,9 +25,12 @@ def answer_requests(
     max_delay_s: int | None = None,
     schedule: Schedule = DEFAULT_SCHEDULE,
 ) -> DataFrame:
-    """Classify and log each request once, send missing and blank texts to the rejects, and return the log."""
+    """Classify and log each request once, send missing and blank texts to the rejects, and return the log.
+
+    The model version is chosen at the first start. See :func:`first_deliveries` for ``max_delay_s``.
+    """
     spark = registry.spark
-    version = pinned_version(registry, model_name, progress_path)
+    version = registry.pin(model_name, progress_path)
     model = registry.load(version)
 
     def handle(requests: DataFrame, number: int) -> None:

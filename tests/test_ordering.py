@@ -42,6 +42,15 @@ def test_results_do_not_depend_on_the_slices(spark, width):
             assert totals[key, t].v_total == sum(v for _, v in group)
 
 
+@pytest.mark.parametrize("n", [3, 1000, 1001])
+def test_top_rows_of_a_large_group_are_narrowed_before_they_meet(spark, n):
+    rows = spark.range(9000).withColumn("k", F.col("id") % 9 == 0)
+    top = ordering.top_per_group(rows, ["k"], [F.desc("id")], n, "rank")
+    groups = {k: [i for i in reversed(range(9000)) if (i % 9 == 0) == k][:n] for k in (False, True)}
+    assert sorted(top.collect()) == sorted((i, k, rank) for k in groups for rank, i in enumerate(groups[k], start=1))
+    assert (f"{n}, Partial" if n <= 1000 else "xxhash64") in plan_of(top)
+
+
 def test_quota_example():
     assert splitting.proportional_quotas({0: 7, 1: 5, 2: 3}) == {0: 1, 1: 1, 2: 1}
     assert splitting.proportional_quotas({4: 2, 1: 2}) == {1: 1, 4: 0}
