@@ -16,7 +16,7 @@ from moodmill.operators.counters import dashboard_panels
 from moodmill.operators.prediction_log import latest
 from moodmill.sources import files
 from moodmill.sources.scratch import checkpointed
-from moodmill.sources.tables import SCHEMAS, read_as, read_if_present, replace_table
+from moodmill.sources.tables import SCHEMAS, append_rows, read_as, read_if_present, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ def archive_log(spark: SparkSession, log_path: str, archive_path: str) -> DataFr
             }
         )
     )
-    typed.drop("time").write.partitionBy("log_day").parquet(archive_path, mode="append")
+    append_rows(typed.drop("time"), archive_path, ["log_day"])
     if (highest := pending.agg(F.max("id")).first()[0]) is not None:
         files.write_json(spark, mark_path, {"last_id": highest})
     return read_archive()

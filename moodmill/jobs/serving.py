@@ -9,13 +9,14 @@ from moodmill.functions.labels import class_name, top_probability
 from moodmill.functions.text import text_hash
 from moodmill.functions.times import format_rfc3339
 from moodmill.jobs.corpus import read_processed
-from moodmill.models.registry import PRODUCTION, Model, ModelRegistry
+from moodmill.models.classifier import Classifier
+from moodmill.models.registry import PRODUCTION, ModelRegistry
 from moodmill.operators.corpus import with_clean_text
 from moodmill.operators.ordering import with_position
 from moodmill.operators.requests import ACCEPTED, accepted_requests, rejected_requests, validate
 from moodmill.sources.keyed_table import KeyedTable
 from moodmill.sources.scratch import stored
-from moodmill.sources.tables import SCHEMAS, read_as, read_if_present, replace_table, spread
+from moodmill.sources.tables import SCHEMAS, append_rows, read_as, read_if_present, replace_table, spread
 
 # Rows that this library logs also name their request, which is how a rerun recognises them.
 SERVED_LOG_SCHEMA = f"request_id bigint, {SCHEMAS['prediction_log']}"
@@ -34,7 +35,7 @@ def separate_requests(spark: SparkSession, requests_path: str, output_path: str)
     return replace_table(requests, output_path, ["outcome"])
 
 
-def write_predictions(model: Model, texts: DataFrame, predictions_path: str) -> DataFrame:
+def write_predictions(model: Classifier, texts: DataFrame, predictions_path: str) -> DataFrame:
     """Classify keyed texts and replace the predictions, which also have ``label`` and ``probability``."""
     readable = {"label": class_name(F.col("label_id")), "probability": top_probability(F.col("logits"))}
     return replace_table(model.classify(texts).withColumns(readable), predictions_path)
@@ -56,7 +57,7 @@ def score_posts(
     return write_predictions(registry.model(model_name, stage), posts, predictions_path)
 
 
-def _log_entries(model: Model, requests: DataFrame, last_id: int, clean_first: bool) -> DataFrame:
+def _log_entries(model: Classifier, requests: DataFrame, last_id: int, clean_first: bool) -> DataFrame:
     """Log rows for requests, numbered on from ``last_id`` in order of arrival. They hold no text."""
     hashed = requests.withColumn("text_hash", text_hash(F.col("text")))
     answers = model.classify(with_clean_text(hashed) if clean_first else hashed)
@@ -88,8 +89,19 @@ def serve(
     A request that the log already has is answered from there, so a rerun logs nothing twice. With
     ``clean_first`` the model sees texts as it did in training; the logged hash is always the raw text's.
     """
-    spark = registry.spark
     model = registry.model(model_name, stage)
+    return serve_with_model(registry.spark, model, requests_path, log_path, responses_path, clean_first)
+
+
+def serve_with_model(
+    spark: SparkSession,
+    model: Classifier,
+    requests_path: str,
+    log_path: str,
+    responses_path: str,
+    clean_first: bool = False,
+) -> DataFrame:
+    """Like :func:`serve`, with any classifier, such as a transformer that is not in the registry."""
     earlier = read_if_present(spark, log_path, SERVED_LOG_SCHEMA)
     last_id = earlier.agg(F.max("id")).first()[0] or 0
 
@@ -97,7 +109,7 @@ def serve(
     deliveries = read_as(spark, requests_path, "predict_requests")
     in_range = F.col("request_id").between(*deliveries.agg(F.min("request_id"), F.max("request_id")).first())
     pending = read_requests(spark, requests_path).join(earlier.where(in_range), "request_id", "left_anti")
-    _log_entries(model, pending, last_id, clean_first).write.parquet(log_path, mode="append")
+    append_rows(_log_entries(model, pending, last_id, clean_first), log_path)
 
     logged = read_if_present(spark, log_path, SERVED_LOG_SCHEMA)
     answers = logged.where(in_range).join(deliveries.select("request_id").distinct(), "request_id", "left_semi")

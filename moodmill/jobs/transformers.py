@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +15,23 @@ from moodmill.operators.subwords import BATCH_SIZE, MAX_TOKENS
 
 
 def score_with_transformer(
-    spark: SparkSession, model_path: str, requests_path: str, predictions_path: str, batch_size: int = BATCH_SIZE
+    spark: SparkSession,
+    model_path: str,
+    requests_path: str,
+    predictions_path: str,
+    batch_size: int = BATCH_SIZE,
+    tuned_from: str | None = None,
 ) -> DataFrame:
-    """Classify all acceptable requests with a transformer saved as ONNX, and write the predictions."""
+    """Classify all acceptable requests with a saved transformer, and write the predictions.
+
+    ``model_path`` holds an ONNX model, or what :func:`train_transformer` made of the model ``tuned_from``.
+    """
+    if tuned_from is None:
+        model = OnnxTransformer.load(spark, model_path)
+    else:
+        model = TunedTransformer.load(spark, model_path, TorchNetwork(tuned_from))
     requests = read_requests(spark, requests_path).select("request_id", "text")
-    return write_predictions(OnnxTransformer.load(spark, model_path, batch_size), requests, predictions_path)
+    return write_predictions(replace(model, batch_size=batch_size), requests, predictions_path)
 
 
 def fit_transformer(

@@ -103,6 +103,8 @@ def score_side_by_side(models: Sequence[LinearModel], texts: DataFrame) -> DataF
 
     A text's term rows are born and summed in the same task, so at most one row per text is shuffled.
     """
+    if not carried_columns(texts):
+        raise ValueError("texts need a key column beside them")
     rows, scores = term_rows(texts), []
     for i, model in enumerate(models):
         rows = rows.join(model.join_side.toDF("term", f"idf_{i}", f"weights_{i}"), "term", "left")

@@ -104,9 +104,9 @@ class OnnxTransformer:
     batch_size: int = BATCH_SIZE
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, batch_size: int = BATCH_SIZE) -> OnnxTransformer:
+    def load(cls, spark: SparkSession, path: str) -> OnnxTransformer:
         graph = files.read_bytes(spark, f"{path}/model.onnx", MAX_MODEL_BYTES)
-        return cls(BatchTokenizer.load(spark, path), spark.sparkContext.broadcast(graph), batch_size)
+        return cls(BatchTokenizer.load(spark, path), spark.sparkContext.broadcast(graph))
 
     def classify(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``logits`` and ``label_id``, opening the model once per task."""
@@ -199,6 +199,7 @@ class TunedTransformer:
 
     network: PaddedNetwork
     weights: np.ndarray
+    batch_size: int = BATCH_SIZE
 
     def __post_init__(self):
         if self.weights.nbytes > MAX_MODEL_BYTES:
@@ -220,4 +221,4 @@ class TunedTransformer:
     def classify(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``logits`` and ``label_id``."""
         network, weights = self.network, texts.sparkSession.sparkContext.broadcast(self.weights)
-        return _classify(texts, network.tokenizer, lambda: network.with_weights(weights.value), BATCH_SIZE)
+        return _classify(texts, network.tokenizer, lambda: network.with_weights(weights.value), self.batch_size)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -100,6 +101,16 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Append to a Parquet table.
+
+    All jobs stage their files under the same attempt number by default, so an append would also publish
+    what a killed one left behind. A number of its own prevents that.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+    writer.partitionBy(*partition_by).parquet(path, mode="append")
+
+
 def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Deal a scan out over all cores if it has too few splits for them. A large scan is left alone."""
     slots = task_slots(scan.sparkSession)

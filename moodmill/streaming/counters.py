@@ -11,7 +11,7 @@ from moodmill.operators.bounded import collect_small
 from moodmill.operators.counters import COUNTER, SERIES
 from moodmill.operators.ordering import SLICE
 from moodmill.sources.keyed_table import KeyedTable
-from moodmill.sources.tables import SCHEMAS, stream_as
+from moodmill.sources.tables import SCHEMAS, append_rows, stream_as
 from moodmill.streaming.runner import DEFAULT_SCHEDULE, Schedule, run_batches
 
 _COUNTER_COLUMNS = ", ".join(f"{name} string" for name in COUNTER)
@@ -50,7 +50,7 @@ def keep_counter_totals(
     totals = KeyedTable(spark, f"{output_path}/totals", _TOTAL_SCHEMA, COUNTER)
 
     def handle(samples: DataFrame, number: int) -> None:
-        samples.distinct().write.partitionBy("day").parquet(history_path, mode="append")
+        append_rows(samples.distinct(), history_path, ["day"])
         touched = samples.select(*hours.key).distinct()
         days = collect_small(samples.select("day").distinct(), "days in a batch")
         history = spark.read.schema(SCHEMAS["metric_samples"]).parquet(*(f"{history_path}/day={d}" for (d,) in days))

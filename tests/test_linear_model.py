@@ -162,6 +162,15 @@ def test_classes_that_training_never_saw_are_never_predicted(spark):
         LinearTrainer(posts.where("label = 4"), fit_vocabulary(posts))
 
 
+def test_without_any_term_the_commonest_class_wins(spark):
+    posts = frame(spark, "post_id long, label int, text string", [(1, 0, "a b c"), (2, 3, "a b c"), (3, 3, None)])
+    with LinearTrainer(posts, fit_vocabulary(posts)) as trainer:
+        model = trainer.model(trainer.fit())
+    assert [row.prediction for row in training.predict(model, posts).collect()] == [3, 3, 3]
+    with pytest.raises(ValueError, match="key column"):
+        model.classify(posts.select("text"))
+
+
 def held_out_area(texts):
     """The area under the ROC curve, from all pairs of a held-out request and a held-out post."""
     posts, requests = (group.request_probability.to_numpy() for _, group in texts[texts.held_out].groupby("origin"))

@@ -44,6 +44,14 @@ def test_reruns_log_no_request_twice(spark, registry, tmp_path, model_name):
     assert responses[1].latency_ms == (first[0].latency_ms and round(first[0].latency_ms, 2))
 
 
+def test_leftovers_of_a_killed_run_are_not_published(spark, registry, tmp_path):
+    paths = [str(tmp_path / name) for name in ("requests", "log", "responses")]
+    write_file(tmp_path / "requests/a.parquet", "predict_requests", REQUESTS)
+    write_file(tmp_path / "log/_temporary/0/task_1_0001_m_000000/part.parquet", serving.SERVED_LOG_SCHEMA, [(5, 1)])
+    serving.serve(registry, *paths)
+    assert rows_of(spark.read.parquet(paths[1]).select("request_id", "id")) == [(5, 1)]
+
+
 def test_texts_can_be_cleaned_before_scoring(spark, registry, odd_dir, tmp_path):
     paths = table_path(odd_dir, "predict_requests"), str(tmp_path / "log"), str(tmp_path / "responses")
     entries = serving.serve(registry, *paths, clean_first=True).select("request_id", "text_hash", "label_id")
