@@ -128,7 +128,7 @@ def train_embedding_head(
 
     params = {"family": "multinomial", "regParam": 1e-3, "maxIter": 100, "tol": 1e-4}
     head = LogisticRegression(**params).fit(posts.where(~F.col("held_out")))
-    head.write().overwrite().save(model_path)
+    head.write().overwrite().save(f"{model_path}/head")
     predictions = head.transform(posts).select("post_id", "label", "held_out", F.col("prediction").cast("int"))
     metrics = {"train_loss": head.summary.objectiveHistory, **quality(predictions.where("held_out"))}
     registry.record_run(new_run_id("head"), "embedding_head", params, metrics)

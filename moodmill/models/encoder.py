@@ -18,7 +18,7 @@ from moodmill.operators.bounded import collect_table
 from moodmill.operators.subwords import SubwordTokenizer, collect_vocabulary
 from moodmill.operators.vectors import to_list_array
 from moodmill.sources import files
-from moodmill.sources.tables import read_as
+from moodmill.sources.tables import read_as, replace_table
 
 
 class _Layers(NamedTuple):
@@ -120,7 +120,7 @@ class EncoderModel:
         }
         vocabulary = self.vocabulary.append_column("token_vector", to_list_array(layers.token_vectors))
         for folder, table in (("vocabulary", vocabulary), ("units", pa.table(units))):
-            spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/{folder}", mode="overwrite")
+            replace_table(spark.createDataFrame(table).coalesce(1), f"{path}/{folder}")
         files.write_json(spark, f"{path}/model.json", {"model_name": self.name, "intercepts": self.intercepts})
 
     def score(self, text: Column) -> Column:

@@ -20,6 +20,7 @@ from moodmill.operators.terms import NO_TERM, carried_columns, term_rows
 from moodmill.operators.tfidf import feature_vectors
 from moodmill.operators.vectors import to_list_array
 from moodmill.sources import files
+from moodmill.sources.tables import replace_table
 
 # The intercept of a class that training never saw: finite, but too low ever to be predicted.
 _UNSEEN_CLASS_INTERCEPT = -1e9
@@ -61,7 +62,7 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store features and classifier together, in place of any linear model at ``path``."""
-        self.terms.coalesce(1).write.parquet(f"{path}/terms", mode="overwrite")
+        replace_table(self.terms.coalesce(1), f"{path}/terms")
         files.write_json(spark, f"{path}/model.json", {"model_name": self.name, "intercepts": list(self.intercepts)})
 
     def classify(self, texts: DataFrame) -> DataFrame:

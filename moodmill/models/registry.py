@@ -18,7 +18,7 @@ from moodmill.operators.bounded import collect_table
 from moodmill.operators.subwords import collect_vocabulary
 from moodmill.sources import files
 from moodmill.sources.keyed_table import KeyedTable
-from moodmill.sources.tables import SCHEMAS, read_table, small_table, table_path
+from moodmill.sources.tables import SCHEMAS, read_table, replace_table, small_table, table_path
 
 # The stages of a model version.
 UNSTAGED = "None"
@@ -146,8 +146,7 @@ class ModelRegistry:
             for key, values in metrics.items()
             for step, value in (enumerate(values) if isinstance(values, Iterable) else [(None, values)])
         ]
-        record = small_table(self.spark, rows, _RUN_SCHEMA).coalesce(1)
-        record.write.parquet(self.run_path(run_id, "record"), mode="overwrite")
+        replace_table(small_table(self.spark, rows, _RUN_SCHEMA).coalesce(1), self.run_path(run_id, "record"))
 
     def runs(self) -> DataFrame:
         """All run records, one row per metric and step."""

@@ -23,6 +23,7 @@ from moodmill.operators.bounded import collect_table
 from moodmill.operators.subwords import BATCH_SIZE, MAX_TOKENS
 from moodmill.operators.vectors import to_list_array
 from moodmill.sources import files
+from moodmill.sources.tables import replace_table
 
 # Every worker holds a whole model, so a larger one is refused.
 MAX_MODEL_BYTES = 1 << 30
@@ -215,7 +216,7 @@ class TunedTransformer:
         size = _BLOCK_BYTES // self.weights.itemsize
         starts = range(0, len(self.weights), size)
         blocks = pa.table({"start": starts, "numbers": [self.weights[i : i + size] for i in starts]})
-        spark.createDataFrame(blocks).write.parquet(f"{path}/weights", mode="overwrite")
+        replace_table(spark.createDataFrame(blocks), f"{path}/weights")
         files.write_bytes(spark, f"{path}/tokenizer.json", self.network.tokenizer.definition.encode())
 
     def classify(self, texts: DataFrame) -> DataFrame:

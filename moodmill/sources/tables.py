@@ -96,9 +96,16 @@ def read_raw_posts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows as Parquet in place of the table at ``path``, and return them as stored."""
+    """Write rows as Parquet in place of the table at ``path``, and return them as stored.
+
+    Only an earlier output of Spark is replaced, so a mistyped path cannot cost a folder of other files.
+    """
+    spark = rows.sparkSession
+    is_taken = files.is_file(spark, path) or files.last_match(spark, path, "*")
+    if is_taken and not files.last_match(spark, path, "{_SUCCESS,_temporary,part-*}"):
+        raise FileExistsError(f"{path} holds files that Spark did not write, so it is not replaced")
     rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

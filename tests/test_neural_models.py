@@ -124,7 +124,7 @@ def test_a_callers_network_is_tuned_saved_and_reloaded(spark, odd_dir, tmp_path)
 def test_embedding_head(spark, request, tmp_path, folder, least_accuracy):
     folder, registry = request.getfixturevalue(folder), ModelRegistry(spark, str(tmp_path / "registry"))
     embeddings, raw = read_table(spark, folder, "post_embeddings"), read_table(spark, folder, "raw_posts")
-    result = experiments.train_embedding_head(registry, embeddings, raw, str(tmp_path / "head"))
+    result = experiments.train_embedding_head(registry, embeddings, raw, str(tmp_path / "model"))
     usable = """SELECT post_id FROM post_embeddings JOIN raw_posts USING (post_id)
                 WHERE label BETWEEN 0 AND 5 AND len(embedding) = 32 AND isfinite(list_sum(embedding))"""
     assert_same(result.select("post_id"), run_sql(folder, usable))
@@ -133,6 +133,6 @@ def test_embedding_head(spark, request, tmp_path, folder, least_accuracy):
     recorded = registry.runs().where("key = 'accuracy'").first().value
     assert np.mean(held_out.label == held_out.prediction) == pytest.approx(recorded) and recorded > least_accuracy
     vectors = result.withColumnRenamed("prediction", "first").join(embeddings, "post_id")
-    head = LogisticRegressionModel.load(str(tmp_path / "head"))
+    head = LogisticRegressionModel.load(str(tmp_path / "model/head"))
     again = head.transform(vectors.withColumn("features", array_to_vector(F.col("embedding"))))
     assert all(row.first == row.prediction for row in again.select("first", "prediction").collect())

@@ -5,7 +5,7 @@ import pytest
 
 from moodmill.sources import files, scratch
 from moodmill.sources.keyed_table import KeyedTable
-from moodmill.sources.tables import spread
+from moodmill.sources.tables import replace_table, spread
 from moodmill.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic, open_topic
 from tests.support import at, frame
 
@@ -45,6 +45,15 @@ def test_a_failed_upsert_leaves_the_previous_table(spark, table):
     assert table.read().collect() == [(1, 2)]
 
 
+def test_only_earlier_outputs_are_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            replace_table(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert [replace_table(spark.range(n), str(tmp_path / "table")).count() for n in (3, 0, 2)] == [3, 0, 2]
+
+
 def test_documents_are_replaced_whole(spark, tmp_path):
     path = str(tmp_path / "new folder/document.json")
     assert files.read_json(spark, path) is None
