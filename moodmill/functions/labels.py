@@ -21,6 +21,7 @@ def is_class_id(label: Column) -> Column:
 
 
 def class_name(label: Column) -> Column:
+    """The name of a class id, or ``UNNAMED_CLASS``."""
     return F.coalesce(F.get(F.lit(list(CLASS_NAMES)), label.try_cast("int")), F.lit(UNNAMED_CLASS))
 
 

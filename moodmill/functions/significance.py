@@ -43,10 +43,12 @@ def _erfc(value: Column) -> Column:
 
 
 def normal_two_sided(z: Column) -> Column:
+    """The probability that a standard normal value lies further from zero than ``z``."""
     return _erfc(F.abs(z) / math.sqrt(2))
 
 
 def chi_square_tail(statistic: Column, degrees: Column) -> Column:
+    """The upper tail for a whole number of degrees of freedom, which is a finite sum."""
     half, is_odd, n_terms = statistic / 2, degrees % 2 == 1, F.floor(degrees / 2)
     log_first = F.when(is_odd, F.log(half) / 2 - math.lgamma(1.5)).otherwise(0.0) - half
     series = _ratio_series(log_first, lambda i: half / (i + degrees % 2 / 2), n_terms)

@@ -30,6 +30,8 @@ class CorpusCheck:
 
 @dataclass(frozen=True)
 class Preprocessing:
+    """The processed posts as written, and the row counts before and after cleaning."""
+
     posts: DataFrame
     n_raw: int
     n_processed: int

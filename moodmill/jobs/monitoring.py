@@ -40,6 +40,7 @@ class DriftReport(NamedTuple):
     n_current: int
 
     def verdict(self) -> dict:
+        """What is stored: the flag, with share and threshold or else with a reason."""
         return {name: value for name, value in zip(self._fields[:4], self) if value is not None}
 
 

@@ -27,6 +27,8 @@ MODEL_NAMES = ("linear", "encoder")
 
 @dataclass(frozen=True)
 class FullTraining:
+    """The row counts before and after cleaning, and one run per model."""
+
     n_raw: int
     n_processed: int
     runs: list[TrainingRun]

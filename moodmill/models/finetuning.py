@@ -46,6 +46,8 @@ class Network(Protocol):
 
 @dataclass(frozen=True)
 class TuningSettings:
+    """``batch_size`` is per task, and ``learning_rate`` is that of the first step."""
+
     epochs: int = 3
     learning_rate: float = 2e-5
     batch_size: int = BATCH_SIZE

@@ -128,6 +128,7 @@ class LinearTrainer(SoftmaxTrainer):
         super().__init__(feature_vectors(rows, ranked, key), self._terms.num_rows)
 
     def model(self, fit: SoftmaxFit) -> LinearModel:
+        """A fit as a model over all six classes."""
         coefficients = np.zeros((N_CLASSES, self._terms.num_rows + 1))
         coefficients[:, -1] = _UNSEEN_CLASS_INTERCEPT
         coefficients[fit.classes] = fit.coefficients

@@ -98,6 +98,7 @@ class ModelRegistry:
         return self.get(name, files.read_json(self.spark, path)["model_version"])
 
     def load(self, version: ModelVersion) -> Model:
+        """A version's model, from the folder of its run or from the catalog's weight tables."""
         model_type = MODEL_TYPES[version.model_name]
         if version.run_id is not None:
             return model_type.load(self.spark, self.run_path(version.run_id, "model"))

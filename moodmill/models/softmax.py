@@ -2,8 +2,8 @@
 
 The objective is ``c`` times the summed cross-entropy plus half the summed squared weights; intercepts
 are not penalised. MLlib can state the same problem, but it always rescales features to unit variance
-inside, which makes a penalty on unscaled TF-IDF weights badly conditioned and costs hundreds of passes.
-Scaling each feature by its curvature, penalty included, takes about a dozen.
+inside, which makes a penalty on unscaled TF-IDF weights badly conditioned and costs many times the passes.
+Scaling each feature by its curvature, penalty included, takes ten to thirty.
 """
 
 from __future__ import annotations

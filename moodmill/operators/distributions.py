@@ -14,7 +14,6 @@ and these measures:
 from __future__ import annotations
 
 import json
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.columns import is_finite
 from moodmill.functions.significance import jensen_shannon_term
-from moodmill.operators.ordering import SLICE, quantile_cuts, running_totals, with_slices
+from moodmill.operators.ordering import as_of_join, quantile_cuts, running_totals, with_slices
 from moodmill.sources.scratch import checkpointed
 
 # Stands in for the standard deviation of a baseline that hardly varies.
@@ -84,7 +83,10 @@ def _measures(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class Baseline:
-    """The distributions of some columns, counted once and compared with any number of tables."""
+    """The distributions of some columns, counted once and compared with any number of tables.
+
+    A baseline of few distinct values is collected and becomes part of the plan. A wider one stays a table.
+    """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str], max_listed_values: int = MAX_LISTED_VALUES):
         counts = value_counts(rows, columns)
@@ -103,6 +105,7 @@ class Baseline:
         return self
 
     def size(self, column: str) -> int:
+        """How many values a column of the baseline has, repeats included."""
         if self._counts is None:
             return sum(entry["base"] for entry in self._histograms.get(column, []))
         return self._counts.where(F.col("column_name") == column).agg(F.sum("n")).first()[0] or 0
@@ -170,40 +173,35 @@ def compare_continuous(baseline: DataFrame, current: DataFrame, keys: Sequence[s
             raise ValueError(EMPTY_BASELINE)
         size, mean, mode = 1, 0.0, {"n": 0, "value": 0.0}
 
-    # Every cut is a baseline value, so each slice but the lowest opens with a baseline row.
-    cuts = quantile_cuts(baseline, "value", base_values)
+    cuts = quantile_cuts(baseline.select("value").union(current.select("value")), "value")
     centred = value - mean
     amounts = {"base": base, "mass": base * centred, "squares": base * centred * centred}
-    ladder = checkpointed(running_totals(with_slices(baseline, "value", cuts), [], "value", amounts))
-    squares = ladder.select("squares_total").first()
-    ranked = running_totals(with_slices(current, "value", cuts), keys, "value", {"n": F.col("n")})
-
-    steps = _with_area(_with_baseline_below(ranked, ladder), ladder, size, mean, len(cuts) + 1).withColumns(
-        {
-            "base_total": F.lit(size).cast("long"),
-            "base_values": F.lit(base_values).cast("long"),
-            "deviation": F.sqrt(F.lit(squares[0] / size if squares else 0.0)),
-            "mode": F.struct(F.lit(mode["n"]).alias("n"), F.lit(mode["value"]).alias("value")),
-        }
-    )
-    return _measures(steps, keys)
-
-
-def _with_baseline_below(current: DataFrame, ladder: DataFrame) -> DataFrame:
-    """Add the baseline's count at each current value, and its count and mass up to that value."""
-    rungs = ladder.select(SLICE, "value", F.struct("value", "base", "base_so_far", "mass_so_far").alias("rung"))
-    upwards = Window.partitionBy(SLICE).orderBy("value", F.col("rung").isNull())
-    below = F.last("rung", ignorenulls=True).over(upwards.rowsBetween(Window.unboundedPreceding, 0))
-    placed = current.unionByName(rungs, allowMissingColumns=True).withColumn("below", below)
-    return placed.where(F.col("rung").isNull()).select(
-        *current.drop(SLICE).columns,
-        F.when(F.col("below.value") == F.col("value"), F.col("below.base")).otherwise(0).alias("base"),
-        F.coalesce("below.base_so_far", F.lit(0)).alias("base_so_far"),
-        F.coalesce("below.mass_so_far", F.lit(0.0)).alias("mass_so_far"),
+    cumulative = checkpointed(running_totals(with_slices(baseline, "value", cuts), [], "value", amounts))
+    squares = cumulative.select("squares_total").first()
+
+    steps = running_totals(with_slices(current, "value", cuts), keys, "value", {"n": F.col("n")})
+    steps = _with_area(_with_baseline_below(steps, cumulative, cuts), cumulative, size, mean, len(cuts))
+    described = {
+        "base_total": F.lit(size).cast("long"),
+        "base_values": F.lit(base_values).cast("long"),
+        "deviation": F.sqrt(F.lit(squares[0] / size if squares else 0.0)),
+        "mode": F.struct(F.lit(mode["n"]).alias("n"), F.lit(mode["value"]).alias("value")),
+    }
+    return _measures(steps.withColumns(described), keys)
+
+
+def _with_baseline_below(current: DataFrame, cumulative: DataFrame, cuts: Sequence[float]) -> DataFrame:
+    """Add the baseline's count at each current value, and its count and ``mass`` (sum) up to that value."""
+    placed = as_of_join(current, cumulative.select("value", "base", "base_so_far", "mass_so_far"), "value", cuts)
+    return placed.select(
+        *current.columns,
+        F.when(F.col("match.value") == F.col("value"), F.col("match.base")).otherwise(0).alias("base"),
+        F.coalesce("match.base_so_far", F.lit(0)).alias("base_so_far"),
+        F.coalesce("match.mass_so_far", F.lit(0.0)).alias("mass_so_far"),
     )
 
 
-def _with_area(current: DataFrame, ladder: DataFrame, size: int, mean: float, n_blocks: int) -> DataFrame:
+def _with_area(current: DataFrame, cumulative: DataFrame, size: int, mean: float, n_slices: int) -> DataFrame:
     """Add ``area``, splitting each current value into a row for its lower and one for its upper end.
 
     The area between two cumulative distributions equals the area between their quantile functions. A
@@ -211,28 +209,16 @@ def _with_area(current: DataFrame, ladder: DataFrame, size: int, mean: float, n_
     the difference of two integrals that both start at the rank where the baseline passes the value. The
     lower row has its counts set to zero, so that it adds to nothing but the area.
     """
-
-    def block(rank: Column) -> Column:
-        return F.floor((F.greatest(F.ceil(rank), F.lit(1)) - 1) / math.ceil(size / n_blocks))
-
-    is_upper = F.col("side") > 0
+    is_upper, rank = F.col("side") > 0, F.col("rank")
     ends = (
         current.withColumn("side", F.explode(F.lit([-1, 1])))
         .withColumn("rank", (F.col("n_so_far") - F.when(is_upper, 0).otherwise(F.col("n"))) / F.col("n_total") * size)
-        .withColumn("block", block(F.col("rank")))
         .withColumns({name: F.when(is_upper, F.col(name)).otherwise(0) for name in ("n", "base")})
     )
-    top = F.col("base_so_far")
-    rungs = ladder.select(
-        F.explode(F.sequence(block(top - F.col("base") + 1), block(top))).alias("block"),
-        top.cast("double").alias("rank"),
-        F.struct("value", "base_so_far", "mass_so_far").alias("rung"),
-    )
-    downwards = Window.partitionBy("block").orderBy(F.desc("rank"), F.col("rung").isNull())
-    above = F.last("rung", ignorenulls=True).over(downwards.rowsBetween(Window.unboundedPreceding, 0))
-    placed = ends.unionByName(rungs, allowMissingColumns=True).withColumn("above", above)
+    quantiles = cumulative.selectExpr("double(base_so_far - base) AS rank", "value", "base_so_far", "mass_so_far")
+    placed = as_of_join(ends, quantiles, "rank", [size * i / n_slices for i in range(1, n_slices)])
 
-    mass = F.col("above.mass_so_far") - (F.col("above.base_so_far") - F.col("rank")) * (F.col("above.value") - mean)
-    ranks_past = F.col("rank") - top
+    mass = F.col("match.mass_so_far") - (F.col("match.base_so_far") - rank) * (F.col("match.value") - mean)
+    ranks_past = rank - F.col("base_so_far")
     integral = F.signum(ranks_past) * (mass - F.col("mass_so_far") - ranks_past * (F.col("value") - mean))
-    return placed.where(F.col("rung").isNull()).withColumn("area", F.col("side") * integral / size)
+    return placed.withColumn("area", F.col("side") * integral / size)

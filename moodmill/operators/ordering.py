@@ -41,11 +41,11 @@ def quantile_cuts(rows: DataFrame, column: str, n_rows: int | None = None) -> li
 
 
 def with_slices(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
-    """Add the slice column. Each cut opens a slice, and nulls come before all numbers."""
+    """Set the slice column. Each cut opens a slice, and nulls come before all numbers."""
     splits = [-math.inf, *(cuts or [0.0]), math.inf]
     # Adding zero turns -0.0 into 0.0, which the bucket search would tell apart.
     numbers = rows.withColumn("_number", F.coalesce(F.col(column).cast("double") + 0.0, F.lit(-math.inf)))
-    sliced = Bucketizer(splits=splits, inputCol="_number", outputCol=SLICE).transform(numbers)
+    sliced = Bucketizer(splits=splits, inputCol="_number", outputCol=SLICE).transform(numbers.drop(SLICE))
     return sliced.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(0))).drop("_number")
 
 
@@ -98,6 +98,27 @@ def with_previous(sliced: DataFrame, keys: Sequence[str], order: str, values: Se
     return followers.where(F.col("previous").isNotNull()).unionByName(openers)
 
 
+def as_of_join(rows: DataFrame, table: DataFrame, on: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``match``: the row of ``table`` with the highest value of ``on`` that is not above the row's own.
+
+    Both sides are sorted together inside the slices, after the table's last row in each slice has been
+    handed on to the following ones. ``on`` is unique in ``table``, which is read twice.
+    """
+    entries = with_slices(table, on, cuts).select(SLICE, on, F.struct(*table.columns).alias("entry"))
+    next_slice = F.lead(SLICE, default=len(cuts) + 2).over(Window.orderBy(SLICE))
+    handed_on = (
+        entries.groupBy(SLICE)
+        .agg(F.max(on).alias(on), F.max_by("entry", on).alias("entry"))
+        .withColumn("next_slice", next_slice)
+        .select(F.explode(F.sequence(F.col(SLICE) + 1, "next_slice")).alias(SLICE), on, "entry")
+    )
+    merged = with_slices(rows, on, cuts).unionByName(entries.union(handed_on), allowMissingColumns=True)
+    is_own_row = F.col("entry").isNull()
+    upwards = Window.partitionBy(SLICE).orderBy(on, is_own_row).rowsBetween(Window.unboundedPreceding, 0)
+    matched = merged.withColumn("match", F.last("entry", ignorenulls=True).over(upwards))
+    return matched.where(is_own_row).select(*rows.columns, "match")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each group in a total order, numbered from 1 in the column ``rank``.
 

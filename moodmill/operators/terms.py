@@ -19,6 +19,7 @@ _STRIDES = (2**4, 2**9, 2**14)
 
 
 def carried_columns(texts: DataFrame) -> list[str]:
+    """All columns but ``text``."""
     return [name for name in texts.columns if name != "text"]
 
 

@@ -52,6 +52,7 @@ def prediction_calls(log: DataFrame, *columns: str) -> DataFrame:
 
 
 def outcome_counts() -> dict[str, Column]:
+    """Counts of all calls and of the failed ones."""
     return {"n_requests": F.count("*"), "n_errors": F.count_if(is_error(F.col("status")))}
 
 

@@ -42,6 +42,14 @@ def test_results_do_not_depend_on_the_slices(spark, width):
             assert totals[key, t].v_total == sum(v for _, v in group)
 
 
+@pytest.mark.parametrize("cuts", [[], [5.0], [-3.0, 10.0, 11.0, 12.0, 40.0, 60.0, 70.0]])
+def test_as_of_join_reaches_across_empty_slices(spark, cuts):
+    known = [3, 10, 41, 42]
+    table = frame(spark, "id long, square long", [(i, i * i) for i in known])
+    found = dict(ordering.as_of_join(spark.range(-5, 80), table, "id", cuts).select("id", "match.square").collect())
+    assert found == {i: max((k * k for k in known if k <= i), default=None) for i in range(-5, 80)}
+
+
 @pytest.mark.parametrize("n", [3, 1000, 1001])
 def test_top_rows_of_a_large_group_are_narrowed_before_they_meet(spark, n):
     rows = spark.range(9000).withColumn("k", F.col("id") % 9 == 0)

@@ -20,6 +20,19 @@ def statement(name):
 STATED = [name for name in QUERIES if statement(name)]
 
 
+def test_only_trained_estimated_and_open_results_lack_a_statement():
+    unstated = {name for name, query in QUERIES.items() if name not in STATED and "training" not in query.__module__}
+    assert {name for name in unstated if not name.startswith("approx_")} == {
+        "bootstrap_metric_intervals",
+        "class_mix_estimate",
+        "encoded_posts",
+        "serve_predictions",
+        "stratified_split",
+        "temperature_calibration",
+        "text_drift_classifier",
+    }
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
