@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 
 _SCHEMA = "start long, numbers binary"
 _CHUNK = 1 << 12
+_CHUNKS_PER_BATCH = 256
 _MAX_COLLECTED_BYTES = 64 << 20
 
 
@@ -43,8 +45,8 @@ def sum_over_partitions(
 
     def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = np.asarray(summarize(batches), np.float64)
-        starts = range(0, size, _CHUNK)
-        yield pa.record_batch({"start": starts, "numbers": [vector[i : i + _CHUNK].tobytes() for i in starts]})
+        for starts in batched(range(0, size, _CHUNK), _CHUNKS_PER_BATCH):
+            yield pa.record_batch({"start": starts, "numbers": [vector[i : i + _CHUNK].tobytes() for i in starts]})
 
     chunks = rows.coalesce(n_tasks).mapInArrow(to_chunks, _SCHEMA)
     if n_tasks * size * 8 > max_collected_bytes:
