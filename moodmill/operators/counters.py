@@ -77,11 +77,13 @@ def series_counts(summaries: DataFrame) -> DataFrame:
     )
 
 
-def counter_totals(series: DataFrame) -> DataFrame:
-    """Add :func:`series_counts` up over the replicas."""
-    return series.groupBy(*COUNTER).agg(
-        F.count("*").alias("n_instances"), F.sum("n_resets").alias("n_resets"), F.sum("total").alias("total")
-    )
+def change_in_totals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per counter, what its totals over all replicas gain when some series' hourly summaries are replaced."""
+    sign = F.col("sign")
+    gained = series_counts(after).withColumn("sign", F.lit(1))
+    lost = series_counts(before).withColumn("sign", F.lit(-1))
+    changes = (F.sum(sign * F.col(name)).alias(name) for name in ("n_resets", "total"))
+    return gained.union(lost).groupBy(*COUNTER).agg(F.sum(sign).alias("n_instances"), *changes)
 
 
 def prediction_totals(samples: DataFrame) -> DataFrame:

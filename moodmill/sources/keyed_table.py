@@ -21,15 +21,16 @@ class KeyedTable:
 
     An upsert writes only the rows it is given, to a new folder, and then a numbered JSON file that lists
     the folders to read. Until that file exists, readers see the previous table; once it exists, the
-    same version is never applied again. When ``max_folders`` have piled up they are merged into one.
-    Nothing is deleted, since readers may still be at work; folders that the latest list omits can go later.
+    same version is never applied again. Folders that may replace older rows slow reading down, so after
+    ``max_changes`` of them the table is written anew. Nothing is deleted, since readers may still be at
+    work; folders that the latest list omits can go later.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    max_folders: int = 16
+    max_changes: int = 16
 
     def latest_version(self) -> int:
         """The number of the last upsert; -1 for a table that was never written."""
@@ -47,12 +48,12 @@ class KeyedTable:
         """Insert or replace ``rows`` by key. ``all_new`` promises that no key is stored yet."""
         latest = self._latest()
         base, changes, folder = latest["base"], latest["changes"], self._new_folder(version)
-        if len(base) + len(changes) >= self.max_folders:
-            self.replace(self._overlay(self._read(latest), rows.to(StructType.fromDDL(self.schema))), version, note)
-        elif all_new or not base:
+        if all_new or not base:
             self._commit(rows, folder, {"version": version, "base": [*base, folder], "changes": changes, "note": note})
-        else:
+        elif len(changes) < self.max_changes:
             self._commit(rows, folder, {"version": version, "base": base, "changes": [*changes, folder], "note": note})
+        else:
+            self.replace(self.overlay(self._read(latest), rows), version, note)
 
     def replace(self, rows: DataFrame, version: int, note: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -67,6 +68,10 @@ class KeyedTable:
             amounts = earlier.unionByName(amounts).groupBy(*self.key).agg(*sums)
         self.upsert(amounts, version)
 
+    def overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """What upserting ``new`` into ``old`` gives."""
+        return new.select(old.columns).unionByName(old.join(new, list(self.key), "left_anti"))
+
     def _commit(self, rows: DataFrame, folder: str, listing: dict) -> None:
         version, latest = listing["version"], self.latest_version()
         if version < latest:
@@ -90,14 +95,11 @@ class KeyedTable:
     def _scan(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        return new.unionByName(old.join(new, list(self.key), "left_anti"))
-
     def _read(self, listing: dict) -> DataFrame:
         if not listing["base"]:
             return small_table(self.spark, [], self.schema)
         base = self._scan(*listing["base"])
-        return self._overlay(base, self._newest(listing["changes"])) if listing["changes"] else base
+        return self.overlay(base, self._newest(listing["changes"])) if listing["changes"] else base
 
     def _newest(self, folders: Sequence[str]) -> DataFrame:
         """For each key, its row in the last of the folders that holds it."""

@@ -11,6 +11,7 @@ from moodmill.operators.bounded import collect_small
 from moodmill.operators.counters import COUNTER, SERIES
 from moodmill.operators.ordering import SLICE
 from moodmill.sources.keyed_table import KeyedTable
+from moodmill.sources.scratch import checkpointed
 from moodmill.sources.tables import SCHEMAS, append_rows, stream_as
 from moodmill.streaming.runner import DEFAULT_SCHEDULE, Schedule, run_batches
 
@@ -42,7 +43,7 @@ def keep_counter_totals(
 
     A late sample can reveal a restart between two older ones, so exact totals need the whole history. It
     is kept as a Parquet table with a folder per day and not as stream state. A batch reads only the days
-    it touches, summarises the touched hours of its series again, and adds the hourly summaries up. A
+    it touches, summarises the touched hours of its series again, and adds the change to the totals. A
     replay appends its samples twice, which is harmless because copies count once.
     """
     history_path = f"{output_path}/samples"
@@ -55,8 +56,11 @@ def keep_counter_totals(
         days = collect_small(samples.select("day").distinct(), "days in a batch")
         history = spark.read.schema(SCHEMAS["metric_samples"]).parquet(*(f"{history_path}/day={d}" for (d,) in days))
         affected = counters.counter_samples(history).join(touched, list(hours.key), "left_semi")
-        hours.upsert(counters.hourly_summaries(affected), number)
-        totals.replace(counters.counter_totals(counters.series_counts(hours.read())), number)
+        fresh = checkpointed(counters.hourly_summaries(affected))
+        before = hours.read().join(fresh, list(SERIES), "left_semi")
+        # Totals go first: a replay still needs the old summaries if it has to work the change out again.
+        totals.add(counters.change_in_totals(before, hours.overlay(before, fresh)), number)
+        hours.upsert(fresh, number)
 
     stream = counters.counter_samples(stream_as(spark, samples_path, "metric_samples", schedule.batch_limit))
     run_batches(stream.withColumn("day", utc_date(F.col("ts"))), handle, progress_path, schedule)

@@ -14,7 +14,7 @@ SCHEMA = "k int, v bigint"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["k"], max_folders=4)
+    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["k"], max_changes=2)
 
 
 def test_upserts_behave_like_a_dictionary_across_merges_of_folders(spark, table):
@@ -28,6 +28,14 @@ def test_upserts_behave_like_a_dictionary_across_merges_of_folders(spark, table)
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 4
 
 
+def test_inserts_alone_never_rewrite_the_table(spark, table):
+    table.upsert(frame(spark, SCHEMA, [(0, 0)]), 0)
+    first_files = set(table.read().inputFiles())
+    for version in range(1, 5):
+        table.upsert(frame(spark, SCHEMA, [(version, 0)]), version, all_new=True)
+    assert first_files < set(table.read().inputFiles()) and table.read().count() == 5
+
+
 def test_a_version_is_applied_only_once_and_never_out_of_order(spark, table):
     for version in (0, 0, 3, 3):
         table.add(frame(spark, SCHEMA, [(1, 10), (version, 1)]), version)

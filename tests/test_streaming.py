@@ -9,6 +9,7 @@ import pytest
 from moodmill.jobs.corpus import preprocess
 from moodmill.models.registry import ModelRegistry
 from moodmill.plans import live_sql, messages_sql
+from moodmill.sources import files
 from moodmill.sources.tables import table_path
 from moodmill.streaming import counters, posts, predictions, requests, runner, traffic
 from moodmill.streaming.runner import UNTIL_DRAINED, Schedule
@@ -73,6 +74,28 @@ def test_rows_in_any_order(spark, odd_dir, feed, job, table, expected):
     assert_same(job(spark, *stream.paths, schedule=UNTIL_DRAINED), run_sql(odd_dir, expected))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "order", "second_table", "expected"),
+    [
+        (counters.keep_counter_totals, "metric_samples", None, "hours", live_sql.STREAM_COUNTER_TOTALS),
+        (traffic.monitor_traffic, "request_log", "received_at", "windows", live_sql.STREAM_TRAFFIC_WINDOWS),
+    ],
+    ids=["counter totals", "traffic windows"],
+)
+def test_a_failure_between_two_tables(spark, odd_dir, feed, monkeypatch, job, table, order, second_table, expected):
+    def write_or_fail(session, path, document, write=files.write_json):
+        if f"/{second_table}/" in path and document["version"] == 2:
+            raise OSError("lost the connection")
+        write(session, path, document)
+
+    stream = feed(table, order)
+    stream.deliver(range(N_FILES))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost the connection"):
+        patch.setattr(files, "write_json", write_or_fail)
+        job(spark, *stream.paths, schedule=FILE_BY_FILE)
+    assert_same(job(spark, *stream.paths, schedule=FILE_BY_FILE), run_sql(odd_dir, expected))
+
+
 def test_traffic_windows_set_late_calls_aside(spark, odd_dir, feed):
     stream = feed("request_log", order="received_at")
     windows = stream.run(lambda: traffic.monitor_traffic(spark, *stream.paths, schedule=FILE_BY_FILE))
