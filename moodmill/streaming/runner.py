@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import time
 from collections.abc import Callable, Iterator
@@ -16,6 +17,8 @@ from moodmill.session import default_settings
 from moodmill.sources.keyed_table import KeyedTable
 from moodmill.sources.tables import replace_table
 
+log = logging.getLogger(__name__)
+
 # State can grow with the traffic, so it is kept off the heap unless the session says otherwise. No job
 # emits rows when only the watermark moves, so batches without data would be wasted.
 _STREAM_SETTINGS = {
@@ -81,6 +84,9 @@ def run_stream(
         _wait(query, schedule)
     finally:
         query.stop()
+    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
+    if n_dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        log.warning("the latest batches dropped %d rows that came after the watermark", n_dropped)
 
 
 def run_batches(

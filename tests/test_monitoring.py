@@ -60,6 +60,14 @@ def test_archive_takes_each_row_once_even_after_an_interrupted_run(spark, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/archive/log_day=2025-03-01").count() == 2
 
 
+def test_a_second_backfill_replaces_the_verdicts(spark, tmp_path):
+    write_file(tmp_path / "processed/1.parquet", "label long", [(0,), (1,)])
+    paths = [str(tmp_path / name) for name in ("processed", "log", "verdicts")]
+    for day, expected in [(1, [0, 1]), (3, [0, 1, 1, 2])]:
+        write_file(tmp_path / f"log/{day}.parquet", "prediction_log", [(day, f"2025-03-0{day}T12:00:00Z", "", "", 1)])
+        assert [row.n_current for row in sorted(monitoring.backfill_verdicts(spark, *paths).collect())] == expected
+
+
 def test_verdict_is_replaced_and_read_back(spark, tmp_path):
     def log(name, classes):
         write_file(tmp_path / f"log/{name}.parquet", "id long, label_id int", classes.items())

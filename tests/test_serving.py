@@ -1,10 +1,11 @@
 import pytest
 
 from moodmill.jobs import serving
+from moodmill.jobs.corpus import preprocess
 from moodmill.models.registry import ModelRegistry
 from moodmill.plans import inputs_sql as sql
 from moodmill.plans.scoring import serve_predictions
-from moodmill.plans.scoring_sql import SERVED_LOG_ENTRIES
+from moodmill.plans.scoring_sql import NEURAL_SCORE, SERVED_LOG_ENTRIES
 from moodmill.sources.tables import table_path
 from tests.support import assert_same, at, rows_of, run_sql, write_file
 
@@ -74,6 +75,12 @@ def test_accepted_and_rejected_requests_are_stored_apart(spark, tmp_path):
         assert rows_of(spark.read.parquet(f"{tmp_path}/out/outcome={outcome}").select("request_id")) == ids
 
 
+def test_the_processed_corpus_can_be_scored(spark, registry, odd_dir, tmp_path):
+    preprocess(spark, table_path(odd_dir, "raw_posts"), f"{tmp_path}/processed")
+    predictions = serving.score_posts(registry, f"{tmp_path}/processed", f"{tmp_path}/predictions", "encoder")
+    assert_same(predictions.drop("latency_ms", "probability"), run_sql(odd_dir, NEURAL_SCORE))
+
+
 def test_rescoring_is_idempotent(registry, odd_dir, tmp_path):
     paths = table_path(odd_dir, "predict_requests"), str(tmp_path / "predictions")
     before = serving.update_predictions(registry, *paths)

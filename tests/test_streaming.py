@@ -105,6 +105,17 @@ def test_traffic_windows_set_late_calls_aside(spark, odd_dir, feed):
     assert_same(spark.read.parquet(f"{stream.paths[1]}/late").select("call_id"), run_sql(odd_dir, late))
 
 
+def test_a_limit_on_delay_drops_only_what_comes_later_and_says_so(spark, feed, caplog):
+    stream = feed("request_log")
+    arrivals = [(1, at(hours=9)), (2, at(hours=8.5)), (2, at(hours=8.5)), (3, at(hours=1))]
+    for n, (call_id, ts) in enumerate(arrivals):
+        path = write_file(stream.source / f"{n}.parquet", "request_log", [(call_id, ts, ts, "a", "/predict", 200, 0.1)])
+        os.utime(path, (1000 + n, 1000 + n))
+    hours = traffic.maintain_hourly_traffic(spark, *stream.paths, max_delay_s=3600, schedule=FILE_BY_FILE)
+    assert sorted((hour.hour, n) for hour, n in rows_of(hours.select("hour_start", "n_requests"))) == [(8, 1), (9, 1)]
+    assert "dropped 1 rows" in caplog.text
+
+
 def test_drift_windows_are_corrected_by_late_rows(spark, odd_dir, feed, tmp_path):
     stream, processed = feed("prediction_log"), str(tmp_path / "processed")
     preprocess(spark, table_path(odd_dir, "raw_posts"), processed)
