@@ -1,9 +1,10 @@
 """Data-parallel fine-tuning of any neural text classifier.
 
-The training posts are dealt into random shards, one per task. In each epoch every task starts from the
-same weights and takes Adam steps through its shard, and the results are averaged (McDonald, Hall and
-Mann, Distributed Training Strategies for the Structured Perceptron, 2010). Tasks never talk to each
-other, so a lost one is simply run again.
+The training posts are dealt into random shards, one per task. Every task starts from the same weights and
+takes Adam steps through its shard, and the results are averaged (McDonald, Hall and Mann, Distributed
+Training Strategies for the Structured Perceptron, 2010). Long shards are worked off in several periods
+with an averaging after each, so that the tasks cannot drift far apart. Tasks never talk to each other, so
+a lost one is simply run again.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from moodmill.functions.metrics import accuracy, macro_f1
 from moodmill.operators.subwords import BATCH_SIZE
 from moodmill.operators.vectors import sum_over_partitions, to_list_array
 from moodmill.session import shuffle_width
-from moodmill.sources.scratch import checkpointed
+from moodmill.sources.scratch import stored
 
 _MIN_STEPS_PER_SHARD = 64
 _MAX_GRADIENT_NORM = 1.0
@@ -46,11 +47,12 @@ class Network(Protocol):
 
 @dataclass(frozen=True)
 class TuningSettings:
-    """``batch_size`` is per task, and ``learning_rate`` is that of the first step."""
+    """``learning_rate`` is that of the first step. ``batch_size`` and ``max_local_steps`` are per task."""
 
     epochs: int = 3
     learning_rate: float = 2e-5
     batch_size: int = BATCH_SIZE
+    max_local_steps: int = 10_000
     seed: int = 42
 
 
@@ -65,6 +67,18 @@ class EpochResult(NamedTuple):
     macro_f1: float
 
 
+class _Period(NamedTuple):
+    """The stretch between two averagings: its ``number`` among all ``n_periods`` of a run, and its steps."""
+
+    number: int
+    n_periods: int
+    n_steps: int
+
+    def share_left(self, step: int) -> float:
+        """How much of the run is still to come, which is the factor on the learning rate."""
+        return 1 - (self.number + min(step, self.n_steps - 1) / self.n_steps) / self.n_periods
+
+
 class _Adam:
     """The optimiser of Kingma and Ba (2015) with its usual constants, on clipped gradients."""
 
@@ -92,22 +106,15 @@ def _small_batches(
 
 
 def _train_shard(
-    network: Network,
-    start: Broadcast,
-    settings: TuningSettings,
-    epoch: int,
-    expected_steps: int,
-    blocks: Iterator[pa.RecordBatch],
+    network: Network, start: Broadcast, settings: TuningSettings, period: _Period, blocks: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
-    """One epoch on one shard: its change to the weights, times its rows. The rate falls linearly to zero."""
+    """One period on one shard: the change to the weights times the rows behind it, and then those rows."""
     optimizer, n_rows = _Adam(start.value), 0
-    random = np.random.default_rng([settings.seed, epoch])
-    for batch in _small_batches(blocks, settings.batch_size, random):
-        progress = (epoch - 1 + min(optimizer.n_steps, expected_steps - 1) / expected_steps) / settings.epochs
+    for batch in _small_batches(blocks, settings.batch_size, np.random.default_rng([settings.seed, period.number])):
         gradient = network.gradient(optimizer.weights, batch["token_ids"], batch["label"].to_numpy())
-        optimizer.step(gradient, settings.learning_rate * (1 - progress))
+        optimizer.step(gradient, settings.learning_rate * period.share_left(optimizer.n_steps))
         n_rows += batch.num_rows
-    return (optimizer.weights - start.value) * n_rows
+    return np.append((optimizer.weights - start.value) * n_rows, float(n_rows))
 
 
 def _evaluate(network: Network, weights: Broadcast, shards: DataFrame, epoch: int) -> EpochResult:
@@ -124,33 +131,41 @@ def _evaluate(network: Network, weights: Broadcast, shards: DataFrame, epoch: in
     return EpochResult(epoch, *scored.agg(*sizes, train_loss, accuracy("is_test"), macro_f1("is_test")).first())
 
 
+def _deal(network: Network, posts: DataFrame, n_shards: int, n_parts: int, seed: int) -> DataFrame:
+    """Store the posts' tokens in random order, with one file per shard and ``part`` of an epoch."""
+
+    @F.arrow_udf("array<int>")
+    def tokenize(texts: pa.Array) -> pa.Array:
+        return network.tokenize(texts)
+
+    drawn = posts.repartition(n_shards, "post_id").withColumn("draw", F.xxhash64("post_id", F.lit(seed)))
+    parts = drawn.withColumn("part", F.pmod("draw", F.lit(n_parts))).withColumn("token_ids", tokenize("text"))
+    return stored(parts.sortWithinPartitions("part", "draw").select("label", "held_out", "token_ids", "part"), "part")
+
+
 def fine_tune(
     network: Network, weights: np.ndarray, posts: DataFrame, settings: TuningSettings
 ) -> tuple[np.ndarray, list[EpochResult]]:
     """Train on the posts that are not ``held_out``; return the new weights and a result per epoch."""
     spark = posts.sparkSession
-    n_train = posts.where(~F.col("held_out")).count()
-    if not n_train:
+    n_steps = math.ceil(posts.where(~F.col("held_out")).count() / settings.batch_size)
+    if not n_steps:
         raise ValueError("there are no posts to train on")
-    n_steps = math.ceil(n_train / settings.batch_size)
     n_shards = max(1, min(n_steps // _MIN_STEPS_PER_SHARD, shuffle_width(spark)))
-
-    @F.arrow_udf("array<int>")
-    def tokenize(texts: pa.Array) -> pa.Array:
-        return network.tokenize(texts)
-
-    dealt = posts.repartition(n_shards, "post_id").sortWithinPartitions(F.xxhash64("post_id", F.lit(settings.seed)))
-    shards = checkpointed(dealt.select("label", "held_out", tokenize("text").alias("token_ids")))
-    training = shards.where(~F.col("held_out"))
+    n_parts = math.ceil(n_steps / n_shards / settings.max_local_steps)
+    shards = _deal(network, posts, n_shards, n_parts, settings.seed)
 
     shared = spark.sparkContext.broadcast(weights)
     results = [_evaluate(network, shared, shards, 0)]
-    for epoch in range(1, settings.epochs + 1):
-        train = partial(_train_shard, network, shared, settings, epoch, math.ceil(n_steps / n_shards))
-        change = sum_over_partitions(training, n_shards, len(weights), train) / n_train
-        weights = weights + change.astype(weights.dtype)
-        shared.unpersist()
-        shared = spark.sparkContext.broadcast(weights)
-        results.append(_evaluate(network, shared, shards, epoch))
+    for epoch in range(settings.epochs):
+        for part in range(n_parts):
+            period = _Period(epoch * n_parts + part, settings.epochs * n_parts, math.ceil(n_steps / n_shards / n_parts))
+            rows = shards.where((F.col("part") == part) & ~F.col("held_out"))
+            train = partial(_train_shard, network, shared, settings, period)
+            sums = sum_over_partitions(rows, n_shards, len(weights) + 1, train)
+            weights = weights + (sums[:-1] / max(sums[-1], 1)).astype(weights.dtype)
+            shared.unpersist()
+            shared = spark.sparkContext.broadcast(weights)
+        results.append(_evaluate(network, shared, shards, epoch + 1))
     shared.unpersist()
     return weights, results

@@ -67,12 +67,15 @@ def test_gradient_matches_finite_differences(encoder):
     assert encoder.network.gradient(encoder.weights, token_ids, labels) == pytest.approx(slopes, abs=1e-6)
 
 
-def test_shards_learn_together_and_never_from_held_out_posts(spark, encoder):
+@pytest.mark.parametrize("max_local_steps", [30, 10_000])
+def test_shards_learn_together_and_never_from_held_out_posts(spark, encoder, max_local_steps):
+    settings = TuningSettings(learning_rate=0.05, batch_size=8, max_local_steps=max_local_steps)
+
     def tuned(held_out_text):
         rows = [(i, i % 6, i % 5 == 0, held_out_text or WORDS[i % 6]) for i in range(0, 3000, 5)]
         rows += [(i, i % 6, False, WORDS[i % 6]) for i in range(3000) if i % 5]
         posts = frame(spark, "post_id long, label int, held_out boolean, text string", rows)
-        return fine_tune(encoder.network, encoder.weights, posts, TuningSettings(learning_rate=0.05, batch_size=8))
+        return fine_tune(encoder.network, encoder.weights, posts, settings)
 
     weights, epochs = tuned(None)
     assert [(e.epoch, e.n_train, e.n_test) for e in epochs] == [(n, 2400, 600) for n in range(4)]
