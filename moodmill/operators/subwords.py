@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers.models import WordPiece
 
 from moodmill.operators.bounded import collect_table
 from moodmill.operators.ordering import percentile, size_histogram, with_position
@@ -26,6 +28,26 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
 
 
+def _is_invisible(character: str) -> bool:
+    """Control, format and private-use characters, and the mark of a byte that could not be read."""
+    is_control = unicodedata.category(character) in ("Cc", "Cf", "Co") and character not in "\t\r\n"
+    return is_control or character == "\N{REPLACEMENT CHARACTER}"
+
+
+def _stands_alone(character: str) -> bool:
+    is_ideograph = unicodedata.name(character, "").startswith(("CJK UNIFIED", "CJK COMPATIBILITY"))
+    return is_ideograph or character in string.punctuation or unicodedata.category(character).startswith("P")
+
+
+def _plain_words(text: str) -> list[str]:
+    """Lower-cased words without accents. Each punctuation mark, ASCII symbol and ideograph is a word."""
+    if text.isascii() and text.isalnum():
+        return [text.lower()]
+    decomposed = unicodedata.normalize("NFD", "".join(c for c in text if not _is_invisible(c)))
+    spaced = (f" {c} " if _stands_alone(c) else c for c in decomposed if unicodedata.category(c) != "Mn")
+    return "".join(spaced).lower().split()
+
+
 def collect_vocabulary(vocabulary: DataFrame) -> pa.Table:
     """A ``subword_vocab`` table in memory, ordered by id."""
     return collect_table(vocabulary, "subwords", MAX_VOCABULARY).sort_by("token_id")
@@ -37,9 +59,7 @@ class SubwordTokenizer:
     def __init__(self, tokens: Sequence[str]):
         positions = {token: i for i, token in enumerate(tokens)}
         self.unknown, self.opener, self.closer = (positions[token] for token in ("[UNK]", "[CLS]", "[SEP]"))
-        self._wordpiece = Tokenizer(models.WordPiece(positions, unk_token="[UNK]", max_input_chars_per_word=100))
-        self._wordpiece.normalizer = normalizers.BertNormalizer(strip_accents=True, lowercase=True)
-        self._wordpiece.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+        self._wordpiece = WordPiece(positions, unk_token="[UNK]", max_input_chars_per_word=100)
         self._cuts: dict[str, list[int]] = {}
 
     def pieces(self, texts: pa.Array) -> pa.ListArray:
@@ -70,7 +90,7 @@ class SubwordTokenizer:
             self._cuts.clear()
         for word in words:
             if word not in self._cuts:
-                self._cuts[word] = self._wordpiece.encode(word).ids
+                self._cuts[word] = [piece.id for part in _plain_words(word) for piece in self._wordpiece.tokenize(part)]
         return [self._cuts[word] for word in words]
 
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import BertWordPieceTokenizer
 
 from moodmill.operators import tfidf
 from moodmill.operators.subwords import SubwordTokenizer
@@ -47,6 +48,19 @@ def test_subwords_match_brute_force(texts):
     assert names(TOKENIZER.pieces(pa.array(texts))) == [brute_force_pieces(text) for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.text(ALPHABET, max_size=20))
+def test_subwords_match_the_usual_uncased_tokenizer(text):
+    usual = BertWordPieceTokenizer({token: i for i, token in enumerate(TOKENS)})
+    assert TOKENIZER.encode(pa.array([text])).to_pylist() == [usual.encode(text).ids]
+
+
+def test_recent_unicode_characters_are_classed_rightly():
+    mark, format_character, punctuation = "\u0898", "\u0890", "\u2e5d"
+    pieces = TOKENIZER.pieces(pa.array([f"a{mark}b", f"a{format_character}b", f"a{punctuation}a"]))
+    assert names(pieces) == [["ab"], ["ab"], ["a", "[UNK]", "a"]]
+
+
 def test_long_words_and_long_texts():
     texts = ["skipped", "", "a" * 100, "a" * 101, "a " * 126, "a " * 126 + "e", "[CLS]"]
     expected = [["[CLS]", *brute_force_pieces(text)[:126], "[SEP]"] for text in texts[1:]]
