@@ -35,17 +35,19 @@ def _is_invisible(character: str) -> bool:
 
 
 def _stands_alone(character: str) -> bool:
+    """Each ideograph, ASCII symbol and punctuation mark is a word of its own."""
     is_ideograph = unicodedata.name(character, "").startswith(("CJK UNIFIED", "CJK COMPATIBILITY"))
     return is_ideograph or character in string.punctuation or unicodedata.category(character).startswith("P")
 
 
-def _plain_words(text: str) -> list[str]:
-    """Lower-cased words without accents. Each punctuation mark, ASCII symbol and ideograph is a word."""
-    if text.isascii() and text.isalnum():
-        return [text.lower()]
-    decomposed = unicodedata.normalize("NFD", "".join(c for c in text if not _is_invisible(c)))
-    spaced = (f" {c} " if _stands_alone(c) else c for c in decomposed if unicodedata.category(c) != "Mn")
-    return "".join(spaced).lower().split()
+class _PlainForms(dict):
+    """A table for ``str.translate`` that strips accents, lower-cases, and puts spaces around lone characters."""
+
+    def __missing__(self, code: int) -> str:
+        parts = "" if _is_invisible(chr(code)) else unicodedata.normalize("NFD", chr(code))
+        kept = (part for part in parts if unicodedata.category(part) != "Mn")
+        self[code] = "".join(f" {part} " if _stands_alone(part) else part.lower() for part in kept)
+        return self[code]
 
 
 def collect_vocabulary(vocabulary: DataFrame) -> pa.Table:
@@ -60,6 +62,7 @@ class SubwordTokenizer:
         positions = {token: i for i, token in enumerate(tokens)}
         self.unknown, self.opener, self.closer = (positions[token] for token in ("[UNK]", "[CLS]", "[SEP]"))
         self._wordpiece = WordPiece(positions, unk_token="[UNK]", max_input_chars_per_word=100)
+        self._plain_forms = _PlainForms()
         self._cuts: dict[str, list[int]] = {}
 
     def pieces(self, texts: pa.Array) -> pa.ListArray:
@@ -90,7 +93,8 @@ class SubwordTokenizer:
             self._cuts.clear()
         for word in words:
             if word not in self._cuts:
-                self._cuts[word] = [piece.id for part in _plain_words(word) for piece in self._wordpiece.tokenize(part)]
+                parts = word.translate(self._plain_forms).split()
+                self._cuts[word] = [piece.id for part in parts for piece in self._wordpiece.tokenize(part)]
         return [self._cuts[word] for word in words]
 
 
