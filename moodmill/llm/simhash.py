@@ -70,7 +70,8 @@ def link_fingerprints(distinct: DataFrame, radius: int = 3, tile_rows: int = 409
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for left, right, same in each_pair(batches):
-            first, second = left.field("fingerprint").to_numpy(), right.field("fingerprint").to_numpy()
+            # Of a signed number, NumPy would count the bits of its magnitude.
+            first, second = (tile.field("fingerprint").to_numpy().view(np.uint64) for tile in (left, right))
             forest = Forest(np.concatenate([left.field("id").to_numpy(), right.field("id").to_numpy()]))
             for rows, columns in blocks(len(first), len(second), same, _BLOCK_SIDE):
                 close = np.bitwise_count(first[rows, None] ^ second[columns]) <= radius
