@@ -43,6 +43,7 @@ _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
 _LEVEL = 3
 _DICTIONARY_BYTES = 110 << 10
 _SAMPLE_BYTES = 8 << 10
+_READ_BYTES = 16 << 10
 _BATCH_BYTES, _BATCH_RECORDS = 8 << 20, 2000
 
 
@@ -168,16 +169,31 @@ def write_archives(
     return spark.read.parquet(f"{folder}/manifest.parquet")
 
 
-def _decompressed(archive: BinaryIO) -> BinaryIO:
-    dictionary = None
-    if archive.read(4) == _DICTIONARY_FRAME:
-        content = archive.read(struct.unpack("<I", archive.read(4))[0])
-        if content.startswith(_DATA_FRAME):
-            content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
-        dictionary = zstandard.ZstdCompressionDict(content)
-    else:
-        archive.seek(0)
-    return io.BufferedReader(zstandard.ZstdDecompressor(dictionary).stream_reader(archive, read_across_frames=True))
+class _Decompressed(io.RawIOBase):
+    """The content of an archive's frames. Unlike the library's own reader, it notices a last frame that is cut off."""
+
+    def __init__(self, archive: BinaryIO):
+        self._archive, self._unused, dictionary = archive, archive.read(4), None
+        if self._unused == _DICTIONARY_FRAME:
+            content = archive.read(struct.unpack("<I", archive.read(4))[0])
+            if content.startswith(_DATA_FRAME):
+                content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+            self._unused, dictionary = b"", zstandard.ZstdCompressionDict(content)
+        self._decompressor, self._frame, self._ready = zstandard.ZstdDecompressor(dictionary), None, io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (n_bytes := self._ready.readinto(buffer)):
+            if not (data := self._unused or self._archive.read(_READ_BYTES)):
+                if self._frame:
+                    raise ValueError("an archive is damaged: it ends inside a frame")
+                break
+            frame = self._frame or self._decompressor.decompressobj()
+            self._ready = io.BytesIO(frame.decompress(data))
+            self._frame, self._unused = None if frame.eof else frame, frame.unused_data
+        return n_bytes
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
@@ -191,7 +207,7 @@ def _read_records(path: str) -> Iterator[dict]:
         return int(text) if text and text.removeprefix("-").isdecimal() else None
 
     with open_file(path) as archive:
-        stream = _decompressed(archive)
+        stream = io.BufferedReader(_Decompressed(pa.BufferedInputStream(archive, _BATCH_BYTES)))
         while version := stream.readline():
             fields = _read_fields(stream)
             block = io.BytesIO(stream.read(number(fields.get("content-length")) or 0))
