@@ -74,10 +74,11 @@ def is_repeat(values: np.ndarray) -> np.ndarray:
 class Labeller:
     """Votes for a text whose measure lies in ``typical``, and against one whose measure lies outside ``tolerated``.
 
-    In between, and on texts of fewer than ``min_words`` words, it abstains.
+    In between, and on texts of fewer than ``min_words`` words, it abstains. ``fault`` is what it looks for.
     """
 
     name: str
+    fault: str
     measure: Callable[[Spelling], np.ndarray]
     typical: tuple[float, float]
     tolerated: tuple[float, float]
@@ -104,16 +105,16 @@ def _sentence_ends(words: Spelling) -> np.ndarray:
 
 
 LABELLERS = (
-    Labeller("symbols", lambda words: words.share_of_bytes(SYMBOL), (0, 0.03), (0, 0.08)),
-    Labeller("non_letters", lambda words: words.share_of_bytes(DIGIT | PUNCTUATION | SYMBOL), (0, 0.1), (0, 0.3)),
-    Labeller("words_with_symbols", lambda words: words.share(words.kinds & SYMBOL > 0), (0, 0.1), (0, 0.3)),
-    Labeller("words_without_lower_case", lambda words: words.share(words.kinds & LOWER == 0), (0, 0.15), (0, 0.35)),
-    Labeller("capitals", lambda words: words.share_of_bytes(UPPER), (0, 0.2), (0, 0.45)),
-    Labeller("echoed_words", lambda words: words.share(words.echoes), (0, 0.05), (0, 0.3), 5),
-    Labeller("repeated_phrases", lambda words: words.share(words.ends_known_phrase), (0, 0.15), (0, 0.5), 8),
-    Labeller("vocabulary_growth", _vocabulary_growth, (0.8, math.inf), (0.65, math.inf), 8),
-    Labeller("function_words", _function_words, (0.15, 0.65), (0.03, 0.85), 30),
-    Labeller("sentence_ends", _sentence_ends, (0.02, 0.3), (0.004, 0.6), 50),
+    Labeller("symbols", "noise", lambda w: w.share_of_bytes(SYMBOL), (0, 0.03), (0, 0.08)),
+    Labeller("non_letters", "noise", lambda w: w.share_of_bytes(DIGIT | PUNCTUATION | SYMBOL), (0, 0.1), (0, 0.3)),
+    Labeller("words_with_symbols", "noise", lambda w: w.share(w.kinds & SYMBOL > 0), (0, 0.1), (0, 0.3)),
+    Labeller("words_without_lower_case", "shouting", lambda w: w.share(w.kinds & LOWER == 0), (0, 0.15), (0, 0.35)),
+    Labeller("capitals", "shouting", lambda w: w.share_of_bytes(UPPER), (0, 0.2), (0, 0.45)),
+    Labeller("echoed_words", "repetition", lambda w: w.share(w.echoes), (0, 0.05), (0, 0.3), 5),
+    Labeller("repeated_phrases", "repetition", lambda w: w.share(w.ends_known_phrase), (0, 0.15), (0, 0.5), 8),
+    Labeller("vocabulary_growth", "repetition", _vocabulary_growth, (0.8, math.inf), (0.65, math.inf), 8),
+    Labeller("function_words", "no_sentences", _function_words, (0.15, 0.65), (0.03, 0.85), 30),
+    Labeller("sentence_ends", "no_sentences", _sentence_ends, (0.02, 0.3), (0.004, 0.6), 50),
 )
 
 
@@ -122,44 +123,46 @@ def cast_votes(words: Spelling, labellers: Sequence[Labeller]) -> np.ndarray:
     return np.column_stack([labeller.votes(words) for labeller in labellers]).astype(np.int8)
 
 
-def logistic(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good texts, and how often each labeller is right on good and on bad ones when it votes."""
+    """The ``shares`` of the classes of texts, and per class the ``accuracies`` of the labellers when they vote.
+
+    Class 0 is good text, and each kind of fault is a class of its own. With a single bad class, the many labellers
+    that are blind to a fault would outvote the few that see it.
+    """
 
-    good_share: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_bad: np.ndarray
+    shares: np.ndarray
+    accuracies: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, n_texts: np.ndarray) -> LabelModel:
-        """Estimate all three from agreement alone (Dawid and Skene 1979), given how many texts got each row of votes.
+    def fit(cls, votes: np.ndarray, n_texts: np.ndarray, faults: Sequence[str]) -> LabelModel:
+        """Expectation-maximisation (Dawid and Skene 1979), given how many texts got each row of votes.
 
         It starts by doubting a text more with every vote against it. Two imagined right votes and a wrong one per
-        labeller keep the classes from swapping, also in a corpus that has texts of only one.
+        labeller keep the classes from swapping, also in a corpus that has no text of some of them.
         """
-
-        def accuracy(weights: np.ndarray, right: int) -> np.ndarray:
-            return (weights @ (votes == right) + 2) / (weights @ (votes != ABSTAIN) + 3)
-
-        good = 0.25 ** (votes == BAD).sum(axis=1)
+        against = (votes == BAD) @ np.equal.outer(faults, sorted(set(faults))).astype(float)
+        n_against = against.sum(axis=1, keepdims=True)
+        classes = np.hstack([0.25**n_against, (1 - 0.25**n_against) * against / np.maximum(n_against, 1)])
         for _ in range(_MAX_ITERATIONS):
-            good_share = (n_texts @ good + 2) / (n_texts.sum() + 3)
-            model = cls(good_share, accuracy(n_texts * good, GOOD), accuracy(n_texts * (1 - good), BAD))
-            before, good = good, model.posterior(votes)
-            if np.abs(good - before).max(initial=0) < _TOLERANCE:
+            members = classes.T * n_texts
+            n_right = np.vstack([members[:1] @ (votes == GOOD), members[1:] @ (votes == BAD)])
+            sizes = members.sum(axis=1) + np.append(2, np.full(len(members) - 1, 1 / (len(members) - 1)))
+            model = cls(sizes / sizes.sum(), (n_right + 2) / (members @ (votes != ABSTAIN) + 3))
+            before, classes = classes, model.class_probabilities(votes)
+            if np.abs(classes - before).max(initial=0) < _TOLERANCE:
                 break
         return model
 
     @property
     def prior_log_odds(self) -> float:
-        return math.log(self.good_share / (1 - self.good_share))
+        return math.log(self.shares[0] / (1 - self.shares[0]))
+
+    def class_probabilities(self, votes: np.ndarray) -> np.ndarray:
+        vote_for = np.vstack([self.accuracies[:1], 1 - self.accuracies[1:]]).T
+        evidence = np.log(self.shares) + (votes == GOOD) @ np.log(vote_for) + (votes == BAD) @ np.log1p(-vote_for)
+        return np.exp(evidence - np.logaddexp.reduce(evidence, axis=1, keepdims=True))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text is good, given its row of votes."""
-        of_vote_for = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
-        of_vote_against = np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad)
-        return logistic(self.prior_log_odds + (votes == GOOD) @ of_vote_for + (votes == BAD) @ of_vote_against)
+        return self.class_probabilities(votes)[:, 0]

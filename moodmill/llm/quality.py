@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.labellers import LABELLERS, Labeller, LabelModel, Spelling, cast_votes, logistic
+from moodmill.llm.labellers import LABELLERS, Labeller, LabelModel, Spelling, cast_votes
 from moodmill.llm.packing import pack_fixed, unpack_fixed
 from moodmill.llm.words import in_pieces, scramble, text_function
 from moodmill.operators.bounded import collect_table
@@ -30,6 +30,10 @@ _STEPS, _BATCH_SIZE, _LEARNING_RATE, _MOMENTUM, _PENALTY = 1200, 128, 1.0, 0.9,
 _SHRINKAGE = 4
 
 
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
 def _features(words: Spelling) -> list[np.ndarray]:
     """Four buckets for each word: itself, its shape, the shapes of it and the word before, and how it repeats.
 
@@ -70,7 +74,7 @@ def _fit_scorer(examples: pa.Table, intercept: float) -> np.ndarray:
     weights, velocity = np.zeros((2, 2 * _BUCKETS))
     for step, (sizes, buckets, values, labels) in enumerate(islice(cycle(batches), _STEPS)):
         rows, buckets = np.repeat(np.arange(len(sizes)), sizes), buckets.astype(np.int64)
-        errors = logistic(np.bincount(rows, weights[buckets] * values, len(sizes)) + intercept) - labels
+        errors = _logistic(np.bincount(rows, weights[buckets] * values, len(sizes)) + intercept) - labels
         gradient = np.bincount(buckets, errors[rows] * values, 2 * _BUCKETS)
         velocity = _MOMENTUM * velocity + gradient / min(_BATCH_SIZE, examples.num_rows) + _PENALTY * weights
         weights -= _LEARNING_RATE * (1 - step / _STEPS) * velocity
@@ -91,7 +95,7 @@ class QualityModel:
             words = Spelling(texts)
             evidence = words.total(sum(self.weights[buckets] for buckets in _features(words)))
             log_odds = self.labels.prior_log_odds + evidence / (words.counts + _SHRINKAGE)
-            return pa.array(logistic(log_odds) * (words.counts > 0))
+            return pa.array(_logistic(log_odds) * (words.counts > 0))
 
         return text_function(of_texts, "double")(text)
 
@@ -113,8 +117,8 @@ def train_quality_model(
 
     tally = documents.groupBy(text_function(vote, "binary")("text").alias("votes")).count()
     patterns = collect_table(tally, "patterns of votes", 3 ** len(labellers)).sort_by("votes")
-    n_texts = patterns["count"].to_numpy()
-    labels = LabelModel.fit(unpack_fixed(patterns["votes"], np.int8).reshape(-1, len(labellers)), n_texts)
+    votes, n_texts = unpack_fixed(patterns["votes"], np.int8).reshape(-1, len(labellers)), patterns["count"].to_numpy()
+    labels = LabelModel.fit(votes, n_texts, [labeller.fault for labeller in labellers])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in in_pieces(batches):
