@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.functions.columns import is_finite
 from moodmill.llm.components import Forest, connected_components
 from moodmill.llm.tiles import blocks, each_pair, tile_pairs
 from moodmill.operators.vectors import sum_over_partitions
@@ -136,8 +137,7 @@ def _compare_tiles(distinct: DataFrame, threshold: float, tile_bytes: int) -> Da
 
 
 def _has_direction(vector: Column) -> Column:
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
+    return F.forall(vector, is_finite) & F.exists(vector, lambda x: x != 0)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, tile_bytes: int = 4 << 20) -> DataFrame:

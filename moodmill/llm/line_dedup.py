@@ -14,17 +14,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.functions.columns import bind
 from moodmill.sources.scratch import stored
 
 # A text's hash tells apart rows that wrongly share an id.
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, even where ``body`` uses it for each element of an array."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _numbers(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
@@ -130,7 +126,7 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: in
         return F.array_join(F.transform(left, lambda number: F.get(all_lines, number)), "\n")
 
     removed = F.coalesce("removed", F.array().cast("array<int>"))
-    text_left = F.when(F.size(removed) > 0, _using(F.split("text", "\n"), without_removed)).otherwise(F.col("text"))
+    text_left = F.when(F.size(removed) > 0, bind(F.split("text", "\n"), without_removed)).otherwise(F.col("text"))
     return rows.join(deletions, _DOCUMENT, "left").select(
         "doc_id",
         text_left.alias("text"),
