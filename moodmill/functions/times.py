@@ -11,12 +11,22 @@ MICROS = 1_000_000
 HOUR_S = 3600
 DAY_S = 86400
 
-RFC3339_PATTERN = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[Zz]|[+-]\d\d:\d\d)\z"
+RFC3339_PATTERN = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[Zz]|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
 
 
 def parse_rfc3339(text: Column) -> Column:
-    """The instant that an RFC 3339 string names; null for any other text and for impossible dates."""
-    return F.when(text.rlike(RFC3339_PATTERN), F.upper(text).try_cast("timestamp"))
+    """The instant that an RFC 3339 string names; null for any other text and for impossible dates.
+
+    A cast knows neither leap seconds nor offsets beyond 18 hours. Where it fails, a leap second becomes the last
+    microsecond of its minute, and the offset is subtracted by hand.
+    """
+    usual = F.upper(text).try_cast("timestamp")
+    spelled = F.regexp_replace(F.regexp_replace(F.upper(text), "Z", "+00:00"), r":60(\.\d+)?(?=[+-])", ":59.999999")
+    wall_clock = F.concat(F.left(spelled, F.length(spelled) - 6), F.lit("Z")).try_cast("timestamp")
+    sign = F.when(F.substring(spelled, -6, 1) == "-", -1).otherwise(1)
+    hours, minutes = (F.substring(spelled, place, 2).try_cast("long") for place in (-5, -2))
+    rare = F.timestamp_micros(F.unix_micros(wall_clock) - sign * (hours * HOUR_S + minutes * 60) * MICROS)
+    return F.when(text.rlike(RFC3339_PATTERN), F.coalesce(usual, rare))
 
 
 def format_rfc3339(ts: Column) -> Column:

@@ -36,12 +36,18 @@ PROCESSED = f"""(
 
 REQUESTS = f"(SELECT DISTINCT request_id, {utc('ts')} AS ts, text FROM predict_requests WHERE {IS_VISIBLE})"
 
-TIMED_LOG = rf"""(
+_TIME_PARTS = r"""regexp_extract(
+    regexp_replace(upper(ts), ':60(\.\d+)?([Z+-])', ':59.999999\2'),
+    '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d+)?)(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))$',
+    ['clock', 'sign', 'hours', 'minutes']
+)"""
+_OFFSET = "to_minutes((part.sign || '1')::INT * (('0' || part.hours)::INT * 60 + ('0' || part.minutes)::INT))"
+
+TIMED_LOG = f"""(
     SELECT *, ts::DATE AS log_day
     FROM (
-        SELECT * REPLACE ({utc("try_cast(upper(ts) AS TIMESTAMPTZ)")} AS ts)
-        FROM prediction_log
-        WHERE regexp_full_match(ts, '(?i)\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+        SELECT * EXCLUDE (part) REPLACE (try_cast(part.clock AS TIMESTAMP) - {_OFFSET} AS ts)
+        FROM (SELECT *, {_TIME_PARTS} AS part FROM prediction_log)
     )
     WHERE ts IS NOT NULL
 )"""

@@ -52,6 +52,7 @@ ODD_MESSAGES = [
     b"\xfe\x01\x9c",
 ]
 ODD_TIMES = [None, "", "soon", "2025-03-02", "2025-03-02T10:00:00", "2025-02-30T10:00:00Z", "2025-03-02t23:59:59.5z"]
+ODD_TIMES += ["2025-02-28T23:59:60Z", "2025-03-02T10:00:00+19:00", "2025-03-01T10:00:00-23:59"]
 ODD_LOGITS = [None, [], [1.0] * 5, [1.0] * 7, [1.0] * 6, [900.0, 0, 0, 0, 0, -900.0]] + [
     [0.5, odd, 0, 0, 0, 0] for odd in (None, NAN, INF, -INF)
 ]

@@ -101,6 +101,10 @@ def test_times_are_read_and_written_in_utc(evaluate):
         "2025-03-09T02:30:00+00:00": "2025-03-09T02:30:00+00:00",
         "2025-03-01t00:30:00.5+01:00": "2025-02-28T23:30:00.500000+00:00",
         "1969-12-31T23:59:59.123456789z": "1969-12-31T23:59:59.123456+00:00",
+        "2016-12-31T23:59:60Z": "2016-12-31T23:59:59.999999+00:00",
+        "2016-12-31T15:59:60.5-08:00": "2016-12-31T23:59:59.999999+00:00",
+        "2025-03-01T10:00:00.25+19:00": "2025-02-28T15:00:00.250000+00:00",
+        "2025-03-01T10:00:00-23:59": "2025-03-02T09:59:00+00:00",
     }
     assert evaluate(lambda ts: format_rfc3339(parse_rfc3339(ts)), list(times)) == list(times.values())
     days = evaluate(lambda ts: utc_date(parse_rfc3339(ts)).cast("string"), list(times))
@@ -110,4 +114,5 @@ def test_times_are_read_and_written_in_utc(evaluate):
 def test_other_time_formats_are_unreadable(evaluate):
     texts = [None, "", "now", "2025-03-01", "2025-03-01T10:00:00", "2025-03-01T10:00Z", "2025-03-01T10:00:00Z\n"]
     texts += ["2025-02-30T10:00:00Z", "2025-03-01T24:00:00Z", "2025-03-01T10:00:00+25:00", "2025-03-01T10:00:00.Z"]
+    texts += ["2025-03-01T10:00:61Z", "2025-03-01T10:60:00Z", "2025-03-01T10:00:00+01:60"]
     assert evaluate(parse_rfc3339, texts) == [None] * len(texts)
