@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import N_CLASSES, argmax
-from moodmill.operators.bounded import collect_table
+from moodmill.operators.bounded import broadcast_model, collect_table
 from moodmill.operators.subwords import SubwordTokenizer, collect_vocabulary
 from moodmill.operators.vectors import to_list_array
 from moodmill.sources import files
@@ -125,10 +125,11 @@ class EncoderModel:
 
     def score(self, text: Column) -> Column:
         """A struct of ``logits`` and ``latency_ms``, the text's even share of its batch's model time."""
-        network, weights = self.network, self.weights
+        shared = broadcast_model(SparkSession.active(), (self.network, self.weights))
 
         @F.arrow_udf("logits array<double>, latency_ms double")
         def encode(texts: pa.Array) -> pa.Array:
+            network, weights = shared.value
             started = time.perf_counter()
             logits = to_list_array(network.logits(weights, network.tokenize(texts)))
             latency = np.full(len(texts), (time.perf_counter() - started) * 1000 / len(texts))

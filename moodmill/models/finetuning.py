@@ -1,10 +1,10 @@
 """Data-parallel fine-tuning of any neural text classifier.
 
-The training posts are dealt into random shards, one per task. Every task starts from the same weights and
-takes Adam steps through its shard, and the results are averaged (McDonald, Hall and Mann, Distributed
-Training Strategies for the Structured Perceptron, 2010). Long shards are worked off in several periods
-with an averaging after each, so that the tasks cannot drift far apart. Tasks never talk to each other, so
-a lost one is simply run again.
+The training posts are dealt at random into shards, one per worker. In each period every worker starts from the same
+weights and optimiser state and takes a few Adam steps through its shard (Stich, Local SGD Converges Fast and
+Communicates Little, 2019). Their moments are then averaged and their changes added up, so that many workers get as
+far as one that had taken all their steps; the sum is scaled back only where it overshoots. The result depends on the
+posts and the settings, never on the cluster. Tasks never talk to each other, so a lost one is simply run again.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import argmax, cross_entropy
 from moodmill.functions.metrics import accuracy, macro_f1
+from moodmill.operators.bounded import broadcast_model
 from moodmill.operators.subwords import BATCH_SIZE
 from moodmill.operators.vectors import sum_over_partitions, to_list_array
-from moodmill.session import shuffle_width
 from moodmill.sources.scratch import stored
 
-_MIN_STEPS_PER_SHARD = 64
 _MAX_GRADIENT_NORM = 1.0
+# How many training posts are collected to tell whether a combined step overshoots.
+_PROBE_POSTS = 1024
 
 
 class Network(Protocol):
@@ -47,12 +48,16 @@ class Network(Protocol):
 
 @dataclass(frozen=True)
 class TuningSettings:
-    """``learning_rate`` is that of the first step. ``batch_size`` and ``max_local_steps`` are per task."""
+    """``learning_rate`` is that of the first step, and ``batch_size`` that of one worker.
+
+    ``workers`` tasks train side by side, and their results are combined after about ``sync_steps`` steps of each.
+    """
 
     epochs: int = 3
     learning_rate: float = 2e-5
     batch_size: int = BATCH_SIZE
-    max_local_steps: int = 10_000
+    workers: int = 8
+    sync_steps: int = 100
     seed: int = 42
 
 
@@ -67,60 +72,72 @@ class EpochResult(NamedTuple):
     macro_f1: float
 
 
-class _Period(NamedTuple):
-    """The stretch between two averagings: its ``number`` among all ``n_periods`` of a run, and its steps."""
-
-    number: int
-    n_periods: int
-    n_steps: int
-
-    def share_left(self, step: int) -> float:
-        """How much of the run is still to come, which is the factor on the learning rate."""
-        return 1 - (self.number + min(step, self.n_steps - 1) / self.n_steps) / self.n_periods
-
-
+@dataclass
 class _Adam:
     """The optimiser of Kingma and Ba (2015) with its usual constants, on clipped gradients."""
 
-    def __init__(self, weights: np.ndarray):
-        self.weights, self.n_steps = weights.copy(), 0
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+    weights: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray
+    n_steps: float = 0
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         gradient = gradient / max(1.0, math.sqrt(np.square(gradient).sum()) / _MAX_GRADIENT_NORM)
         self.n_steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.001 * (np.square(gradient) - self._square)
-        spread = np.sqrt(self._square / (1 - 0.999**self.n_steps)) + 1e-8
-        self.weights -= rate / (1 - 0.9**self.n_steps) * self._mean / spread
-
-
-def _small_batches(
-    blocks: Iterator[pa.RecordBatch], size: int, random: np.random.Generator
-) -> Iterator[pa.RecordBatch]:
-    """Cut each block into batches of texts of like length, which need little padding, in random order."""
-    for block in blocks:
-        order = np.lexsort([random.random(block.num_rows), block["token_ids"].value_lengths().to_numpy()])
-        for first in random.permutation(np.arange(0, block.num_rows, size)):
-            yield block.take(order[first : first + size])
+        self.mean += 0.1 * (gradient - self.mean)
+        self.square += 0.001 * (np.square(gradient) - self.square)
+        spread = np.sqrt(self.square / (1 - 0.999**self.n_steps)) + 1e-8
+        self.weights -= rate / (1 - 0.9**self.n_steps) * self.mean / spread
 
 
 def _train_shard(
-    network: Network, start: Broadcast, settings: TuningSettings, period: _Period, blocks: Iterator[pa.RecordBatch]
+    shared: Broadcast, settings: TuningSettings, period: int, n_periods: int, blocks: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
-    """One period on one shard: the change to the weights times the rows behind it, and then those rows."""
-    optimizer, n_rows = _Adam(start.value), 0
-    for batch in _small_batches(blocks, settings.batch_size, np.random.default_rng([settings.seed, period.number])):
+    """One worker's period: its change to the weights, its two moments, its count of steps, and a 1 for itself.
+
+    Batches hold texts of like length, which need little padding, and come in random order.
+    """
+    (network, start), blocks = shared.value, list(blocks)
+    if not blocks:
+        return np.zeros(3 * len(start.weights) + 2)
+    posts = pa.concat_batches(blocks)
+    order = np.lexsort([posts["draw"].to_numpy(), posts["token_ids"].value_lengths().to_numpy()])
+    firsts = np.random.default_rng([settings.seed, period]).permutation(np.arange(0, len(order), settings.batch_size))
+    optimizer = _Adam(start.weights.copy(), start.mean.copy(), start.square.copy(), start.n_steps)
+    for step, first in enumerate(firsts):
+        batch = posts.take(order[first : first + settings.batch_size])
         gradient = network.gradient(optimizer.weights, batch["token_ids"], batch["label"].to_numpy())
-        optimizer.step(gradient, settings.learning_rate * period.share_left(optimizer.n_steps))
-        n_rows += batch.num_rows
-    return np.append((optimizer.weights - start.value) * n_rows, float(n_rows))
+        optimizer.step(gradient, settings.learning_rate * (1 - (period + step / len(firsts)) / n_periods))
+    return np.concatenate([optimizer.weights - start.weights, optimizer.mean, optimizer.square, [optimizer.n_steps, 1]])
 
 
-def _evaluate(network: Network, weights: Broadcast, shards: DataFrame, epoch: int) -> EpochResult:
+def _combine(network: Network, start: _Adam, sums: np.ndarray, probe: pa.Table) -> _Adam:
+    """The state after a period.
+
+    Of the workers' summed change, half of it, and so on down to their mean, it takes the largest whose loss on the
+    probe is within two standard errors of the lowest.
+    """
+    if not (n_workers := sums[-1]):
+        return start
+    mean_change, mean, square = np.split(sums[:-2] / n_workers, 3)
+    token_ids, labels = probe["token_ids"].combine_chunks(), probe["label"].to_numpy()
+
+    def losses(gain: float) -> np.ndarray:
+        logits = network.logits(start.weights + gain * mean_change, token_ids)
+        return np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(labels)), labels]
+
+    gains = [max(n_workers / 2**halvings, 1) for halvings in range(math.ceil(math.log2(n_workers)) + 1)]
+    tried = [losses(gain) for gain in gains]
+    excesses = (of_gain - min(tried, key=np.mean) for of_gain in tried)
+    gain = next(g for g, excess in zip(gains, excesses) if excess.mean() <= 2 * excess.std() / math.sqrt(len(labels)))
+    return _Adam(start.weights + gain * mean_change, mean, square, sums[-2] / n_workers)
+
+
+def _evaluate(shared: Broadcast, shards: DataFrame, epoch: int) -> EpochResult:
     @F.arrow_udf("array<double>")
     def logits(token_ids: pa.Array) -> pa.Array:
-        return to_list_array(network.logits(weights.value, token_ids))
+        network, state = shared.value
+        return to_list_array(network.logits(state.weights, token_ids))
 
     held_out = F.col("held_out")
     scored = shards.withColumn("logits", logits("token_ids")).withColumns(
@@ -131,41 +148,47 @@ def _evaluate(network: Network, weights: Broadcast, shards: DataFrame, epoch: in
     return EpochResult(epoch, *scored.agg(*sizes, train_loss, accuracy("is_test"), macro_f1("is_test")).first())
 
 
-def _deal(network: Network, posts: DataFrame, n_shards: int, n_parts: int, seed: int) -> DataFrame:
-    """Store the posts' tokens in random order, with one file per shard and ``part`` of an epoch."""
+def _deal(shared: Broadcast, posts: DataFrame, n_parts: int, settings: TuningSettings) -> DataFrame:
+    """Store the posts' tokens, each with a random ``draw``, its ``shard``, and the ``part`` of an epoch it is in."""
 
     @F.arrow_udf("array<int>")
     def tokenize(texts: pa.Array) -> pa.Array:
-        return network.tokenize(texts)
-
-    drawn = posts.repartition(n_shards, "post_id").withColumn("draw", F.xxhash64("post_id", F.lit(seed)))
-    parts = drawn.withColumn("part", F.pmod("draw", F.lit(n_parts))).withColumn("token_ids", tokenize("text"))
-    return stored(parts.sortWithinPartitions("part", "draw").select("label", "held_out", "token_ids", "part"), "part")
+        return shared.value[0].tokenize(texts)
+
+    draw = F.xxhash64("post_id", F.lit(settings.seed))
+    dealt = posts.select(
+        "label",
+        "held_out",
+        tokenize("text").alias("token_ids"),
+        draw.alias("draw"),
+        F.pmod(F.shiftright(draw, 32), F.lit(settings.workers)).cast("int").alias("shard"),
+        F.pmod(draw, F.lit(n_parts)).alias("part"),
+    )
+    return stored(dealt.hint("rebalance", "part"), "part")
 
 
 def fine_tune(
     network: Network, weights: np.ndarray, posts: DataFrame, settings: TuningSettings
 ) -> tuple[np.ndarray, list[EpochResult]]:
     """Train on the posts that are not ``held_out``; return the new weights and a result per epoch."""
-    spark = posts.sparkSession
-    n_steps = math.ceil(posts.where(~F.col("held_out")).count() / settings.batch_size)
-    if not n_steps:
+    spark, is_training = posts.sparkSession, ~F.col("held_out")
+    n_parts = math.ceil(posts.where(is_training).count() / settings.batch_size / settings.workers / settings.sync_steps)
+    if not n_parts:
         raise ValueError("there are no posts to train on")
-    n_shards = max(1, min(n_steps // _MIN_STEPS_PER_SHARD, shuffle_width(spark)))
-    n_parts = math.ceil(n_steps / n_shards / settings.max_local_steps)
-    shards = _deal(network, posts, n_shards, n_parts, settings.seed)
+    state = _Adam(weights, np.zeros_like(weights), np.zeros_like(weights))
+    shared = broadcast_model(spark, (network, state))
+    shards = _deal(shared, posts, n_parts, settings)
+    probe = shards.where(is_training).orderBy("draw").limit(_PROBE_POSTS).toArrow()
 
-    shared = spark.sparkContext.broadcast(weights)
-    results = [_evaluate(network, shared, shards, 0)]
+    results = [_evaluate(shared, shards, 0)]
     for epoch in range(settings.epochs):
         for part in range(n_parts):
-            period = _Period(epoch * n_parts + part, settings.epochs * n_parts, math.ceil(n_steps / n_shards / n_parts))
-            rows = shards.where((F.col("part") == part) & ~F.col("held_out"))
-            train = partial(_train_shard, network, shared, settings, period)
-            sums = sum_over_partitions(rows, n_shards, len(weights) + 1, train)
-            weights = weights + (sums[:-1] / max(sums[-1], 1)).astype(weights.dtype)
-            shared.unpersist()
-            shared = spark.sparkContext.broadcast(weights)
-        results.append(_evaluate(network, shared, shards, epoch + 1))
-    shared.unpersist()
-    return weights, results
+            rows = shards.where((F.col("part") == part) & is_training).repartitionById(settings.workers, "shard")
+            train = partial(_train_shard, shared, settings, epoch * n_parts + part, settings.epochs * n_parts)
+            sums = sum_over_partitions(rows, settings.workers, 3 * len(weights) + 2, train)
+            state = _combine(network, state, sums, probe)
+            shared.destroy()
+            shared = broadcast_model(spark, (network, state))
+        results.append(_evaluate(shared, shards, epoch + 1))
+    shared.destroy()
+    return state.weights, results

@@ -15,10 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import N_CLASSES
+from moodmill.operators.bounded import broadcast_model
 from moodmill.operators.vectors import sum_over_partitions
 from moodmill.session import shuffle_width
 from moodmill.sources.scratch import checkpointed
@@ -88,8 +90,9 @@ def _moments(width: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     return total
 
 
-def _derivatives(classes: list[int], coefficients: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _derivatives(classes: list[int], shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """A partition's summed cross-entropy, then its sums of p (1 - p) per class, then the gradient."""
+    coefficients = shared.value
     loss, variance, gradient = 0.0, np.zeros(len(classes)), np.zeros_like(coefficients)
     for labels, lengths, features, values, copies in _unpack(batches):
         starts, own = np.cumsum(lengths) - lengths, (np.searchsorted(classes, labels), np.arange(len(labels)))
@@ -159,9 +162,10 @@ class SoftmaxTrainer:
         return coefficients
 
     def _evaluate(self, coefficients: np.ndarray, c: float) -> _Point:
-        k = len(self.classes)
-        summarize = partial(_derivatives, self.classes, coefficients)
+        k, shared = len(self.classes), broadcast_model(self._blocks.sparkSession, coefficients)
+        summarize = partial(_derivatives, self.classes, shared)
         sums = sum_over_partitions(self._blocks, self._n_tasks, 1 + k + coefficients.size, summarize)
+        shared.destroy()
         loss, variance, gradient = np.split(sums, [1, 1 + k])
         weights = coefficients[:, :-1]
         gradient = c * gradient.reshape(coefficients.shape)

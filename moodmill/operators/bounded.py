@@ -2,14 +2,36 @@
 
 from __future__ import annotations
 
+import pickle
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.session import shuffle_width
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_COLLECTED_ROWS = 100_000
+MAX_MODEL_BYTES = 1 << 30
+
+
+class _WithItsCode:
+    """Pickles to the object in ``packed``, whose classes travel with it as those of a task's function do."""
+
+    def __init__(self, packed: bytes):
+        self._packed = packed
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._packed,)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model to each worker once. Every worker holds all of it, so one that is too large is refused."""
+    packed = cloudpickle.dumps(model)
+    if len(packed) > MAX_MODEL_BYTES:
+        raise ValueError(f"the model is larger than {MAX_MODEL_BYTES} bytes")
+    return spark.sparkContext.broadcast(_WithItsCode(packed))
 
 
 def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:

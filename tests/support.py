@@ -1,6 +1,7 @@
 """Helpers for writing small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -88,3 +89,24 @@ def assert_same(actual, expected):
 def plan_of(rows):
     """The physical plan of a DataFrame as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def lose_executors(spark):
+    """Discard all shuffle output and cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+@contextmanager
+def session_settings(spark, settings):
+    """Change some settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

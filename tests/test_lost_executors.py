@@ -5,15 +5,7 @@ import pytest
 from moodmill.models import finetuning, softmax
 from moodmill.operators import calibration
 from moodmill.plans import drift, features, training
-from tests.support import assert_same
-
-
-def lose_executors(spark):
-    """Discard all shuffle output and cached blocks, as the loss of every executor would."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(spark._jsc.getPersistentRDDs().keySet()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
+from tests.support import assert_same, lose_executors
 
 
 @pytest.mark.parametrize(

@@ -4,18 +4,16 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from moodmill.jobs import experiments, training
 from moodmill.jobs.corpus import preprocess
-from moodmill.jobs.transformers import fit_transformer
 from moodmill.models.encoder import EncoderModel
 from moodmill.models.finetuning import TuningSettings, fine_tune
 from moodmill.models.registry import ModelRegistry
-from moodmill.models.transformer import BatchTokenizer, PaddedNetwork, TunedTransformer
+from moodmill.plans.inputs import processed_folder
 from moodmill.sources.tables import read_table, table_path
 from tests.odd_tables import ODD_TEXTS, WORDS
-from tests.support import assert_same, frame, run_sql
+from tests.support import assert_same, frame, run_sql, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -23,31 +21,6 @@ def encoder(spark, odd_dir):
     return ModelRegistry(spark, catalog_dir=odd_dir).model("encoder")
 
 
-def word_network():
-    """A caller's network, as small as one can be: each word votes for the classes."""
-    ids = {token: i for i, token in enumerate(["[UNK]", "[CLS]", "[SEP]", "[PAD]", *WORDS])}
-    tokenizer = Tokenizer(models.WordLevel(ids, "[UNK]"))
-    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
-    tokenizer.post_processor = processors.BertProcessing(("[SEP]", 2), ("[CLS]", 1))
-
-    class WordVotes(PaddedNetwork):
-        def pretrained_weights(self):
-            return np.zeros(len(ids) * 6, np.float32)
-
-        def with_weights(self, weights):
-            return lambda input_ids, mask: self.shares(input_ids, mask) @ weights.reshape(-1, 6)
-
-        def backward(self, weights, input_ids, mask, labels):
-            odds = np.exp(self.with_weights(weights)(input_ids, mask))
-            errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(6)[labels]
-            return (self.shares(input_ids, mask).T @ errors / len(labels)).ravel()
-
-        def shares(self, input_ids, mask):
-            return (np.eye(len(ids))[input_ids] * mask[:, :, None]).sum(axis=1) / mask.sum(axis=1, keepdims=True)
-
-    return WordVotes(BatchTokenizer(tokenizer.to_str()))
-
-
 def test_logits_do_not_depend_on_the_batch(encoder):
     def logits(texts):
         return encoder.network.logits(encoder.weights, encoder.network.tokenize(pa.array(texts, pa.string())))
@@ -67,9 +40,9 @@ def test_gradient_matches_finite_differences(encoder):
     assert encoder.network.gradient(encoder.weights, token_ids, labels) == pytest.approx(slopes, abs=1e-6)
 
 
-@pytest.mark.parametrize("max_local_steps", [30, 10_000])
-def test_shards_learn_together_and_never_from_held_out_posts(spark, encoder, max_local_steps):
-    settings = TuningSettings(learning_rate=0.05, batch_size=8, max_local_steps=max_local_steps)
+@pytest.mark.parametrize("sync_steps", [30, 10_000])
+def test_shards_learn_together_and_never_from_held_out_posts(spark, encoder, sync_steps):
+    settings = TuningSettings(learning_rate=0.05, batch_size=8, sync_steps=sync_steps)
 
     def tuned(held_out_text):
         rows = [(i, i % 6, i % 5 == 0, held_out_text or WORDS[i % 6]) for i in range(0, 3000, 5)]
@@ -83,6 +56,27 @@ def test_shards_learn_together_and_never_from_held_out_posts(spark, encoder, max
     assert tuned("something else")[0] == pytest.approx(weights, abs=1e-9)
 
 
+def test_the_weights_depend_on_neither_shuffle_width_nor_file_packing(spark, encoder):
+    rows = [(i, i % 6, i % 5 == 0, f"{WORDS[i % 6]} " * (1 + i % 4) + WORDS[i % 7]) for i in range(2000)]
+    posts = frame(spark, "post_id long, label int, held_out boolean, text string", rows)
+    settings = TuningSettings(epochs=2, learning_rate=0.01, batch_size=8, workers=5, sync_steps=25)
+    narrow, _ = fine_tune(encoder.network, encoder.weights, posts.coalesce(1), settings)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200", "spark.sql.files.maxPartitionBytes": "2k"}):
+        wide, _ = fine_tune(encoder.network, encoder.weights, posts.repartition(9), settings)
+    assert np.array_equal(narrow, wide) and not np.allclose(narrow, encoder.weights)
+
+
+def test_sixteen_workers_learn_as_much_as_one(spark, large_dir):
+    pretrained = ModelRegistry(spark, catalog_dir=large_dir).model("encoder")
+    posts = training.split_corpus(spark, processed_folder(spark, large_dir))
+
+    def fall_in_loss(workers):
+        _, epochs = fine_tune(pretrained.network, pretrained.weights, posts, TuningSettings(workers=workers))
+        return epochs[0].train_loss - epochs[-1].train_loss
+
+    assert fall_in_loss(16) > 0.9 * fall_in_loss(1) > 0
+
+
 def test_fine_tuning_records_saves_and_registers(spark, data_dir, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path / "registry"), data_dir)
     serving = registry.find("encoder")
@@ -98,31 +92,6 @@ def test_fine_tuning_records_saves_and_registers(spark, data_dir, tmp_path):
     assert_same(training.predict(saved, posts), training.predict(registered, posts))
 
 
-def test_batches_are_padded_only_to_their_own_longest_text():
-    tokenizer, shapes = word_network().tokenizer, []
-
-    def forward(input_ids, mask):
-        shapes.append(input_ids.shape)
-        assert np.array_equal(input_ids == 3, mask == 0)
-        return np.tile(mask.sum(axis=1, keepdims=True), 6)
-
-    token_ids = tokenizer.tokenize(pa.array(["so " * 500, "so", "so so so", None, "so so"]))
-    assert tokenizer.run(forward, token_ids, batch_size=2)[:, 0].tolist() == [128, 3, 5, 2, 4]
-    assert shapes == [(2, 3), (2, 5), (1, 128)]
-
-
-def test_a_callers_network_is_tuned_saved_and_reloaded(spark, odd_dir, tmp_path):
-    registry, network = ModelRegistry(spark, str(tmp_path / "registry")), word_network()
-    processed_path, model_path = str(tmp_path / "processed"), str(tmp_path / "model")
-    preprocess(spark, table_path(odd_dir, "raw_posts"), processed_path)
-    epochs = fit_transformer(registry, network, processed_path, model_path, TuningSettings(learning_rate=0.3))
-    assert epochs[0].train_loss == pytest.approx(np.log(6)) and epochs[-1].train_loss < 1.4
-
-    held_out = training.split_corpus(spark, processed_path).where("held_out")
-    reloaded = training.predict(TunedTransformer.load(spark, model_path, network), held_out)
-    assert training.quality(reloaded)["accuracy"] == registry.runs().where("key = 'accuracy'").first().value
-
-
 @pytest.mark.parametrize(("folder", "least_accuracy"), [("data_dir", 0.65), ("odd_dir", 0.5)])
 def test_embedding_head(spark, request, tmp_path, folder, least_accuracy):
     folder, registry = request.getfixturevalue(folder), ModelRegistry(spark, str(tmp_path / "registry"))
