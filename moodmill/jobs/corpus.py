@@ -14,10 +14,13 @@ from moodmill.operators.corpus import SPLITS, label_distribution, process_posts,
 from moodmill.sources import files
 from moodmill.sources.keyed_table import KeyedTable
 from moodmill.sources.scratch import checkpointed
-from moodmill.sources.tables import SCHEMAS, read_raw_posts, read_tree, replace_table
+from moodmill.sources.tables import SCHEMAS, read_posts, read_raw_posts, read_tree, replace_table
 
 log = logging.getLogger(__name__)
 
+# Each delivery without ids gets a range of this many, below zero, where ids that senders choose rarely are.
+_IDS_PER_DELIVERY = 1 << 42
+
 
 @dataclass(frozen=True)
 class CorpusCheck:
@@ -76,15 +79,19 @@ def check_splits(spark: SparkSession, raw_path: str, splits: Sequence[str] = SPL
     return CorpusCheck(distribution, columns, missing)
 
 
-def preprocess(spark: SparkSession, raw_path: str, processed_path: str) -> Preprocessing:
-    """Clean the whole raw corpus and replace the processed table with the result."""
-    raw = read_raw_posts(spark, raw_path)
+def write_processed(raw: DataFrame, processed_path: str) -> Preprocessing:
+    """Like :func:`preprocess`, for posts that have been read already."""
     posts = replace_table(process_posts(raw), processed_path)
     result = Preprocessing(posts, raw.count(), posts.count())
     log.info("cleaning kept %d of %d posts", result.n_processed, result.n_raw)
     return result
 
 
+def preprocess(spark: SparkSession, raw_path: str, processed_path: str) -> Preprocessing:
+    """Clean the whole raw corpus and replace the processed table with the result."""
+    return write_processed(read_raw_posts(spark, raw_path), processed_path)
+
+
 def processed_table(spark: SparkSession, path: str) -> KeyedTable:
     """The processed table that :func:`merge_deliveries` keeps current."""
     return KeyedTable(spark, path, SCHEMAS["processed_posts"], ["post_id"])
@@ -126,15 +133,21 @@ def merge_delivery(table: KeyedTable, delivery: DataFrame, number: int) -> Merge
 
 
 def merge_deliveries(spark: SparkSession, delivery_paths: Sequence[str], processed_path: str) -> list[MergeReport]:
-    """Merge raw deliveries, oldest first, into the processed table, going on after those it already has."""
+    """Merge raw deliveries, oldest first, into the processed table, going on after those it already has.
+
+    Posts that come without ids are always new.
+    """
     table = processed_table(spark, processed_path)
-    return [merge_delivery(table, read_raw_posts(spark, path), n) for n, path in enumerate(delivery_paths, start=1)]
+    return [
+        merge_delivery(table, read_raw_posts(spark, path, -number * _IDS_PER_DELIVERY), number)
+        for number, path in enumerate(delivery_paths, start=1)
+    ]
 
 
 def read_processed(spark: SparkSession, processed_path: str) -> DataFrame:
     """The processed posts, whether they are plain files at any depth or a table kept by merging."""
     table = processed_table(spark, processed_path)
-    return table.read() if table.latest_version() >= 0 else read_tree(spark, processed_path, "processed_posts")
+    return table.read() if table.latest_version() >= 0 else read_posts(spark, processed_path, "processed_posts")
 
 
 def load_training_corpus(spark: SparkSession, processed_path: str, streamed_path: str) -> DataFrame:

@@ -72,11 +72,11 @@ def quality(predictions: DataFrame) -> dict[str, float]:
 def _publish(
     registry: ModelRegistry, model: Model, posts: DataFrame, model_path: str, run_id: str, params: Mapping, **history
 ) -> TrainingRun:
-    """Save a model, evaluate the saved copy, record the run, and only then register it."""
+    """Save a model, score ``posts`` with the saved copy, record the run, and only then register it."""
     model.save(registry.spark, model_path)
     saved = model.load(registry.spark, model_path)
-    held_out = predict(saved, posts.where("held_out").drop("held_out"))
-    metrics = {**history, **quality(replace_table(held_out, registry.run_path(run_id, "predictions")))}
+    predictions = replace_table(predict(saved, posts), registry.run_path(run_id, "predictions"))
+    metrics = {**history, **quality(predictions.where("held_out"))}
     registry.record_run(run_id, model.name, params, metrics)
     number = registry.register(saved, run_id).model_version
     figures = (metrics[name] for name in ("n_train", "n_test", "accuracy", "macro_f1"))
@@ -91,14 +91,19 @@ def fit_linear(
     c: float = 1.0,
     max_terms: int = MAX_TERMS,
     max_iterations: int = MAX_ITERATIONS,
+    score_all: bool = False,
 ) -> TrainingRun:
-    """Like :func:`train_linear`, on posts from :func:`split_corpus`."""
+    """Like :func:`train_linear`, on posts from :func:`split_corpus`.
+
+    The run keeps its predictions for the held-out posts, and with ``score_all`` for the others too.
+    """
     training = posts.where(~F.col("held_out"))
     with LinearTrainer(training, fit_vocabulary(training, max_terms)) as trainer:
         fit = trainer.fit(c, max_iterations=max_iterations)
     params = {"c": c, "max_terms": max_terms, "max_iterations": max_iterations, "words_per_term": "1-2"}
     history = {"n_train": trainer.n_rows, "objective": fit.objectives}
-    return _publish(registry, trainer.model(fit), posts, model_path, run_id, params, **history)
+    scored = posts if score_all else posts.where("held_out")
+    return _publish(registry, trainer.model(fit), scored, model_path, run_id, params, **history)
 
 
 def train_linear(
@@ -131,8 +136,8 @@ def fit_encoder(
     pretrained = registry.model("encoder")
     weights, epochs = fine_tune(pretrained.network, pretrained.weights, posts, settings)
     params = {**asdict(settings), "max_tokens": MAX_TOKENS}
-    tuned = replace(pretrained, weights=weights)
-    return _publish(registry, tuned, posts, model_path, run_id, params, **epoch_history(epochs)), epochs
+    tuned, held_out = replace(pretrained, weights=weights), posts.where("held_out")
+    return _publish(registry, tuned, held_out, model_path, run_id, params, **epoch_history(epochs)), epochs
 
 
 def train_encoder(

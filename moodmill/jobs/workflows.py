@@ -1,7 +1,7 @@
 """Jobs of several stages: full training, and the daily retraining that drift triggers.
 
-Each takes a ``run_id``, such as the date it runs for. Started again with the same id, it keeps the stages
-that finished and registers no model twice.
+Those that train both models take a ``run_id``, such as the date they run for. Started again with the same id,
+they keep the stages that finished and register no model twice.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from dataclasses import asdict, dataclass
 from functools import cache, partial
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 
-from moodmill.jobs.corpus import preprocess
+from moodmill.jobs.corpus import preprocess, write_processed
 from moodmill.jobs.monitoring import drift_was_detected, report_drift
-from moodmill.jobs.training import TrainingRun, fit_encoder, fit_linear, split_corpus
+from moodmill.jobs.training import TrainingRun, fit_encoder, fit_linear, new_run_id, split_corpus
 from moodmill.models.registry import ModelRegistry
 from moodmill.sources import files
+from moodmill.sources.tables import read_tree
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,16 @@ class FullTraining:
     runs: list[TrainingRun]
 
 
+@dataclass(frozen=True)
+class ScoredCorpus:
+    """The row counts before and after cleaning, the run, and every post of a known class with its prediction."""
+
+    n_raw: int
+    n_processed: int
+    run: TrainingRun
+    predictions: DataFrame
+
+
 def _run_stage(registry: ModelRegistry, run_id: str, name: str, action: Callable[[], dict]) -> dict:
     """The stored result of a finished stage, or else that of running it, with one retry."""
     marker = registry.run_path(run_id, f"stages/{name}.json")
@@ -75,6 +87,19 @@ def train_all(
     return FullTraining(**counts, runs=[train(name) for name in MODEL_NAMES])
 
 
+def train_and_score(registry: ModelRegistry, raw_path: str, processed_path: str, model_path: str) -> ScoredCorpus:
+    """Clean files that need hold only ``text`` and ``label``, train the linear model, and score every post with it.
+
+    The processed files have no ids either. Equal posts stay separate rows throughout.
+    """
+    cleaned = write_processed(read_tree(registry.spark, raw_path, "streamed_posts"), processed_path)
+    posts = split_corpus(registry.spark, processed_path)
+    run = fit_linear(registry, posts, model_path, new_run_id("linear"), score_all=True)
+    predictions = posts.join(registry.predictions(run.run_id).select("post_id", "prediction"), "post_id")
+    columns = "text", "label", "held_out", "prediction"
+    return ScoredCorpus(cleaned.n_raw, cleaned.n_processed, run, predictions.select(*columns))
+
+
 def retrain_on_drift(
     registry: ModelRegistry, processed_path: str, log_path: str, verdict_path: str, models_path: str, run_id: str
 ) -> list[TrainingRun]:

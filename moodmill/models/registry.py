@@ -90,11 +90,11 @@ class ModelRegistry:
             return version
         raise LookupError(f"the model {name!r} has no version {number}")
 
-    def pin(self, name: str, folder: str) -> ModelVersion:
+    def pin(self, name: str, folder: str, stage: str = PRODUCTION) -> ModelVersion:
         """The version that served when ``folder`` was first used, so that a restarted job keeps its model."""
         path = f"{folder}/{name}-version.json"
         if not files.exists(self.spark, path):
-            files.write_json(self.spark, path, {"model_version": self.find(name).model_version})
+            files.write_json(self.spark, path, {"model_version": self.find(name, stage).model_version})
         return self.get(name, files.read_json(self.spark, path)["model_version"])
 
     def load(self, version: ModelVersion) -> Model:
@@ -137,6 +137,10 @@ class ModelRegistry:
         """Where one part of a run's output is kept."""
         return f"{self._own_folder()}/runs/{run_id}/{part}"
 
+    def predictions(self, run_id: str) -> DataFrame:
+        """What a run's saved model predicted when it was evaluated."""
+        return self.spark.read.parquet(self.run_path(run_id, "predictions"))
+
     def record_run(
         self, run_id: str, model_name: str, params: Mapping, metrics: Mapping[str, float | Iterable[float] | None]
     ) -> None:

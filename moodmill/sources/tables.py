@@ -6,11 +6,12 @@ import secrets
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moodmill.operators.bounded import MAX_BROADCAST_ROWS, broadcast_summary
 from moodmill.session import task_slots
 from moodmill.sources import files
 
@@ -78,21 +79,38 @@ def stream_as(spark: SparkSession, path: str, name: str, files_per_batch: int |
     return reader.parquet(path)
 
 
-def read_raw_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a delivered corpus as one table; a location without Parquet files is an error.
+def _numbered(posts: DataFrame, first_id: int) -> DataFrame:
+    """Set ``post_id`` to a count that runs through the files in the order of their paths. No post is shuffled."""
+    located = posts.withColumns({"post_id": F.col("_metadata.row_index"), "_file": F.col("_metadata.file_path")})
+    sizes = located.groupBy("_file").count()
+    offset = F.sum("count").over(Window.orderBy("_file")) - F.col("count") + first_id
+    offsets = broadcast_summary(sizes.select("_file", offset.alias("_offset")), MAX_BROADCAST_ROWS)
+    numbered = located.join(offsets, "_file", "left").withColumn("post_id", F.col("post_id") + F.col("_offset"))
+    return numbered.select(*posts.columns)
 
-    Public corpora come as files of only ``text`` and ``label``, named like ``train-00000.parquet``. For
-    those, the split is taken from the file's name and the post id from the row's place in its file.
+
+def read_posts(spark: SparkSession, path: str, name: str, first_id: int = 0) -> DataFrame:
+    """Read the Parquet files at any depth below ``path`` as the table of posts ``name``, with any further columns.
+
+    Public corpora come as files of only ``text`` and ``label``, named like ``train-00000.parquet``. For those, the
+    split is taken from the file's name, and the posts are numbered from ``first_id``, the same way on every read.
+    Where the files have ids, a post without one is an error.
     """
-    delivered = spark.read.parquet(path, pathGlobFilter="*.parquet").schema
-    schema = StructType.fromDDL(SCHEMAS["raw_posts"])
+    options = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": not files.last_match(spark, path, "*=*")}
+    delivered = spark.read.parquet(path, **options).schema
+    schema = StructType.fromDDL(SCHEMAS[name])
     extras = [field for field in delivered if field.name not in schema.names]
-    posts = spark.read.schema(StructType(schema.fields + extras)).parquet(path, pathGlobFilter="*.parquet")
-    derived = {
-        "split": F.regexp_extract("_metadata.file_name", "^[A-Za-z]*", 0),
-        "post_id": F.xxhash64("_metadata.file_name").bitwiseXOR(F.col("_metadata.row_index")),
-    }
-    return posts.withColumns({name: value for name, value in derived.items() if name not in delivered.names})
+    posts = spark.read.schema(StructType(schema.fields + extras)).parquet(path, **options)
+    if "split" not in delivered.names:
+        posts = posts.withColumn("split", F.regexp_extract("_metadata.file_name", "^[A-Za-z]*", 0))
+    if "post_id" not in delivered.names:
+        return _numbered(posts, first_id)
+    return posts.withColumn("post_id", F.coalesce("post_id", F.raise_error(f"{path} has a post without a post_id")))
+
+
+def read_raw_posts(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
+    """Read a delivered corpus as one table; a location without Parquet files is an error."""
+    return read_posts(spark, path, "raw_posts", first_id)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
