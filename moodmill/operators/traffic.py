@@ -120,7 +120,7 @@ def window_summaries(counts: DataFrame, windows: SlidingWindows = DASHBOARD_WIND
 
 
 def hourly_traffic(calls: DataFrame) -> DataFrame:
-    """Calls, errors and durations per hour, server and route. Works on tables and streams."""
+    """Calls, errors and durations per hour, server and route."""
     duration = finite_or_null(F.col("duration_s"))
     return calls.groupBy(
         floor_time(F.col("ts"), HOUR_S).alias("hour_start"),

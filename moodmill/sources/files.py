@@ -42,6 +42,12 @@ def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that is in it. It must be one that the caller has made itself, in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def read_bytes(spark: SparkSession, path: str, max_bytes: int = 64 << 20) -> bytes:
     """Read a whole file, which must not be larger than ``max_bytes``."""
     system, location = _locate(spark, path)

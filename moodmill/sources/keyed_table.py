@@ -3,104 +3,126 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodmill.functions.times import DAY_S
 from moodmill.sources import files
+from moodmill.sources.periods import PERIOD, periods_of, with_period
 from moodmill.sources.tables import small_table
 
+# How many upserts a superseded folder outlives, for the sake of readers that are still at work on it.
+_GRACE_VERSIONS = 20
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table with one row per non-null key, for one writer at a time.
 
-    An upsert writes only the rows it is given, to a new folder, and then a numbered JSON file that lists
-    the folders to read. Until that file exists, readers see the previous table; once it exists, the
-    same version is never applied again. Folders that may replace older rows slow reading down, so after
-    ``max_changes`` of them the table is written anew. Nothing is deleted, since readers may still be at
-    work; folders that the latest list omits can go later.
+    An upsert writes a new folder and then replaces a JSON file that lists the folders to read. Until then, readers
+    see the previous table; afterwards, the same version is never applied again.
+
+    With ``by_day``, the name of a time in the key, each UTC day has its own folder, and an upsert reads and rewrites
+    only the days that it touches. Otherwise it writes just the given rows, and after ``max_changes`` such folders
+    the table is written anew. A writer removes the superseded folders that it wrote itself, and no others.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    by_day: str | None = None
     max_changes: int = 16
+    _unlisted_for: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def latest_version(self) -> int:
         """The number of the last upsert; -1 for a table that was never written."""
-        return self._latest()["version"]
+        return self._listing()["version"]
 
     def note(self, version: int) -> dict | None:
-        """What the writer of a version recorded with it; None if there is no such version."""
-        listing = files.read_json(self.spark, self._listing_path(version))
-        return listing["note"] if listing else None
+        """What the writer of a version recorded with it, if anything."""
+        return self._listing()["notes"].get(str(version))
+
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """The whole table, or some of its days as :func:`periods_of` numbers them."""
+        listing = self._listing()
+        base = [folder for folder in listing["base"] if days is None or _day_of(folder) in days]
+        rows = self._scan(*base) if base else small_table(self.spark, [], self.schema)
+        return self.overlay(rows, self._newest(listing["changes"])) if listing["changes"] else rows
 
-    def read(self) -> DataFrame:
-        return self._read(self._latest())
+    def matching(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with any of ``rows`` in some columns of the key."""
+        days = self.by_day and periods_of(rows, self.by_day, DAY_S)
+        return self.read(days).join(rows, list(columns), "left_semi")
 
     def upsert(self, rows: DataFrame, version: int, *, all_new: bool = False, note: dict | None = None) -> None:
         """Insert or replace ``rows`` by key. ``all_new`` promises that no key is stored yet."""
-        latest = self._latest()
-        base, changes, folder = latest["base"], latest["changes"], self._new_folder(version)
-        if all_new or not base:
-            self._commit(rows, folder, {"version": version, "base": [*base, folder], "changes": changes, "note": note})
+        listing, folder = self._listing(), _new_folder(version)
+        base, changes = listing["base"], listing["changes"]
+        if self.by_day:
+            days = periods_of(rows, self.by_day, DAY_S)
+            merged = with_period(self.overlay(self.read(days), rows), self.by_day, DAY_S)
+            untouched = [other for other in base if _day_of(other) not in days]
+            self._commit(merged, folder, version, note, untouched + [f"{folder}/{PERIOD}={day}" for day in days], [])
+        elif all_new or not base:
+            self._commit(rows, folder, version, note, [*base, folder], changes)
         elif len(changes) < self.max_changes:
-            self._commit(rows, folder, {"version": version, "base": base, "changes": [*changes, folder], "note": note})
+            self._commit(rows, folder, version, note, base, [*changes, folder])
         else:
-            self.replace(self.overlay(self._read(latest), rows), version, note)
+            self.replace(self.overlay(self.read(), rows), version, note)
 
     def replace(self, rows: DataFrame, version: int, note: dict | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        folder = self._new_folder(version)
-        self._commit(rows, folder, {"version": version, "base": [folder], "changes": [], "note": note})
+        """Make ``rows`` the whole of a table that is not kept by day."""
+        folder = _new_folder(version)
+        self._commit(rows, folder, version, note, [folder], [])
 
-    def add(self, amounts: DataFrame, version: int) -> None:
-        """Upsert by adding every other column of ``amounts`` to what is stored under the same key."""
+    def add(self, amounts: DataFrame, version: int, maxima: Collection[str] = ()) -> None:
+        """Upsert by adding each column of ``amounts`` to what is stored, or keeping the larger for ``maxima``."""
         if self.latest_version() >= 0:
-            sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.key]
-            earlier = self.read().join(amounts, list(self.key), "left_semi")
-            amounts = earlier.unionByName(amounts).groupBy(*self.key).agg(*sums)
+            values = [name for name in amounts.columns if name not in self.key]
+            merged = [(F.max if name in maxima else F.sum)(name).alias(name) for name in values]
+            amounts = self.matching(amounts, self.key).unionByName(amounts).groupBy(*self.key).agg(*merged)
         self.upsert(amounts, version)
 
     def overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """What upserting ``new`` into ``old`` gives."""
         return new.select(old.columns).unionByName(old.join(new, list(self.key), "left_anti"))
 
-    def _commit(self, rows: DataFrame, folder: str, listing: dict) -> None:
-        version, latest = listing["version"], self.latest_version()
-        if version < latest:
-            raise ValueError(f"{self.path} is at version {latest}, so the writer of {version} has lost its progress")
-        if version > latest:
-            rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.path}/{folder}")
-            files.write_json(self.spark, self._listing_path(version), listing)
-
-    @staticmethod
-    def _new_folder(version: int) -> str:
-        """A name that even an earlier, failed attempt at the same version has not used."""
-        return f"rows/{version:012d}-{uuid.uuid4().hex[:8]}"
-
-    def _listing_path(self, version: int) -> str:
-        return f"{self.path}/versions/{version:012d}.json"
-
-    def _latest(self) -> dict:
-        path = files.last_match(self.spark, f"{self.path}/versions", "*.json")
-        return files.read_json(self.spark, path) if path else {"version": -1, "base": [], "changes": []}
+    def _commit(self, rows: DataFrame, folder: str, version: int, note: dict | None, base: list, changes: list) -> None:
+        before = self._listing()
+        if version < before["version"]:
+            raise ValueError(f"{self.path} is past version {version}, so its writer has lost its progress")
+        if version == before["version"]:
+            return
+        partitions = [PERIOD] if self.by_day else []
+        schema = StructType.fromDDL(", ".join([self.schema, *(f"{name} bigint" for name in partitions)]))
+        rows.to(schema).write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
+        notes = before["notes"] | ({str(version): note} if note else {})
+        listing = {"version": version, "base": base, "changes": changes, "notes": notes}
+        # Not every file system replaces a file in one step. If the second is lost on the way, the first stands in.
+        for name in ("next.json", "latest.json"):
+            files.write_json(self.spark, f"{self.path}/{name}", listing)
+        self._expire(folder, {listed.partition(f"/{PERIOD}=")[0] for listed in base + changes})
+
+    def _expire(self, written: str, listed: Collection[str]) -> None:
+        for folder in [*self._unlisted_for, written]:
+            self._unlisted_for[folder] = 0 if folder in listed else self._unlisted_for.get(folder, 0) + 1
+            if self._unlisted_for[folder] > _GRACE_VERSIONS:
+                files.remove_own_folder(self.spark, f"{self.path}/{folder}")
+                del self._unlisted_for[folder]
+
+    def _listing(self) -> dict:
+        found = (files.read_json(self.spark, f"{self.path}/{name}") for name in ("latest.json", "next.json"))
+        return next(filter(None, found), {"version": -1, "base": [], "changes": [], "notes": {}})
 
     def _scan(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _read(self, listing: dict) -> DataFrame:
-        if not listing["base"]:
-            return small_table(self.spark, [], self.schema)
-        base = self._scan(*listing["base"])
-        return self.overlay(base, self._newest(listing["changes"])) if listing["changes"] else base
-
     def _newest(self, folders: Sequence[str]) -> DataFrame:
         """For each key, its row in the last of the folders that holds it."""
         if len(folders) == 1:
@@ -109,3 +131,12 @@ class KeyedTable:
         rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_order")))
         ranked = reduce(DataFrame.unionByName, numbered).withColumn("_rank", rank)
         return ranked.where(F.col("_rank") == 1).drop("_order", "_rank")
+
+
+def _new_folder(version: int) -> str:
+    """A name that even an earlier, failed attempt at the same version has not used."""
+    return f"rows/{version:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def _day_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.times import utc_date
+from moodmill.functions.times import DAY_S, floor_time
 from moodmill.operators import counters
-from moodmill.operators.bounded import collect_small
 from moodmill.operators.counters import COUNTER, SERIES
 from moodmill.operators.ordering import SLICE
 from moodmill.sources.keyed_table import KeyedTable
+from moodmill.sources.periods import HourlyHistory, periods_of
 from moodmill.sources.scratch import checkpointed
-from moodmill.sources.tables import SCHEMAS, append_rows, stream_as
+from moodmill.sources.tables import SCHEMAS, stream_as
 from moodmill.streaming.runner import DEFAULT_SCHEDULE, Schedule, run_batches
 
 _COUNTER_COLUMNS = ", ".join(f"{name} string" for name in COUNTER)
@@ -41,27 +41,32 @@ def keep_counter_totals(
 ) -> DataFrame:
     """Keep each counter's total over all replicas and their restarts, and return the totals.
 
-    A late sample can reveal a restart between two older ones, so exact totals need the whole history. It
-    is kept as a Parquet table with a folder per day and not as stream state. A batch reads only the days
-    it touches, summarises the touched hours of its series again, and adds the change to the totals. A
-    replay appends its samples twice, which is harmless because copies count once.
+    A late sample can reveal a restart between two older ones, so exact totals need the whole history. It is kept in
+    Parquet by the hour, with hourly summaries by the day, and not as stream state. A batch summarises the hours it
+    touches again, and adds the change to the totals. Beyond those hours it reads only a list of the days on which
+    each replica lived, and the summaries of its own replicas' days. A replay appends its samples twice, which is
+    harmless because copies count once.
     """
-    history_path = f"{output_path}/samples"
-    hours = KeyedTable(spark, f"{output_path}/hours", _HOUR_SCHEMA, [*SERIES, SLICE])
-    totals = KeyedTable(spark, f"{output_path}/totals", _TOTAL_SCHEMA, COUNTER)
+    history = HourlyHistory(spark, f"{output_path}/samples", SCHEMAS["metric_samples"])
+    lives = KeyedTable(spark, f"{output_path}/replicas", "instance string, day timestamp", ["instance", "day"])
+    hours = KeyedTable(spark, f"{output_path}/hours", _HOUR_SCHEMA, [*SERIES, SLICE], by_day=SLICE)
+    totals = KeyedTable(spark, f"{output_path}/totals", _TOTAL_SCHEMA, COUNTER, max_changes=0)
 
     def handle(samples: DataFrame, number: int) -> None:
-        append_rows(samples.distinct(), history_path, ["day"])
+        history.append(samples.drop(SLICE).distinct())
         touched = samples.select(*hours.key).distinct()
-        days = collect_small(samples.select("day").distinct(), "days in a batch")
-        history = spark.read.schema(SCHEMAS["metric_samples"]).parquet(*(f"{history_path}/day={d}" for (d,) in days))
-        affected = counters.counter_samples(history).join(touched, list(hours.key), "left_semi")
+        affected = counters.counter_samples(history.hours_of(samples)).join(touched, list(hours.key), "left_semi")
         fresh = checkpointed(counters.hourly_summaries(affected))
-        before = hours.read().join(fresh, list(SERIES), "left_semi")
+
+        alive = fresh.select("instance", floor_time(F.col(SLICE), DAY_S).alias("day")).distinct()
+        lived = checkpointed(lives.matching(alive, ["instance"]))
+        if not (unlisted := alive.subtract(lived)).isEmpty():
+            lives.upsert(unlisted, number)
+        before = hours.read(periods_of(lived, "day", DAY_S)).join(fresh, list(SERIES), "left_semi")
         # Totals go first: a replay still needs the old summaries if it has to work the change out again.
-        totals.add(counters.change_in_totals(before, hours.overlay(before, fresh)), number)
+        totals.add(checkpointed(counters.change_in_totals(before, hours.overlay(before, fresh))), number)
         hours.upsert(fresh, number)
 
     stream = counters.counter_samples(stream_as(spark, samples_path, "metric_samples", schedule.batch_limit))
-    run_batches(stream.withColumn("day", utc_date(F.col("ts"))), handle, progress_path, schedule)
+    run_batches(stream, handle, progress_path, schedule)
     return totals.read()

@@ -16,6 +16,7 @@ from moodmill.sources.topics import open_topic
 from moodmill.streaming.runner import DEFAULT_SCHEDULE, RunningReport, Schedule, run_batches, run_stream
 
 _CONFUSION_SCHEMA = "hour_start timestamp, label int, prediction int, n bigint"
+_CONFUSION_KEY = ("hour_start", "label", "prediction")
 _QUALITY_SCHEMA = "hour_start timestamp, n_posts bigint, n_correct bigint, accuracy double, macro_f1 double"
 
 
@@ -41,8 +42,8 @@ def track_model_quality(
     model = registry.load(registry.pin(model_name, progress_path))
     figures = F.sum("n").alias("n_posts"), n_correct("n"), accuracy("n"), macro_f1("n")
     hours = RunningReport(
-        KeyedTable(spark, f"{output_path}/confusion", _CONFUSION_SCHEMA, ["hour_start", "label", "prediction"]),
-        KeyedTable(spark, f"{output_path}/hours", _QUALITY_SCHEMA, ["hour_start"]),
+        KeyedTable(spark, f"{output_path}/confusion", _CONFUSION_SCHEMA, _CONFUSION_KEY, by_day="hour_start"),
+        KeyedTable(spark, f"{output_path}/hours", _QUALITY_SCHEMA, ["hour_start"], by_day="hour_start"),
         lambda cells: cells.groupBy("hour_start").agg(*figures),
     )
 

@@ -45,8 +45,8 @@ def compare_with_baseline(
         )
 
     windows = RunningReport(
-        KeyedTable(spark, f"{output_path}/counts", _CLASS_COUNT_SCHEMA, ["window_start", "label_id"]),
-        KeyedTable(spark, f"{output_path}/windows", _DRIFT_SCHEMA, ["window_start"]),
+        KeyedTable(spark, f"{output_path}/counts", _CLASS_COUNT_SCHEMA, ["window_start", "label_id"], "window_start"),
+        KeyedTable(spark, f"{output_path}/windows", _DRIFT_SCHEMA, ["window_start"], "window_start"),
         score,
     )
 

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodmill.session import default_settings
 from moodmill.sources.keyed_table import KeyedTable
+from moodmill.sources.periods import HourlyHistory
+from moodmill.sources.scratch import checkpointed
 from moodmill.sources.tables import replace_table
 
-log = logging.getLogger(__name__)
-
-# State can grow with the traffic, so it is kept off the heap unless the session says otherwise. No job
-# emits rows when only the watermark moves, so batches without data would be wasted.
+# State can grow with the number of series, so it is kept off the heap unless the session says otherwise.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,7 +46,6 @@ class Schedule:
 
 
 DEFAULT_SCHEDULE = Schedule()
-IN_ONE_BATCH = Schedule(interval_s=None, time_limit_s=None)
 # Works off a backlog of files in batches of bounded size, so that a failure costs only the last of them.
 UNTIL_DRAINED = Schedule(interval_s=None, time_limit_s=None, batch_limit=10_000)
 
@@ -84,9 +80,6 @@ def run_stream(
         _wait(query, schedule)
     finally:
         query.stop()
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    if n_dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        log.warning("the latest batches dropped %d rows that came after the watermark", n_dropped)
 
 
 def run_batches(
@@ -109,22 +102,24 @@ def run_batches(
     run_stream(stream, lambda writer: writer.outputMode("update").foreachBatch(handle_once), progress_path, schedule)
 
 
-def first_deliveries(stream: DataFrame, key: str, max_delay_s: int | None = None, clock: str = "ts") -> DataFrame:
-    """Drop repeated deliveries of the row with an integer ``key``.
+def run_first_deliveries(
+    stream: DataFrame, key: str, handle: Callable[[DataFrame, int], None], progress_path: str, schedule: Schedule
+) -> None:
+    """Like :func:`run_batches`, but ``handle`` sees the row with an integer ``key`` only when it first arrives.
 
-    By default every key is remembered for good, so no row is ever too late. With ``max_delay_s``, keys are
-    forgotten that long after the time in ``clock``, which bounds the state but drops rows that are later still.
+    Copies of a row share its ``ts``, so the keys seen so far are kept in Parquet by the hour of that time, and a
+    batch looks only at the hours it touches. No row is too late for that, and the stream holds no state.
     """
+    seen = HourlyHistory(stream.sparkSession, f"{progress_path}/seen", f"{key} bigint, batch bigint")
 
-    # Spark shuffles every copy to the task that holds the key's state, so a flood of them is thinned first.
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+    def handle_new(batch: DataFrame, number: int) -> None:
+        earlier = seen.hours_of(batch).where(F.col("batch") < number)
+        new = checkpointed(batch.dropDuplicates([key]).join(earlier, key, "left_anti"))
+        if not new.isEmpty():
+            seen.append(new.select(key, "ts", F.lit(number).cast("bigint").alias("batch")))
+            handle(new, number)
 
-    thinned = stream.mapInArrow(thin, stream.schema)
-    if max_delay_s is None:
-        return thinned.dropDuplicates([key])
-    return thinned.withWatermark(clock, f"{max_delay_s} seconds").dropDuplicates([key, clock])
+    run_batches(stream, handle_new, progress_path, schedule)
 
 
 def append_batch(rows: DataFrame, path: str, number: int) -> None:
@@ -145,10 +140,6 @@ class RunningReport:
     summarize: Callable[[DataFrame], DataFrame]
 
     def add(self, amounts: DataFrame, number: int) -> None:
-        amounts.persist()
-        try:
-            self.counts.add(amounts, number)
-            touched = self.counts.read().join(amounts, list(self.report.key), "left_semi")
-            self.report.upsert(self.summarize(touched), number)
-        finally:
-            amounts.unpersist()
+        amounts = checkpointed(amounts)
+        self.counts.add(amounts, number)
+        self.report.upsert(checkpointed(self.summarize(self.counts.matching(amounts, self.report.key))), number)

@@ -9,14 +9,14 @@ from moodmill.functions.http import PREDICT_HANDLER
 from moodmill.functions.times import seconds_between
 from moodmill.operators import traffic
 from moodmill.sources.keyed_table import KeyedTable
+from moodmill.sources.scratch import checkpointed
 from moodmill.sources.tables import stream_as
 from moodmill.streaming.runner import (
     DEFAULT_SCHEDULE,
     RunningReport,
     Schedule,
     append_batch,
-    first_deliveries,
-    run_batches,
+    run_first_deliveries,
 )
 
 _WINDOW_SCHEMA = (
@@ -39,14 +39,13 @@ def monitor_traffic(
     """Keep throughput, error rate and latency of prediction calls per sliding window, and return the windows.
 
     A call received more than ``max_delay_s`` after it was made goes to the ``late`` folder instead. That
-    depends only on the call, not on where batches end. Calls must come in order of ``received_at``, give
-    or take the same delay; that is how long a call is remembered in order to drop its copies.
+    depends only on the call, so files may come in any order, and each call ends up in exactly one of the two.
     """
     counts = {**traffic.outcome_counts(), **traffic.bucket_counts()}
     count_schema = ", ".join(["window_start timestamp", *(f"{name} bigint" for name in counts)])
     windows = RunningReport(
-        KeyedTable(spark, f"{output_path}/counts", count_schema, ["window_start"]),
-        KeyedTable(spark, f"{output_path}/windows", _WINDOW_SCHEMA, ["window_start"]),
+        KeyedTable(spark, f"{output_path}/counts", count_schema, ["window_start"], by_day="window_start"),
+        KeyedTable(spark, f"{output_path}/windows", _WINDOW_SCHEMA, ["window_start"], by_day="window_start"),
         traffic.window_summaries,
     )
 
@@ -56,21 +55,19 @@ def monitor_traffic(
         windows.add(traffic.DASHBOARD_WINDOWS.count(calls.where(~is_late), counts), number)
 
     stream = stream_as(spark, calls_path, "request_log", schedule.batch_limit)
-    calls = first_deliveries(stream.where(F.col("handler") == PREDICT_HANDLER), "call_id", max_delay_s, "received_at")
-    run_batches(calls, handle, progress_path, schedule)
+    run_first_deliveries(stream.where(F.col("handler") == PREDICT_HANDLER), "call_id", handle, progress_path, schedule)
     return windows.report.read()
 
 
 def maintain_hourly_traffic(
-    spark: SparkSession,
-    calls_path: str,
-    table_path: str,
-    progress_path: str,
-    max_delay_s: int | None = None,
-    schedule: Schedule = DEFAULT_SCHEDULE,
+    spark: SparkSession, calls_path: str, table_path: str, progress_path: str, schedule: Schedule = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Keep calls, errors and durations per hour, server and route; late calls correct past hours."""
-    table = KeyedTable(spark, table_path, _HOURLY_SCHEMA, ["hour_start", "instance", "handler"])
-    calls = first_deliveries(stream_as(spark, calls_path, "request_log", schedule.batch_limit), "call_id", max_delay_s)
-    run_batches(traffic.hourly_traffic(calls), table.upsert, progress_path, schedule)
+    table = KeyedTable(spark, table_path, _HOURLY_SCHEMA, ["hour_start", "instance", "handler"], by_day="hour_start")
+
+    def handle(calls: DataFrame, number: int) -> None:
+        table.add(checkpointed(traffic.hourly_traffic(calls)), number, maxima=["max_duration_s"])
+
+    stream = stream_as(spark, calls_path, "request_log", schedule.batch_limit)
+    run_first_deliveries(stream, "call_id", handle, progress_path, schedule)
     return table.read()
