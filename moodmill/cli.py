@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.jobs import corpus, experiments, messages, monitoring, serving, training, transformers, workflows
+from moodmill.jobs import corpus, experiments, messages, monitoring, serving, training, workflows
 from moodmill.models.registry import PRODUCTION, ModelRegistry, ModelVersion
 from moodmill.plans.catalog import named_queries
 from moodmill.session import build_session
@@ -52,7 +52,7 @@ COMMANDS: tuple[Callable, ...] = (
     posts.ingest_posts,
     training.train_linear,
     training.train_encoder,
-    transformers.train_transformer,
+    workflows.train_and_score,
     workflows.train_all,
     workflows.retrain_on_drift,
     experiments.search_regularization,
@@ -65,8 +65,8 @@ COMMANDS: tuple[Callable, ...] = (
     serving.score_requests,
     serving.score_posts,
     serving.promote_and_rescore,
-    transformers.score_with_transformer,
     requests.answer_requests,
+    requests.serve_and_check_drift,
     monitoring.build_dashboard,
     monitoring.archive_log,
     monitoring.report_drift,

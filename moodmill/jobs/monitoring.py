@@ -13,10 +13,11 @@ from moodmill.functions.times import parse_rfc3339, utc_date
 from moodmill.jobs.corpus import read_processed
 from moodmill.operators import drift
 from moodmill.operators.counters import dashboard_panels
-from moodmill.operators.prediction_log import latest
+from moodmill.operators.prediction_log import DRIFT_WINDOW
 from moodmill.sources import files
 from moodmill.sources.scratch import checkpointed
-from moodmill.sources.tables import SCHEMAS, append_rows, read_as, read_if_present, replace_table
+from moodmill.sources.served_log import ServedLog
+from moodmill.sources.tables import append_rows, read_as, read_if_present, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -78,16 +79,16 @@ def archive_log(spark: SparkSession, log_path: str, archive_path: str) -> DataFr
             }
         )
     )
-    append_rows(typed.drop("time"), archive_path, ["log_day"])
+    append_rows(typed.drop("time").hint("rebalance", "log_day"), archive_path, ["log_day"])
     if (highest := pending.agg(F.max("id")).first()[0]) is not None:
         files.write_json(spark, mark_path, {"last_id": highest})
     return read_archive()
 
 
-def publish_verdict(processed: DataFrame, predictions: DataFrame, verdict_path: str) -> DriftReport:
+def publish_verdict(processed: DataFrame, predictions: ServedLog, verdict_path: str) -> DriftReport:
     """Test the newest predictions against the training labels, and replace the stored verdict."""
     baseline = drift.label_baseline(processed)
-    current = checkpointed(latest(predictions.select("id", "label_id")).dropna())
+    current = checkpointed(predictions.newest(DRIFT_WINDOW).select("label_id").dropna())
     if current.isEmpty():
         report = DriftReport(False, None, None, drift.NO_PREDICTIONS, None, None, baseline.size("label_id"), 0)
     else:
@@ -101,8 +102,7 @@ def publish_verdict(processed: DataFrame, predictions: DataFrame, verdict_path:
 
 def report_drift(spark: SparkSession, processed_path: str, log_path: str, verdict_path: str) -> DriftReport:
     """Compare the newest 1,000 predictions with the training labels and write the verdict as JSON."""
-    predictions = read_if_present(spark, log_path, SCHEMAS["prediction_log"])
-    return publish_verdict(read_processed(spark, processed_path), predictions, verdict_path)
+    return publish_verdict(read_processed(spark, processed_path), ServedLog(spark, log_path), verdict_path)
 
 
 def drift_was_detected(spark: SparkSession, verdict_path: str) -> bool:

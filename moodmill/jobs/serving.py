@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,15 @@ from moodmill.models.classifier import Classifier
 from moodmill.models.registry import PRODUCTION, ModelRegistry
 from moodmill.operators.corpus import with_clean_text
 from moodmill.operators.ordering import with_position
-from moodmill.operators.requests import ACCEPTED, accepted_requests, rejected_requests, validate
+from moodmill.operators.requests import ACCEPTED, accepted_requests, validate, with_status
 from moodmill.sources.keyed_table import KeyedTable
 from moodmill.sources.scratch import stored
-from moodmill.sources.tables import SCHEMAS, append_rows, read_as, read_if_present, replace_table, spread
+from moodmill.sources.served_log import ServedLog
+from moodmill.sources.tables import append_rows, read_as, replace_table, spread
 
-# Rows that this library logs also name their request, which is how a rerun recognises them.
-SERVED_LOG_SCHEMA = f"request_id bigint, {SCHEMAS['prediction_log']}"
-_PREDICTIONS_SCHEMA = "request_id bigint, model_version int, label_id int, previous_label_id int, changed boolean"
+_PREDICTIONS_SCHEMA = (
+    "request_id bigint, model_id bigint, model_version int, label_id int, previous_label_id int, changed boolean"
+)
 
 
 def read_requests(spark: SparkSession, requests_path: str) -> DataFrame:
@@ -57,12 +60,19 @@ def score_posts(
     return write_predictions(registry.model(model_name, stage), posts, predictions_path)
 
 
-def _log_entries(model: Classifier, requests: DataFrame, last_id: int, clean_first: bool) -> DataFrame:
-    """Log rows for requests, numbered on from ``last_id`` in order of arrival. They hold no text."""
+def log_entries(
+    model: Classifier, model_version: int, requests: DataFrame, last_id: int, clean_first: bool = False
+) -> DataFrame:
+    """Log rows for requests, numbered on from ``last_id`` in order of arrival. They hold no text.
+
+    A model that does not time itself gives each request an even share of the time that scoring them all took.
+    """
     hashed = requests.withColumn("text_hash", text_hash(F.col("text")))
-    answers = model.classify(with_clean_text(hashed) if clean_first else hashed)
-    latency = F.col("latency_ms") if "latency_ms" in answers.columns else F.lit(None).cast("double")
-    answers = stored(answers.select("request_id", "ts", "text_hash", "label_id", latency.alias("latency_ms")))
+    started = time.perf_counter()
+    answers = stored(model.classify(with_clean_text(hashed) if clean_first else hashed).drop("logits"))
+    if "latency_ms" not in answers.columns:
+        elapsed_ms = (time.perf_counter() - started) * 1000
+        answers = answers.withColumn("latency_ms", F.lit(elapsed_ms / max(answers.count(), 1)))
     return with_position(answers, "request_id").select(
         "request_id",
         (F.col("position") + last_id).alias("id"),
@@ -71,6 +81,7 @@ def _log_entries(model: Classifier, requests: DataFrame, last_id: int, clean_fir
         class_name(F.col("label_id")).alias("label"),
         "label_id",
         "latency_ms",
+        F.lit(model_version).alias("model_version"),
     )
 
 
@@ -89,34 +100,23 @@ def serve(
     A request that the log already has is answered from there, so a rerun logs nothing twice. With
     ``clean_first`` the model sees texts as it did in training; the logged hash is always the raw text's.
     """
-    model = registry.model(model_name, stage)
-    return serve_with_model(registry.spark, model, requests_path, log_path, responses_path, clean_first)
-
-
-def serve_with_model(
-    spark: SparkSession,
-    model: Classifier,
-    requests_path: str,
-    log_path: str,
-    responses_path: str,
-    clean_first: bool = False,
-) -> DataFrame:
-    """Like :func:`serve`, with any classifier, such as a transformer that is not in the registry."""
-    earlier = read_if_present(spark, log_path, SERVED_LOG_SCHEMA)
-    last_id = earlier.agg(F.max("id")).first()[0] or 0
+    version, log = registry.find(model_name, stage), ServedLog(registry.spark, log_path)
+    deliveries = read_as(registry.spark, requests_path, "predict_requests")
+    requests = stored(with_status(deliveries.dropDuplicates(["request_id"])))
+    is_accepted, last_id = F.col("status") == ACCEPTED, log.last_id()
+    accepted = requests.where(is_accepted).select(deliveries.columns)
 
     # The range of ids lets the scans below skip the files of the log that hold only other requests.
-    deliveries = read_as(spark, requests_path, "predict_requests")
-    in_range = F.col("request_id").between(*deliveries.agg(F.min("request_id"), F.max("request_id")).first())
-    pending = read_requests(spark, requests_path).join(earlier.where(in_range), "request_id", "left_anti")
-    append_rows(_log_entries(model, pending, last_id, clean_first), log_path)
+    in_range = F.col("request_id").between(*requests.agg(F.min("request_id"), F.max("request_id")).first())
+    pending = accepted.join(log.read().where(in_range), "request_id", "left_anti")
+    append_rows(log_entries(registry.load(version), version.model_version, pending, last_id, clean_first), log_path)
 
-    logged = read_if_present(spark, log_path, SERVED_LOG_SCHEMA)
-    answers = logged.where(in_range).join(deliveries.select("request_id").distinct(), "request_id", "left_semi")
+    logged = log.read()
+    answers = logged.where(in_range).join(accepted, "request_id", "left_semi")
     responses = answers.select(
         "request_id", F.lit(ACCEPTED).alias("status"), "label", "label_id", F.round("latency_ms", 2).alias("latency_ms")
     )
-    refusals = rejected_requests(deliveries.drop("ts"))
+    refusals = requests.where(~is_accepted).select("request_id", "status", "reason")
     replace_table(responses.unionByName(refusals, allowMissingColumns=True), responses_path)
     return logged.where(F.col("id") > last_id)
 
@@ -126,19 +126,20 @@ def update_predictions(
 ) -> DataFrame:
     """Upsert the serving model's answers into the stored predictions, keeping each earlier class beside it.
 
-    Only requests that this version has not answered yet are scored, so a repeat changes nothing.
+    Only requests that this very model has not answered yet are scored, so a repeat changes nothing.
     """
     table = KeyedTable(registry.spark, predictions_path, _PREDICTIONS_SCHEMA, ["request_id"])
     serving = registry.find(model_name)
-    earlier = table.read().select("request_id", "model_version", F.col("label_id").alias("previous_label_id"))
+    earlier = table.read().select("request_id", "model_id", F.col("label_id").alias("previous_label_id"))
     stale = (
         read_requests(registry.spark, requests_path)
         .join(earlier, "request_id", "left")
-        .where(~F.col("model_version").eqNullSafe(serving.model_version))
+        .where(~F.col("model_id").eqNullSafe(serving.model_id))
     )
     previous = F.coalesce("previous_label_id", "label_id")
     answers = registry.load(serving).classify(stale.select("request_id", "previous_label_id", "text"))
     updates = {
+        "model_id": F.lit(serving.model_id),
         "model_version": F.lit(serving.model_version),
         "previous_label_id": previous,
         "changed": previous != F.col("label_id"),

@@ -27,15 +27,11 @@ def timed_rows(log: DataFrame) -> DataFrame:
     return parsed.where(F.col("ts").isNotNull()).withColumn("log_day", utc_date(F.col("ts")))
 
 
-def latest(log: DataFrame, n: int = DRIFT_WINDOW) -> DataFrame:
-    """The ``n`` rows with the highest id. Each task keeps only its own top ``n``."""
-    return in_long_tasks(log).orderBy(F.desc("id")).limit(n)
-
-
-def label_counts(log: DataFrame) -> DataFrame:
-    """Predictions and the last id per class name. Works on tables and streams."""
+def label_counts(log: DataFrame, **conditions: Column) -> DataFrame:
+    """Per class name: its predictions, those that meet each condition, and its last id. Works on streams too."""
     label = F.coalesce("label", F.lit("unknown")).alias("label")
-    return log.groupBy(label).agg(F.count("*").alias("n_predictions"), F.max("id").alias("last_id"))
+    further = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    return log.groupBy(label).agg(F.count("*").alias("n_predictions"), *further, F.max("id").alias("last_id"))
 
 
 def label_shares(log: DataFrame) -> DataFrame:

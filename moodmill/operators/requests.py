@@ -22,11 +22,6 @@ def accepted_requests(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(~is_blank(F.col("text"))).dropDuplicates(["request_id"])
 
 
-def rejected_requests(deliveries: DataFrame) -> DataFrame:
-    """Each request that cannot be scored, once, with ``status`` and ``reason`` in place of its text."""
-    return with_status(deliveries).where(F.col("status") == REJECTED).drop("text").distinct()
-
-
 def validate(deliveries: DataFrame) -> DataFrame:
     """Each request once, with ``n_deliveries``, ``status`` and ``reason``."""
     return with_status(deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("n_deliveries")))

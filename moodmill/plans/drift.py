@@ -32,7 +32,8 @@ def _daily_label_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the newest 1,000 predictions against the training labels, and write the verdict."""
-    report = monitoring.publish_verdict(*_corpus_and_log(spark, data_dir), f"{new_folder(spark, 'drift')}/verdict.json")
+    processed, log = inputs.processed_posts(spark, data_dir), inputs.served_log(spark, data_dir)
+    report = monitoring.publish_verdict(processed, log, f"{new_folder(spark, 'drift')}/verdict.json")
     return small_table(spark, [report], _REPORT_SCHEMA)
 
 

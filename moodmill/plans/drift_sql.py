@@ -56,7 +56,8 @@ _TAILS = {
 _P_VALUES = {method: f"if({tail} < 1e-9, 0, {tail})" for method, tail in _TAILS.items()}
 
 
-def _tested(current: str) -> str:
+def tested(current: str) -> str:
+    """The chosen test of each ``part`` of a current table against the training labels."""
     return f"""(
         SELECT *, if(n_baseline > 1000, score >= 0.1, score < 0.05) AS drifted
         FROM (
@@ -77,7 +78,7 @@ DRIFT_REPORT = f"""
 SELECT coalesce(drifted, false) AS drift_detected, drifted::DOUBLE AS drift_share,
        if(drifted IS NULL, NULL, 0.3::DOUBLE) AS threshold, if(drifted IS NULL, 'no_predictions', NULL) AS reason,
        method, score, size AS n_baseline, coalesce(n_current, 0) AS n_current
-FROM (SELECT count(*) AS size FROM {BASELINE_LABELS}) LEFT JOIN {_tested(LATEST_LABELS)} ON true
+FROM (SELECT count(*) AS size FROM {BASELINE_LABELS}) LEFT JOIN {tested(LATEST_LABELS)} ON true
 """
 
 DAILY_DRIFT_BACKFILL = f"""
@@ -89,7 +90,7 @@ newest AS (
 )
 SELECT part AS run_day, coalesce(n_current, 0) AS n_current, method, score, coalesce(drifted, false) AS drift_detected,
        if(drifted IS NULL, 'no_predictions', NULL) AS reason
-FROM days LEFT JOIN {_tested("newest")} USING (part)
+FROM days LEFT JOIN {tested("newest")} USING (part)
 """
 
 LABEL_DRIFT_DISTANCES = f"""

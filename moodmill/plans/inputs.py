@@ -10,7 +10,8 @@ from moodmill.jobs.serving import read_requests
 from moodmill.models.registry import ModelRegistry
 from moodmill.operators.corpus import process_posts
 from moodmill.sources.scratch import new_folder
-from moodmill.sources.tables import read_table, spread, table_path
+from moodmill.sources.served_log import ServedLog
+from moodmill.sources.tables import read_table, replace_table, spread, table_path
 
 
 def processed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,24 @@ def processed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return process_posts(read_table(spark, data_dir, "raw_posts"))
 
 
+def processed_folder(spark: SparkSession, data_dir: str) -> str:
+    """Clean the corpus into a new processed table, and return its location."""
+    path = new_folder(spark, "processed")
+    replace_table(processed_posts(spark, data_dir), path)
+    return path
+
+
+def served_log(spark: SparkSession, data_dir: str) -> ServedLog:
+    return ServedLog(spark, table_path(data_dir, "prediction_log"))
+
+
+def working_log(spark: SparkSession, data_dir: str) -> ServedLog:
+    """A copy of the folder's prediction log, to append to."""
+    path = new_folder(spark, "prediction-log")
+    replace_table(read_table(spark, data_dir, "prediction_log"), path)
+    return ServedLog(spark, path)
+
+
 def posts_to_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same posts on all cores, for work that costs far more than the scan."""
     return process_posts(spread(read_table(spark, data_dir, "raw_posts"), "post_id"))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodmill.functions.times import parse_rfc3339
 from moodmill.operators.drift import label_baseline
-from moodmill.plans.inputs import processed_posts, working_registry
+from moodmill.operators.prediction_log import DRIFT_WINDOW, label_counts
+from moodmill.plans.inputs import processed_folder, processed_posts, working_log, working_registry
 from moodmill.sources.scratch import new_folder
 from moodmill.sources.tables import table_path
 from moodmill.streaming import counters, posts, predictions, requests, traffic
-from moodmill.streaming.runner import IN_ONE_BATCH, UNTIL_DRAINED
+from moodmill.streaming.runner import UNTIL_DRAINED
 
 
 def _paths(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str, str]:
@@ -21,7 +24,26 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log that the serving linear model writes when it answers requests as they arrive."""
     source, log_path, progress_path = _paths(spark, data_dir, "predict_requests")
     registry, rejects_path = working_registry(spark, data_dir), new_folder(spark, "rejects")
-    return requests.answer_requests(registry, source, log_path, rejects_path, progress_path, schedule=UNTIL_DRAINED)
+    log = requests.answer_requests(registry, source, log_path, rejects_path, progress_path, schedule=UNTIL_DRAINED)
+    sent = parse_rfc3339(F.col("ts")).alias("ts")
+    return log.select("request_id", sent, "text_hash", "label", "label_id", "model_version")
+
+
+def serve_live_and_check_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the requests into a copy of the log and test it for drift; count that log's rows per class."""
+    source, rejects_path, progress_path = _paths(spark, data_dir, "predict_requests")
+    log, verdict_path = working_log(spark, data_dir), f"{new_folder(spark, 'drift')}/verdict.json"
+    paths = source, processed_folder(spark, data_dir), log.path, verdict_path, rejects_path, progress_path
+    report = requests.serve_and_check_drift(working_registry(spark, data_dir), *paths, schedule=UNTIL_DRAINED)
+    (oldest_tested,) = log.newest(DRIFT_WINDOW).agg(F.min("id")).first()
+    counts = label_counts(
+        log.read(),
+        n_live=F.col("request_id").isNotNull(),
+        n_timed=F.col("latency_ms").isNotNull(),
+        n_latest=F.col("id") >= oldest_tested,
+    )
+    types = {"method": "string", "score": "double", "drift_detected": "boolean"}
+    return counts.withColumns({name: F.lit(getattr(report, name)).cast(kind) for name, kind in types.items()})
 
 
 def stream_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +59,7 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live throughput, error rate and latency of the prediction calls that came at most ten minutes late."""
-    # The job's watermark relies on batches in order of arrival, which the files of a table need not be in.
-    return traffic.monitor_traffic(spark, *_paths(spark, data_dir, "request_log"), schedule=IN_ONE_BATCH)
+    return traffic.monitor_traffic(spark, *_paths(spark, data_dir, "request_log"), schedule=UNTIL_DRAINED)
 
 
 def stream_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The results of :mod:`moodmill.plans.live` in DuckDB SQL."""
 
 from moodmill.plans import inputs_sql as sql
-from moodmill.plans.drift_sql import BASELINE_LABELS, comparison
+from moodmill.plans.drift_sql import BASELINE_LABELS, comparison, tested
+from moodmill.plans.scoring_sql import SERVED_LOG_ENTRIES
 from moodmill.plans.service_sql import BUCKETS, CALLS, SAMPLES, SERIES, SERIES_COUNTS, WINDOWED_CALLS, interpolated
 
 STREAM_SCORE_REQUESTS = f"""
@@ -10,6 +11,22 @@ SELECT request_id, ts, {sql.TEXT_HASH} AS text_hash, {sql.class_name("label_id")
 FROM requests JOIN {sql.linear_scores("requests")} USING (id)
 """
 
+SERVE_LIVE_AND_CHECK_DRIFT = f"""
+WITH grown AS (
+    SELECT id, label, label_id, latency_ms IS NOT NULL AS is_timed, false AS is_live FROM prediction_log
+    UNION ALL
+    SELECT id, label, label_id, true, true FROM ({SERVED_LOG_ENTRIES})
+),
+newest AS (SELECT id, 'label_id' AS part, label_id AS value FROM grown ORDER BY id DESC LIMIT 1000),
+counts AS (
+    SELECT coalesce(label, 'unknown') AS label, count(*) AS n_predictions, count(*) FILTER (is_live) AS n_live,
+           count(*) FILTER (is_timed) AS n_timed, count(part) AS n_latest, max(id) AS last_id
+    FROM grown LEFT JOIN newest USING (id) GROUP BY 1
+)
+SELECT counts.*, method, score, coalesce(drifted, false) AS drift_detected
+FROM counts LEFT JOIN {tested("newest")} ON true
+"""
+
 STREAM_LABEL_COUNTS = """
 SELECT coalesce(label, 'unknown') AS label, count(*) AS n_predictions, max(id) AS last_id FROM prediction_log GROUP BY 1
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.jobs.monitoring import archive_log
 from moodmill.operators import prediction_log
-from moodmill.plans.inputs import working_registry
+from moodmill.plans.inputs import served_log, working_registry
 from moodmill.sources.scratch import new_folder
 from moodmill.sources.tables import read_table, table_path
 
@@ -19,7 +19,8 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 1,000 predictions by id: the window that the drift test looks at."""
     recency = F.row_number().over(Window.orderBy(F.desc("id"))).alias("recency")
-    return prediction_log.latest(_log(spark, data_dir)).select("id", recency, "ts", "text_hash", "label_id")
+    newest = served_log(spark, data_dir).newest(prediction_log.DRIFT_WINDOW)
+    return newest.select("id", recency, "ts", "text_hash", "label_id")
 
 
 def predictions_by_label(spark: SparkSession, data_dir: str) -> DataFrame:

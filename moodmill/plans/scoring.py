@@ -14,9 +14,9 @@ from moodmill.models.comparison import cleaning_effect, predict_with_each, quali
 from moodmill.models.registry import MODEL_TYPES, PRODUCTION, STAGING, Model
 from moodmill.operators.corpus import with_known_class
 from moodmill.operators.evaluation import agreement
-from moodmill.plans.inputs import posts_to_tokenize, requests_by_day, waiting_requests, working_registry
+from moodmill.plans.inputs import posts_to_tokenize, requests_by_day, waiting_requests, working_log, working_registry
 from moodmill.sources.scratch import new_folder
-from moodmill.sources.tables import read_table, replace_table, small_table, table_path
+from moodmill.sources.tables import small_table, table_path
 
 # How many model versions share one pass over the test posts.
 _MODELS_PER_PASS = 8
@@ -51,10 +51,9 @@ def neural_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the waiting requests with the serving encoder; return the rows added to a copy of the log."""
-    log_path = new_folder(spark, "prediction-log")
-    replace_table(read_table(spark, data_dir, "prediction_log"), log_path)
     registry, requests_path = working_registry(spark, data_dir), table_path(data_dir, "predict_requests")
-    return serving.serve(registry, requests_path, log_path, new_folder(spark, "responses"))
+    entries = serving.serve(registry, requests_path, working_log(spark, data_dir).path, new_folder(spark, "responses"))
+    return entries.drop("model_version")
 
 
 def promote_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +62,8 @@ def promote_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = table_path(data_dir, "predict_requests"), new_folder(spark, "predictions")
     predictions = serving.update_predictions(registry, *paths, "linear")
     if staged := registry.highest("linear", STAGING):
-        return serving.promote_and_rescore(registry, *paths, "linear", staged.model_version)
-    return predictions
+        predictions = serving.promote_and_rescore(registry, *paths, "linear", staged.model_version)
+    return predictions.drop("model_id")
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

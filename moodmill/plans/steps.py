@@ -14,9 +14,9 @@ from moodmill.models.linear import LinearModel
 from moodmill.operators import corpus, drift
 from moodmill.operators.evaluation import EPOCH, distinct_predictions
 from moodmill.operators.messages import decode_records
-from moodmill.operators.prediction_log import latest
+from moodmill.operators.prediction_log import DRIFT_WINDOW
 from moodmill.operators.traffic import prediction_calls
-from moodmill.plans.inputs import posts_to_tokenize, processed_posts, waiting_requests, working_registry
+from moodmill.plans.inputs import posts_to_tokenize, processed_posts, served_log, waiting_requests, working_registry
 from moodmill.sources.scratch import new_folder
 from moodmill.sources.tables import read_raw_posts, read_table, table_path
 
@@ -165,4 +165,4 @@ def baseline_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_label_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distance and statistic between the newest 1,000 predictions and the training labels."""
     baseline = drift.label_baseline(processed_posts(spark, data_dir))
-    return baseline.compare(latest(read_table(spark, data_dir, "prediction_log")))
+    return baseline.compare(served_log(spark, data_dir).newest(DRIFT_WINDOW))

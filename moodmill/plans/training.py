@@ -5,46 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.jobs import experiments, training, workflows
-from moodmill.models.linear import LinearModel
 from moodmill.operators.messages import ingested_posts
-from moodmill.plans.inputs import posts_to_tokenize, processed_posts, working_registry
+from moodmill.plans.inputs import posts_to_tokenize, processed_folder, working_registry
 from moodmill.sources.scratch import new_folder
-from moodmill.sources.tables import read_table, replace_table, small_table, spread, table_path
+from moodmill.sources.tables import read_table, small_table, spread, table_path
 
-EPOCH_SCHEMA = "epoch int, n_train bigint, n_test bigint, train_loss double, accuracy double, macro_f1 double"
+_EPOCH_SCHEMA = "epoch int, n_train bigint, n_test bigint, train_loss double, accuracy double, macro_f1 double"
 _QUALITY_COLUMNS = "n_train bigint, n_test bigint, accuracy double, macro_f1 double"
 
 
-def _write_processed(spark: SparkSession, data_dir: str) -> str:
-    """Clean the corpus into a new processed table, and return its location."""
-    path = new_folder(spark, "processed")
-    replace_table(processed_posts(spark, data_dir), path)
-    return path
-
-
 def _quality(run: training.TrainingRun) -> tuple:
     return run.n_train, run.n_test, run.accuracy, run.macro_f1
 
 
 def train_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register the linear classifier; return the saved model's prediction for every post."""
-    posts, model_path = training.split_corpus(spark, _write_processed(spark, data_dir)), new_folder(spark, "model")
-    training.fit_linear(working_registry(spark, data_dir), posts, model_path, training.new_run_id("linear"))
-    return training.predict(LinearModel.load(spark, model_path), posts)
+    posts, model_path = training.split_corpus(spark, processed_folder(spark, data_dir)), new_folder(spark, "model")
+    registry = working_registry(spark, data_dir)
+    run = training.fit_linear(registry, posts, model_path, training.new_run_id("linear"), score_all=True)
+    return registry.predictions(run.run_id)
 
 
 def training_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of a linear training run: its objective per iteration and its held-out quality."""
     registry = working_registry(spark, data_dir)
-    training.train_linear(registry, _write_processed(spark, data_dir), new_folder(spark, "model"))
+    training.train_linear(registry, processed_folder(spark, data_dir), new_folder(spark, "model"))
     return registry.runs().selectExpr("model_name", "to_json(params) AS params", "key", "step", "value")
 
 
 def finetune_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune and register the serving encoder; return loss and quality before and after each epoch."""
     registry = working_registry(spark, data_dir)
-    _, epochs = training.train_encoder(registry, _write_processed(spark, data_dir), new_folder(spark, "model"))
-    return small_table(spark, epochs, EPOCH_SCHEMA)
+    _, epochs = training.train_encoder(registry, processed_folder(spark, data_dir), new_folder(spark, "model"))
+    return small_table(spark, epochs, _EPOCH_SCHEMA)
 
 
 def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +53,7 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test for drift and retrain both models if it is found; without drift, their figures are null."""
     runs = workflows.retrain_on_drift(
         working_registry(spark, data_dir),
-        _write_processed(spark, data_dir),
+        processed_folder(spark, data_dir),
         table_path(data_dir, "prediction_log"),
         f"{new_folder(spark, 'drift')}/verdict.json",
         new_folder(spark, "models"),

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.labels import class_name
-from moodmill.functions.text import text_hash
-from moodmill.models.registry import ModelRegistry
+from moodmill.jobs.monitoring import DriftReport, report_drift
+from moodmill.jobs.serving import log_entries
+from moodmill.models.registry import PRODUCTION, ModelRegistry
 from moodmill.operators.requests import ACCEPTED, with_status
-from moodmill.sources.tables import read_if_present, stream_as
-from moodmill.streaming.runner import DEFAULT_SCHEDULE, Schedule, append_batch, first_deliveries, run_batches
-
-_LOG_SCHEMA = "request_id bigint, ts timestamp, text_hash string, label string, label_id int, model_version int"
+from moodmill.sources import files
+from moodmill.sources.served_log import ServedLog
+from moodmill.sources.tables import append_rows, stream_as
+from moodmill.streaming.runner import DEFAULT_SCHEDULE, Schedule, append_batch, run_first_deliveries
 
 
 def answer_requests(
@@ -22,31 +22,56 @@ def answer_requests(
     rejects_path: str,
     progress_path: str,
     model_name: str = "linear",
-    max_delay_s: int | None = None,
+    stage: str = PRODUCTION,
     schedule: Schedule = DEFAULT_SCHEDULE,
 ) -> DataFrame:
     """Classify and log each request once, send missing and blank texts to the rejects, and return the log.
 
-    The model version is chosen at the first start. See :func:`first_deliveries` for ``max_delay_s``.
+    This is the log that ``serve`` writes and the drift check reads. Ids go on from its highest, batch after batch
+    and by ``request_id`` inside a batch. The model version is chosen at the first start.
     """
     spark = registry.spark
-    version = registry.pin(model_name, progress_path)
-    model = registry.load(version)
+    version = registry.pin(model_name, progress_path, stage)
+    model, log, claim_path = registry.load(version), ServedLog(spark, log_path), f"{progress_path}/claimed-ids.json"
+    last_id = log.last_id()
 
     def handle(requests: DataFrame, number: int) -> None:
+        nonlocal last_id
         is_accepted = F.col("status") == ACCEPTED
-        accepted = requests.where(is_accepted).select("request_id", "ts", "text")
-        entries = model.classify(accepted.withColumn("text_hash", text_hash(F.col("text")))).select(
-            "request_id",
-            "ts",
-            "text_hash",
-            class_name(F.col("label_id")).alias("label"),
-            "label_id",
-            F.lit(version.model_version).alias("model_version"),
-        )
-        append_batch(entries, log_path, number)
+        accepted, after = requests.where(is_accepted).select("request_id", "ts", "text"), last_id
+        # A batch notes where its ids begin before it appends, so that a replay adds just the rows that are missing.
+        claim, logged = files.read_json(spark, claim_path), None
+        if claim and claim["batch"] == number:
+            logged = log.read().where(F.col("id") > claim["after"])
+            if logged.join(accepted, "request_id", "left_anti").isEmpty():
+                after = claim["after"]
+            else:
+                # Another job has taken ids since the stream stopped, so the missing rows follow those.
+                accepted = accepted.join(logged.where(F.col("id") <= last_id), "request_id", "left_anti")
+        else:
+            files.write_json(spark, claim_path, {"batch": number, "after": after})
+        entries = log_entries(model, version.model_version, accepted, after)
+        append_rows(entries if logged is None else entries.join(logged, "request_id", "left_anti"), log_path)
         append_batch(requests.where(~is_accepted).drop("text"), rejects_path, number)
+        last_id = after + accepted.count()
+
+    deliveries = with_status(stream_as(spark, requests_path, "predict_requests", schedule.batch_limit))
+    run_first_deliveries(deliveries, "request_id", handle, progress_path, schedule)
+    return log.read()
+
 
-    deliveries = stream_as(spark, requests_path, "predict_requests", schedule.batch_limit)
-    run_batches(with_status(first_deliveries(deliveries, "request_id", max_delay_s)), handle, progress_path, schedule)
-    return read_if_present(spark, log_path, _LOG_SCHEMA).drop("batch")
+def serve_and_check_drift(
+    registry: ModelRegistry,
+    requests_path: str,
+    processed_path: str,
+    log_path: str,
+    verdict_path: str,
+    rejects_path: str,
+    progress_path: str,
+    model_name: str = "encoder",
+    stage: str = PRODUCTION,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+) -> DriftReport:
+    """Answer arriving requests for as long as the schedule says, then write the drift verdict on the grown log."""
+    answer_requests(registry, requests_path, log_path, rejects_path, progress_path, model_name, stage, schedule)
+    return report_drift(registry.spark, processed_path, log_path, verdict_path)

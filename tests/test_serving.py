@@ -1,3 +1,6 @@
+from dataclasses import replace
+
+import numpy as np
 import pytest
 
 from moodmill.jobs import serving
@@ -6,6 +9,7 @@ from moodmill.models.registry import ModelRegistry
 from moodmill.plans import inputs_sql as sql
 from moodmill.plans.scoring import serve_predictions
 from moodmill.plans.scoring_sql import NEURAL_SCORE, SERVED_LOG_ENTRIES
+from moodmill.sources.served_log import SERVED_LOG_SCHEMA
 from moodmill.sources.tables import table_path
 from tests.support import assert_same, at, rows_of, run_sql, write_file
 
@@ -48,7 +52,7 @@ def test_reruns_log_no_request_twice(spark, registry, tmp_path, model_name):
 def test_leftovers_of_a_killed_run_are_not_published(spark, registry, tmp_path):
     paths = [str(tmp_path / name) for name in ("requests", "log", "responses")]
     write_file(tmp_path / "requests/a.parquet", "predict_requests", REQUESTS)
-    write_file(tmp_path / "log/_temporary/0/task_1_0001_m_000000/part.parquet", serving.SERVED_LOG_SCHEMA, [(5, 1)])
+    write_file(tmp_path / "log/_temporary/0/task_1_0001_m_000000/part.parquet", SERVED_LOG_SCHEMA, [(5, 1)])
     serving.serve(registry, *paths)
     assert rows_of(spark.read.parquet(paths[1]).select("request_id", "id")) == [(5, 1)]
 
@@ -88,3 +92,13 @@ def test_rescoring_is_idempotent(registry, odd_dir, tmp_path):
     after = serving.promote_and_rescore(registry, *paths, "linear", 4)
     assert before.where("changed").isEmpty() and not after.where("changed").isEmpty()
     assert_same(serving.promote_and_rescore(registry, *paths, "linear", 4), after)
+
+
+def test_rescoring_tells_models_with_the_same_version_apart(spark, registry, tmp_path):
+    fresh, encoder = ModelRegistry(spark, str(tmp_path / "fresh")), registry.model("encoder")
+    always_joy = replace(registry.model("linear"), intercepts=[0, 1e6, 0, 0, 0, 0])
+    always_surprise = replace(encoder, weights=np.append(encoder.weights[:-1], 1e6))
+    assert [fresh.register(model, model.name).model_version for model in (always_joy, always_surprise)] == [1, 1]
+    paths = write_file(tmp_path / "in.parquet", "predict_requests", REQUESTS), str(tmp_path / "predictions")
+    assert serving.promote_and_rescore(fresh, *paths, "linear", 1).collect() == [(5, 1, 1, 1, 1, False)]
+    assert serving.promote_and_rescore(fresh, *paths, "encoder", 1).collect() == [(5, 2, 1, 5, 1, True)]

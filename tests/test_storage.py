@@ -1,13 +1,15 @@
+import os
 import random
 from types import SimpleNamespace
 
 import pytest
 
-from moodmill.sources import files, scratch
+from moodmill.sources import files, keyed_table, scratch
 from moodmill.sources.keyed_table import KeyedTable
+from moodmill.sources.served_log import ServedLog
 from moodmill.sources.tables import replace_table, spread
 from moodmill.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic, open_topic
-from tests.support import at, frame
+from tests.support import at, frame, plan_of, write_file
 
 SCHEMA = "k int, v bigint"
 
@@ -53,6 +55,47 @@ def test_a_failed_upsert_leaves_the_previous_table(spark, table):
     assert table.read().collect() == [(1, 2)]
 
 
+def test_an_upsert_by_day_leaves_the_other_days_alone(spark, tmp_path):
+    schema = "ts timestamp, n bigint, most bigint"
+    table = KeyedTable(spark, str(tmp_path / "table"), schema, ["ts"], by_day="ts")
+    table.add(frame(spark, schema, [(at(days=day, hours=hour), 1, 5) for day in (0, 1) for hour in (0, 23)]), 0)
+    before = set(table.read().inputFiles())
+    table.add(frame(spark, schema, [(at(days=1), 2, 3), (at(days=2), 7, 7)]), 1, maxima=["most"])
+    assert [row[1:] for row in sorted(table.read().collect())] == [(1, 5), (1, 5), (3, 5), (1, 5), (7, 7)]
+    assert before & set(table.read().inputFiles()) == set(table.read({int(at().timestamp())}).inputFiles()) != set()
+
+
+def test_a_writer_removes_only_its_own_superseded_folders(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_GRACE_VERSIONS", 1)
+    KeyedTable(spark, table.path, SCHEMA, ["k"]).replace(frame(spark, SCHEMA, [(0, 0)]), 0)
+    for version in range(1, 5):
+        table.replace(frame(spark, SCHEMA, [(0, version)]), version)
+    assert sorted(int(path.name[:12]) for path in tmp_path.glob("table/rows/*")) == [0, 3, 4]
+    (tmp_path / "table/latest.json").unlink()
+    assert table.read().collect() == [(0, 4)]
+
+
+@pytest.mark.parametrize("newest_file", [0, 2])
+def test_the_newest_rows_of_the_log_are_exact_whatever_the_gaps(spark, tmp_path, newest_file):
+    parts = [-(2**63), -5, 3], range(10**6, 10**6 + 700), range(2**62, 2**63, 2**53)
+    log = ServedLog(spark, str(tmp_path))
+    assert log.last_id() == 0 and log.newest(5).isEmpty()
+    for number, ids in enumerate(parts):
+        path = write_file(tmp_path / f"{number}.parquet", "id long", [(i,) for i in ids])
+        os.utime(path, (1000, 1000 + (number == newest_file)))
+    ids = sorted((i for part in parts for i in part), reverse=True)
+    assert [[row.id for row in log.newest(n).collect()] for n in (1000, 5000)] == [ids[:1000], ids]
+    assert log.last_id() == ids[0]
+
+
+def test_the_log_is_read_from_a_lower_bound_on_ids_and_must_have_ids(spark, tmp_path):
+    write_file(tmp_path / "a.parquet", "id long", [(i,) for i in range(50_000)])
+    assert "GreaterThanOrEqual(id,45999)" in plan_of(ServedLog(spark, str(tmp_path)).newest(1000))
+    write_file(tmp_path / "b.parquet", "label_id int", [(1,)])
+    with pytest.raises(ValueError, match="without an id"):
+        ServedLog(spark, str(tmp_path)).newest(1000)
+
+
 def test_only_earlier_outputs_are_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):

@@ -3,12 +3,17 @@
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
+from moodmill.functions.times import parse_rfc3339
+from moodmill.jobs import monitoring, serving
 from moodmill.jobs.corpus import preprocess
 from moodmill.models.registry import ModelRegistry
-from moodmill.plans import live_sql, messages_sql
+from moodmill.plans import live_sql, messages_sql, scoring_sql
 from moodmill.sources import files
 from moodmill.sources.tables import table_path
 from moodmill.streaming import counters, posts, predictions, requests, runner, traffic
@@ -36,6 +41,10 @@ class Feed:
             pq.write_table(self.rows.slice(n * size, size), self.source / f"{n}.parquet")
             os.utime(self.source / f"{n}.parquet", (1000 + n, 1000 + n))
 
+    def add(self, n, rows):
+        """Deliver rows of the test's own as the ``n``-th file."""
+        os.utime(write_file(self.source / f"{n}.parquet", self.source.stem, rows), (1000 + n, 1000 + n))
+
     def forget_last_commit(self):
         """Leave the stream as if it had died after writing a batch's output, so that it replays the batch."""
         commits = self.folder / "progress/commits"
@@ -96,24 +105,45 @@ def test_a_failure_between_two_tables(spark, odd_dir, feed, monkeypatch, job, ta
     assert_same(job(spark, *stream.paths, schedule=FILE_BY_FILE), run_sql(odd_dir, expected))
 
 
-def test_traffic_windows_set_late_calls_aside(spark, odd_dir, feed):
-    stream = feed("request_log", order="received_at")
+@pytest.mark.parametrize("order", ["received_at", [("instance", "descending"), ("received_at", "ascending")]])
+def test_each_call_is_in_the_windows_or_set_aside_whatever_the_order_of_files(spark, odd_dir, feed, order):
+    stream = feed("request_log", order)
+    stream.rows = pa.concat_tables([stream.rows, stream.rows.slice(0, len(stream.rows) // 3)])
     windows = stream.run(lambda: traffic.monitor_traffic(spark, *stream.paths, schedule=FILE_BY_FILE))
     assert_same(windows, run_sql(odd_dir, live_sql.STREAM_TRAFFIC_WINDOWS))
     late = """SELECT DISTINCT call_id FROM request_log
               WHERE handler = '/predict' AND received_at > ts + INTERVAL 10 MINUTES"""
     assert_same(spark.read.parquet(f"{stream.paths[1]}/late").select("call_id"), run_sql(odd_dir, late))
+    assert not (stream.folder / "progress/state").exists()
 
 
-def test_a_limit_on_delay_drops_only_what_comes_later_and_says_so(spark, feed, caplog):
+def test_no_call_is_too_late_to_count_or_to_be_known_as_a_copy(spark, feed):
     stream = feed("request_log")
-    arrivals = [(1, at(hours=9)), (2, at(hours=8.5)), (2, at(hours=8.5)), (3, at(hours=1))]
+    arrivals = [(1, at(hours=1)), (2, at(days=400, hours=9)), (1, at(hours=1)), (3, at(hours=1))]
     for n, (call_id, ts) in enumerate(arrivals):
-        path = write_file(stream.source / f"{n}.parquet", "request_log", [(call_id, ts, ts, "a", "/predict", 200, 0.1)])
-        os.utime(path, (1000 + n, 1000 + n))
-    hours = traffic.maintain_hourly_traffic(spark, *stream.paths, max_delay_s=3600, schedule=FILE_BY_FILE)
-    assert sorted((hour.hour, n) for hour, n in rows_of(hours.select("hour_start", "n_requests"))) == [(8, 1), (9, 1)]
-    assert "dropped 1 rows" in caplog.text
+        stream.add(n, [(call_id, ts, ts, "a", "/predict", 200, 0.1)])
+    hours = traffic.maintain_hourly_traffic(spark, *stream.paths, schedule=FILE_BY_FILE)
+    assert sorted((hour.hour, n) for hour, n in rows_of(hours.select("hour_start", "n_requests"))) == [(1, 2), (9, 1)]
+
+
+def test_the_last_of_many_batches_reads_only_the_times_it_touches(spark, feed, monkeypatch):
+    def samples(n):
+        """Each replica lives for three batches of six hours, and restarts in the second."""
+        series = f"replica-{n // 3}", "http_requests_total", "/predict", "2xx", "", ""
+        return [(at(hours=6 * n, minutes=minute), *series, float(minute + (50, 0, 70)[n % 3])) for minute in (1, 9)]
+
+    stream, scanned, scan = feed("metric_samples"), [], DataFrameReader.parquet
+    for n in range(40):
+        stream.add(n, samples(n))
+    counters.keep_counter_totals(spark, *stream.paths, FILE_BY_FILE)
+    assert len(list(stream.folder.glob("output/totals/rows/*"))) < 25
+
+    stream.add(40, samples(40))
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths: scanned.extend(paths) or scan(self, *paths))
+    totals = counters.keep_counter_totals(spark, *stream.paths, FILE_BY_FILE)
+    assert_same(totals, run_sql(stream.folder, live_sql.STREAM_COUNTER_TOTALS))
+    periods = {int(path.rpartition("=")[2]) for path in scanned if "/period=" in path}
+    assert periods == {at(days=9).timestamp(), at(days=10).timestamp()}
 
 
 def test_drift_windows_are_corrected_by_late_rows(spark, odd_dir, feed, tmp_path):
@@ -138,11 +168,66 @@ def test_requests_keep_their_model_across_a_promotion(spark, odd_dir, feed, tmp_
         stream.registry.promote("linear", 4)
         return log
 
-    assert_same(stream.run(answer_and_promote), run_sql(odd_dir, live_sql.STREAM_SCORE_REQUESTS))
+    log = stream.run(answer_and_promote).withColumn("ts", parse_rfc3339(F.col("ts")))
+    assert_same(log.drop("id", "latency_ms"), run_sql(odd_dir, live_sql.STREAM_SCORE_REQUESTS))
+    assert sorted(row.id for row in log.where("latency_ms >= 0").collect()) == list(range(1, log.count() + 1))
     assert "text" not in spark.read.parquet(stream.paths[1]).columns
     assert rows_of(spark.read.parquet(rejects).select("status", "reason")) == [(422, "blank")] * 4 + [(422, "missing")]
 
 
+def test_live_answers_feed_the_drift_check_the_archive_and_the_counts(spark, odd_dir, feed, tmp_path):
+    stream = feed("predict_requests", "request_id")
+    source, log_path, progress = stream.paths
+    processed, verdict, rejects = (str(tmp_path / name) for name in ("processed", "verdict.json", "rejects"))
+    preprocess(spark, table_path(odd_dir, "raw_posts"), processed)
+    earlier = spark.read.parquet(table_path(odd_dir, "prediction_log"))
+    earlier.write.parquet(log_path)
+
+    def serve():
+        paths = source, processed, log_path, verdict, rejects, progress
+        return requests.serve_and_check_drift(stream.registry, *paths, schedule=FILE_BY_FILE)
+
+    stream.deliver(range(2))
+    serve()
+    # The second batch is left as if the stream had died with only some of its rows in the log.
+    newest = max(tmp_path.glob("output/part-*"), key=os.path.getmtime)
+    pq.write_table(pq.read_table(newest).sort_by("id")[1::2], newest)
+    newest.with_name(f".{newest.name}.crc").unlink()
+    stream.forget_last_commit()
+    stream.deliver(range(2, N_FILES))
+    report, log = serve(), spark.read.parquet(log_path, mergeSchema=True)
+
+    live = log.where("request_id IS NOT NULL")
+    expected = run_sql(odd_dir, scoring_sql.SERVED_LOG_ENTRIES)
+    assert_same(live.where("latency_ms >= 0").select(expected.column_names), expected)
+    assert_same(log.where("request_id IS NULL").select(earlier.columns), earlier)
+    summary = run_sql(odd_dir, live_sql.SERVE_LIVE_AND_CHECK_DRIFT)
+    assert report.score == pytest.approx(summary["score"][0].as_py())
+    assert monitoring.drift_was_detected(spark, verdict) == summary["drift_detected"][0].as_py()
+    archive = monitoring.archive_log(spark, log_path, str(tmp_path / "archive"))
+    assert archive.join(live, "id").where("log_day <> 'quarantine'").count() == len(expected)
+    counts = predictions.count_labels(spark, log_path, f"{tmp_path}/counts", f"{tmp_path}/counted", UNTIL_DRAINED)
+    assert_same(counts, summary.select(counts.columns))
+
+
+def test_a_replay_goes_around_the_ids_that_another_job_has_taken(spark, feed, tmp_path):
+    stream = feed("predict_requests")
+    source, log_path, progress = stream.paths
+
+    def answer():
+        paths = source, log_path, f"{tmp_path}/rejects", progress
+        return requests.answer_requests(stream.registry, *paths, schedule=FILE_BY_FILE)
+
+    stream.add(0, [(1, at(), "wow"), (2, at(), "eek")])
+    answer()
+    stream.forget_last_commit()
+    other = write_file(tmp_path / "other.parquet", "predict_requests", [(9, at(), "so glum")])
+    serving.serve(stream.registry, other, log_path, f"{tmp_path}/responses")
+    stream.add(1, [(3, at(), "sunny")])
+    log = answer().where("latency_ms >= 0")
+    assert rows_of(log.select("id", "request_id")) == [(1, 1), (2, 2), (3, 9), (4, 3)]
+
+
 def test_a_stop_leaves_messages_for_the_next_start(spark, odd_dir, feed):
     stream = feed("post_messages")
     stream.deliver(range(N_FILES))
