@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.operators.messages import encode_posts, with_verdicts
+from moodmill.sources.scratch import stored
 from moodmill.sources.tables import read_raw_posts, replace_table, spread
 from moodmill.sources.topics import open_topic
 
@@ -27,6 +28,8 @@ def publish_posts(spark: SparkSession, raw_path: str, topic: str, unlabelled_pat
 
 def quarantine_records(spark: SparkSession, topic: str, quarantine_path: str) -> DataFrame:
     """Decode every record of a topic, and keep those that ingest would drop, with their bytes and verdict."""
-    decoded = with_verdicts(spread(open_topic(topic).read(spark)))
-    replace_table(decoded.where(F.col("verdict") != "ok").drop("text", "label"), quarantine_path)
+    is_dropped = F.col("verdict") != "ok"
+    records = with_verdicts(spread(open_topic(topic).read(spark)))
+    decoded = stored(records.withColumn("msg_value", F.when(is_dropped, F.col("msg_value"))))
+    replace_table(decoded.where(is_dropped).drop("text", "label"), quarantine_path)
     return decoded

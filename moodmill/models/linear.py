@@ -16,7 +16,7 @@ from moodmill.functions.labels import N_CLASSES, argmax
 from moodmill.functions.text import tokens
 from moodmill.models.softmax import SoftmaxFit, SoftmaxTrainer
 from moodmill.operators.bounded import MAX_BROADCAST_ROWS, broadcast_if_small, collect_table
-from moodmill.operators.terms import NO_TERM, carried_columns, term_rows
+from moodmill.operators.terms import NO_TERM, carried_columns, join_terms, term_rows
 from moodmill.operators.tfidf import feature_vectors
 from moodmill.operators.vectors import to_list_array
 from moodmill.sources import files
@@ -108,7 +108,7 @@ def score_side_by_side(models: Sequence[LinearModel], texts: DataFrame) -> DataF
         raise ValueError("texts need a key column beside them")
     rows, scores = term_rows(texts), []
     for i, model in enumerate(models):
-        rows = rows.join(model.join_side.toDF("term", f"idf_{i}", f"weights_{i}"), "term", "left")
+        rows = join_terms(rows, model.terms.toDF("term", f"idf_{i}", f"weights_{i}"), model.n_terms)
         scores.append(_logits(model.intercepts, f"idf_{i}", f"weights_{i}").alias(f"logits_{i}"))
         scores.append(F.count(f"idf_{i}").cast("int").alias(f"n_known_{i}"))
     return rows.groupBy(*carried_columns(texts)).agg(*scores) if models else texts.drop("text")

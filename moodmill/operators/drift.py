@@ -102,7 +102,8 @@ def daily_verdicts(log: DataFrame, baseline: Baseline, window: int = DRIFT_WINDO
 
     candidates = checkpointed(newest_per_day(timed_rows(in_long_tasks(log)).select("log_day", "id", "label_id")))
     days = checkpointed(_day_summaries(candidates, window))
-    copies = candidates.join(days.select("log_day", F.explode("counts_on").alias("later_day")), "log_day")
+    reach = days.select("log_day", F.explode("counts_on").alias("number"))
+    copies = candidates.join(reach.join(days.selectExpr("number", "log_day AS later_day"), "number"), "log_day")
     windows = newest_per_day(copies.select(F.col("later_day").alias("log_day"), "id", "label_id"))
 
     calendar = days.select(F.explode("run_days").alias("run_day"), "log_day")
@@ -119,7 +120,7 @@ def daily_verdicts(log: DataFrame, baseline: Baseline, window: int = DRIFT_WINDO
 
 
 def _day_summaries(candidates: DataFrame, window: int) -> DataFrame:
-    """Per logged day, the logged days that its rows may count on, and the midnights it is the last before.
+    """Per logged day: its number, those of the days its rows may count on, and the midnights it is the last before.
 
     The windows here order one row per day.
     """
@@ -127,18 +128,20 @@ def _day_summaries(candidates: DataFrame, window: int) -> DataFrame:
         F.count("*").alias("n"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
     )
     day, calendar = F.col("log_day"), Window.orderBy("log_day")
-    # The trailing days that fill a window have no id below this one, so no lower id can be in the window.
+    # The trailing days that fill a window have no id below this one, so no lower id is in the window ever again.
     lowest_id = F.min("min_id").over(Window.orderBy("n_so_far").rangeBetween(1 - window, 0))
-    ahead = F.collect_list(F.struct(day, "lowest_id")).over(calendar.rowsBetween(0, Window.unboundedFollowing))
     first_run = F.when(F.lag(day).over(calendar).isNull(), day).otherwise(F.date_add(day, 1))
     last_run = F.coalesce(F.lead(day).over(calendar), F.date_add(day, 1))
-    return (
-        days.withColumn("n_so_far", F.sum("n").over(calendar))
-        .withColumn("lowest_id", lowest_id)
-        .withColumns({"ahead": ahead, "run_days": F.sequence(first_run, last_run)})
-        .withColumn("counts_on", F.filter("ahead", lambda later: later["lowest_id"] <= F.col("max_id"))["log_day"])
-        .select("log_day", "counts_on", "run_days")
+    days = (
+        days.withColumns({"n_so_far": F.sum("n").over(calendar), "number": F.row_number().over(calendar)})
+        .withColumn("floor", F.when(F.col("n_so_far") >= window, lowest_id))
+        .withColumns({"floor": F.max("floor").over(calendar), "run_days": F.sequence(first_run, last_run)})
     )
+    # Floors only rise, so in order of id, the last floor at or below a day's highest id is that of its last day.
+    marks = days.select("*", F.posexplode(F.array("floor", "max_id")).alias("is_top", "id"))
+    last = F.max(F.when(F.col("is_top") == 0, F.col("number"))).over(Window.orderBy("id"))
+    tops = marks.withColumn("last", last).where("is_top = 1")
+    return tops.select(day, "number", F.sequence("number", F.greatest("number", "last")).alias("counts_on"), "run_days")
 
 
 def _text_properties() -> dict[str, Column]:

@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.columns import add_all, floor_to, is_finite_vector, rounded_units
+from moodmill.functions.columns import add_all, is_finite_vector, rounded_units
 from moodmill.functions.labels import CLASS_IDS, N_CLASSES, argmax, class_name, cross_entropy, is_class_id, softmax
 from moodmill.functions.metrics import accuracy, macro_f1
 from moodmill.operators.bounded import broadcast_summary
-from moodmill.operators.ordering import SLICE, top_per_group
+from moodmill.operators.ordering import SLICE, quantile_cuts, top_per_group, with_slices
+from moodmill.sources.scratch import checkpointed
 
 EPOCH = ("run_id", "epoch")
 
@@ -133,12 +134,11 @@ def roc_auc(scored: DataFrame, keys: Sequence[str], probability: Column, is_posi
     """Per group, the share of positive-negative pairs that a probability orders rightly; ties count half.
 
     Probabilities are compared to twelve places. No pair is formed: each positive counts the negatives
-    below it, first inside one of 100,001 slices of the scale and then in the slices before.
+    below it, first inside its slice of the distinct scores and then in the slices before.
     """
     score = rounded_units(probability, 12).cast("long").alias("score")
-    counts = scored.groupBy(*keys, score).agg(
-        F.count_if(is_positive).alias("n_positive"), F.count_if(~is_positive).alias("n_negative")
-    )
+    sides = F.count_if(is_positive).alias("n_positive"), F.count_if(~is_positive).alias("n_negative")
+    counts = checkpointed(scored.groupBy(*keys, score).agg(*sides))
     positives, negatives = F.col("n_positive").cast("double"), F.col("n_negative")
 
     def add_wins(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
@@ -147,7 +147,7 @@ def roc_auc(scored: DataFrame, keys: Sequence[str], probability: Column, is_posi
         sums = [F.sum(name).alias(name) for name in ("n_positive", "n_negative", "wins")]
         return rows.withColumn("wins", wins).groupBy(*group).agg(*sums)
 
-    ties = counts.withColumns({SLICE: floor_to(F.col("score"), 10**7), "wins": positives * negatives / 2})
+    ties = with_slices(counts, "score", quantile_cuts(counts, "score")).withColumn("wins", positives * negatives / 2)
     totals = add_wins(add_wins(ties, [*keys, SLICE], "score"), keys, SLICE)
     return totals.withColumn("auc", F.try_divide("wins", positives * negatives)).drop("wins")
 

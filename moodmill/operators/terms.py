@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.columns import once
 from moodmill.functions.text import tokens
+from moodmill.operators.bounded import MAX_BROADCAST_ROWS
 
 # No real term is empty, so the empty string can stand for a text as a whole.
 NO_TERM = ""
@@ -23,6 +24,16 @@ def carried_columns(texts: DataFrame) -> list[str]:
     return [name for name in texts.columns if name != "text"]
 
 
+def join_terms(rows: DataFrame, table: DataFrame, n_terms: int) -> DataFrame:
+    """Add to term rows what a table of ``n_terms`` terms says about them; nulls for the terms it lacks."""
+    if n_terms <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), "term", "left")
+    # Every text has a NO_TERM row. Under keys that no term has, those rows do not all meet in one task.
+    scattered = F.concat(F.lit(" "), F.xxhash64(*rows.columns).cast("string"))
+    keyed = rows.withColumn("_term", F.when(F.col("term") == NO_TERM, scattered).otherwise(F.col("term")))
+    return keyed.join(table.withColumnRenamed("term", "_term"), "_term", "left").drop("_term")
+
+
 def term_occurrences(texts: DataFrame) -> DataFrame:
     """One row per occurrence of a ``term``."""
     carried = carried_columns(texts)

@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.columns import rounded_units
-from moodmill.operators.bounded import broadcast_if_small
 from moodmill.operators.ordering import size_histogram
-from moodmill.operators.terms import NO_TERM, carried_columns, term_rows
+from moodmill.operators.terms import NO_TERM, carried_columns, join_terms, term_rows
 from moodmill.session import shuffle_width
 from moodmill.sources.scratch import stored
 
 MAX_TERMS = 50_000
 
 # A top-k merges k rows from every partition in one task. Beyond this many, rare terms are removed first.
-_MAX_MERGED_ROWS = 50_000_000
+_MAX_MERGED_ROWS = 1_000_000
 
 
 def _without_rare_terms(counts: DataFrame, max_terms: int) -> DataFrame:
@@ -63,8 +62,7 @@ def _known_terms(texts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame
     Texts are shuffled by key before they are exploded, so their many term rows never are.
     """
     return (
-        term_rows(texts.repartition(key))
-        .join(broadcast_if_small(vocabulary), "term", "left")
+        join_terms(term_rows(texts.repartition(key)), vocabulary, vocabulary.count())
         .where(F.col("idf").isNotNull() | (F.col("term") == NO_TERM))
         .withColumn("product", F.col("term_count") * F.col("idf"))
     )
@@ -81,9 +79,15 @@ def _unit_weights(texts: DataFrame, vocabulary: DataFrame, key: str) -> DataFram
 
 def term_weights(texts: DataFrame, vocabulary: DataFrame, key: str = "post_id") -> DataFrame:
     """Unit-length features as rows of ``term`` and ``weight``; one ``NO_TERM`` row if no term is known."""
-    weights = _unit_weights(texts, vocabulary, key)
-    kept = weights.where((F.col("term") != NO_TERM) | F.col("norm").isNull())
-    return kept.select(*carried_columns(texts), "term", "weight")
+    product, carried = F.col("product"), carried_columns(texts)
+    per_text = (
+        _known_terms(texts, vocabulary, key)
+        .groupBy(*carried)
+        .agg(F.collect_list(F.struct("term", product)).alias("terms"), F.sqrt(F.sum(product * product)).alias("norm"))
+    )
+    rows = per_text.select(*carried, "norm", F.inline_outer("terms"))
+    kept = rows.where((F.col("term") != NO_TERM) | F.col("norm").isNull())
+    return kept.select(*carried, "term", F.coalesce(product / F.col("norm"), F.lit(0.0)).alias("weight"))
 
 
 def feature_vectors(texts: DataFrame, vocabulary: DataFrame, key: str = "post_id") -> DataFrame:
