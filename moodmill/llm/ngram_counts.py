@@ -1,9 +1,9 @@
 """Corpus-wide counts of every n-gram at every position of every document.
 
 A row per n-gram would shuffle many times the size of the corpus, and frequent words would swamp single tasks.
-Instead documents are stored in blocks. Each block sends its distinct n-grams, as 64-bit hashes with their counts,
-to the tasks that own their hash ranges, and gets back only the totals, in the order in which it asked. An n-gram
-thus travels once per block however frequent it is, and neither the counts nor a vocabulary meet in one place.
+Instead documents are stored in blocks. Each block sends out its distinct n-grams, as 64-bit hashes with their
+counts, and gets back their totals. An n-gram thus travels once per block however frequent it is, and neither the
+counts nor a vocabulary ever meet in one place.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.llm.key_totals import Tally, exchange_totals, totals_in
 from moodmill.llm.packing import pack_fixed, pack_varints, unpack_fixed, unpack_varints
 from moodmill.llm.words import Words, chain, in_pieces
 from moodmill.session import default_settings, task_slots
@@ -26,8 +27,6 @@ from moodmill.sources.scratch import stored
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _BLOCKS = "documents array<struct<doc_id: long, held_out: boolean, n_tokens: long>>, vocabulary binary, codes binary"
-_REQUESTS = "block long, range long, keys binary, counts binary"
-_TOTALS = "block long, range long, totals binary, n_seen long"
 _START, _END = np.uint64(1), np.uint64(2)
 _BYTES_PER_KEY = 3
 
@@ -61,7 +60,7 @@ class Block:
     def counts(self, totals: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
         """For each token, which n-gram ends there and how often all training documents hold it."""
         places = self.ngrams(order)[1]
-        return places, unpack_varints(totals.filter(pc.field("order") == order).sort_by("range")["totals"])[places]
+        return places, totals_in(totals.filter(pc.equal(totals["order"], order)))[places]
 
 
 def _pack_block(piece: pa.RecordBatch) -> pa.RecordBatch:
@@ -81,33 +80,6 @@ def _pack_block(piece: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _requests(row: pa.RecordBatch, order: int, n_ranges: int) -> pa.RecordBatch:
-    block = Block(row)
-    keys, places = block.ngrams(order)
-    ranges = ((keys >> 32) * np.uint64(n_ranges) >> 32).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(ranges, prepend=-1))
-    bounds = np.append(firsts, len(keys))
-    return pa.record_batch(
-        {
-            "block": pa.repeat(row["block"][0], len(firsts)),
-            "range": ranges[firsts],
-            "keys": pack_fixed(keys, bounds),
-            "counts": pack_varints(np.bincount(places[block.trains], minlength=len(keys)), bounds),
-        }
-    )
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """Add up one hash range. The first row also tells how many of its n-grams the training documents hold."""
-    _, places = np.unique(unpack_fixed(requests["keys"], np.uint64), return_inverse=True)
-    totals = np.bincount(places, unpack_varints(requests["counts"])).astype(np.int64)
-    bounds = np.append(0, np.cumsum(pc.binary_length(requests["keys"]).to_numpy() // 8))
-    n_seen = np.zeros(requests.num_rows, np.int64)
-    n_seen[0] = np.count_nonzero(totals)
-    answers = pack_varints(totals[places], bounds)
-    return pa.table({"block": requests["block"], "range": requests["range"], "totals": answers, "n_seen": n_seen})
-
-
 class NgramCounts:
     """Counts the 1- to ``order``-grams of the rows of ``doc_id, held_out, text`` that are not held out.
 
@@ -131,18 +103,19 @@ class NgramCounts:
             )
             .first()
         )
-        n_ranges = max(task_slots(spark), n_all_tokens * _BYTES_PER_KEY // block_bytes)
+        n_tasks = max(task_slots(spark), n_all_tokens * _BYTES_PER_KEY // block_bytes)
         with default_settings(spark, RELEASE_SHUFFLES):
-            totals = [stored(self._exchange(n, n_ranges)) for n in range(1, order + 1)]
-        self.n_distinct = totals[0].agg(F.sum("n_seen")).first()[0] or 0
-        self._totals = reduce(DataFrame.union, totals).drop("n_seen")
+            totals = [stored(self._exchange(n, n_tasks)) for n in range(1, order + 1)]
+        self.n_distinct = totals[0].agg(F.sum("n_positive")).first()[0] or 0
+        self._totals = reduce(DataFrame.union, totals).drop("n_positive")
 
-    def _exchange(self, order: int, n_ranges: int) -> DataFrame:
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_requests(batch.slice(i, 1), order, n_ranges) for batch in batches for i in range(batch.num_rows))
+    def _exchange(self, order: int, n_tasks: int) -> DataFrame:
+        def tally(row: pa.RecordBatch) -> Tally:
+            block = Block(row)
+            keys, places = block.ngrams(order)
+            return row["block"][0].as_py(), keys, np.bincount(places[block.trains], minlength=len(keys))
 
-        answers = self._blocks.mapInArrow(ask, _REQUESTS).groupBy("range").applyInArrow(_answer, _TOTALS)
-        return answers.withColumn("order", F.lit(order))
+        return exchange_totals(self._blocks, tally, n_tasks).withColumn("order", F.lit(order))
 
     def map_blocks(self, function: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply a function to each block and the totals that :meth:`Block.counts` takes."""
@@ -150,4 +123,4 @@ class NgramCounts:
         def apply(row: pa.Table, totals: pa.Table) -> pa.Table:
             return function(Block(row), totals)
 
-        return self._blocks.groupBy("block").cogroup(self._totals.groupBy("block")).applyInArrow(apply, schema)
+        return self._blocks.groupBy("block").cogroup(self._totals.groupBy("sender")).applyInArrow(apply, schema)

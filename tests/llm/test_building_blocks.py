@@ -8,11 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from moodmill.llm import components
+from moodmill.llm import components, key_totals
 from moodmill.llm.packing import pack_varints, unpack_varints
 from moodmill.llm.task_files import create_file, new_output_folder
 from moodmill.llm.tiles import tile_pairs
-from moodmill.llm.words import Words, in_pieces
+from moodmill.llm.words import Words, in_pieces, scramble
 from tests.llm.support import ODD_TEXTS, smallest_reachable
 from tests.support import frame
 
@@ -48,6 +48,21 @@ def test_varints_come_back_whole_or_in_parts(lists):
     assert [unpack_varints(packed[i : i + 1]).tolist() for i in range(len(lists))] == lists
 
 
+@pytest.mark.parametrize("fan_out", [3, 8192])
+def test_each_sender_learns_the_totals_of_its_keys_directly_or_through_relays(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(key_totals, "_MAX_FAN_OUT", fan_out)
+    rng, tallies, expected = np.random.default_rng(0), [], Counter()
+    for sender in range(30):
+        keys, counts = np.unique(scramble(rng.zipf(1.3, 1 + 20 * sender)), return_counts=True)
+        tallies.append((sender, keys, counts - 1))
+        expected.update(dict(zip(keys, counts - 1)))
+    answers = key_totals.exchange_totals(spark.range(30), lambda row: tallies[row["id"][0].as_py()], 20).toArrow()
+    for sender, keys, _ in tallies:
+        own = answers.filter(answers["sender"].to_numpy() == sender)
+        assert len(own) <= fan_out and key_totals.totals_in(own).tolist() == [expected[key] for key in keys]
+    assert answers["n_positive"].to_numpy().sum() == len(+expected)
+
+
 def test_components_of_chains_zips_stars_and_random_links(spark, monkeypatch):
     rng = random.Random(5)
     shuffled = rng.sample(range(3000, 3400), 400)
