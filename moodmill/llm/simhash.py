@@ -18,7 +18,6 @@ from moodmill.sources.scratch import stored
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
-_TILES_PER_LANE = 2
 _BLOCK_SIDE = 256
 
 
@@ -59,11 +58,12 @@ def _in_lanes(distinct: DataFrame, radius: int, lane_rows: int) -> DataFrame:
     return distinct.select("*", F.posexplode(F.array(*lanes)).alias("band", "lane"))
 
 
-def link_fingerprints(distinct: DataFrame, radius: int = 3, tile_rows: int = 4096) -> DataFrame:
+def link_fingerprints(distinct: DataFrame, radius: int, lane_rows: int = 8192, tile_rows: int = 16_384) -> DataFrame:
     """Edges with the same components as all pairs of ``id, fingerprint`` rows at most ``radius`` bits apart.
 
-    A tile holds fingerprints with the same number of set bits. Tiles whose numbers differ by more than the radius
-    cannot hold a link and are never paired; the others are compared in full by exclusive-or and bit count.
+    A tile holds up to about ``tile_rows`` fingerprints of one lane with the same number of set bits. Tiles whose
+    numbers differ by more than the radius cannot hold a link and are skipped; all other tiles of a lane are compared
+    in full, by exclusive-or and bit count. Lanes keep the work from growing with the square of the corpus.
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must be between 0 and 63 bits")
@@ -81,7 +81,7 @@ def link_fingerprints(distinct: DataFrame, radius: int = 3, tile_rows: int = 409
             if (edges := forest.edges()).num_rows:
                 yield edges
 
-    placed = _in_lanes(distinct, radius, _TILES_PER_LANE * tile_rows).withColumn("level", F.bit_count("fingerprint"))
+    placed = _in_lanes(distinct, radius, lane_rows).withColumn("level", F.bit_count("fingerprint"))
     return tile_pairs(placed, ["band", "lane"], radius, tile_rows).mapInArrow(compare, EDGES)
 
 

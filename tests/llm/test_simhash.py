@@ -45,7 +45,7 @@ def test_tiles_lose_no_link_and_invent_none(spark, radius, tile_rows):
     nearby = {rng.choice(centres) ^ sum(1 << i for i in rng.sample(range(64), rng.randint(0, 5))) for _ in range(700)}
     prints = dict(enumerate(nearby))
     rows = frame(spark, "id long, fingerprint long", [(i, value - (value >> 63 << 64)) for i, value in prints.items()])
-    found = connected_components(simhash.link_fingerprints(rows, radius, tile_rows))
+    found = connected_components(simhash.link_fingerprints(rows, radius, 2 * tile_rows, tile_rows))
     assert dict(found.collect()) == {i: root for i, root in plain_components(prints, radius).items() if i != root}
 
 
