@@ -3,6 +3,7 @@ from itertools import accumulate
 import pytest
 
 import corpus_pipeline
+from moodmill.llm import __main__ as command_line
 from moodmill.llm import components, ngram_counts, queries
 from moodmill.llm.tables import SCHEMAS
 from moodmill.llm.token_shards import TokenShards
@@ -65,3 +66,9 @@ def test_losing_all_executors_after_every_pass_changes_nothing(spark, tiny_dir,
     undisturbed = query(spark, tiny_dir).toArrow()
     monkeypatch.setattr(module, "stored", store_and_lose)
     assert_same(query(spark, tiny_dir), undisturbed)
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["benchmark_contamination", data_folder(tmp_path, [*CLEAN, *LEAKS]), str(tmp_path / "out")])
+    assert ids(spark.read.parquet(str(tmp_path / "out")).where("contaminated").collect()) == ids(LEAKS)
