@@ -6,10 +6,12 @@ import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,9 +125,13 @@ class EncoderModel:
             replace_table(spark.createDataFrame(table).coalesce(1), f"{path}/{folder}")
         files.write_json(spark, f"{path}/model.json", {"model_name": self.name, "intercepts": self.intercepts})
 
+    @cached_property
+    def _on_workers(self) -> Broadcast:
+        return broadcast_model(SparkSession.active(), (self.network, self.weights))
+
     def score(self, text: Column) -> Column:
         """A struct of ``logits`` and ``latency_ms``, the text's even share of its batch's model time."""
-        shared = broadcast_model(SparkSession.active(), (self.network, self.weights))
+        shared = self._on_workers
 
         @F.arrow_udf("logits array<double>, latency_ms double")
         def encode(texts: pa.Array) -> pa.Array:
