@@ -84,7 +84,8 @@ COMMANDS: tuple[Callable, ...] = (
 
 def _add_argument(parser: argparse.ArgumentParser, name: str, annotation: str, default: object) -> None:
     """A parameter without a default is positional. An optional one takes ``none`` for no value."""
-    convert = {"int": int, "float": float, "Sequence[float]": float}.get(annotation.removesuffix(" | None"), str)
+    element = annotation.removesuffix(" | None").removeprefix("Sequence[").removesuffix("]")
+    convert = {"int": int, "float": float}.get(element, str)
 
     def value(text: str) -> object:
         return None if text == "none" and annotation.endswith("None") else convert(text)

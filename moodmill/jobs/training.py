@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from moodmill.operators.corpus import with_known_class
 from moodmill.operators.evaluation import classification_report
 from moodmill.operators.splitting import with_held_out
 from moodmill.operators.subwords import MAX_TOKENS
+from moodmill.operators.terms import TERM_SIZES
 from moodmill.operators.tfidf import MAX_TERMS, fit_vocabulary
 from moodmill.sources.tables import replace_table, spread
 
@@ -91,6 +92,7 @@ def fit_linear(
     c: float = 1.0,
     max_terms: int = MAX_TERMS,
     max_iterations: int = MAX_ITERATIONS,
+    words_per_term: Sequence[int] = TERM_SIZES,
     score_all: bool = False,
 ) -> TrainingRun:
     """Like :func:`train_linear`, on posts from :func:`split_corpus`.
@@ -98,9 +100,10 @@ def fit_linear(
     The run keeps its predictions for the held-out posts, and with ``score_all`` for the others too.
     """
     training = posts.where(~F.col("held_out"))
-    with LinearTrainer(training, fit_vocabulary(training, max_terms)) as trainer:
+    with LinearTrainer(training, fit_vocabulary(training, max_terms, words_per_term)) as trainer:
         fit = trainer.fit(c, max_iterations=max_iterations)
-    params = {"c": c, "max_terms": max_terms, "max_iterations": max_iterations, "words_per_term": "1-2"}
+    sizes = ",".join(map(str, words_per_term))
+    params = {"c": c, "max_terms": max_terms, "max_iterations": max_iterations, "words_per_term": sizes}
     history = {"n_train": trainer.n_rows, "objective": fit.objectives}
     scored = posts if score_all else posts.where("held_out")
     return _publish(registry, trainer.model(fit), scored, model_path, run_id, params, **history)
@@ -113,10 +116,11 @@ def train_linear(
     c: float = 1.0,
     max_terms: int = MAX_TERMS,
     max_iterations: int = MAX_ITERATIONS,
+    words_per_term: Sequence[int] = TERM_SIZES,
 ) -> TrainingRun:
     """Train, evaluate, save and register the TF-IDF logistic regression classifier."""
     posts = split_corpus(registry.spark, processed_path)
-    return fit_linear(registry, posts, model_path, new_run_id("linear"), c, max_terms, max_iterations)
+    return fit_linear(registry, posts, model_path, new_run_id("linear"), c, max_terms, max_iterations, words_per_term)
 
 
 def epoch_history(epochs: list[EpochResult]) -> dict:

@@ -8,6 +8,7 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from moodmill.functions.labels import N_CLASSES, argmax
 from moodmill.functions.text import tokens
 from moodmill.models.softmax import SoftmaxFit, SoftmaxTrainer
 from moodmill.operators.bounded import MAX_BROADCAST_ROWS, broadcast_if_small, collect_table
-from moodmill.operators.terms import NO_TERM, carried_columns, join_terms, term_rows
+from moodmill.operators.terms import NO_TERM, TERM_SIZES, carried_columns, join_terms, term_rows
 from moodmill.operators.tfidf import feature_vectors
 from moodmill.operators.vectors import to_list_array
 from moodmill.sources import files
@@ -39,13 +40,14 @@ def _logits(intercepts: Sequence[float], idf: str, weights: str, window: str = "
 
 @dataclass(frozen=True)
 class LinearModel:
-    """``terms`` has ``n_terms`` rows of ``term``, ``idf`` and ``weights``."""
+    """``terms`` has ``n_terms`` rows of ``term``, ``idf`` and ``weights``, with ``term_sizes`` words each."""
 
     name: ClassVar[str] = "linear"
 
     terms: DataFrame
     n_terms: int
     intercepts: Sequence[float]
+    term_sizes: Sequence[int] = TERM_SIZES
 
     @classmethod
     def from_table(cls, terms: DataFrame, intercepts: Sequence[float]) -> LinearModel:
@@ -54,7 +56,8 @@ class LinearModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
         terms = spark.read.schema("term string, idf double, weights array<double>").parquet(f"{path}/terms")
-        return cls.from_table(terms, files.read_json(spark, f"{path}/model.json")["intercepts"])
+        about = files.read_json(spark, f"{path}/model.json")
+        return cls(terms, about["n_terms"], about["intercepts"], about["term_sizes"])
 
     @property
     def join_side(self) -> DataFrame:
@@ -63,7 +66,8 @@ class LinearModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store features and classifier together, in place of any linear model at ``path``."""
         replace_table(self.terms.coalesce(1), f"{path}/terms")
-        files.write_json(spark, f"{path}/model.json", {"model_name": self.name, "intercepts": list(self.intercepts)})
+        about = {"n_terms": self.n_terms, "intercepts": list(self.intercepts), "term_sizes": list(self.term_sizes)}
+        files.write_json(spark, f"{path}/model.json", {"model_name": self.name, **about})
 
     def classify(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``logits``, ``label_id`` and ``n_known``. The other columns must hold a key."""
@@ -74,7 +78,7 @@ class LinearModel:
         """For each text, its class and the known terms that add most to that class's score."""
         same_text, product = Window.partitionBy(key), F.col("term_count") * F.col("idf")
         contributions = (
-            term_rows(texts.select(key, "text"), whole_text=False)
+            term_rows(texts.select(key, "text"), whole_text=False, term_sizes=self.term_sizes)
             .join(self.join_side, "term")
             .withColumns(
                 {
@@ -106,7 +110,8 @@ def score_side_by_side(models: Sequence[LinearModel], texts: DataFrame) -> DataF
     """
     if not carried_columns(texts):
         raise ValueError("texts need a key column beside them")
-    rows, scores = term_rows(texts), []
+    sizes = {size for model in models for size in model.term_sizes}
+    rows, scores = term_rows(texts, term_sizes=sizes or TERM_SIZES), []
     for i, model in enumerate(models):
         rows = join_terms(rows, model.terms.toDF("term", f"idf_{i}", f"weights_{i}"), model.n_terms)
         scores.append(_logits(model.intercepts, f"idf_{i}", f"weights_{i}").alias(f"logits_{i}"))
@@ -125,7 +130,9 @@ class LinearTrainer(SoftmaxTrainer):
         self._terms = collect_table(vocabulary.select("term", "idf"), "terms", MAX_BROADCAST_ROWS).sort_by("term")
         ranked = self._term_table("term_rank", pa.array(np.arange(1, self._terms.num_rows + 1, dtype=np.int32)))
         rows = posts.select(key, "label", "text", "copies" if "copies" in posts.columns else F.lit(1).alias("copies"))
-        super().__init__(feature_vectors(rows, ranked, key), self._terms.num_rows)
+        n_spaces = pc.count_substring(self._terms["term"], " ").unique().to_pylist()
+        self._term_sizes = sorted(n + 1 for n in n_spaces) or TERM_SIZES
+        super().__init__(feature_vectors(rows, ranked, key, self._term_sizes), self._terms.num_rows)
 
     def model(self, fit: SoftmaxFit) -> LinearModel:
         """A fit as a model over all six classes."""
@@ -133,7 +140,7 @@ class LinearTrainer(SoftmaxTrainer):
         coefficients[:, -1] = _UNSEEN_CLASS_INTERCEPT
         coefficients[fit.classes] = fit.coefficients
         terms = self._term_table("weights", to_list_array(coefficients[:, :-1].T))
-        return LinearModel(terms, self._terms.num_rows, coefficients[:, -1].tolist())
+        return LinearModel(terms, self._terms.num_rows, coefficients[:, -1].tolist(), self._term_sizes)
 
     def coefficients(self, fit: SoftmaxFit) -> DataFrame:
         """One row per class that occurs and term, with its ``weight``; ``NO_TERM`` holds the intercept."""

@@ -1,4 +1,4 @@
-"""From texts to terms, which are tokens and pairs of neighbouring tokens joined by a space.
+"""From texts to terms, which are tokens and runs of neighbouring tokens joined by spaces.
 
 Inputs have a ``text`` column, and all their other columns are carried along. Nothing here shuffles, and
 array lambdas are avoided because Spark interprets them, at over twice the cost.
@@ -6,6 +6,8 @@ array lambdas are avoided because Spark interprets them, at over twice the cost.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from moodmill.operators.bounded import MAX_BROADCAST_ROWS
 # No real term is empty, so the empty string can stand for a text as a whole.
 NO_TERM = ""
 
+# How many words a term has, unless a model is trained otherwise.
+TERM_SIZES = (1, 2)
+
 _STRIDES = (2**4, 2**9, 2**14)
 
 
@@ -61,8 +66,8 @@ def _run_length(ordered: Column, place: Column) -> Column:
     return F.when(ends_within(1), 1).otherwise(F.size(ahead) - F.size(F.array_remove(ahead, element)))
 
 
-def term_rows(texts: DataFrame, whole_text: bool = True) -> DataFrame:
-    """One row per text and distinct ``term``, with its ``term_count``.
+def term_rows(texts: DataFrame, whole_text: bool = True, term_sizes: Collection[int] = TERM_SIZES) -> DataFrame:
+    """One row per text and distinct ``term`` of any of the ``term_sizes``, with its ``term_count``.
 
     With ``whole_text``, each text also has a ``NO_TERM`` row, which counts texts in the same aggregation as
     terms and keeps those without known terms.
@@ -72,17 +77,23 @@ def term_rows(texts: DataFrame, whole_text: bool = True) -> DataFrame:
     """
     carried = carried_columns(texts)
     words, terms, place = F.col("words"), F.col("terms"), F.col("place")
-    # Zipping fills the shorter side with nulls, which leaves the pairs and then the tokens on their own.
-    seconds = F.slice(words, 2, F.size(words))
-    firsts = F.concat(F.slice(words, 1, F.size(seconds)), words, F.lit([NO_TERM] if whole_text else []))
+    sizes = sorted(set(term_sizes), reverse=True)
+    if not sizes or sizes[-1] < 1:
+        raise ValueError("a term has at least one word")
+
+    def nth_words(n: int) -> Column:
+        """Word ``n`` of every term that has one. Longer terms come first, so zipping fills the rest with nulls."""
+        of_sizes = [F.slice(words, n + 1, F.greatest(F.size(words) - size + 1, F.lit(0))) for size in sizes if size > n]
+        return F.concat(*of_sizes, *([F.lit([NO_TERM])] if whole_text and n == 0 else [])).alias(f"word_{n}")
+
     return (
         texts.select(*carried, once(tokens(F.coalesce("text", F.lit("")))).alias("words"))
-        .withColumn("terms", F.sort_array(F.arrays_zip(firsts.alias("first"), seconds.alias("second"))))
+        .withColumn("terms", F.sort_array(F.arrays_zip(*map(nth_words, range(sizes[0])))))
         .select(*carried, "terms", F.posexplode_outer(terms).alias("place", "term"))
         .where(~F.get(terms, place - 1).eqNullSafe(F.col("term")))
         .select(
             *carried,
-            F.concat_ws(" ", "term.first", "term.second").alias("term"),
+            F.concat_ws(" ", *(f"term.word_{n}" for n in range(sizes[0]))).alias("term"),
             _run_length(terms, place).cast("long").alias("term_count"),
         )
     )

@@ -6,12 +6,14 @@ A vocabulary is counted before it is used, so pass one that has been stored or c
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.columns import rounded_units
 from moodmill.operators.ordering import size_histogram
-from moodmill.operators.terms import NO_TERM, carried_columns, join_terms, term_rows
+from moodmill.operators.terms import NO_TERM, TERM_SIZES, carried_columns, join_terms, term_rows
 from moodmill.session import shuffle_width
 from moodmill.sources.scratch import stored
 
@@ -30,10 +32,10 @@ def _without_rare_terms(counts: DataFrame, max_terms: int) -> DataFrame:
     return counts.where((total >= least) | ~is_term)
 
 
-def fit_vocabulary(texts: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
+def fit_vocabulary(texts: DataFrame, max_terms: int = MAX_TERMS, term_sizes: Collection[int] = TERM_SIZES) -> DataFrame:
     """The most frequent terms, ties in code point order, with rank, counts and smoothed ``idf``."""
     counts = (
-        term_rows(texts.select("text"))
+        term_rows(texts.select("text"), term_sizes=term_sizes)
         .groupBy("term")
         .agg(F.sum("term_count").alias("total_count"), F.count("*").alias("doc_count"))
     )
@@ -56,13 +58,13 @@ def fit_vocabulary(texts: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     )
 
 
-def _known_terms(texts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
+def _known_terms(texts: DataFrame, vocabulary: DataFrame, key: str, sizes: Collection[int] = TERM_SIZES) -> DataFrame:
     """Each text's vocabulary terms with ``product``, count times idf; it is null on the ``NO_TERM`` row.
 
     Texts are shuffled by key before they are exploded, so their many term rows never are.
     """
     return (
-        join_terms(term_rows(texts.repartition(key)), vocabulary, vocabulary.count())
+        join_terms(term_rows(texts.repartition(key), term_sizes=sizes), vocabulary, vocabulary.count())
         .where(F.col("idf").isNotNull() | (F.col("term") == NO_TERM))
         .withColumn("product", F.col("term_count") * F.col("idf"))
     )
@@ -90,13 +92,15 @@ def term_weights(texts: DataFrame, vocabulary: DataFrame, key: str = "post_id")
     return kept.select(*carried, "term", F.coalesce(product / F.col("norm"), F.lit(0.0)).alias("weight"))
 
 
-def feature_vectors(texts: DataFrame, vocabulary: DataFrame, key: str = "post_id") -> DataFrame:
+def feature_vectors(
+    texts: DataFrame, vocabulary: DataFrame, key: str = "post_id", term_sizes: Collection[int] = TERM_SIZES
+) -> DataFrame:
     """Unit-length features as one sparse row per text: ``indices`` (term rank less one) and ``values``."""
     product = F.col("product")
     # Both lists skip the NO_TERM row and see the others in the same order, so they stay aligned.
     lists = F.collect_list(F.col("term_rank") - 1).alias("indices"), F.collect_list(product).alias("values")
     vectors = (
-        _known_terms(texts, vocabulary, key)
+        _known_terms(texts, vocabulary, key, term_sizes)
         .groupBy(*carried_columns(texts))
         .agg(*lists, F.sqrt(F.sum(product * product)).alias("norm"))
     )

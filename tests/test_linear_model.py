@@ -6,11 +6,12 @@ from moodmill.jobs import experiments, training
 from moodmill.jobs.corpus import preprocess
 from moodmill.models.linear import LinearModel, LinearTrainer
 from moodmill.models.registry import ModelRegistry
+from moodmill.operators import terms
 from moodmill.operators.tfidf import fit_vocabulary
 from moodmill.plans import drift, features_sql, inputs, inputs_sql
 from moodmill.plans import training as queries
 from moodmill.sources.tables import table_path
-from tests.support import assert_same, frame, rows_of, run_sql
+from tests.support import assert_same, frame, rows_of, run_sql, write_file
 
 
 def terms_of(text):
@@ -188,3 +189,19 @@ def test_drift_score_is_the_held_out_area(spark, odd_dir, tmp_path):
     both = inputs.processed_posts(spark, odd_dir), inputs.waiting_requests(spark, odd_dir)
     scored, drift_score = experiments.detect_text_drift(ModelRegistry(spark, str(tmp_path)), *both)
     assert drift_score == pytest.approx(held_out_area(scored.toPandas()))
+
+
+def test_a_model_keeps_the_term_sizes_it_was_trained_with(spark, tmp_path):
+    # Both texts have the same words and the same pairs of words.
+    texts = "aa bb aa cc aa", "aa cc aa bb aa"
+    processed = write_file(tmp_path / "1.parquet", "streamed_posts", [(texts[i % 2], i % 2) for i in range(40)])
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    run = training.train_linear(registry, processed, str(tmp_path / "model"), words_per_term=[1, 2, 3])
+    assert run.accuracy == 1 and LinearModel.load(spark, str(tmp_path / "model")).term_sizes == [1, 2, 3]
+
+
+def test_a_vocabulary_too_large_to_broadcast_scores_the_same(spark, odd_dir, monkeypatch):
+    model, requests = ModelRegistry(spark, catalog_dir=odd_dir).model("linear"), inputs.waiting_requests(spark, odd_dir)
+    by_broadcast = model.classify(requests)
+    monkeypatch.setattr(terms, "MAX_BROADCAST_ROWS", 0)
+    assert_same(model.classify(requests), by_broadcast)

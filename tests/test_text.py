@@ -90,6 +90,16 @@ def test_term_counts_match_brute_force(spark):
     assert sorted(counted.collect()) == sorted((*key, count) for key, count in expected.items())
 
 
+@pytest.mark.parametrize("sizes", [[1], [3, 2], [1, 2, 4]])
+def test_terms_of_other_sizes(spark, sizes):
+    texts = ["", "aa", "aa bb", "aa bb aa bb aa bb cc"]
+    expected = Counter((i, NO_TERM) for i in range(len(texts)))
+    for i, words in enumerate(map(str.split, texts)):
+        expected.update((i, " ".join(words[j : j + size])) for size in sizes for j in range(len(words) - size + 1))
+    counted = term_rows(frame(spark, "i int, text string", enumerate(texts)), term_sizes=sizes)
+    assert sorted(counted.collect()) == sorted((*key, count) for key, count in expected.items())
+
+
 def test_class_names_and_argmax(evaluate):
     assert evaluate(class_name, [0, 5, 6, -1, 2**32 + 1], "long") == ["sadness", "surprise", "empty", "empty", "empty"]
     assert evaluate(argmax, [[1.0, 3.0, 3.0], [-0.0, 0.0], [-2.0, -1.0]], "array<double>") == [1, 0, 1]
