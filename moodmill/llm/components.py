@@ -50,13 +50,12 @@ def _contract(edges: pa.Table) -> pa.Table:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component_id`` of every node that is not the smallest of its component.
 
-    ``edges`` lead from a ``node`` to a smaller ``parent``, as :meth:`Forest.edges` gives them. Each pass replaces
+    ``edges`` is a stored table, from each ``node`` to a smaller ``parent`` as in :meth:`Forest.edges`. A pass replaces
     parents by grandparents, which halves all paths, and runs union-find in buckets of nodes, which merges the
     trees that a node belongs to. A node has at most one edge from each task, and the many edges that lead to the
     root of a huge component stay spread over the buckets of its members. Every pass is stored, so a lost
     executor costs only its share of the current one.
     """
-    edges = stored(edges)
     while True:
         as_parents = edges.select(F.col("parent").alias("node"), F.lit(None).cast("long").alias("parent"))
         nodes = stored(

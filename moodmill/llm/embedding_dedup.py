@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.columns import is_finite
-from moodmill.llm.components import Forest, connected_components
-from moodmill.llm.tiles import blocks, each_pair, tile_pairs
+from moodmill.llm.components import EDGES, Forest, connected_components
+from moodmill.llm.tiles import blocks, compare_in_tiles
 from moodmill.operators.vectors import sum_over_partitions
 from moodmill.session import shuffle_width
 from moodmill.sources.scratch import stored
@@ -113,27 +113,25 @@ def _compare_tiles(distinct: DataFrame, threshold: float, tile_bytes: int) -> Da
     def rotate(vectors: pa.Array) -> pa.Array:
         return _rotated(vectors, shared_axes.value)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for left_members, right_members, same in each_pair(batches):
-            left, right = _Tile(left_members, n_leading), _Tile(right_members, n_leading)
-            ids = np.concatenate([left.ids, right.ids])
-            forest, n_links = Forest(ids), np.zeros(len(ids), np.int64)
-            for rows, columns in blocks(len(left.ids), len(right.ids), same, _BLOCK_SIDE):
-                i, j = _links(left, right, rows, columns, threshold)
-                if same:
-                    i, j = i[i < j], j[i < j]
-                np.add.at(n_links, i, right.copies[j])
-                np.add.at(n_links, len(left.ids) + j, left.copies[i])
-                forest.link(i, len(left.ids) + j)
-            yield pa.record_batch({"node": ids, "parent": forest.smallest(), "n_links": n_links}).filter(n_links > 0)
+    def compare(left_members: pa.StructArray, right_members: pa.StructArray, same: bool) -> pa.RecordBatch:
+        left, right = _Tile(left_members, n_leading), _Tile(right_members, n_leading)
+        ids = np.concatenate([left.ids, right.ids])
+        forest, n_links = Forest(ids), np.zeros(len(ids), np.int64)
+        for rows, columns in blocks(len(left.ids), len(right.ids), same, _BLOCK_SIDE):
+            i, j = _links(left, right, rows, columns, threshold)
+            if same:
+                i, j = i[i < j], j[i < j]
+            np.add.at(n_links, i, right.copies[j])
+            np.add.at(n_links, len(left.ids) + j, left.copies[i])
+            forest.link(i, len(left.ids) + j)
+        return pa.record_batch({"node": ids, "parent": forest.smallest(), "n_links": n_links}).filter(n_links > 0)
 
     # Linked unit vectors are no farther apart than this, so neither are their first coordinates.
     max_distance = math.sqrt(2 * (1 - threshold)) + _SLACK
-    level = F.floor(F.col("rotated")[0] * (_LEVELS_IN_REACH / max_distance))
-    placed = stored(distinct.withColumn("rotated", rotate("vector")).withColumn("level", level))
+    level, own_width = F.floor(F.col("rotated")[0] * (_LEVELS_IN_REACH / max_distance)), F.size("vector")
+    placed = stored(distinct.withColumn("rotated", rotate("vector")).withColumns({"level": level, "width": own_width}))
     tile_rows = max(tile_bytes // (8 * max(width, 1)), 1)
-    pairs = tile_pairs(placed.withColumn("width", F.size("vector")), ["label", "width"], _LEVELS_IN_REACH, tile_rows)
-    return pairs.mapInArrow(compare, "node long, parent long, n_links long")
+    return compare_in_tiles(placed, ["label", "width"], _LEVELS_IN_REACH, tile_rows, compare, f"{EDGES}, n_links long")
 
 
 def _has_direction(vector: Column) -> Column:
@@ -158,7 +156,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, tile_
     distinct = stored(
         rows.where(comparable).groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
-    found = stored(_compare_tiles(distinct, threshold, tile_bytes))
+    found = _compare_tiles(distinct, threshold, tile_bytes)
     components = connected_components(found.where("parent < node").select("node", "parent"))
     degrees = found.groupBy(F.col("node").alias("id")).agg(F.sum("n_links").alias("to_others"))
     linked = (

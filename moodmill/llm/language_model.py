@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.ngram_counts import RELEASE_SHUFFLES, Block, NgramCounts
+from moodmill.llm.ngram_counts import Block, NgramCounts
+from moodmill.llm.passes import stored_pass
 from moodmill.operators.bounded import collect_small
-from moodmill.session import default_settings
-from moodmill.sources.scratch import stored
 
 MAX_ORDER = 4
 
@@ -117,9 +116,8 @@ def _fit_weights(counts: NgramCounts, estimator: _Estimator) -> np.ndarray:
         lambda of_bucket: estimator.fit_bucket(of_bucket), "bucket long, weights array<double>"
     )
     weights = np.array([estimator.even_weights(i) for i in range((estimator.order + 1) * _BUCKETS_PER_ORDER)])
-    with default_settings(events.sparkSession, RELEASE_SHUFFLES):
-        for row in collect_small(stored(fitted), "buckets", len(weights)):
-            weights[row.bucket] = row.weights
+    for row in collect_small(stored_pass(fitted), "buckets", len(weights)):
+        weights[row.bucket] = row.weights
     return weights
 
 

@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 
 from moodmill.llm.key_totals import Tally, exchange_totals, totals_in
 from moodmill.llm.packing import pack_fixed, pack_varints, unpack_fixed, unpack_varints
+from moodmill.llm.passes import stored_pass
 from moodmill.llm.words import Words, chain, in_pieces
-from moodmill.session import default_settings, task_slots
+from moodmill.session import task_slots
 from moodmill.sources.scratch import stored
 
-# The passes run one after another; removing each one's shuffle files when it ends bounds the disk they need.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 _BLOCKS = "documents array<struct<doc_id: long, held_out: boolean, n_tokens: long>>, vocabulary binary, codes binary"
 _START, _END = np.uint64(1), np.uint64(2)
 _BYTES_PER_KEY = 3
@@ -104,8 +102,7 @@ class NgramCounts:
             .first()
         )
         n_tasks = max(task_slots(spark), n_all_tokens * _BYTES_PER_KEY // block_bytes)
-        with default_settings(spark, RELEASE_SHUFFLES):
-            totals = [stored(self._exchange(n, n_tasks)) for n in range(1, order + 1)]
+        totals = [stored_pass(self._exchange(n, n_tasks)) for n in range(1, order + 1)]
         self.n_distinct = totals[0].agg(F.sum("n_positive")).first()[0] or 0
         self._totals = reduce(DataFrame.union, totals).drop("n_positive")
 

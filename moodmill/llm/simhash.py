@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import batched, pairwise, repeat
 
 import numpy as np
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.components import EDGES, Forest, connected_components
-from moodmill.llm.tiles import blocks, each_pair, tile_pairs
+from moodmill.llm.tiles import blocks, compare_in_tiles
 from moodmill.llm.words import text_function
 from moodmill.sources.scratch import stored
 
@@ -68,21 +67,19 @@ def link_fingerprints(distinct: DataFrame, radius: int, lane_rows: int = 8192, t
     if not 0 <= radius < 64:
         raise ValueError("the radius must be between 0 and 63 bits")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for left, right, same in each_pair(batches):
-            # Of a signed number, NumPy would count the bits of its magnitude.
-            first, second = (tile.field("fingerprint").to_numpy().view(np.uint64) for tile in (left, right))
-            forest = Forest(np.concatenate([left.field("id").to_numpy(), right.field("id").to_numpy()]))
-            for rows, columns in blocks(len(first), len(second), same, _BLOCK_SIDE):
-                close = np.bitwise_count(first[rows, None] ^ second[columns]) <= radius
-                if close.any():
-                    i, j = np.divmod(np.flatnonzero(close), close.shape[1])
-                    forest.link(rows.start + i, len(first) + columns.start + j)
-            if (edges := forest.edges()).num_rows:
-                yield edges
+    def compare(left: pa.StructArray, right: pa.StructArray, same: bool) -> pa.RecordBatch:
+        # Of a signed number, NumPy would count the bits of its magnitude.
+        first, second = (tile.field("fingerprint").to_numpy().view(np.uint64) for tile in (left, right))
+        forest = Forest(np.concatenate([left.field("id").to_numpy(), right.field("id").to_numpy()]))
+        for rows, columns in blocks(len(first), len(second), same, _BLOCK_SIDE):
+            close = np.bitwise_count(first[rows, None] ^ second[columns]) <= radius
+            if close.any():
+                i, j = np.divmod(np.flatnonzero(close), close.shape[1])
+                forest.link(rows.start + i, len(first) + columns.start + j)
+        return forest.edges()
 
     placed = _in_lanes(distinct, radius, lane_rows).withColumn("level", F.bit_count("fingerprint"))
-    return tile_pairs(placed, ["band", "lane"], radius, tile_rows).mapInArrow(compare, EDGES)
+    return compare_in_tiles(placed, ["band", "lane"], radius, tile_rows, compare, EDGES)
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:

@@ -2,59 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.llm.passes import stored_pass
 from moodmill.operators.bounded import broadcast_if_small
 from moodmill.sources.scratch import stored
 
+# Takes two tiles and whether they are the same one.
+Comparison = Callable[[pa.StructArray, pa.StructArray, bool], pa.RecordBatch]
 
-def tile_pairs(rows: DataFrame, group: Sequence[str], reach: int, tile_rows: int) -> DataFrame:
-    """The pairs of tiles that can hold a link: ``left``, ``right``, and whether they are the ``same`` tile.
+_COPIES_PER_WAVE = 8
+_AS_LEFT = {"level": "left_level", "n_parts": "left_parts", "n_rows": "left_rows", "part": "left_part", "right": "left"}
+
+
+def _each_of(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first, last))
+
+
+def compare_in_tiles(
+    rows: DataFrame, group: Sequence[str], reach: int, tile_rows: int, compare: Comparison, schema: str
+) -> DataFrame:
+    """The rows that ``compare`` makes of each pair of tiles that can hold a link.
 
     ``rows`` have the non-null ``group`` columns, an ``id``, and a whole number ``level`` such that linked rows
     are at most ``reach`` levels apart. A tile is a list of about ``tile_rows`` rows of one group and level, with
     all their other columns. A crowded level gets as many tiles as it needs, so no task holds a whole group.
     Every two rows of a group that are within reach meet in exactly one pair. ``rows`` is read twice.
-    """
-
-    def each_of(first: Column, last: Column) -> Column:
-        return F.explode(F.sequence(first, last))
 
+    A tile is shuffled once for each of its partners. The pairs are therefore worked off in waves, each of which
+    is stored, so that the disk needed grows only with the rows and a lost executor costs part of one wave.
+    """
     cell = [*group, "level"]
-    cells = stored(rows.groupBy(cell).agg(F.ceil(F.count("*") / tile_rows).alias("n_parts")))
-    known_cells = broadcast_if_small(cells)
+    sizes = F.count("*").alias("n_rows"), F.ceil(F.count("*") / tile_rows).alias("n_parts")
+    cells = stored(rows.groupBy(cell).agg(*sizes))
+    n_cells, n_rows = cells.agg(F.count("*"), F.sum("n_rows")).first()
     tiles = stored(
-        rows.join(known_cells, cell)
+        rows.join(broadcast_if_small(cells, n_cells), cell)
         .groupBy(*cell, F.pmod(F.xxhash64("id"), "n_parts").alias("part"))
         .agg(F.collect_list(F.struct(*(name for name in rows.columns if name not in cell))).alias("right"))
-    )
+    ).hint("merge")
 
-    as_left = {"level": "left_level", "part": "left_part", "right": "left"}
+    neighbours = (
+        cells.withColumnsRenamed(_AS_LEFT)
+        .withColumn("level", _each_of(F.col("left_level"), F.col("left_level") + reach))
+        .join(broadcast_if_small(cells, n_cells), cell)
+    )
+    (n_copies,) = neighbours.agg(F.sum(F.col("left_rows") * F.col("n_parts"))).first()
+    n_waves = math.ceil(n_copies / n_rows / _COPIES_PER_WAVE) if n_rows else 1
     on_same_level = F.col("left_level") == F.col("level")
     schedule = (
-        cells.select(*cell, each_of(F.lit(0), F.col("n_parts") - 1).alias("part"))
-        .withColumnsRenamed(as_left)
-        .withColumn("level", each_of(F.col("left_level"), F.col("left_level") + reach))
-        .join(known_cells, cell)
+        neighbours.withColumn("left_part", _each_of(F.lit(0), F.col("left_parts") - 1))
         .repartition(*group, "left_level", "left_part")
-        .withColumn("part", each_of(F.when(on_same_level, F.col("left_part")).otherwise(0), F.col("n_parts") - 1))
-    )
-    return (
-        schedule.join(tiles.withColumnsRenamed(as_left).hint("merge"), [*group, "left_level", "left_part"])
-        .join(tiles.hint("merge"), [*cell, "part"])
-        .select("left", "right", (on_same_level & (F.col("left_part") == F.col("part"))).alias("same"))
+        .withColumn("part", _each_of(F.when(on_same_level, F.col("left_part")).otherwise(0), F.col("n_parts") - 1))
     )
 
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.columns))
+        return filter(len, (compare(left.values, right.values, same.as_py()) for left, right, same in pairs))
+
+    def wave(number: int) -> DataFrame:
+        return stored_pass(
+            schedule.where((F.col("left_part") + F.col("part")) % n_waves == number)
+            .join(tiles.withColumnsRenamed(_AS_LEFT), [*group, "left_level", "left_part"])
+            .join(tiles, [*cell, "part"])
+            .select("left", "right", (on_same_level & (F.col("left_part") == F.col("part"))).alias("same"))
+            .mapInArrow(compare_all, schema)
+        )
 
-def each_pair(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, pa.StructArray, bool]]:
-    """The rows of :func:`tile_pairs` inside a task."""
-    for batch in batches:
-        for left, right, same in zip(*batch.columns):
-            yield left.values, right.values, same.as_py()
+    return reduce(DataFrame.union, map(wave, range(n_waves)))
 
 
 def blocks(n_left: int, n_right: int, same: bool, side: int) -> Iterator[tuple[slice, slice]]:

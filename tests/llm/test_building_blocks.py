@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from moodmill.llm import components, key_totals
 from moodmill.llm.packing import pack_varints, unpack_varints
 from moodmill.llm.task_files import create_file, new_output_folder
-from moodmill.llm.tiles import tile_pairs
+from moodmill.llm.tiles import compare_in_tiles
 from moodmill.llm.words import Words, in_pieces, scramble
 from tests.llm.support import ODD_TEXTS, smallest_reachable
 from tests.support import frame
@@ -82,17 +82,18 @@ def test_components_of_chains_zips_stars_and_random_links(spark, monkeypatch):
     assert len(passes) <= 2 * 12
 
 
-def test_rows_within_reach_meet_in_exactly_one_pair_of_small_tiles(spark):
-    rows = [(i, i % 2, 0 if i < 150 else i % 7) for i in range(220)]
-    pairs = tile_pairs(frame(spark, "id long, g int, level int", rows), ["g"], reach=2, tile_rows=10).collect()
-    met = Counter(
-        frozenset((a.id, b.id))
-        for pair in pairs
-        for a, b in (itertools.combinations(pair.left, 2) if pair.same else itertools.product(pair.left, pair.right))
-    )
+def test_rows_within_reach_meet_exactly_once_in_small_tiles_over_several_waves(spark):
+    def meetings(left, right, same):
+        first, second = left.field("id").to_pylist(), right.field("id").to_pylist()
+        pairs = itertools.combinations(first, 2) if same else itertools.product(first, second)
+        return pa.RecordBatch.from_pylist([{"a": min(pair), "b": max(pair), "tile_rows": len(left)} for pair in pairs])
+
+    rows = [(i, i % 2, 0 if i < 350 else i % 7) for i in range(420)]
+    table = frame(spark, "id long, g int, level int", rows)
+    met = compare_in_tiles(table, ["g"], 2, 10, meetings, "a long, b long, tile_rows long")
     near = [(a[0], b[0]) for a, b in itertools.combinations(rows, 2) if a[1] == b[1] and abs(a[2] - b[2]) <= 2]
-    assert met == Counter(map(frozenset, near))
-    assert max(len(pair.left) for pair in pairs) <= 25
+    assert sorted(met.select("a", "b").collect()) == near and met.where("tile_rows > 25").isEmpty()
+    assert len({path.rpartition("/")[0] for path in met.inputFiles()}) > 1
 
 
 def test_a_file_appears_only_when_it_is_whole(spark, tmp_path):
