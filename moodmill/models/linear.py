@@ -132,7 +132,7 @@ class LinearTrainer(SoftmaxTrainer):
         rows = posts.select(key, "label", "text", "copies" if "copies" in posts.columns else F.lit(1).alias("copies"))
         n_spaces = pc.count_substring(self._terms["term"], " ").unique().to_pylist()
         self._term_sizes = sorted(n + 1 for n in n_spaces) or TERM_SIZES
-        super().__init__(feature_vectors(rows, ranked, key, self._term_sizes), self._terms.num_rows)
+        super().__init__(feature_vectors(rows, ranked, len(self._terms), key, self._term_sizes), self._terms.num_rows)
 
     def model(self, fit: SoftmaxFit) -> LinearModel:
         """A fit as a model over all six classes."""

@@ -58,13 +58,13 @@ def fit_vocabulary(texts: DataFrame, max_terms: int = MAX_TERMS, term_sizes: Col
     )
 
 
-def _known_terms(texts: DataFrame, vocabulary: DataFrame, key: str, sizes: Collection[int] = TERM_SIZES) -> DataFrame:
+def _known_terms(texts: DataFrame, vocabulary: DataFrame, n_terms: int, key: str, sizes: Collection[int]) -> DataFrame:
     """Each text's vocabulary terms with ``product``, count times idf; it is null on the ``NO_TERM`` row.
 
     Texts are shuffled by key before they are exploded, so their many term rows never are.
     """
     return (
-        join_terms(term_rows(texts.repartition(key), term_sizes=sizes), vocabulary, vocabulary.count())
+        join_terms(term_rows(texts.repartition(key), term_sizes=sizes), vocabulary, n_terms)
         .where(F.col("idf").isNotNull() | (F.col("term") == NO_TERM))
         .withColumn("product", F.col("term_count") * F.col("idf"))
     )
@@ -73,7 +73,7 @@ def _known_terms(texts: DataFrame, vocabulary: DataFrame, key: str, sizes: Colle
 def _unit_weights(texts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
     norm = F.sqrt(F.sum(F.col("product") * F.col("product")).over(Window.partitionBy(key)))
     return (
-        _known_terms(texts, vocabulary, key)
+        _known_terms(texts, vocabulary, vocabulary.count(), key, TERM_SIZES)
         .withColumn("norm", norm)
         .withColumn("weight", F.coalesce(F.col("product") / F.col("norm"), F.lit(0.0)))
     )
@@ -81,26 +81,20 @@ def _unit_weights(texts: DataFrame, vocabulary: DataFrame, key: str) -> DataFram
 
 def term_weights(texts: DataFrame, vocabulary: DataFrame, key: str = "post_id") -> DataFrame:
     """Unit-length features as rows of ``term`` and ``weight``; one ``NO_TERM`` row if no term is known."""
-    product, carried = F.col("product"), carried_columns(texts)
-    per_text = (
-        _known_terms(texts, vocabulary, key)
-        .groupBy(*carried)
-        .agg(F.collect_list(F.struct("term", product)).alias("terms"), F.sqrt(F.sum(product * product)).alias("norm"))
-    )
-    rows = per_text.select(*carried, "norm", F.inline_outer("terms"))
-    kept = rows.where((F.col("term") != NO_TERM) | F.col("norm").isNull())
-    return kept.select(*carried, "term", F.coalesce(product / F.col("norm"), F.lit(0.0)).alias("weight"))
+    weights = _unit_weights(texts, vocabulary, key)
+    kept = weights.where((F.col("term") != NO_TERM) | F.col("norm").isNull())
+    return kept.select(*carried_columns(texts), "term", "weight")
 
 
 def feature_vectors(
-    texts: DataFrame, vocabulary: DataFrame, key: str = "post_id", term_sizes: Collection[int] = TERM_SIZES
+    texts: DataFrame, vocabulary: DataFrame, n_terms: int, key: str, term_sizes: Collection[int]
 ) -> DataFrame:
     """Unit-length features as one sparse row per text: ``indices`` (term rank less one) and ``values``."""
     product = F.col("product")
     # Both lists skip the NO_TERM row and see the others in the same order, so they stay aligned.
     lists = F.collect_list(F.col("term_rank") - 1).alias("indices"), F.collect_list(product).alias("values")
     vectors = (
-        _known_terms(texts, vocabulary, key, term_sizes)
+        _known_terms(texts, vocabulary, n_terms, key, term_sizes)
         .groupBy(*carried_columns(texts))
         .agg(*lists, F.sqrt(F.sum(product * product)).alias("norm"))
     )
