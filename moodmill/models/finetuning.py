@@ -29,6 +29,7 @@ from moodmill.operators.vectors import sum_over_partitions, to_list_array
 from moodmill.sources.scratch import stored
 
 _MAX_GRADIENT_NORM = 1.0
+_MAX_FILES_PER_TASK = 16
 # How many training posts are collected to tell whether a combined step overshoots.
 _PROBE_POSTS = 1024
 
@@ -164,7 +165,8 @@ def _deal(shared: Broadcast, posts: DataFrame, n_parts: int, settings: TuningSet
         F.pmod(F.shiftright(draw, 32), F.lit(settings.workers)).cast("int").alias("shard"),
         F.pmod(draw, F.lit(n_parts)).alias("part"),
     )
-    return stored(dealt.hint("rebalance", "part"), "part")
+    # With many parts, each task would write a tiny file to every one of them.
+    return stored(dealt.hint("rebalance", "part") if n_parts > _MAX_FILES_PER_TASK else dealt, "part")
 
 
 def fine_tune(

@@ -18,7 +18,7 @@ from moodmill.sources import files
 from moodmill.sources.tables import table_path
 from moodmill.streaming import counters, posts, predictions, requests, runner, traffic
 from moodmill.streaming.runner import UNTIL_DRAINED, Schedule
-from tests.support import assert_same, at, rows_of, run_sql, write_file
+from tests.support import assert_same, at, rows_of, run_sql, session_settings, write_file
 
 FILE_BY_FILE = Schedule(interval_s=None, time_limit_s=None, batch_limit=1)
 N_FILES = 4
@@ -135,7 +135,8 @@ def test_the_last_of_many_batches_reads_only_the_times_it_touches(spark, feed, m
     stream, scanned, scan = feed("metric_samples"), [], DataFrameReader.parquet
     for n in range(40):
         stream.add(n, samples(n))
-    counters.keep_counter_totals(spark, *stream.paths, FILE_BY_FILE)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+        counters.keep_counter_totals(spark, *stream.paths, FILE_BY_FILE)
     assert len(list(stream.folder.glob("output/totals/rows/*"))) < 25
 
     stream.add(40, samples(40))
