@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.llm.salting import salted_join
 from moodmill.session import task_slots
 from moodmill.sources.scratch import stored
 
@@ -53,8 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` is a stored table, from each ``node`` to a smaller ``parent`` as in :meth:`Forest.edges`. A pass replaces
     parents by grandparents, which halves all paths, and runs union-find in buckets of nodes, which merges the
     trees that a node belongs to. A node has at most one edge from each task, and the many edges that lead to the
-    root of a huge component stay spread over the buckets of its members. Every pass is stored, so a lost
-    executor costs only its share of the current one.
+    root of a huge component stay spread by its members, in the buckets and in the search for grandparents. Every
+    pass is stored, so a lost executor costs only its share of the current one.
     """
     while True:
         as_parents = edges.select(F.col("parent").alias("node"), F.lit(None).cast("long").alias("parent"))
@@ -64,14 +65,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(
                 F.min("parent").alias("component_id"),
                 (F.min("parent") != F.max("parent")).alias("has_several_parents"),
-                F.bool_or(F.col("parent").isNull()).alias("has_children"),
+                F.count_if(F.col("parent").isNull()).alias("n_children"),
             )
-            .where(F.col("component_id").isNotNull())
         )
-        if nodes.where("has_several_parents OR has_children").isEmpty():
-            return nodes.select("id", "component_id")
+        below_roots = nodes.where(F.col("component_id").isNotNull())
+        if below_roots.where("has_several_parents OR n_children > 0").isEmpty():
+            return below_roots.select("id", "component_id")
         n_buckets = max(task_slots(edges.sparkSession), edges.count() // _EDGES_PER_BUCKET + 1)
-        shortened = edges.join(nodes.where("has_children"), F.col("parent") == F.col("id"), "left").select(
+        grandparents = below_roots.where("n_children > 0").selectExpr("id AS parent", "component_id")
+        counts = nodes.selectExpr("id AS parent", "n_children AS count")
+        shortened = salted_join(edges, grandparents, ["parent"], ["node"], counts, "left").select(
             "node",
             F.coalesce("component_id", "parent").alias("parent"),
             F.pmod(F.xxhash64("node"), F.lit(n_buckets)).alias("bucket"),

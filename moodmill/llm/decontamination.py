@@ -19,9 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodmill.llm.packing import pack_fixed
+from moodmill.llm.salting import salted_join
 from moodmill.llm.tiling import greedy_tiles
 from moodmill.llm.words import ALPHANUMERIC, Words, in_pieces, scramble, window_hashes
-from moodmill.operators.bounded import broadcast_if_small, collect_table
+from moodmill.operators.bounded import MAX_BROADCAST_ROWS, broadcast_if_small, collect_table
 from moodmill.sources.scratch import stored
 
 OVERLAPS = (
@@ -144,6 +145,18 @@ def _telling_seeds(items: DataFrame, min_match: int) -> DataFrame:
     )
 
 
+def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
+    """Each ``excerpt`` and ``item`` that share enough seeds for tiles to cover what is needed."""
+    seeds = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
+    telling = stored(_telling_seeds(items, min_match))
+    if telling.count() <= MAX_BROADCAST_ROWS:
+        shared = seeds.join(F.broadcast(telling), "seed")
+    else:
+        shared = salted_join(seeds, telling, ["seed"], ["excerpt"])
+    counted = shared.groupBy("excerpt", "item", "needed").count()
+    return counted.where(F.col("count") * min_match >= F.col("needed")).select("excerpt", "item")
+
+
 def _tile(pair: dict, min_match: int) -> dict | None:
     item = np.frombuffer(pair["words"], np.uint64).tolist()
     places = np.frombuffer(pair["places"], np.int32)
@@ -166,15 +179,9 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """
     items = stored(_items(benchmark, overlap))
     excerpts = stored(_excerpts(documents, _seed_filter(items), overlap.min_match))
-    candidates = (
-        excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
-        .join(broadcast_if_small(stored(_telling_seeds(items, overlap.min_match))), "seed")
-        .groupBy("excerpt", "item", "needed")
-        .count()
-        .where(F.col("count") * overlap.min_match >= F.col("needed"))
-    )
+    candidates = stored(_candidates(excerpts, items, overlap.min_match))
     # The excerpts are joined last, so that the tiling of a much-copied item is spread by document.
-    pairs = candidates.drop("needed").join(items.drop("seeds"), "item").join(excerpts.drop("seeds"), "excerpt")
+    pairs = salted_join(candidates, items.drop("seeds"), ["item"], ["excerpt"]).join(excerpts.drop("seeds"), "excerpt")
     schema = to_arrow_schema(StructType.fromDDL(OVERLAPS))
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

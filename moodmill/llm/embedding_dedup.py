@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.columns import is_finite
 from moodmill.llm.components import EDGES, Forest, connected_components
+from moodmill.llm.salting import salted_join
 from moodmill.llm.tiles import blocks, compare_in_tiles
 from moodmill.operators.vectors import sum_over_partitions
 from moodmill.session import shuffle_width
@@ -163,13 +164,15 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.93, tile_
         distinct.join(degrees.join(components, "id", "left"), "id", "left")
         .withColumn("n_links", F.coalesce("to_others", F.lit(0)) + F.col("copies") - 1)
         .where("n_links > 0")
-        .select("label", "vector", F.struct("n_links", F.coalesce("component_id", "id").alias("root")).alias("links"))
+        .select("label", "vector", "n_links", F.coalesce("component_id", "id").alias("root"))
     )
-    links = F.when(F.col("vec_id").isNotNull(), F.col("links"))
-    component_id = F.coalesce(links["root"], "vec_id")
-    return rows.join(linked, ["label", "vector"], "left").select(
+    counts = distinct.withColumnRenamed("copies", "count")
+    compared = salted_join(rows.where(comparable), linked, ["label", "vector"], ["vec_id"], counts, "left")
+    left_out = rows.where(~F.coalesce(comparable, F.lit(False)))
+    component_id = F.coalesce("root", "vec_id")
+    return compared.unionByName(left_out, allowMissingColumns=True).select(
         "vec_id",
-        F.coalesce(links["n_links"], F.lit(0)).alias("n_links"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.columns import bind
+from moodmill.llm.salting import salted_join
 from moodmill.sources.scratch import stored
 
 # A text's hash tells apart rows that wrongly share an id.
@@ -67,8 +68,8 @@ def _shared_fingerprints(lines: DataFrame, min_lines: int, min_chars: int) -> Da
     minima = F.array_distinct(_for_windows(min_lines, min_chars, minimum))
     picked = F.transform(minima, lambda place: F.struct(place.alias("place"), F.get("hashes", place).alias("hash")))
     fingerprints = lines.select(*_DOCUMENT, F.inline(picked))
-    shared = stored(fingerprints.groupBy("hash").count().where("count > 1").select("hash"))
-    seeds = fingerprints.join(shared, "hash", "left_semi")
+    shared = stored(fingerprints.groupBy("hash").count().where("count > 1"))
+    seeds = salted_join(fingerprints, shared.select("hash"), ["hash"], [*_DOCUMENT, "place"], shared, "left_semi")
     return seeds.groupBy(_DOCUMENT).agg(F.collect_list("place").alias("places"))
 
 
@@ -87,8 +88,9 @@ def _later_matches(seeded: DataFrame, min_lines: int, min_chars: int) -> DataFra
     extensions = F.flatten(F.transform("places", lambda place: _for_windows(min_lines, min_chars, extension, place)))
     matches = stored(seeded.select(*_DOCUMENT, F.inline(extensions)).distinct())
     position = F.struct(*_DOCUMENT, "first")
-    origins = matches.groupBy("content").agg(F.min(position).alias("origin"), F.count("*").alias("n")).where("n > 1")
-    return matches.join(stored(origins), "content").where(position > F.col("origin"))
+    earliest = matches.groupBy("content").agg(F.min(position).alias("origin"), F.count("*").alias("count"))
+    origins = stored(earliest.where("count > 1"))
+    return salted_join(matches, origins, ["content"], [*_DOCUMENT, "first"], origins).where(position > F.col("origin"))
 
 
 def _as_runs(numbers: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.components import EDGES, Forest, connected_components
+from moodmill.llm.salting import salted_join
 from moodmill.llm.tiles import blocks, compare_in_tiles
 from moodmill.llm.words import text_function
 from moodmill.sources.scratch import stored
@@ -94,12 +95,14 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, radius:
     """
     of_text = fingerprint("text", shingle_words).alias("fingerprint")
     prints = stored(documents.select(F.col("doc_id").cast("long"), of_text))
-    distinct = stored(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
+    counts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("count")))
+    distinct = counts.select("fingerprint", "id").dropna()
     components = connected_components(link_fingerprints(distinct, radius))
     classes = distinct.join(components, "id", "left").select(
         "fingerprint", F.coalesce("component_id", "id").alias("component_id")
     )
-    return prints.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    members = salted_join(prints, classes, ["fingerprint"], ["doc_id"], counts, "left")
+    return members.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moodmill.llm.salting import salted_join
 from moodmill.llm.task_files import create_file, new_output_folder, open_file
 from moodmill.sources.scratch import stored
 
@@ -110,8 +111,9 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> tuple[DataFrame,
     digests = stored(keyed.select("page_id", "url", "digest", F.length("payload").alias("size")))
     eligible = digests.where((F.col("size") >= min_revisit_bytes) & F.col("page_id").isNotNull())
     page = F.struct("page_id", "url")
-    originals = eligible.groupBy("digest").agg(F.min(page).alias("original"), F.count("*").alias("n")).where("n > 1")
-    revisits = eligible.join(stored(originals), "digest").select("page_id", "digest", "original")
+    firsts = eligible.groupBy("digest").agg(F.min(page).alias("original"), F.count("*").alias("count"))
+    originals = stored(firsts.where("count > 1"))
+    revisits = salted_join(eligible.drop("url", "size"), originals.drop("count"), ["digest"], ["page_id"], originals)
     # Payloads move once, by page and not by digest, so a payload that most pages share crowds no task.
     planned = (
         keyed.repartition("page_id", "digest")
