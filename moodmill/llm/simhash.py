@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import batched, pairwise, repeat
+import math
+from itertools import batched, combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from moodmill.sources.scratch import stored
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _BLOCK_SIDE = 256
+_MAX_BANDS = 64
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -45,16 +47,28 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     return text_function(of_texts, "long")(text)
 
 
+def band_masks(radius: int, n_lanes: int) -> list[int]:
+    """Sets of bits, as signed masks, in at least one of which any two linked fingerprints agree.
+
+    Of ``radius + k`` pieces, such fingerprints have ``k`` in common (Manku et al. 2007), so a band is any ``k``
+    pieces. A larger ``k`` makes more bands, and is chosen only when narrower ones cannot fill ``n_lanes``.
+    """
+    k = 1
+    while 2 ** (64 * k // (radius + k)) < n_lanes and math.comb(radius + k + 1, radius) <= _MAX_BANDS:
+        k += 1
+    cuts = (64 * piece // (radius + k) for piece in range(radius + k + 1))
+    pieces = [(1 << end) - (1 << start) for start, end in pairwise(cuts)]
+    return np.array([sum(band) for band in combinations(pieces, k)], np.uint64).view(np.int64).tolist()
+
+
 def _in_lanes(distinct: DataFrame, radius: int, lane_rows: int) -> DataFrame:
-    """One copy of each fingerprint for each of ``radius + 1`` bands of bits, in the lane that this band picks.
+    """One copy of each fingerprint for each band of bits, in the lane that this band picks.
 
     Linked fingerprints agree in at least one band, so they share a lane and no link is lost.
     """
     n_lanes = distinct.count() // lane_rows + 1
-    lanes = [
-        F.pmod(F.xxhash64(F.shiftrightunsigned(F.shiftleft("fingerprint", start), 64 - end + start)), F.lit(n_lanes))
-        for start, end in pairwise(64 * band // (radius + 1) for band in range(radius + 2))
-    ]
+    bands = (F.col("fingerprint").bitwiseAND(mask) for mask in band_masks(radius, n_lanes))
+    lanes = [F.pmod(F.xxhash64(band), F.lit(n_lanes)) for band in bands]
     return distinct.select("*", F.posexplode(F.array(*lanes)).alias("band", "lane"))
 
 

@@ -37,7 +37,7 @@ def test_a_single_shingle_hashes_as_spark_does(spark):
     assert texts.where(simhash.fingerprint("text") != F.xxhash64("text")).isEmpty()
 
 
-@pytest.mark.parametrize(("radius", "tile_rows"), [(0, 4096), (3, 8), (6, 40)])
+@pytest.mark.parametrize(("radius", "tile_rows"), [(0, 4096), (3, 8), (6, 40), (8, 1)])
 def test_tiles_lose_no_link_and_invent_none(spark, radius, tile_rows):
     rng = random.Random(radius)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(40))]
@@ -49,6 +49,14 @@ def test_tiles_lose_no_link_and_invent_none(spark, radius, tile_rows):
     assert dict(found.collect()) == {i: root for i, root in plain_components(prints, radius).items() if i != root}
 
 
+@pytest.mark.parametrize(("n_lanes", "n_bands"), [(1, 4), (2**16, 4), (2**24, 10), (2**31, 20)])
+def test_bands_widen_with_the_corpus_and_any_three_flips_spare_one(n_lanes, n_bands):
+    masks = [mask % 2**64 for mask in simhash.band_masks(3, n_lanes)]
+    assert len(masks) == n_bands and all(2 ** mask.bit_count() >= n_lanes for mask in masks)
+    flips = map(sum, itertools.combinations([1 << bit for bit in range(64)], 3))
+    assert all(any(not mask & flipped for mask in masks) for flipped in flips)
+
+
 def test_odd_rows(spark):
     texts, ids = [*ODD_TEXTS, "x", "X", "alone"], [*range(len(ODD_TEXTS)), 3, None, None]
     rows = simhash.near_duplicate_groups(with_clashing_columns(documents(spark, texts, ids))).collect()
