@@ -1,7 +1,8 @@
 """Web archives: WARC 1.1 files in which each record is a Zstandard frame, compressed with a shared dictionary.
 
 Compressing records one by one lets a reader jump to any of them, and the dictionary wins back what small frames
-lose. As "Zstandard Compression for WARC Files" lays down, it leads each file in a skippable frame.
+lose. As "Zstandard Compression for WARC Files" lays down, it leads each file in a skippable frame. An index beside
+the files says where each record lies.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ import io
 import itertools
 import struct
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import UTC, datetime
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -27,6 +29,8 @@ from pyspark.sql.types import StructType
 
 from moodmill.llm.salting import salted_join
 from moodmill.llm.task_files import create_file, new_output_folder, open_file
+from moodmill.session import shuffle_width
+from moodmill.sources import files
 from moodmill.sources.scratch import stored
 
 RECORDS = (
@@ -34,6 +38,9 @@ RECORDS = (
     "payload binary"
 )
 
+_INDEX, _MANIFEST = "index.parquet", "manifest.parquet"
+_LOCATIONS = "page_id long, file string, offset long, length long"
+
 # Values that the two formats fix: the magic numbers of the dictionary's frame and of an ordinary frame, the
 # profile of a revisit with an identical payload, and the characters that may stand in a URI unescaped.
 _DICTIONARY_FRAME = struct.pack("<I", 0x184D2A5D)
@@ -124,6 +131,24 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> tuple[DataFrame,
     return planned.sortWithinPartitions("page_id", "digest", "url").drop("digest"), digests.count()
 
 
+def _write_files(pages: Iterator[dict], folder: str, dictionary: bytes, date: str, file_bytes: int) -> Iterator[dict]:
+    """Write a task's pages, and tell where each one went."""
+    trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+    compressor = zstandard.ZstdCompressor(_LEVEL, trained, write_checksum=True)
+    embedded = zstandard.compress(dictionary)
+    opening = _DICTIONARY_FRAME + struct.pack("<I", len(embedded)) + embedded if dictionary else b""
+    for number, first in enumerate(pages):
+        name = f"part-{TaskContext.get().partitionId():06}-{number:04}.warc.zst"
+        with create_file(f"{folder}/{name}") as archive:
+            offset = archive.write(opening)
+            for page in itertools.chain([first], pages):
+                length = archive.write(compressor.compress(_record(page, date)))
+                yield {"page_id": page["page_id"], "file": name, "offset": offset, "length": length}
+                offset += length
+                if offset >= file_bytes:
+                    break
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -136,7 +161,8 @@ def write_archives(
 
     Among pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id (then URL) is a
     response and the others revisit it. The dictionary is trained on at most ``dictionary_samples`` records. A file
-    is closed once it has ``file_bytes``. The returned list is written last, as ``manifest.parquet``.
+    is closed once it has ``file_bytes``. Each record's ``file``, ``offset`` and ``length`` go to ``index.parquet``,
+    and the returned list is written last, as ``manifest.parquet``.
 
     Null HTML is an empty payload, a null URL becomes ``about:blank``, and characters that cannot stand in a URI
     are escaped. A repeated row is archived once. A page without an id is always a response. Other columns are
@@ -149,39 +175,39 @@ def write_archives(
     pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
     planned, n_pages = _plan_records(pages, min_revisit_bytes)
     dictionary = _train_dictionary(pages, n_pages, dictionary_samples, date)
+    schema = to_arrow_schema(StructType.fromDDL(_LOCATIONS))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-        compressor = zstandard.ZstdCompressor(_LEVEL, trained, write_checksum=True)
-        embedded = zstandard.compress(dictionary)
-        opening = _DICTIONARY_FRAME + struct.pack("<I", len(embedded)) + embedded if dictionary else b""
         rows = (row for batch in batches for i in range(0, len(batch), 100) for row in batch.slice(i, 100).to_pylist())
-        frames = (compressor.compress(_record(row, date)) for row in rows)
-        for number, first in enumerate(frames):
-            name, n_records = f"part-{TaskContext.get().partitionId():06}-{number:04}.warc.zst", 0
-            with create_file(f"{folder}/{name}") as archive:
-                n_bytes = archive.write(opening)
-                for frame in itertools.chain([first], frames):
-                    n_records, n_bytes = n_records + 1, n_bytes + archive.write(frame)
-                    if n_bytes >= file_bytes:
-                        break
-            yield pa.record_batch({"file": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
+        locations = _write_files(rows, folder, dictionary, date, file_bytes)
+        return (pa.RecordBatch.from_pylist(some, schema) for some in itertools.batched(locations, _BATCH_RECORDS))
+
+    planned.mapInArrow(write, _LOCATIONS).write.parquet(f"{folder}/{_INDEX}")
+    sizes = F.count("*").alias("n_records"), F.max(F.col("offset") + F.col("length")).alias("n_bytes")
+    _read_index(spark, folder).groupBy("file").agg(*sizes).write.parquet(f"{folder}/{_MANIFEST}")
+    return spark.read.parquet(f"{folder}/{_MANIFEST}")
+
 
-    planned.mapInArrow(write, "file string, n_records long, n_bytes long").write.parquet(f"{folder}/manifest.parquet")
-    return spark.read.parquet(f"{folder}/manifest.parquet")
+def _read_index(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_LOCATIONS).parquet(f"{folder}/{_INDEX}")
+
+
+def _read_opening(archive: BinaryIO) -> tuple[zstandard.ZstdDecompressor, bytes]:
+    """A decompressor with the archive's dictionary, if it has one, and the bytes that were read beyond it."""
+    if (magic := archive.read(4)) != _DICTIONARY_FRAME:
+        return zstandard.ZstdDecompressor(), magic
+    content = archive.read(struct.unpack("<I", archive.read(4))[0])
+    if content.startswith(_DATA_FRAME):
+        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content)), b""
 
 
 class _Decompressed(io.RawIOBase):
     """The content of an archive's frames. Unlike the library's own reader, it notices a last frame that is cut off."""
 
     def __init__(self, archive: BinaryIO):
-        self._archive, self._unused, dictionary = archive, archive.read(4), None
-        if self._unused == _DICTIONARY_FRAME:
-            content = archive.read(struct.unpack("<I", archive.read(4))[0])
-            if content.startswith(_DATA_FRAME):
-                content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
-            self._unused, dictionary = b"", zstandard.ZstdCompressionDict(content)
-        self._decompressor, self._frame, self._ready = zstandard.ZstdDecompressor(dictionary), None, io.BytesIO()
+        self._decompressor, self._unused = _read_opening(archive)
+        self._archive, self._frame, self._ready = archive, None, io.BytesIO()
 
     def readable(self) -> bool:
         return True
@@ -204,29 +230,51 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return {name.lower(): value.strip() for name, _, value in pairs}
 
 
-def _read_records(path: str) -> Iterator[dict]:
+def _parse_records(stream: BinaryIO, path: str) -> Iterator[dict]:
     def number(text: str | None) -> int | None:
         return int(text) if text and text.removeprefix("-").isdecimal() else None
 
+    while version := stream.readline():
+        fields = _read_fields(stream)
+        block = io.BytesIO(stream.read(number(fields.get("content-length")) or 0))
+        if not version.startswith(b"WARC/") or stream.read(4) != b"\r\n\r\n":
+            raise ValueError(f"{path} has a damaged record")
+        if fields.get("warc-type") in ("response", "revisit"):
+            http, is_response = _read_fields(block), fields["warc-type"] == "response"
+            payload = block.read() if is_response else None
+            yield {
+                "page_id": number(fields.get("warc-page-id")),
+                "record_type": fields["warc-type"],
+                "url": fields.get("warc-target-uri"),
+                "payload_digest": fields.get("warc-payload-digest"),
+                "payload_bytes": len(payload) if is_response else number(http.get("content-length")),
+                "refers_to": number(fields.get("warc-refers-to-page-id")),
+                "payload": payload,
+            }
+
+
+def _all_records(path: str) -> Iterator[dict]:
+    with open_file(path) as archive:
+        yield from _parse_records(io.BufferedReader(_Decompressed(pa.BufferedInputStream(archive, _BATCH_BYTES))), path)
+
+
+def _records_at(path: str, locations: Iterable[dict]) -> Iterator[dict]:
     with open_file(path) as archive:
-        stream = io.BufferedReader(_Decompressed(pa.BufferedInputStream(archive, _BATCH_BYTES)))
-        while version := stream.readline():
-            fields = _read_fields(stream)
-            block = io.BytesIO(stream.read(number(fields.get("content-length")) or 0))
-            if not version.startswith(b"WARC/") or stream.read(4) != b"\r\n\r\n":
-                raise ValueError(f"{path} has a damaged record")
-            if fields.get("warc-type") in ("response", "revisit"):
-                http, is_response = _read_fields(block), fields["warc-type"] == "response"
-                payload = block.read() if is_response else None
-                yield {
-                    "page_id": number(fields.get("warc-page-id")),
-                    "record_type": fields["warc-type"],
-                    "url": fields.get("warc-target-uri"),
-                    "payload_digest": fields.get("warc-payload-digest"),
-                    "payload_bytes": len(payload) if is_response else number(http.get("content-length")),
-                    "refers_to": number(fields.get("warc-refers-to-page-id")),
-                    "payload": payload,
-                }
+        decompressor, _ = _read_opening(archive)
+        for location in locations:
+            record = decompressor.decompress(archive.read_at(location["length"], location["offset"]))
+            yield from _parse_records(io.BytesIO(record), path)
+
+
+def _in_batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for record in records:
+        held.append(record)
+        n_bytes += len(record["payload"] or b"")
+        if n_bytes >= _BATCH_BYTES or len(held) >= _BATCH_RECORDS:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,15 +286,27 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records, n_bytes = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            for record in _read_records(path):
-                records.append(record)
-                n_bytes += len(record["payload"] or b"")
-                if n_bytes >= _BATCH_BYTES or len(records) >= _BATCH_RECORDS:
-                    yield pa.RecordBatch.from_pylist(records, schema)
-                    records, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(records, schema)
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        return _in_batches((record for path in paths for record in _all_records(path)), schema)
 
     archives = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.warc.zst")
     return archives.select("path").mapInArrow(read, RECORDS)
+
+
+def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
+    """Those rows of :func:`read_archives` whose ``page_id`` is in ``wanted``. Only their own frames are read.
+
+    ``folder`` is one that :func:`write_archives` filled. Null and unknown ids find nothing, a repeated id counts
+    once, and other columns are ignored.
+    """
+    spark = wanted.sparkSession
+    folder, schema = files.qualified(spark, folder), to_arrow_schema(StructType.fromDDL(RECORDS))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_file = itertools.groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file"))
+        records = (record for name, locations in by_file for record in _records_at(f"{folder}/{name}", locations))
+        return _in_batches(records, schema)
+
+    found = _read_index(spark, folder).join(wanted.select("page_id").distinct(), "page_id", "left_semi")
+    in_file_order = found.repartition(shuffle_width(spark), "file").sortWithinPartitions("file", "offset")
+    return in_file_order.mapInArrow(fetch, RECORDS)

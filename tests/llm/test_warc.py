@@ -9,7 +9,7 @@ import zstandard
 
 from moodmill.llm import queries
 from moodmill.llm.tables import SCHEMAS, read_table
-from moodmill.llm.warc import read_archives, write_archives
+from moodmill.llm.warc import fetch_records, read_archives, write_archives
 from tests.llm.support import ODD_TEXTS, by_id, prose, with_clashing_columns
 from tests.support import frame
 
@@ -96,6 +96,20 @@ def test_odd_ids_and_urls(spark, tmp_path):
     ]
 
 
+def test_records_are_fetched_without_reading_any_other(spark, tmp_path):
+    write_archives(frame(spark, SCHEMAS["pages"], made_up_pages(600)), str(tmp_path), file_bytes=80_000)
+    ids = [0, 3, 3, 250, 599, 600, None]
+    expected = [row for row in read_archives(spark, str(tmp_path)).collect() if row.page_id in ids]
+    # All other records are deliberately overwritten.
+    for page_id, name, offset, length in spark.read.parquet(str(tmp_path / "index.parquet")).collect():
+        if page_id not in ids:
+            with open(tmp_path / name, "r+b") as archive:
+                archive.seek(offset)
+                archive.write(bytes(length))
+    wanted = with_clashing_columns(frame(spark, "page_id long", [(i,) for i in ids]))
+    assert len(expected) == 4 and sorted(fetch_records(wanted, str(tmp_path)).collect()) == sorted(expected)
+
+
 def test_a_cut_off_archive_is_an_error(spark, tmp_path):
     (name, *_), *_ = write_archives(frame(spark, SCHEMAS["pages"], made_up_pages(50)), str(tmp_path)).collect()
     (tmp_path / name).write_bytes((tmp_path / name).read_bytes()[:-20])
@@ -106,3 +120,4 @@ def test_a_cut_off_archive_is_an_error(spark, tmp_path):
 def test_an_empty_table(spark, tmp_path):
     assert write_archives(frame(spark, SCHEMAS["pages"], []), str(tmp_path)).isEmpty()
     assert read_archives(spark, str(tmp_path)).isEmpty()
+    assert fetch_records(spark.range(3).toDF("page_id"), str(tmp_path)).isEmpty()
