@@ -6,7 +6,7 @@ import operator
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -54,9 +54,9 @@ def add_all(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values)
 
 
-def total_over_classes(amount: str) -> Column:
-    """The sum of a column, on every row. It needs all rows in one task, so aggregate to classes first."""
-    return F.sum(amount).over(Window.partitionBy())
+def total_of(rows: DataFrame, amount: str) -> Column:
+    """The sum of a column, for use on every row. Unlike a window over all rows, it leaves them in their tasks."""
+    return rows.agg(F.sum(amount)).scalar()
 
 
 def lookup(key: Column, table: Mapping) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.columns import once, total_over_classes
+from moodmill.functions.columns import once, total_of
 from moodmill.functions.labels import class_name, is_class_id
 from moodmill.functions.text import clean_text
 from moodmill.operators.ordering import percentile, size_histogram
@@ -93,7 +93,7 @@ def class_profile(processed: DataFrame) -> DataFrame:
         "label",
         class_name(F.col("label")).alias("label_name"),
         "n_posts",
-        (F.col("n_posts") / total_over_classes("n_posts")).alias("share"),
+        (F.col("n_posts") / total_of(classes, "n_posts")).alias("share"),
         "total_chars",
         "median_chars",
         "max_chars",

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.columns import ceil_to, is_finite, total_over_classes
+from moodmill.functions.columns import ceil_to, is_finite, total_of
 from moodmill.functions.http import LATENCY_BOUNDS, PREDICT_HANDLER, bucket_quantile
 from moodmill.functions.times import HOUR_S, MICROS, floor_time, seconds_between
 from moodmill.operators.ordering import SLICE, running_totals, with_previous
@@ -95,7 +95,7 @@ def prediction_totals(samples: DataFrame) -> DataFrame:
         F.sum("last_reading").alias("latest_sum"),
         F.sum("total").alias("corrected_total"),
     )
-    return classes.withColumn("share", F.try_divide("corrected_total", total_over_classes("corrected_total")))
+    return classes.withColumn("share", F.try_divide("corrected_total", total_of(classes, "corrected_total")))
 
 
 def latest_readings(samples: DataFrame) -> DataFrame:

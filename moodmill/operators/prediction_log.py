@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.columns import finite_or_null, is_finite, once, total_over_classes
+from moodmill.functions.columns import finite_or_null, is_finite, once, total_of
 from moodmill.functions.labels import CLASS_IDS, argmax, is_class_id
 from moodmill.functions.text import text_hash
 from moodmill.functions.times import parse_rfc3339, utc_date
@@ -36,8 +36,9 @@ def label_counts(log: DataFrame, **conditions: Column) -> DataFrame:
 
 def label_shares(log: DataFrame) -> DataFrame:
     """Predictions per class name, beside the total and as a share of it."""
-    total = total_over_classes("n_predictions")
-    return label_counts(log).select(
+    counts = label_counts(log)
+    total = total_of(counts, "n_predictions")
+    return counts.select(
         "label", "n_predictions", total.alias("total_predictions"), (F.col("n_predictions") / total).alias("share")
     )
 

@@ -57,6 +57,15 @@ def test_no_python_outside_the_neural_models_and_sketches(spark, tiny_dir, query
     assert not re.search("EvalPython|InArrow|InPandas", plan_of(query(spark, tiny_dir)))
 
 
+@pytest.mark.parametrize(
+    "query", [corpus.processed_class_profile, prediction_log.predictions_by_label, service.scraped_prediction_totals]
+)
+def test_shares_need_one_scan_and_no_window_over_all_classes(spark, tiny_dir, query):
+    shares = query(spark, tiny_dir)
+    assert sum(row.share for row in shares.collect()) == pytest.approx(1)
+    assert "ReusedExchange" in plan_of(shares) and "windowspecdefinition(specifiedwindowframe" not in plan_of(shares)
+
+
 def test_no_window_holds_all_samples_of_a_series(spark, tiny_dir):
     plan = plan_of(counters.dashboard_panels(read_table(spark, tiny_dir, "metric_samples")))
     windows = [line for line in plan.splitlines() if "Window [" in line]
