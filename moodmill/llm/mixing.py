@@ -1,46 +1,36 @@
 """Sampling a corpus so that its tokens meet target shares by source, language and topic all at once.
 
-Tokens are summed per *cell*, a combination of the three. Iterative proportional fitting (Deming and Stephan 1940)
-then rescales the cells to each margin in turn until all margins hold, and a cell's scale is the probability with
-which each of its documents is drawn.
+Tokens are summed per *cell*, a combination of the three. Raking turns those sums into a probability for each cell,
+with which each of its documents is then drawn.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.llm.raking import Targets, fit_probabilities
+from moodmill.llm.salting import lookup_join
 from moodmill.llm.words import Words, text_function
-from moodmill.operators.bounded import broadcast_if_small, collect_table
+from moodmill.sources.scratch import stored
 
 MARGINS = ("source", "lang", "topic")
-MAX_CELLS = 2_000_000
 
 _MIN_TOPIC_WORD_BYTES = 5
-_MAX_SWEEPS, _TOLERANCE, _MAX_SCALE = 2000, 1e-7, 1e12
-
-_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Mixture:
-    """What a sample should look like.
+class Mixture(Targets):
+    """What a sample should look like: its :class:`Targets`, where topics come from, and the ``seed`` of the draw.
 
-    ``weights`` gives, for any of the margins, the relative weight of each value; a value that it leaves out gets
-    none. In the other margins a value's weight is its share of the tokens to the power ``flattening``. The sample
-    holds ``token_share`` of all tokens. Topics come from ``topic_column``; without one, the longer words are
-    hashed into ``n_topics`` groups, and a text's topic is the group that it uses most.
+    Without a ``topic_column``, the longer words are hashed into ``n_topics`` groups, and a text's topic is the group
+    that it uses most.
     """
 
-    weights: Mapping[str, Mapping[str | None, float]] = field(default_factory=dict)
-    flattening: float = 0.5
-    token_share: float = 0.5
     topic_column: str | None = None
     n_topics: int = 8
     seed: int = 0
@@ -50,6 +40,8 @@ class Mixture:
             raise ValueError(f"weights can be given for {', '.join(MARGINS)}")
         if not 0 < self.token_share <= 1 or any(w < 0 for given in self.weights.values() for w in given.values()):
             raise ValueError("the token share must be above 0 and at most 1, and no weight negative")
+        if min(self.max_sweeps, self.n_topics) < 1:
+            raise ValueError("it takes at least one sweep and one topic")
 
 
 def _described(documents: DataFrame, mixture: Mixture) -> DataFrame:
@@ -71,73 +63,26 @@ def _described(documents: DataFrame, mixture: Mixture) -> DataFrame:
     return rows.select("row", cell.alias("cell"), "profile.n_tokens")
 
 
-def _allot(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Share out a budget by weight. What a value cannot fill, because no document is repeated, goes to the others."""
-    full = np.zeros(len(weights), bool)
-    while weights[~full].sum() > 0:
-        shares = np.where(full, available, weights * (budget - available[full].sum()) / weights[~full].sum())
-        if not (shares > available).any():
-            return shares
-        full |= shares > available
-    return available * full
-
-
-def rake(tokens: np.ndarray, levels: Sequence[np.ndarray], targets: Sequence[np.ndarray]) -> np.ndarray:
-    """Probabilities for cells such that the expected tokens of each level of each margin meet its target.
-
-    ``levels[m][c]`` is the level of cell ``c`` in margin ``m``. A cell counts as taken whole however far its scale
-    exceeds 1. If the targets contradict each other, the first margin prevails and a warning is logged.
-    """
-    scales = np.ones(len(tokens))
-    for _ in range(_MAX_SWEEPS):
-        worst = 0.0
-        for level, target in reversed(list(zip(levels, targets))):
-            expected = np.bincount(level, tokens * np.minimum(scales, 1), len(target))
-            worst = max(worst, np.abs(expected - target).max(initial=0) / max(target.sum(), 1))
-            factors = np.divide(target, expected, out=np.ones(len(target)), where=expected > 0)
-            scales = np.minimum(scales * factors[level], _MAX_SCALE)
-        if worst < _TOLERANCE:
-            break
-    else:
-        _log.warning("the targets cannot all be met: a margin is off by %.2g of the sample", worst)
-    return np.minimum(scales, 1) * (tokens > 0)
-
-
-def _calibrate(described: DataFrame, mixture: Mixture) -> DataFrame:
-    """The ``probability`` of each ``cell``."""
-    totals = described.groupBy("cell.source", "cell.lang", "cell.topic").agg(F.sum("n_tokens").alias("tokens"))
-    cells = collect_table(totals, "combinations of source, language and topic", MAX_CELLS)
-    cells = cells.sort_by([(name, "ascending") for name in MARGINS])
-    tokens = cells["tokens"].to_numpy().astype(np.float64)
-    budget, levels, weights = mixture.token_share * tokens.sum(), [], []
-    for name in MARGINS:
-        encoded = cells[name].combine_chunks().dictionary_encode(null_encoding="encode")
-        levels.append(encoded.indices.to_numpy())
-        if name in mixture.weights:
-            weights.append(np.array([mixture.weights[name].get(v, 0) for v in encoded.dictionary.to_pylist()], float))
-        else:
-            weights.append(np.bincount(levels[-1], tokens) ** mixture.flattening)
-    for level, weight in zip(levels, weights):
-        tokens[weight[level] == 0] = 0
-    targets = [_allot(weight, np.bincount(level, tokens), budget) for level, weight in zip(levels, weights)]
-    plan = cells.select(MARGINS).append_column("probability", pa.array(rake(tokens, levels, targets), pa.float64()))
-    rows = described.sparkSession.createDataFrame(plan)
-    return broadcast_if_small(rows.select(F.struct(*MARGINS).alias("cell"), "probability"), plan.num_rows)
-
-
 def _drawn(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    described = _described(documents, mixture)
-    chance = F.xxhash64("row.doc_id", F.when(F.col("row.doc_id").isNull(), F.col("row.text")), F.lit(mixture.seed))
-    kept = F.shiftrightunsigned(chance, 11) / 2.0**53 < F.col("probability")
-    return described.join(_calibrate(described, mixture), "cell", "left").withColumn("kept", kept)
+    draw = F.xxhash64("row.doc_id", F.when(F.col("row.doc_id").isNull(), F.col("row.text")), F.lit(mixture.seed))
+    described = _described(documents, mixture).withColumn("chance", F.shiftrightunsigned(draw, 11) / 2.0**53)
+    cells = stored(
+        described.groupBy(*(f"cell.{name}" for name in MARGINS))
+        .agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("count"))
+        .select(F.struct(*MARGINS).alias("cell"), "tokens", "count")
+    )
+    n_cells = cells.count()
+    plan = fit_probabilities(cells, n_cells, mixture)
+    planned = lookup_join(described, plan, n_cells, ["cell"], ["chance"], cells, "left")
+    return planned.withColumn("kept", F.col("chance") < F.col("probability"))
 
 
 def mixing_decisions(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """For each row of ``doc_id, text, source, lang``: its id, cell, ``n_tokens``, ``probability`` and ``kept``.
 
     Tokens are the words between white space. The draw is a hash of the id, so it is the same on every run and for
-    repeated rows; a row without an id is drawn by its text. Only the cell totals are collected, and more than
-    ``MAX_CELLS`` are an error.
+    repeated rows; a row without an id is drawn by its text. There may be any number of cells, and any one may
+    hold most rows. If the targets contradict each other, those for sources prevail and a warning is logged.
 
     A null source, language or topic is a value like any other. A null or empty text has no tokens and is drawn like
     the rest of its cell; a cell without any tokens is left out. Other columns are ignored.

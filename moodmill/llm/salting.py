@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.operators.bounded import MAX_BROADCAST_ROWS
 from moodmill.sources.scratch import stored
 
 _MIN_ROWS_PER_SALT = 4096
@@ -50,3 +51,18 @@ def salted_join(
     dealt = left.select(*rows.columns, F.pmod(F.xxhash64(*spread_by), n_salts).alias("_salt"))
     copied = right.select(*table.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt"))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    n_table_rows: int,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    counts: DataFrame | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Like :func:`salted_join`, but a table of few enough rows is broadcast, so that ``rows`` stay where they are."""
+    if n_table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, counts, how)

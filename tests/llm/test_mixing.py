@@ -3,11 +3,12 @@ import random
 import numpy as np
 import pytest
 
-from moodmill.llm import queries
-from moodmill.llm.mixing import MARGINS, Mixture, mix_documents, mixing_decisions, rake
+from moodmill.llm import queries, raking, salting
+from moodmill.llm.mixing import MARGINS, Mixture, mix_documents, mixing_decisions
+from moodmill.llm.raking import rake
 from moodmill.llm.tables import SCHEMAS
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
-from tests.support import frame, plan_of
+from tests.support import assert_same, frame, plan_of
 
 WEIGHTS = {
     "source": {"web": 2, "books": 1, "code": 1},
@@ -62,6 +63,19 @@ def test_contradicting_targets_favour_the_first_margin_and_warn(caplog):
     assert probabilities == pytest.approx([0.2, 0.6]) and "cannot all be met" in caplog.text
 
 
+def test_cells_too_many_to_collect_get_the_same_probabilities(corpus, monkeypatch):
+    host = "CASE WHEN doc_id % 3 = 0 THEN 'largest' WHEN doc_id % 50 > 1 THEN concat(source, doc_id % 400) END"
+    hosts = corpus.selectExpr("doc_id", "text", "lang", "subject", f"{host} AS source")
+    mixture = Mixture({"topic": {"art": 1, None: 2}}, token_share=0.3, topic_column="subject", max_sweeps=2)
+    collected = mixing_decisions(hosts, mixture).toArrow()
+    monkeypatch.setattr(raking, "MAX_COLLECTED_CELLS", 100)
+    monkeypatch.setattr(salting, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(salting, "_MIN_ROWS_PER_SALT", 100)
+    monkeypatch.delattr(raking, "_fit_arrays")
+    assert_same(mixing_decisions(hosts, mixture), collected)
+    assert {0, 1} < set(collected["probability"].to_pylist())
+
+
 def test_a_source_that_is_too_small_is_taken_whole(spark):
     rows = [(i, "one two", "en", "rare" if i < 10 else "common", 7) for i in range(1000)]
     decisions = mixing_decisions(frame(spark, SCHEMAS["documents"], rows), Mixture(flattening=0)).toPandas()
@@ -94,7 +108,9 @@ def test_an_empty_table(spark):
     assert mixing_decisions(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("settings", [{"token_share": 0}, {"weights": {"host": {}}}, {"weights": {"lang": {"en": -1}}}])
+@pytest.mark.parametrize(
+    "settings", [{"token_share": 0}, {"weights": {"host": {}}}, {"weights": {"lang": {"en": -1}}}, {"max_sweeps": 0}]
+)
 def test_impossible_mixtures_are_refused(settings):
     with pytest.raises(ValueError):
         Mixture(**settings)

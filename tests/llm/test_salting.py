@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from moodmill.llm import decontamination, queries, salting
 from moodmill.llm.embedding_dedup import near_duplicate_vectors
+from moodmill.llm.mixing import mixing_decisions
 from moodmill.llm.salting import salted_join
 from moodmill.llm.simhash import near_duplicate_groups
 from tests.support import assert_same, session_settings
@@ -52,6 +53,13 @@ def test_copies_of_one_text_do_not_meet_in_one_task(spark, small_salts):
         assert groups.where("component_id = if(doc_id % 3 = 0, 0, doc_id)").count() == 900
 
 
+def test_the_documents_of_one_source_do_not_meet_in_one_task(spark, small_salts, monkeypatch):
+    monkeypatch.setattr(salting, "MAX_BROADCAST_ROWS", 0)
+    columns = "id AS doc_id", "'some words' AS text", "'en' AS lang", "if(id % 3 = 0, 'web', string(id)) AS source"
+    with session_settings(spark, PLAIN_SHUFFLES):
+        assert largest_task_share(mixing_decisions(spark.range(900).selectExpr(*columns))) < 1 / 8
+
+
 def test_equal_and_zero_vectors_do_not_meet_in_one_task(spark, small_salts):
     zero = "float(if(id % 2 = 0, '0.0', '-0.0'))"
     vectors = spark.range(0, 900, numPartitions=8).selectExpr(
