@@ -2,25 +2,27 @@
 
 A *seed* is the hash of ``min_match`` consecutive words. A Bloom filter of the benchmark's seeds cuts each document
 down to the stretches that could match anything, so no text is shuffled. A join on seeds then pairs those excerpts
-with items, and greedy string tiling measures how much of the item each pair really shares.
+with items, and greedy string tiling measures how much of the item each pair really shares. An item is tiled against
+only the stretches that hold its own seeds, so a page that quotes a whole benchmark is not read once for every item.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodmill.llm.packing import pack_fixed
 from moodmill.llm.salting import salted_join
-from moodmill.llm.tiling import greedy_tiles
+from moodmill.llm.tiling import Tile, greedy_tiles
 from moodmill.llm.words import ALPHANUMERIC, Words, in_pieces, scramble, window_hashes
 from moodmill.operators.bounded import MAX_BROADCAST_ROWS, broadcast_if_small, collect_table
 from moodmill.sources.scratch import stored
@@ -32,6 +34,7 @@ OVERLAPS = (
 _MAX_FILTER_WORDS = 1 << 21
 _FILTER_SHIFTS = (46, 52, 58)
 _STOCK_PHRASE_USES = 16
+_ITEMS_PER_LOT = 512
 
 
 @dataclass(frozen=True)
@@ -157,17 +160,59 @@ def _candidates(excerpts: DataFrame, items: DataFrame, min_match: int) -> DataFr
     return counted.where(F.col("count") * min_match >= F.col("needed")).select("excerpt", "item")
 
 
-def _tile(pair: dict, min_match: int) -> dict | None:
-    item = np.frombuffer(pair["words"], np.uint64).tolist()
-    places = np.frombuffer(pair["places"], np.int32)
-    gaps = np.flatnonzero(np.diff(places) > 1) + 1
-    text = np.insert(np.frombuffer(pair["doc_words"], np.uint64).astype(object), gaps, None).tolist()
-    tiles, places = sorted(greedy_tiles(item, text, min_match)), np.insert(places, gaps, -1)
-    covered = sum(tile.length for tile in tiles)
-    if covered < pair["needed"]:
-        return None
-    located = [(start, places[text_start], length) for start, text_start, length in tiles]
-    return {"doc_id": pair["doc_id"], "item_id": pair["item_id"], "coverage": covered / len(item), "tiles": located}
+def _lots(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``excerpt`` with its candidate ``items`` in lists of bounded length, so that it travels once per list."""
+    rank = F.row_number().over(Window.partitionBy("excerpt").orderBy("item"))
+    return (
+        salted_join(candidates, items.drop("seeds"), ["item"], ["excerpt"])
+        .withColumn("lot", F.ceil(rank / _ITEMS_PER_LOT))
+        .groupBy("excerpt", "lot")
+        .agg(F.collect_list(F.struct("item_id", "words", "needed")).alias("items"))
+    )
+
+
+class _Excerpt:
+    """The words of a document that could match, at their ``places`` in it, with an index of their seeds."""
+
+    def __init__(self, words: bytes, places: bytes, min_match: int):
+        self._words, self._places = np.frombuffer(words, np.uint64), np.frombuffer(places, np.int32)
+        self._min_match = min_match
+        seeds = window_hashes(self._words, min_match)
+        unbroken = np.flatnonzero(self._places[min_match - 1 :] - self._places[: len(seeds)] < min_match)
+        self._starts = unbroken[np.argsort(seeds[unbroken])]
+        self._seeds = seeds[self._starts]
+
+    def _stretches(self, item: np.ndarray) -> Iterator[slice]:
+        """The runs of words that an item's seeds cover. Every tile lies inside one of them."""
+        wanted = np.unique(window_hashes(item, self._min_match))
+        ranges = zip(*(np.searchsorted(self._seeds, wanted, side).tolist() for side in ("left", "right")))
+        hits = np.sort(np.concatenate([self._starts[first:end] for first, end in ranges]))
+        opens = np.diff(self._places[hits], prepend=-np.inf) > self._min_match
+        return map(slice, hits[opens].tolist(), (hits[np.roll(opens, -1)] + self._min_match).tolist())
+
+    def tiles(self, item: np.ndarray) -> list[Tile]:
+        """The greedy tiles of an item, placed in the whole document.
+
+        Ties go to the earlier place, so the copies of a stretch that outnumber the item's possible tiles are idle.
+        """
+        text, places, copies = [], [], Counter()
+        for stretch in self._stretches(item):
+            content = self._words[stretch].tobytes()
+            copies[content] += 1
+            if copies[content] <= len(item) // self._min_match:
+                text += [*self._words[stretch].tolist(), None]
+                places += [*self._places[stretch].tolist(), None]
+        found = greedy_tiles(item.tolist(), text, self._min_match)
+        return sorted(tile._replace(text_start=places[tile.text_start]) for tile in found)
+
+
+def _tile_lot(lot: dict, min_match: int) -> Iterator[dict]:
+    excerpt = _Excerpt(lot["doc_words"], lot["places"], min_match)
+    for item in lot["items"]:
+        words = np.frombuffer(item["words"], np.uint64)
+        tiles = excerpt.tiles(words)
+        if (covered := sum(tile.length for tile in tiles)) >= item["needed"]:
+            yield {"doc_id": lot["doc_id"], "item_id": item["item_id"], "coverage": covered / len(words), "tiles": tiles}
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -181,15 +226,15 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
     excerpts = stored(_excerpts(documents, _seed_filter(items), overlap.min_match))
     candidates = stored(_candidates(excerpts, items, overlap.min_match))
     # The excerpts are joined last, so that the tiling of a much-copied item is spread by document.
-    pairs = salted_join(candidates, items.drop("seeds"), ["item"], ["excerpt"]).join(excerpts.drop("seeds"), "excerpt")
+    lots = _lots(candidates, items).join(excerpts.drop("seeds"), "excerpt")
     schema = to_arrow_schema(StructType.fromDDL(OVERLAPS))
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (_tile(pair, overlap.min_match) for pair in batch.to_pylist())
-            yield pa.RecordBatch.from_pylist([row for row in found if row], schema)
+            found = [row for lot in batch.to_pylist() for row in _tile_lot(lot, overlap.min_match)]
+            yield pa.RecordBatch.from_pylist(found, schema)
 
-    return pairs.select("doc_id", "doc_words", "places", "item_id", "words", "needed").mapInArrow(tile, OVERLAPS)
+    return lots.select("doc_id", "doc_words", "places", "items").mapInArrow(tile, OVERLAPS)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +40,25 @@ def test_running_hashes_give_the_tiles_of_the_definition(pattern, text, min_matc
     assert greedy_tiles(pattern, text, min_match) == plain_tiles(pattern, text, min_match)
 
 
+@settings(deadline=None, max_examples=400)
+@given(
+    st.lists(st.integers(0, 2), min_size=3, max_size=12),
+    st.lists(st.sampled_from([0, 0, 1, 1, 2, 3, None]), max_size=60),
+    st.integers(1, 3),
+)
+def test_tiling_only_the_stretches_of_an_item_changes_no_tile(item, text, min_match):
+    hashes, text = np.random.default_rng(0).integers(2**64, size=4, dtype=np.uint64), [*text, 3, 3, 3]
+    places = np.array([place for place, word in enumerate(text) if word is not None], np.int32)
+    excerpt = decontamination._Excerpt(hashes[[text[i] for i in places]].tobytes(), places.tobytes(), min_match)
+    assert excerpt.tiles(hashes[item]) == sorted(plain_tiles(item, text, min_match))
+
+
+def test_a_page_that_quotes_a_whole_benchmark(spark):
+    items = [f"Which of the following is {' '.join(f'w{i}x{j}' for j in range(20))}?" for i in range(1500)]
+    found = by_id(find_overlaps(documents(spark, ["\n".join(items)]), benchmark(spark, items)), "item_id")
+    assert {i: row.tiles for i, row in found.items()} == {i: [(0, 25 * i, 25)] for i in range(1500)}
+
+
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, data_dir):
     def plain(rows):
         return {row[0]: " ".join(re.findall(r"\w+", row.text.lower())) for row in rows.collect()}
