@@ -7,16 +7,21 @@ with nulls and repeated rows is stated by the operator that it calls.
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.llm.decontamination import drop_contaminated
 from moodmill.llm.mixing import mix_documents
+from moodmill.llm.passes import resumable_pass
 from moodmill.llm.quality import drop_low_quality
 from moodmill.llm.queries import END_ID, document_checksums, word_tokenizer
 from moodmill.llm.simhash import drop_near_duplicates
 from moodmill.llm.tables import read_table
 from moodmill.llm.token_shards import write_token_shards
-from moodmill.sources.scratch import new_folder, stored
+from moodmill.session import build_session
+from moodmill.sources.scratch import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +58,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, shard_folder: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read back by the next."""
+def run(spark: SparkSession, sf_dir: str, shard_folder: str | None = None, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read back by the next.
+
+    Started again with the same ``work_folder``, it goes on after the last stage that finished there, so give each
+    corpus a work folder of its own. The shards always need an empty folder.
+    """
     *filters, (_, output) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in filters:
-        docs = stored(stage(spark, docs, sf_dir))
+    docs, work_folder = read_table(spark, sf_dir, "documents"), work_folder or new_folder(spark, "stages")
+    for name, stage in filters:
+        docs = resumable_pass(spark, f"{work_folder}/{name}", partial(stage, spark, docs, sf_dir))
     return output(spark, docs, sf_dir, shard_folder)
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to token shards for language-model training.")
+    parser.add_argument("data_dir", help="the folder that holds the tables documents and benchmark")
+    parser.add_argument("shard_folder", help="an empty folder for the token shards")
+    parser.add_argument("--work-folder", help="where each stage's result is kept, so that a second run can resume")
+    options = parser.parse_args(argv)
+    run(build_session(), options.data_dir, options.shard_folder, options.work_folder)
+
+
+if __name__ == "__main__":
+    main()

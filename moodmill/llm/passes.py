@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.session import default_settings
+from moodmill.sources import files
 from moodmill.sources.scratch import stored
 
 
@@ -12,3 +16,17 @@ def stored_pass(rows: DataFrame) -> DataFrame:
     """Store a pass's result and have Spark release its shuffle files at once, so that the next has the disk."""
     with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return stored(rows)
+
+
+def resumable_pass(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result that an earlier attempt finished in ``folder``, or else that of ``compute``, stored there.
+
+    Each attempt writes to a subfolder of its own, so what a failed one left behind is neither read nor removed.
+    """
+    marker = f"{folder}/finished.json"
+    finished = files.read_json(spark, marker)
+    if finished is None:
+        finished = {"table": f"attempt-{uuid.uuid4().hex}"}
+        compute().write.parquet(f"{folder}/{finished['table']}")
+        files.write_json(spark, marker, finished)
+    return spark.read.parquet(files.escape_glob(f"{folder}/{finished['table']}"))

@@ -50,6 +50,28 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert [row.start for row in rows] == list(accumulate((row.n_tokens for row in rows[:-1]), initial=0))
 
 
+def test_a_second_run_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_odd(spark, docs, folder):
+        calls.append("drop_odd")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, folder):
+        calls.append("fail_once")
+        return docs.where("doc_id < 100" if len(calls) > 2 else "assert_true(doc_id < 100, 'lost') IS NULL")
+
+    stages = [("first", drop_odd), ("second", fail_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    arguments = [data_folder(tmp_path, CLEAN), str(tmp_path / "shards"), "--work-folder", str(tmp_path / "work")]
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == ["drop_odd", "fail_once", "fail_once"]
+    assert ids(TokenShards(spark, arguments[1]).documents().collect()) == ids(CLEAN[:100:2])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).isEmpty()
 
