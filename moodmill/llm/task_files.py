@@ -1,21 +1,13 @@
-"""Files in formats that Spark has no writer for, written and read by the tasks themselves.
-
-Paths are qualified, as :func:`moodmill.sources.files.qualified` returns them, and name a file system that all
-executors share and PyArrow can open: a mounted folder, HDFS or an object store.
-"""
+"""Output folders whose files are written and read by the tasks themselves."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from moodmill.sources import files
+from moodmill.sources.task_files import create_file, open_file
+
+__all__ = ["create_file", "new_output_folder", "open_file"]
 
 
 def new_output_folder(spark: SparkSession, folder: str) -> str:
@@ -23,30 +15,3 @@ def new_output_folder(spark: SparkSession, folder: str) -> str:
     if files.is_file(spark, folder) or files.last_match(spark, folder, "*"):
         raise FileExistsError(f"{folder} is not an empty folder")
     return files.qualified(spark, folder)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
-def open_file(path: str) -> pa.NativeFile:
-    system, location = _locate(path)
-    return system.open_input_file(location)
-
-
-@contextmanager
-def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name and publish it when it is whole.
-
-    A task that is run again writes the same paths, so it replaces its earlier files and never adds to them.
-    """
-    system, location = _locate(path)
-    folder = location.rpartition("/")[0]
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    system.move(draft, location)

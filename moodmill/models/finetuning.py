@@ -5,12 +5,15 @@ weights and optimiser state and takes a few Adam steps through its shard (Stich,
 Communicates Little, 2019). Their moments are then averaged and their changes added up, so that many workers get as
 far as one that had taken all their steps; the sum is scaled back only where it overshoots. The result depends on the
 posts and the settings, never on the cluster. Tasks never talk to each other, so a lost one is simply run again.
+
+The number of periods grows with the corpus, so their results are not collected. Each worker leaves its result in the
+shared folder, where those of the next period find it; only the state at the end of an epoch is fetched.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -18,7 +21,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import argmax, cross_entropy
@@ -26,12 +29,16 @@ from moodmill.functions.metrics import accuracy, macro_f1
 from moodmill.operators.bounded import broadcast_model
 from moodmill.operators.subwords import BATCH_SIZE
 from moodmill.operators.vectors import sum_over_partitions, to_list_array
-from moodmill.sources.scratch import stored
+from moodmill.sources import files
+from moodmill.sources.scratch import new_folder, stored
+from moodmill.sources.task_files import create_file, open_file
 
 _MAX_GRADIENT_NORM = 1.0
 _MAX_FILES_PER_TASK = 16
 # How many training posts are collected to tell whether a combined step overshoots.
 _PROBE_POSTS = 1024
+# Up to this size, each worker adds up a period's results for itself, which saves a job.
+_MAX_REREAD_BYTES = 32 << 20
 
 
 class Network(Protocol):
@@ -91,16 +98,53 @@ class _Adam:
         self.weights -= rate / (1 - 0.9**self.n_steps) * self.mean / spread
 
 
+def _write_result(path: str, result: np.ndarray) -> None:
+    with create_file(path) as stream:
+        stream.write(result)
+
+
+def _add_results(paths: Sequence[str], n_weights: int) -> np.ndarray:
+    """The weights that a period started from, then the sum of the rest of its results, added in the given order."""
+    with open_file(paths[0]) as stream:
+        total = np.frombuffer(stream.read_buffer()).copy()
+    for path in paths[1:]:
+        with open_file(path) as stream:
+            stream.seek(n_weights * total.itemsize)
+            total[n_weights:] += np.frombuffer(stream.read_buffer())
+    return total
+
+
+def _merge_results(spark: SparkSession, paths: Sequence[str], n_weights: int, merged: str) -> list[str]:
+    """Have one task add results up into the file ``merged``, which then stands for them all."""
+
+    def merge(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _write_result(merged, _add_results(paths, n_weights))
+        yield from rows
+
+    spark.range(1, numPartitions=1).mapInArrow(merge, "id long").collect()
+    return [merged]
+
+
 def _train_shard(
-    shared: Broadcast, settings: TuningSettings, period: int, n_periods: int, blocks: Iterator[pa.RecordBatch]
+    shared: Broadcast,
+    probe: Broadcast,
+    settings: TuningSettings,
+    period: int,
+    n_periods: int,
+    earlier: Sequence[str],
+    folder: str,
+    blocks: Iterator[pa.RecordBatch],
 ) -> np.ndarray:
-    """One worker's period: its change to the weights, its two moments, its count of steps, and a 1 for itself.
+    """One worker's period, going on from the ``earlier`` results of the epoch. Returns a 1 at its shard's place.
 
-    Batches hold texts of like length, which need little padding, and come in random order.
+    Its result goes to ``folder``: the weights it started from, its change to them, its two moments, its count of
+    steps, and a 1 for itself. Batches hold texts of like length, which need little padding, and come in random order.
     """
     (network, start), blocks = shared.value, list(blocks)
     if not blocks:
-        return np.zeros(3 * len(start.weights) + 2)
+        return np.zeros(settings.workers)
+    if earlier:
+        start = _combine(network, _add_results(earlier, len(start.weights)), probe.value)
     posts = pa.concat_batches(blocks)
     order = np.lexsort([posts["draw"].to_numpy(), posts["token_ids"].value_lengths().to_numpy()])
     firsts = np.random.default_rng([settings.seed, period]).permutation(np.arange(0, len(order), settings.batch_size))
@@ -109,29 +153,31 @@ def _train_shard(
         batch = posts.take(order[first : first + settings.batch_size])
         gradient = network.gradient(optimizer.weights, batch["token_ids"], batch["label"].to_numpy())
         optimizer.step(gradient, settings.learning_rate * (1 - (period + step / len(firsts)) / n_periods))
-    return np.concatenate([optimizer.weights - start.weights, optimizer.mean, optimizer.square, [optimizer.n_steps, 1]])
+    shard, change = posts["shard"][0].as_py(), optimizer.weights - start.weights
+    result = np.concatenate([start.weights, change, optimizer.mean, optimizer.square, [optimizer.n_steps, 1]])
+    _write_result(f"{folder}/{shard}", result)
+    return np.arange(settings.workers) == shard
 
 
-def _combine(network: Network, start: _Adam, sums: np.ndarray, probe: pa.Table) -> _Adam:
-    """The state after a period.
+def _combine(network: Network, sums: np.ndarray, probe: pa.Table) -> _Adam:
+    """The state after a period, from its added results.
 
     Of the workers' summed change, half of it, and so on down to their mean, it takes the largest whose loss on the
     probe is within two standard errors of the lowest.
     """
-    if not (n_workers := sums[-1]):
-        return start
-    mean_change, mean, square = np.split(sums[:-2] / n_workers, 3)
+    (weights, *totals), n_workers = np.split(sums[:-2], 4), sums[-1]
+    mean_change, mean, square = (total / n_workers for total in totals)
     token_ids, labels = probe["token_ids"].combine_chunks(), probe["label"].to_numpy()
 
     def losses(gain: float) -> np.ndarray:
-        logits = network.logits(start.weights + gain * mean_change, token_ids)
+        logits = network.logits(weights + gain * mean_change, token_ids)
         return np.logaddexp.reduce(logits, axis=1) - logits[np.arange(len(labels)), labels]
 
     gains = [max(n_workers / 2**halvings, 1) for halvings in range(math.ceil(math.log2(n_workers)) + 1)]
     tried = [losses(gain) for gain in gains]
     excesses = (of_gain - min(tried, key=np.mean) for of_gain in tried)
     gain = next(g for g, excess in zip(gains, excesses) if excess.mean() <= 2 * excess.std() / math.sqrt(len(labels)))
-    return _Adam(start.weights + gain * mean_change, mean, square, sums[-2] / n_workers)
+    return _Adam(weights + gain * mean_change, mean, square, sums[-2] / n_workers)
 
 
 def _evaluate(shared: Broadcast, shards: DataFrame, epoch: int) -> EpochResult:
@@ -169,6 +215,36 @@ def _deal(shared: Broadcast, posts: DataFrame, n_parts: int, settings: TuningSet
     return stored(dealt.hint("rebalance", "part") if n_parts > _MAX_FILES_PER_TASK else dealt, "part")
 
 
+def _train_epoch(
+    shared: Broadcast,
+    probe: Broadcast,
+    training: DataFrame,
+    epoch: int,
+    n_parts: int,
+    n_weights: int,
+    settings: TuningSettings,
+) -> np.ndarray:
+    """Run a period on each part, and return the added results of the last. Only two periods' files exist at a time."""
+    spark, results, kept = training.sparkSession, [], None
+    root = files.qualified(spark, new_folder(spark, "periods"))
+    for part in range(n_parts):
+        rows = training.where(F.col("part") == part).repartitionById(settings.workers, "shard")
+        period, folder = epoch * n_parts + part, f"{root}/{part}"
+        train = partial(_train_shard, shared, probe, settings, period, settings.epochs * n_parts, results, folder)
+        trained = np.flatnonzero(sum_over_partitions(rows, settings.workers, settings.workers, train))
+        if not len(trained):
+            continue
+        if kept:
+            files.remove_own_folder(spark, kept)
+        results, kept = [f"{folder}/{shard}" for shard in trained], folder
+        if len(results) > 1 and len(results) * 3 * n_weights * 8 > _MAX_REREAD_BYTES:
+            results = _merge_results(spark, results, n_weights, f"{folder}/all")
+    one_task = spark.range(1, numPartitions=1)
+    sums = sum_over_partitions(one_task, 1, 4 * n_weights + 2, lambda _: _add_results(results, n_weights))
+    files.remove_own_folder(spark, root)
+    return sums
+
+
 def fine_tune(
     network: Network, weights: np.ndarray, posts: DataFrame, settings: TuningSettings
 ) -> tuple[np.ndarray, list[EpochResult]]:
@@ -180,17 +256,17 @@ def fine_tune(
     state = _Adam(weights, np.zeros_like(weights), np.zeros_like(weights))
     shared = broadcast_model(spark, (network, state))
     shards = _deal(shared, posts, n_parts, settings)
-    probe = shards.where(is_training).orderBy("draw").limit(_PROBE_POSTS).toArrow()
+    training = shards.where(is_training)
+    probe = training.orderBy("draw").limit(_PROBE_POSTS).toArrow()
+    shared_probe = broadcast_model(spark, probe)
 
     results = [_evaluate(shared, shards, 0)]
     for epoch in range(settings.epochs):
-        for part in range(n_parts):
-            rows = shards.where((F.col("part") == part) & is_training).repartitionById(settings.workers, "shard")
-            train = partial(_train_shard, shared, settings, epoch * n_parts + part, settings.epochs * n_parts)
-            sums = sum_over_partitions(rows, settings.workers, 3 * len(weights) + 2, train)
-            state = _combine(network, state, sums, probe)
-            shared.destroy()
-            shared = broadcast_model(spark, (network, state))
+        sums = _train_epoch(shared, shared_probe, training, epoch, n_parts, len(weights), settings)
+        state = _combine(network, sums, probe)
+        shared.destroy()
+        shared = broadcast_model(spark, (network, state))
         results.append(_evaluate(shared, shards, epoch + 1))
     shared.destroy()
+    shared_probe.destroy()
     return state.weights, results

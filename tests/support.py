@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -97,6 +98,21 @@ def lose_executors(spark):
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
+@contextmanager
+def collected_bytes(spark):
+    """A list that gets the size of every Arrow table collected during a block."""
+    frame_class, sizes = type(spark.range(0)), []
+    collect = frame_class.toArrow
+
+    def measured(rows):
+        table = collect(rows)
+        sizes.append(table.nbytes)
+        return table
+
+    with patch.object(frame_class, "toArrow", measured):
+        yield sizes
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change some settings for the length of a block."""

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from moodmill.jobs import experiments, training
 from moodmill.jobs.corpus import preprocess
+from moodmill.models import finetuning
 from moodmill.models.encoder import EncoderModel
 from moodmill.models.finetuning import TuningSettings, fine_tune
 from moodmill.models.registry import ModelRegistry
 from moodmill.plans.inputs import processed_folder
+from moodmill.sources import files
+from moodmill.sources.scratch import shared_folder
 from moodmill.sources.tables import read_table, table_path
 from tests.odd_tables import ODD_TEXTS, WORDS
-from tests.support import assert_same, frame, run_sql, session_settings
+from tests.support import assert_same, collected_bytes, frame, run_sql, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +69,31 @@ def test_the_weights_depend_on_neither_shuffle_width_nor_file_packing(spark, enc
     assert np.array_equal(narrow, wide) and not np.allclose(narrow, encoder.weights)
 
 
+def one_word_posts(spark, n):
+    rows = [(i, i % 6, i % 5 == 0, WORDS[i % 6]) for i in range(n)]
+    return frame(spark, "post_id long, label int, held_out boolean, text string", rows)
+
+
+def test_a_further_period_collects_no_weights_and_leaves_no_files(spark, encoder):
+    def collected(n_periods):
+        settings = TuningSettings(epochs=1, batch_size=8, workers=2, sync_steps=12 // n_periods)
+        with collected_bytes(spark) as sizes:
+            fine_tune(encoder.network, encoder.weights, one_word_posts(spark, 240), settings)
+        return sum(sizes)
+
+    assert collected(4) - collected(1) < encoder.weights.nbytes
+    assert files.last_match(spark, shared_folder(spark), "*/*/periods-*") is None
+
+
+def test_results_added_up_once_give_the_same_weights_even_with_empty_shards(spark, encoder, monkeypatch):
+    posts = one_word_posts(spark, 25)
+    settings = TuningSettings(epochs=1, learning_rate=0.01, batch_size=1, workers=2, sync_steps=1)
+    by_each, _ = fine_tune(encoder.network, encoder.weights, posts, settings)
+    monkeypatch.setattr(finetuning, "_MAX_REREAD_BYTES", 0)
+    by_one, _ = fine_tune(encoder.network, encoder.weights, posts, settings)
+    assert np.array_equal(by_each, by_one) and not np.allclose(by_one, encoder.weights)
+
+
 def test_sixteen_workers_learn_as_much_as_one(spark, large_dir):
     pretrained = ModelRegistry(spark, catalog_dir=large_dir).model("encoder")
     posts = training.split_corpus(spark, processed_folder(spark, large_dir))
