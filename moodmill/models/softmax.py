@@ -34,6 +34,8 @@ _PATIENCE = 5
 _MAX_BACKTRACKS = 20
 # Every task returns a whole gradient, so tasks should not be tiny.
 _MIN_ROWS_PER_TASK = 10_000
+# A fit takes dozens of passes, so gradients beyond this are added up on the cluster before they are collected.
+_MAX_BYTES_PER_PASS = 4 << 20
 # Terms that occur together share their curvature, so the diagonal overstates it in most directions.
 _DIAGONAL_WEIGHT = 0.25
 
@@ -164,7 +166,7 @@ class SoftmaxTrainer:
     def _evaluate(self, coefficients: np.ndarray, c: float) -> _Point:
         k, shared = len(self.classes), broadcast_model(self._blocks.sparkSession, coefficients)
         summarize = partial(_derivatives, self.classes, shared)
-        sums = sum_over_partitions(self._blocks, self._n_tasks, 1 + k + coefficients.size, summarize)
+        sums = sum_over_partitions(self._blocks, self._n_tasks, 1 + k + coefficients.size, summarize, _MAX_BYTES_PER_PASS)
         shared.destroy()
         loss, variance, gradient = np.split(sums, [1, 1 + k])
         weights = coefficients[:, :-1]

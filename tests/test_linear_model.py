@@ -6,12 +6,13 @@ from moodmill.jobs import experiments, training
 from moodmill.jobs.corpus import preprocess
 from moodmill.models.linear import LinearModel, LinearTrainer
 from moodmill.models.registry import ModelRegistry
+from moodmill.models.softmax import SoftmaxTrainer
 from moodmill.operators import terms
 from moodmill.operators.tfidf import fit_vocabulary
 from moodmill.plans import drift, features_sql, inputs, inputs_sql
 from moodmill.plans import training as queries
 from moodmill.sources.tables import table_path
-from tests.support import assert_same, frame, rows_of, run_sql, write_file
+from tests.support import assert_same, collected_bytes, frame, rows_of, run_sql, write_file
 
 
 def terms_of(text):
@@ -172,6 +173,19 @@ def test_without_any_term_the_commonest_class_wins(spark):
         model.classify(posts.select("text"))
 
 
+def one_feature_rows(spark, n_partitions):
+    """Rows that stand for 240,000 texts of six classes."""
+    columns = "id % 6 AS label", "array(int(id % 7)) AS indices", "array(1D) AS values", "1000 AS copies"
+    return spark.range(240, numPartitions=n_partitions).selectExpr(*columns)
+
+
+def test_a_pass_collects_one_gradient_of_a_full_vocabulary_not_one_per_task(spark):
+    with SoftmaxTrainer(one_feature_rows(spark, 4), 50_000) as trainer, collected_bytes(spark) as sizes:
+        fit = trainer.fit(max_iterations=1)
+    assert fit.objectives[0] == pytest.approx(240_000 * np.log(6)) and fit.objectives[1] < fit.objectives[0]
+    assert max(sizes) < 1.1 * fit.coefficients.nbytes
+
+
 def held_out_area(texts):
     """The area under the ROC curve, from all pairs of a held-out request and a held-out post."""
     posts, requests = (group.request_probability.to_numpy() for _, group in texts[texts.held_out].groupby("origin"))
