@@ -7,6 +7,7 @@ from moodmill.jobs.corpus import preprocess
 from moodmill.models.registry import ModelRegistry
 from moodmill.plans import training as queries
 from moodmill.sources.tables import table_path
+from tests.support import at, collected_bytes, write_file
 
 
 @pytest.fixture
@@ -90,3 +91,14 @@ def test_drift_retrains_both_models(spark, odd_dir):
     rows = queries.retrain_on_drift(spark, odd_dir).collect()
     assert [row[:3] for row in rows] == [("linear", True, 5), ("encoder", True, 5)]
     assert rows[0].n_test == rows[1].n_test == (rows[0].n_train + rows[0].n_test + 4) // 5
+
+
+def test_retraining_never_collects_the_states_of_several_workers(spark, tiny_dir, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "registry"), tiny_dir)
+    paths = [str(tmp_path / name) for name in ("processed", "log.parquet", "verdict.json", "models")]
+    preprocess(spark, table_path(tiny_dir, "raw_posts"), paths[0])
+    write_file(paths[1], "prediction_log", [(i, at(i).isoformat(), None, "surprise", 5, 1.0) for i in range(200)])
+    with collected_bytes(spark) as sizes:
+        runs = workflows.retrain_on_drift(registry, *paths, "monday")
+    one_state = 3 * registry.model("encoder").weights.nbytes
+    assert [run.model_name for run in runs] == ["linear", "encoder"] and max(sizes) < 2 * one_state
