@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.labels import N_CLASSES
 from moodmill.operators.bounded import broadcast_model
 from moodmill.operators.vectors import sum_over_partitions
-from moodmill.session import shuffle_width
+from moodmill.session import default_settings, shuffle_width, task_slots
 from moodmill.sources.scratch import checkpointed
 
 MAX_ITERATIONS = 1000
@@ -34,12 +34,16 @@ _PATIENCE = 5
 _MAX_BACKTRACKS = 20
 # Every task returns a whole gradient, so tasks should not be tiny.
 _MIN_ROWS_PER_TASK = 10_000
+# A core gets a further task in each pass only once its tasks are this large.
+_FULL_TASK_ROWS = 500_000
 # A fit takes dozens of passes, so gradients beyond this are added up on the cluster before they are collected.
 _MAX_BYTES_PER_PASS = 4 << 20
 # Terms that occur together share their curvature, so the diagonal overstates it in most directions.
 _DIAGONAL_WEIGHT = 0.25
 
 _BLOCK_SCHEMA = "labels binary, lengths binary, features binary, values binary, copies binary"
+# Sending blocks one by one lets Python work on each while the next is on its way.
+_BLOCK_BY_BLOCK = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 
 @dataclass(frozen=True)
@@ -93,20 +97,26 @@ def _moments(width: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
 
 
 def _derivatives(classes: list[int], shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """A partition's summed cross-entropy, then its sums of p (1 - p) per class, then the gradient."""
+    """A partition's summed cross-entropy, then its sums of p (1 - p) per class, then the gradient.
+
+    Only differences of scores matter and a row's errors add up to zero, so the first class follows from the others.
+    """
     coefficients = shared.value
+    leads = coefficients[1:] - coefficients[0]
     loss, variance, gradient = 0.0, np.zeros(len(classes)), np.zeros_like(coefficients)
     for labels, lengths, features, values, copies in _unpack(batches):
         starts, own = np.cumsum(lengths) - lengths, (np.searchsorted(classes, labels), np.arange(len(labels)))
-        scores = np.stack([np.add.reduceat(weights.take(features) * values, starts) for weights in coefficients])
+        scores = np.zeros((len(classes), len(labels)))
+        scores[1:] = [np.add.reduceat(weights.take(features) * values, starts) for weights in leads]
         scores -= scores.max(axis=0)
         scores -= np.log(np.exp(scores).sum(axis=0))
         loss -= (scores[own] * copies).sum()
         errors = np.exp(scores)
         variance += (errors * (1 - errors) * copies).sum(axis=1)
         errors[own] -= 1
-        for slope, error in zip(gradient, errors * copies):
+        for slope, error in zip(gradient[1:], errors[1:] * copies):
             slope += np.bincount(features, error.repeat(lengths) * values, len(slope))
+    gradient[0] = -gradient[1:].sum(axis=0)
     return np.concatenate([[loss], variance, gradient.ravel()])
 
 
@@ -128,8 +138,10 @@ class SoftmaxTrainer:
         self.n_rows = int(sizes.sum())
         self._sizes = sizes[self.classes]
         self._means = np.append(sums[:-1] / self.n_rows, 0.0)
-        self._n_tasks = min(math.ceil(self.n_rows / _MIN_ROWS_PER_TASK), most_tasks)
-        self._blocks = blocks.persist()
+        slots = task_slots(vectors.sparkSession)
+        n_waves = math.ceil(self.n_rows / slots / _FULL_TASK_ROWS)
+        self._n_tasks = min(math.ceil(self.n_rows / _MIN_ROWS_PER_TASK), n_waves * slots, most_tasks)
+        self._blocks = blocks.coalesce(self._n_tasks).persist()
 
     def __enter__(self) -> SoftmaxTrainer:
         return self
@@ -165,8 +177,9 @@ class SoftmaxTrainer:
 
     def _evaluate(self, coefficients: np.ndarray, c: float) -> _Point:
         k, shared = len(self.classes), broadcast_model(self._blocks.sparkSession, coefficients)
-        summarize = partial(_derivatives, self.classes, shared)
-        sums = sum_over_partitions(self._blocks, self._n_tasks, 1 + k + coefficients.size, summarize, _MAX_BYTES_PER_PASS)
+        size, summarize = 1 + k + coefficients.size, partial(_derivatives, self.classes, shared)
+        with default_settings(self._blocks.sparkSession, _BLOCK_BY_BLOCK):
+            sums = sum_over_partitions(self._blocks, self._n_tasks, size, summarize, _MAX_BYTES_PER_PASS)
         shared.destroy()
         loss, variance, gradient = np.split(sums, [1, 1 + k])
         weights = coefficients[:, :-1]

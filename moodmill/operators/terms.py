@@ -29,6 +29,14 @@ def carried_columns(texts: DataFrame) -> list[str]:
     return [name for name in texts.columns if name != "text"]
 
 
+def checked_sizes(term_sizes: Collection[int]) -> list[int]:
+    """The distinct sizes of terms, largest first."""
+    sizes = sorted(set(term_sizes), reverse=True)
+    if not sizes or sizes[-1] < 1:
+        raise ValueError("a term has at least one word")
+    return sizes
+
+
 def join_terms(rows: DataFrame, table: DataFrame, n_terms: int) -> DataFrame:
     """Add to term rows what a table of ``n_terms`` terms says about them; nulls for the terms it lacks."""
     if n_terms <= MAX_BROADCAST_ROWS:
@@ -77,9 +85,7 @@ def term_rows(texts: DataFrame, whole_text: bool = True, term_sizes: Collection[
     """
     carried = carried_columns(texts)
     words, terms, place = F.col("words"), F.col("terms"), F.col("place")
-    sizes = sorted(set(term_sizes), reverse=True)
-    if not sizes or sizes[-1] < 1:
-        raise ValueError("a term has at least one word")
+    sizes = checked_sizes(term_sizes)
 
     def nth_words(n: int) -> Column:
         """Word ``n`` of every term that has one. Longer terms come first, so zipping fills the rest with nulls."""

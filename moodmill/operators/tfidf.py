@@ -6,14 +6,20 @@ A vocabulary is counted before it is used, so pass one that has been stored or c
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodmill.functions.columns import rounded_units
+from moodmill.functions.text import tokens
+from moodmill.operators.bounded import MAX_BROADCAST_ROWS, broadcast_model, collect_table
 from moodmill.operators.ordering import size_histogram
-from moodmill.operators.terms import NO_TERM, TERM_SIZES, carried_columns, join_terms, term_rows
+from moodmill.operators.terms import NO_TERM, TERM_SIZES, carried_columns, checked_sizes, join_terms, term_rows
 from moodmill.session import shuffle_width
 from moodmill.sources.scratch import stored
 
@@ -22,6 +28,8 @@ MAX_TERMS = 50_000
 # A top-k merges k rows from every partition in one task. Beyond this many, rare terms are removed first.
 _MAX_MERGED_ROWS = 1_000_000
 
+_VECTOR_SCHEMA = "indices array<int>, values array<double>"
+
 
 def _without_rare_terms(counts: DataFrame, max_terms: int) -> DataFrame:
     """Drop the terms whose count is below that of the last one that fits; a histogram of counts finds it."""
@@ -86,10 +94,9 @@ def term_weights(texts: DataFrame, vocabulary: DataFrame, key: str = "post_id")
     return kept.select(*carried_columns(texts), "term", "weight")
 
 
-def feature_vectors(
+def _vectors_by_join(
     texts: DataFrame, vocabulary: DataFrame, n_terms: int, key: str, term_sizes: Collection[int]
 ) -> DataFrame:
-    """Unit-length features as one sparse row per text: ``indices`` (term rank less one) and ``values``."""
     product = F.col("product")
     # Both lists skip the NO_TERM row and see the others in the same order, so they stay aligned.
     lists = F.collect_list(F.col("term_rank") - 1).alias("indices"), F.collect_list(product).alias("values")
@@ -101,6 +108,55 @@ def feature_vectors(
     return vectors.withColumn("values", F.transform("values", lambda value: value / F.col("norm"))).drop("norm")
 
 
+def _count_known(words: pa.ListArray, terms: pa.ChunkedArray, sizes: Collection[int]) -> tuple[np.ndarray, ...]:
+    """For each text and each of ``terms`` that it has: the text's place, the term's place, and their count."""
+    flat, owners = words.flatten(), np.arange(len(words)).repeat(words.value_lengths().to_numpy())
+    cells = []
+    for size in sizes:
+        n = max(len(flat) - size + 1, 0)
+        runs = pc.binary_join_element_wise(*(flat[i : i + n] for i in range(size)), pa.scalar(" ", flat.type))
+        places = pc.index_in(runs, terms).fill_null(-1).to_numpy()
+        is_known = (places >= 0) & (owners[:n] == owners[size - 1 :])
+        cells.append((owners[:n] * len(terms) + places)[is_known])
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    return *np.divmod(cells, len(terms)), counts
+
+
+def _sparse_rows(documents: pa.ListArray, vocabulary: pa.Table, sizes: Collection[int]) -> list[pa.ListArray]:
+    """``indices`` and ``values`` for rows that each hold the tokens of one or more texts."""
+    texts, places, counts = _count_known(documents.flatten(), vocabulary["term"], sizes)
+    rows = np.arange(len(documents)).repeat(documents.value_lengths().to_numpy())[texts]
+    products = counts * vocabulary["idf"].to_numpy()[places]
+    values = products / np.sqrt(np.bincount(rows, products * products))[rows]
+    offsets = np.searchsorted(rows, np.arange(len(documents) + 1)).astype(np.int32)
+    return [pa.ListArray.from_arrays(offsets, flat) for flat in (vocabulary["index"].to_numpy()[places], values)]
+
+
+def feature_vectors(
+    texts: DataFrame, vocabulary: DataFrame, n_terms: int, key: str, term_sizes: Collection[int]
+) -> DataFrame:
+    """Unit-length features as one sparse row per text: ``indices`` (term rank less one) and ``values``.
+
+    A vocabulary that can be broadcast is looked up for a batch of texts at a time, which is several times faster than
+    making a row of every term and gathering those rows again. Texts whose other columns are all equal share a row.
+    """
+    if n_terms > MAX_BROADCAST_ROWS:
+        return _vectors_by_join(texts, vocabulary, n_terms, key, term_sizes)
+    carried, sizes = carried_columns(texts), checked_sizes(term_sizes)
+    known = vocabulary.select("term", "idf", (F.col("term_rank") - 1).cast("int").alias("index")).dropna()
+    shared = broadcast_model(texts.sparkSession, collect_table(known, "terms", MAX_BROADCAST_ROWS).sort_by("term"))
+
+    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *others, documents = batch.columns
+            features = _sparse_rows(documents, shared.value, sizes)
+            yield pa.record_batch([*others, *features], [*carried, "indices", "values"])
+
+    words = F.transform(F.collect_list("text"), tokens).alias("words")
+    schema = StructType(texts.drop("text").schema.fields + StructType.fromDDL(_VECTOR_SCHEMA).fields)
+    return texts.repartition(key).groupBy(*carried).agg(words).mapInArrow(vectorize, schema)
+
+
 def distinctive_terms(posts: DataFrame, vocabulary: DataFrame, per_class: int = 20) -> DataFrame:
     """Per label, the terms whose mean weight in the class most exceeds their mean weight outside it.
 

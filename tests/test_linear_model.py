@@ -4,15 +4,17 @@ from pyspark.sql import functions as F
 
 from moodmill.jobs import experiments, training
 from moodmill.jobs.corpus import preprocess
+from moodmill.models import softmax
 from moodmill.models.linear import LinearModel, LinearTrainer
 from moodmill.models.registry import ModelRegistry
 from moodmill.models.softmax import SoftmaxTrainer
-from moodmill.operators import terms
+from moodmill.operators import terms, tfidf
 from moodmill.operators.tfidf import fit_vocabulary
 from moodmill.plans import drift, features_sql, inputs, inputs_sql
 from moodmill.plans import training as queries
 from moodmill.sources.tables import table_path
-from tests.support import assert_same, collected_bytes, frame, rows_of, run_sql, write_file
+from tests.odd_tables import ODD_TEXTS
+from tests.support import assert_same, collected_bytes, frame, plan_of, rows_of, run_sql, session_settings, write_file
 
 
 def terms_of(text):
@@ -186,6 +188,35 @@ def test_a_pass_collects_one_gradient_of_a_full_vocabulary_not_one_per_task(spar
     assert max(sizes) < 1.1 * fit.coefficients.nbytes
 
 
+def test_a_wide_shuffle_adds_no_tasks_to_a_pass(spark, monkeypatch):
+    add_up, widths = softmax.sum_over_partitions, set()
+
+    def noting_width(rows, n_tasks, *rest):
+        widths.add(n_tasks)
+        return add_up(rows, n_tasks, *rest)
+
+    wide = session_settings(spark, {"spark.sql.shuffle.partitions": "24"})
+    with wide, SoftmaxTrainer(one_feature_rows(spark, 24), 7) as trainer:
+        monkeypatch.setattr(softmax, "sum_over_partitions", noting_width)
+        fit = trainer.fit(max_iterations=1)
+    assert widths == {spark.sparkContext.defaultParallelism}
+    assert fit.objectives[0] == pytest.approx(240_000 * np.log(6))
+
+
+@pytest.mark.parametrize(("sizes", "n_terms"), [((1, 2), 20), ((1, 3), 500), ((1, 2), 0)])
+def test_feature_vectors_need_no_term_rows_and_equal_those_of_a_join(spark, monkeypatch, sizes, n_terms):
+    rows = [*enumerate(ODD_TEXTS), (99, "so very so"), (99, "so very so"), (99, None), (None, "so so")]
+    texts = frame(spark, "post_id long, text string", rows)
+    vocabulary = spark.createDataFrame(fit_vocabulary(texts, n_terms, sizes).toArrow())
+    by_lookup = tfidf.feature_vectors(texts, vocabulary, n_terms, "post_id", sizes)
+    assert "explode" not in plan_of(by_lookup)
+    monkeypatch.setattr(tfidf, "MAX_BROADCAST_ROWS", -1)
+    by_join = tfidf.feature_vectors(texts, vocabulary, n_terms, "post_id", sizes).toArrow()
+    assert_same(by_lookup, by_join)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert_same(by_lookup.select("*"), by_join)
+
+
 def held_out_area(texts):
     """The area under the ROC curve, from all pairs of a held-out request and a held-out post."""
     posts, requests = (group.request_probability.to_numpy() for _, group in texts[texts.held_out].groupby("origin"))
