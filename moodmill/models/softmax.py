@@ -36,7 +36,7 @@ _MAX_BACKTRACKS = 20
 _MIN_ROWS_PER_TASK = 10_000
 # A core gets a further task in each pass only once its tasks are this large.
 _FULL_TASK_ROWS = 500_000
-# A fit takes dozens of passes, so gradients beyond this are added up on the cluster before they are collected.
+# A fit takes dozens of passes, so task results beyond this are added up on the cluster before they are collected.
 _MAX_BYTES_PER_PASS = 4 << 20
 # Terms that occur together share their curvature, so the diagonal overstates it in most directions.
 _DIAGONAL_WEIGHT = 0.25
@@ -97,13 +97,13 @@ def _moments(width: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
 
 
 def _derivatives(classes: list[int], shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """A partition's summed cross-entropy, then its sums of p (1 - p) per class, then the gradient.
+    """A partition's summed cross-entropy, then its sums of p (1 - p) per class, then the gradient less its first row.
 
     Only differences of scores matter and a row's errors add up to zero, so the first class follows from the others.
     """
     coefficients = shared.value
     leads = coefficients[1:] - coefficients[0]
-    loss, variance, gradient = 0.0, np.zeros(len(classes)), np.zeros_like(coefficients)
+    loss, variance, gradient = 0.0, np.zeros(len(classes)), np.zeros_like(leads)
     for labels, lengths, features, values, copies in _unpack(batches):
         starts, own = np.cumsum(lengths) - lengths, (np.searchsorted(classes, labels), np.arange(len(labels)))
         scores = np.zeros((len(classes), len(labels)))
@@ -114,9 +114,8 @@ def _derivatives(classes: list[int], shared: Broadcast, batches: Iterator[pa.Rec
         errors = np.exp(scores)
         variance += (errors * (1 - errors) * copies).sum(axis=1)
         errors[own] -= 1
-        for slope, error in zip(gradient[1:], errors[1:] * copies):
+        for slope, error in zip(gradient, errors[1:] * copies):
             slope += np.bincount(features, error.repeat(lengths) * values, len(slope))
-    gradient[0] = -gradient[1:].sum(axis=0)
     return np.concatenate([[loss], variance, gradient.ravel()])
 
 
@@ -130,7 +129,8 @@ class SoftmaxTrainer:
         rows = vectors.select(F.col("label").cast("int"), "indices", "values", F.col("copies").cast("double"))
         blocks = checkpointed(rows.mapInArrow(partial(_pack, n_features), _BLOCK_SCHEMA))
         most_tasks, width = shuffle_width(vectors.sparkSession), n_features + 1
-        moments = sum_over_partitions(blocks, most_tasks, N_CLASSES + 2 * width, partial(_moments, width))
+        size, summarize = N_CLASSES + 2 * width, partial(_moments, width)
+        moments = sum_over_partitions(blocks, most_tasks, size, summarize, _MAX_BYTES_PER_PASS)
         sizes, sums, self._squares = np.split(moments, [N_CLASSES, N_CLASSES + width])
         self.classes = np.flatnonzero(sizes).tolist()
         if len(self.classes) < 2:
@@ -177,13 +177,13 @@ class SoftmaxTrainer:
 
     def _evaluate(self, coefficients: np.ndarray, c: float) -> _Point:
         k, shared = len(self.classes), broadcast_model(self._blocks.sparkSession, coefficients)
-        size, summarize = 1 + k + coefficients.size, partial(_derivatives, self.classes, shared)
+        size, summarize = 1 + k + coefficients[1:].size, partial(_derivatives, self.classes, shared)
         with default_settings(self._blocks.sparkSession, _BLOCK_BY_BLOCK):
             sums = sum_over_partitions(self._blocks, self._n_tasks, size, summarize, _MAX_BYTES_PER_PASS)
         shared.destroy()
-        loss, variance, gradient = np.split(sums, [1, 1 + k])
-        weights = coefficients[:, :-1]
-        gradient = c * gradient.reshape(coefficients.shape)
+        loss, variance, slopes = np.split(sums, [1, 1 + k])
+        weights, slopes = coefficients[:, :-1], slopes.reshape(k - 1, -1)
+        gradient = c * np.vstack([-slopes.sum(axis=0), slopes])
         gradient[:, :-1] += weights
         curvature = 1 + _DIAGONAL_WEIGHT * c * np.outer(variance / self.n_rows, self._squares)
         return _Point(coefficients, float(c * loss[0] + np.square(weights).sum() / 2), gradient, curvature)

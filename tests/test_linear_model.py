@@ -188,6 +188,21 @@ def test_a_pass_collects_one_gradient_of_a_full_vocabulary_not_one_per_task(spar
     assert max(sizes) < 1.1 * fit.coefficients.nbytes
 
 
+def test_feature_moments_are_collected_once_however_many_partitions_hold_rows(spark):
+    wide = session_settings(spark, {"spark.sql.shuffle.partitions": "24"})
+    with wide, collected_bytes(spark) as sizes, SoftmaxTrainer(one_feature_rows(spark, 24), 50_000) as trainer:
+        assert (trainer.n_rows, trainer.classes) == (240_000, list(range(6)))
+    sums_and_squares = np.zeros((2, 50_000))
+    assert sum(sizes) < 1.1 * sums_and_squares.nbytes
+
+
+def test_a_pass_does_not_collect_the_gradient_of_the_first_class(spark):
+    with SoftmaxTrainer(one_feature_rows(spark, 4), 50_000) as trainer, collected_bytes(spark) as sizes:
+        fit = trainer.fit(max_iterations=1)
+    assert fit.objectives[1] < fit.objectives[0]
+    assert max(sizes) < 1.01 * fit.coefficients[1:].nbytes
+
+
 def test_a_wide_shuffle_adds_no_tasks_to_a_pass(spark, monkeypatch):
     add_up, widths = softmax.sum_over_partitions, set()
 
